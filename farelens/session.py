@@ -14,6 +14,10 @@ RECOMMENDED = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Logs compress to a few bytes per row, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    # The jobs run many short queries, and streams repeat them, so keep the cost per query low.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

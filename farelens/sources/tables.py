@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelens.schemas import INPUT_TABLES, PRICE_LOG
+from farelens.schemas import INPUT_TABLES
 from farelens.sources.files import Location
 
 
@@ -33,11 +33,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str, missing_ok: bool =
     return read_parquet(spark, table_path(data_dir, name), INPUT_TABLES[name], missing_ok)
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """The price log at `path`. A log that does not exist yet is no data, not an error."""
-    return read_parquet(spark, path, PRICE_LOG, missing_ok=True)
-
-
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a freshly read table ahead of costly per-row work.
 
