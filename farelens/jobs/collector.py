@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from farelens.functions.columns import named
 from farelens.jobs.ingest import Ingested, stage_ingest
 from farelens.jobs.log import whole_log
-from farelens.jobs.tables import FAILURE_REPORT, OUTBOX, SIGNAL_STATE
+from farelens.jobs.tables import FAILURE_REPORT, OUTBOX, SIGNAL_STATE, departure_months
 from farelens.operators.health import error_sample
+from farelens.operators.joins import skew_join
 from farelens.operators.outbox import last_signalled, run_messages
 from farelens.rules import ALERT_RULES, AlertRules
 from farelens.sources.scratch import scratch_scope
@@ -30,10 +31,12 @@ def stage_delivery(update: Update, pages: DataFrame, site_rules: DataFrame, rule
     added = stage_ingest(update, pages, site_rules)
     if added is None:
         return
-    periods = SIGNAL_STATE.periods_of(added.rows)
-    sent = update.read(SIGNAL_STATE, periods)
-    messages = run_messages(_relevant_log(update, added), added.rows, added.errors, sent, rules)
-    stored = update.append(OUTBOX, _addressed(messages, update.read(OUTBOX)))
+    # Only the flight dates just searched matter, so all older history is skipped in the scans.
+    log = whole_log(update).where(F.col("flight_date").between(added.flight_dates[0], added.flight_dates[-1]))
+    periods = departure_months(added.flight_dates)
+    messages = run_messages(log, added.rows, added.errors, update.read(SIGNAL_STATE, periods), rules)
+    earlier = update.read(OUTBOX).where(F.col("timestamp_utc") >= added.first_run)
+    stored = update.append(OUTBOX, _addressed(messages, earlier))
     update.upsert(SIGNAL_STATE, last_signalled(stored).withColumn("file_id", F.lit(None)), periods)
     update.append(FAILURE_REPORT, error_sample(added.errors))
 
@@ -55,14 +58,9 @@ def run_totals(tables: Snapshot, runs: DataFrame) -> DataFrame:
     return events.groupBy("timestamp_utc").agg(*counts).where("asked").drop("asked")
 
 
-def _relevant_log(tables: Snapshot, added: Ingested) -> DataFrame:
-    """Only the flight dates just searched, so that the scan skips all older history."""
-    first, last = added.rows.agg(F.min("flight_date"), F.max("flight_date")).first()
-    return whole_log(tables).where(F.col("flight_date").between(F.lit(first), F.lit(last)))
-
-
 def _addressed(messages: DataFrame, outbox: DataFrame) -> DataFrame:
     """Give each message an id. Those from a run's straggling pages go after the ones it already has."""
     taken = outbox.groupBy("timestamp_utc").agg(*named(taken="max(position)"))
-    placed = messages.join(taken, "timestamp_utc", "left").withColumn("position", F.expr("position + nvl(taken, 0)"))
+    placed = skew_join(messages, taken, ["timestamp_utc"], "left")
+    placed = placed.withColumn("position", F.expr("position + coalesce(taken, 0)"))
     return placed.withColumn("message_id", F.expr("sha2(concat_ws('|', unix_micros(timestamp_utc), position), 256)"))

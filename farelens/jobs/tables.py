@@ -1,6 +1,8 @@
 """The tables that jobs and streams keep in a store."""
 
+from collections.abc import Iterable
 from dataclasses import replace
+from datetime import date
 
 from farelens.operators.digest import DIGEST_SCHEMA
 from farelens.schemas import OFFER_FIELDS, PRICE_LOG, ROUTE, SEARCH_ERRORS, SENT_SIGNALS, SERIES, SERIES_FIELDS
@@ -12,6 +14,11 @@ def _per_series(name: str, schema: str) -> Table:
     return Table(name, schema, key=tuple(SERIES), period="trunc(flight_date, 'month')")
 
 
+def departure_months(flight_dates: Iterable[date]) -> set[str]:
+    """The periods of the per-series tables that hold these flight dates."""
+    return {day.replace(day=1).isoformat() for day in flight_dates}
+
+
 def _week_of(instant: str) -> str:
     return f"trunc(date_from_unix_date(int(unix_seconds({instant}) DIV 86400)), 'week')"
 

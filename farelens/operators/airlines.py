@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from farelens.functions.columns import named
 from farelens.operators.checks import positive_offers
 from farelens.operators.components import connected_components
+from farelens.operators.joins import skew_join
 from farelens.operators.ordering import Earlier, Ordering
 from farelens.schemas import CHECK, ROUTE
 from farelens.sources.scratch import materialize
@@ -20,7 +21,7 @@ def airline_ranking(log: DataFrame) -> DataFrame:
     lows = priced.groupBy(*CHECK).agg(*named(check_low="min(price)"))
     entries = priced.where("airline IS NOT NULL").groupBy(*CHECK, "airline")
     record = named(offers="sum(offers)", checks="count(*)", wins="count_if(low = check_low)", min_price="min(low)")
-    airlines = entries.agg(*named(offers="count(*)", low="min(price)")).join(lows, CHECK)
+    airlines = skew_join(entries.agg(*named(offers="count(*)", low="min(price)")), lows, CHECK)
     airlines = materialize(airlines.groupBy(*ROUTE, "airline").agg(*record), "airline-records")
     # Distinct win counts on a route grow only with the square root of its offers, so no group is long.
     tiers = airlines.groupBy(*ROUTE, "wins").count()
@@ -55,7 +56,7 @@ def name_groups(log: DataFrame, min_length: int = 6) -> DataFrame:
     groups = members.groupBy("group").agg(
         *named(standard_name="min(struct(-log_rows, airline)).airline", group_size="count(*)")
     )
-    return members.join(groups, "group").select("airline", "log_rows", "standard_name", "group_size")
+    return skew_join(members, groups, ["group"]).select("airline", "log_rows", "standard_name", "group_size")
 
 
 def _one_edit_apart(names: DataFrame) -> DataFrame:
@@ -69,4 +70,5 @@ def _one_edit_apart(names: DataFrame) -> DataFrame:
     pattern = "unhex(sha2(concat(left(node, cut), '*', substr(node, cut + covered + 1)), 256))"
     patterns = covered.select(*named(a="node", pattern=pattern))
     shared = patterns.groupBy("pattern").agg(*named(b="min(a)", names="count(*)")).where("names > 1")
-    return patterns.join(shared, "pattern").select("a", "b")
+    # Spark estimates sizes as they were before the explosion, so it must not be left to choose a broadcast.
+    return patterns.join(shared.hint("merge"), "pattern").select("a", "b")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from farelens.functions.columns import bind, named
 from farelens.functions.dates import hours_to_departure
 from farelens.operators.checks import daily_lows, quotes
+from farelens.operators.joins import skew_join
 from farelens.operators.medians import exact_median
 from farelens.operators.ordering import has_long_group
 from farelens.schemas import ROUTE, SERIES
@@ -21,10 +22,8 @@ def lead_time_price_curve(log: DataFrame, step_hours: int = 12, min_quotes: int
     quoted = materialize(quotes(log), "quotes")
     typical = exact_median(quoted, SERIES, "price", "typical", alongside=named(length="count(*)"))
     lead_hours = (F.floor(hours_to_departure() / step_hours) * step_hours).cast("int")
-    timed = quoted.withColumn("lead_hours", lead_hours)
-    relative = timed.join(typical.where(f"length >= {min_quotes}"), SERIES).select(
-        *SERIES, "lead_hours", *named(relative="price / typical")
-    )
+    compared = skew_join(quoted, typical.where(f"length >= {min_quotes}"), SERIES)
+    relative = compared.select(*SERIES, *named(lead_hours=lead_hours, relative="price / typical"))
     relative = materialize(relative, "relative-quotes")
     step = [*ROUTE, "lead_hours"]
     totals = named(quotes="count(*)", series_count="count(DISTINCT site, flight_date)", mean_relative="avg(relative)")
@@ -88,6 +87,6 @@ def _refine_limits(tallies: DataFrame) -> DataFrame:
         if previous is not None and means.join(previous, [*side, "samples"], "left_anti").isEmpty():
             break
         previous, limits = means, _induct_backwards(means)
-        sided = tallies.join(limits.select(*_LEAD_DAY, "buy_limit"), _LEAD_DAY)
+        sided = skew_join(tallies, limits.select(*_LEAD_DAY, "buy_limit"), _LEAD_DAY)
         sided = sided.withColumn("bought", F.expr("buy_limit IS NULL OR low < buy_limit"))
     return limits

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from farelens.functions.columns import named
 from farelens.functions.dates import hours_to_departure, utc_date
 from farelens.functions.prices import IS_MISMATCH, IS_NO_RESULTS, IS_OFFER, IS_POSITIVE_OFFER
+from farelens.operators.joins import skew_join
 from farelens.operators.ordering import has_long_group
 from farelens.schemas import CHECK, OFFER_COLUMNS, SERIES
 
@@ -90,7 +91,7 @@ def latest_snapshot(log: DataFrame) -> DataFrame:
     priced = offers(log).select(*OFFER_COLUMNS)
     if has_long_group(priced, SERIES):
         newest = priced.groupBy(*SERIES).agg(*named(timestamp_utc="max(timestamp_utc)"))
-        return priced.join(newest, CHECK, "left_semi").select(*OFFER_COLUMNS)
+        return skew_join(priced, newest, CHECK, "left_semi").select(*OFFER_COLUMNS)
     age = F.rank().over(Window.partitionBy(*SERIES).orderBy(F.desc("timestamp_utc")))
     return priced.withColumn("age", age).where("age = 1").drop("age")
 

@@ -7,6 +7,7 @@ so a node with very many links is never gathered in one task.
 from pyspark.sql import DataFrame
 
 from farelens.functions.columns import named
+from farelens.operators.joins import skew_join
 from farelens.sources.scratch import materialize
 
 
@@ -23,13 +24,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every link at the least neighbour of its lower end."""
     least = links.groupBy(*named(root="node")).agg(*named(least="min(root)"))
-    return links.join(least, "root", "left").select("node", *named(root="coalesce(least, root)"))
+    return skew_join(links, least, ["root"], "left").select("node", *named(root="coalesce(least, root)"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node and all of its lower neighbours to the least of them."""
     least = links.groupBy("node").agg(*named(least="min(root)"))
-    return links.join(least, "node").select(*named(node="if(root = least, node, root)", root="least"))
+    return skew_join(links, least, ["node"]).select(*named(node="if(root = least, node, root)", root="least"))
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -12,7 +12,7 @@ from farelens.functions.dates import weekday_name
 from farelens.functions.messages import digest_line
 from farelens.operators.checks import cheapest, current_offers, departing, offers
 from farelens.operators.medians import exact_median
-from farelens.operators.ordering import ROW_NUMBER, Ordering, group_limit, rank_few
+from farelens.operators.ordering import ROW_NUMBER, Ordering, group_limit, has_long_group, rank_few
 from farelens.operators.trends import TREND_COLUMNS, trend_and_floor
 from farelens.rules import DIGEST_RULES, DigestRules
 from farelens.schemas import FLIGHT, ROUTE
@@ -63,9 +63,13 @@ class Horizon:
         return cls(today, rules, current_offers(priced), fares, priced.select(*FLIGHT, "timestamp_utc", "price"))
 
 
-def coverage(horizon: Horizon) -> DataFrame:
-    """One row: how many offers, routes and flight dates the digest rests on."""
-    flights = horizon.fares.groupBy(*FLIGHT).agg(*named(offers="sum(offers)"))
+def flight_totals(horizon: Horizon) -> DataFrame:
+    """Each flight's number of `offers` and the `total` of their prices."""
+    return horizon.fares.groupBy(*FLIGHT).agg(*named(total="sum(price * offers)", offers="sum(offers)"))
+
+
+def coverage(flights: DataFrame) -> DataFrame:
+    """One row from `flight_totals`: how many offers, routes and flight dates the digest rests on."""
     counts = named(
         offers="coalesce(sum(offers), 0)",
         routes="count(DISTINCT origin, destination)",
@@ -101,7 +105,8 @@ def route_medians(horizon: Horizon) -> DataFrame:
 
 def weekday_means(horizon: Horizon) -> DataFrame:
     """Departure weekdays ranked by their mean offer; no rows if there are too few flight dates."""
-    ranked = rank_few(_weekdays(horizon, "mean_price"), "mean_price", "weekday", dates_seen="sum(dates)")
+    means = _weekdays(horizon.fares.withColumn("total", F.expr("price * offers")), "mean_price")
+    ranked = rank_few(means, "mean_price", "weekday", dates_seen="sum(dates)")
     enough = ranked.where(f"dates_seen >= {horizon.rules.min_dates}")
     return enough.select("weekday", "mean_price", *named(position="bigint(position)"))
 
@@ -117,7 +122,8 @@ def daily_digest(log: DataFrame, today: date, rules: DigestRules = DIGEST_RULES,
 def digest_lines(horizon: Horizon, brief: bool = False) -> DataFrame | None:
     """The digest's lines, or None if there is no offer. `brief` is the shorter form for chat replies."""
     spark, rules = horizon.fares.sparkSession, horizon.rules
-    seen = coverage(horizon).first()
+    flights = materialize(flight_totals(horizon), "flight-totals")
+    seen = coverage(flights).first()
     if not seen.offers:
         return None
     current = materialize(cheapest(horizon.current, FLIGHT), "cheapest-by-flight")
@@ -128,9 +134,9 @@ def digest_lines(horizon: Horizon, brief: bool = False) -> DataFrame | None:
         "by_route": _with_trend(cheapest_by_route(current), horizon).withColumnRenamed("checks", "n"),
     }
     if seen.routes >= rules.min_routes:
-        sections["medians"] = _medians(horizon, "price")
+        sections["medians"] = _medians(horizon, "price", split=has_long_group(flights, ROUTE, weight="offers"))
     if seen.flight_dates >= rules.min_dates:
-        sections["weekdays"] = _weekdays(horizon, "price")
+        sections["weekdays"] = _weekdays(flights, "price")
     elif not brief:
         sections["too_few_dates"] = _figure(spark, seen.flight_dates)
     return _assemble(spark, sections, rules, brief, split=seen.routes > group_limit(spark))
@@ -162,11 +168,11 @@ def _with_trend(best: DataFrame, horizon: Horizon) -> DataFrame:
     return best.join(trends, FLIGHT).select(*FARE_COLUMNS, *TREND_COLUMNS)
 
 
-def _medians(horizon: Horizon, name: str) -> DataFrame:
-    return exact_median(horizon.fares, ROUTE, "price", name, weight="offers")
+def _medians(horizon: Horizon, name: str, split: bool | None = None) -> DataFrame:
+    return exact_median(horizon.fares, ROUTE, "price", name, weight="offers", split=split)
 
 
-def _weekdays(horizon: Horizon, name: str) -> DataFrame:
-    days = horizon.fares.groupBy("flight_date").agg(*named(total="sum(price * offers)", offers="sum(offers)"))
+def _weekdays(totals: DataFrame, name: str) -> DataFrame:
+    days = totals.groupBy("flight_date").agg(*named(total="sum(total)", offers="sum(offers)"))
     weekdays = days.groupBy(weekday_name().alias("weekday"))
     return weekdays.agg(*named(**{name: "sum(total) / sum(offers)"}, dates="count(*)"))

@@ -13,6 +13,7 @@ from farelens.functions.columns import named
 from farelens.functions.dates import days_to_departure
 from farelens.functions.messages import drop_message
 from farelens.operators.checks import offers
+from farelens.operators.joins import skew_join
 from farelens.operators.ordering import Earlier, Ordering, group_limit
 from farelens.rules import ALERT_RULES, AlertRules
 from farelens.schemas import CHECK, OFFER_COLUMNS, SERIES
@@ -72,7 +73,7 @@ def walk_checks(priced: DataFrame, checks: DataFrame, keys: Sequence[str] = CHEC
     `checks` are stored rows like those of `opening_baselines`, one per `keys`. The threshold is a `factor`
     column on either side.
     """
-    tested = priced.drop("notes").join(checks.drop("price"), CHECK)
+    tested = skew_join(priced.drop("notes"), checks.drop("price"), CHECK)
     # Thresholds only fall, except below zero, so anything dearer can be left out at once.
     candidates = tested.where("price <= greatest(baseline * factor, 0)")
     crowded = F.col("offers") > min(_MAX_FOLDED_OFFERS, group_limit(priced.sparkSession))
@@ -102,9 +103,9 @@ def _step(candidates: DataFrame, keys: list[str]) -> DataFrame:
         hits = remaining.where(IS_DROP)
         moves = hits.where("price != baseline").groupBy(*keys)
         moves = materialize(moves.agg(*named(moved_at="min(row_seq)", moved_to="min_by(price, row_seq)")), "moves")
-        reached = hits.join(moves, keys, "left").where("moved_at IS NULL OR row_seq <= moved_at")
+        reached = skew_join(hits, moves, keys, "left").where("moved_at IS NULL OR row_seq <= moved_at")
         reached.select(*candidates.columns).write.mode("append").parquet(found)
         if moves.isEmpty():
             return spark.read.schema(candidates.schema).parquet(found)
-        ahead = candidates.join(moves, keys).where("row_seq > moved_at")
+        ahead = skew_join(candidates, moves, keys).where("row_seq > moved_at")
         remaining = ahead.withColumn("baseline", F.col("moved_to")).select(*candidates.columns)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from farelens.functions.columns import named
 from farelens.functions.dates import utc_date
 from farelens.operators.checks import departing, offers, quotes
+from farelens.operators.joins import skew_join
 from farelens.operators.medians import exact_median
 from farelens.operators.ordering import Ordering, Running, has_long_group
 from farelens.schemas import FLIGHT, ROUTE, SERIES
@@ -47,10 +48,10 @@ def price_outliers(
     tallies = materialize(priced.groupBy(*FLIGHT, "price").agg(*named(offers="count(*)")), "price-counts")
     options = {"weight": "offers", "split": has_long_group(tallies, FLIGHT)}
     medians = exact_median(tallies, FLIGHT, "price", "median_price", alongside=named(total="sum(offers)"), **options)
-    gaps = tallies.join(medians.where(f"total >= {min_offers}"), FLIGHT)
+    gaps = skew_join(tallies, medians.where(f"total >= {min_offers}"), FLIGHT)
     gap = "abs(price - median_price)"
     usual = materialize(exact_median(gaps, [*FLIGHT, "median_price"], gap, "mad", **options), "usual-fares")
-    far = priced.join(usual, FLIGHT).where(f"{gap} > greatest({deviations}D * mad, {min_share}D * median_price)")
+    far = skew_join(priced, usual, FLIGHT).where(f"{gap} > greatest({deviations}D * mad, {min_share}D * median_price)")
     side = named(side="if(price < median_price, 'low', 'high')")
     return far.select("row_seq", *SERIES, "price", "median_price", "mad", *side)
 
@@ -70,7 +71,7 @@ def common_fares(log: DataFrame, min_share: float = 0.015) -> DataFrame:
     priced = offers(log)
     counts = priced.groupBy(*ROUTE, "price").agg(*named(estimated_offers="count(*)"))
     totals = priced.groupBy(*ROUTE).agg(*named(route_offers="count(*)"))
-    return counts.join(totals, ROUTE).where(f"estimated_offers >= route_offers * {min_share}D")
+    return skew_join(counts, totals, ROUTE).where(f"estimated_offers >= route_offers * {min_share}D")
 
 
 def daily_flight_sketches(log: DataFrame) -> DataFrame:

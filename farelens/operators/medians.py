@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 from farelens.functions.columns import named
+from farelens.operators.joins import skew_join
 from farelens.operators.ordering import Ordering, Running, has_long_group
 from farelens.sources.scratch import materialize
 
@@ -31,6 +32,6 @@ def exact_median(
     tallies = materialize(tallies, "value-counts")
     totals = tallies.groupBy(*keys).agg(*named(_total="sum(_count)"))
     ranked = Ordering.measured(tallies, keys, ["_value"]).scan(tallies, _upto=Running("sum", "_count"))
-    middle = ranked.join(totals, list(keys)).where("_total BETWEEN 2 * (_upto - _count) AND 2 * _upto")
+    middle = skew_join(ranked, totals, keys).where("_total BETWEEN 2 * (_upto - _count) AND 2 * _upto")
     medians = middle.groupBy(*keys).agg(*named(**{name: "min(_value) / 2 + max(_value) / 2"}))
     return medians.join(rows.groupBy(*keys).agg(*alongside), list(keys)) if alongside else medians

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from farelens.functions.columns import named
+from farelens.operators.joins import skew_join
 from farelens.schemas import SERIES
 from farelens.sources.scratch import materialize
 
@@ -28,10 +29,10 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
-def has_long_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+def has_long_group(rows: DataFrame, keys: Sequence[str], weight: str = "1") -> bool:
     """Whether any group exceeds the limit. Reads the key columns only and counts them map-side."""
-    sizes = rows.groupBy(*keys).count()
-    return not sizes.where(f"count > {group_limit(rows.sparkSession)}").isEmpty()
+    sizes = rows.groupBy(*keys).agg(*named(size=f"sum({weight})"))
+    return not sizes.where(f"size > {group_limit(rows.sparkSession)}").isEmpty()
 
 
 @dataclass(frozen=True)
@@ -129,6 +130,10 @@ class Ordering:
         window = Window.partitionBy(*self.keys).orderBy(*self._sort(self.order))
         return rows.select("*", *named(**{name: measure.over(window) for name, measure in measures.items()}))
 
+    def join(self, rows: DataFrame, groups: DataFrame, how: str) -> DataFrame:
+        """Join rows to one row per group. Short groups share the shuffle with `scan`; long ones are split."""
+        return skew_join(rows, groups, self.keys, how) if self.split else rows.join(groups, list(self.keys), how)
+
     def arrange(self, scanned: DataFrame) -> DataFrame:
         """Lay the output of `scan` out for writing, each group's rows together and in order."""
         columns = self._sort([*self.keys, *self.order])

@@ -39,7 +39,7 @@ def run_messages(
     runs are judged in one pass, exactly as if they had come one by one.
     """
     ordering = Ordering.by_run(log)
-    history = check_prices(log).join(offers(added).select(*SERIES).distinct(), SERIES, "left_semi")
+    history = ordering.join(check_prices(log), offers(added).select(*SERIES).distinct(), "left_semi")
     new_checks = with_history(history, ordering, rules).join(priced_checks(added).drop("price"), CHECK)
     judged = materialize(with_buy_rules(new_checks, days_to_departure(), rules), "judged-checks")
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from farelens.functions.columns import named
 from farelens.functions.dates import MICROS_PER_DAY, midnight_micros, utc_date
-from farelens.operators.checks import cheapest, departing, first_by, offers
+from farelens.operators.checks import cheapest, check_prices, departing, first_by, offers
+from farelens.operators.joins import skew_join
 from farelens.operators.ordering import Lag, Ordering
 from farelens.operators.spans import aggregate_covering
 from farelens.operators.trends import TREND_COLUMNS, closing_state, describe_trend, flight_history
@@ -32,15 +33,14 @@ def morning_digests(
     def on_each_morning(states: DataFrame, keys: list[str]) -> DataFrame:
         superseded = F.lead("known_from").over(Window.partitionBy(*keys).orderBy("known_from"))
         lasting = states.withColumn("until", F.least(F.date_sub(superseded, 1), final_morning))
-        return lasting.withColumn("digest_date", F.explode(F.sequence("known_from", "until"))).drop(
-            "known_from", "until"
-        )
+        mornings = lasting.withColumn("digest_date", F.explode(F.sequence("known_from", "until")))
+        return mornings.drop("known_from", "until")
 
     newest = ["-unix_micros(timestamp_utc)", "price", "row_seq"]
     current = first_by(priced.withColumn("known_from", known_from), [*SERIES, "known_from"], newest)
     best = cheapest(on_each_morning(current, SERIES), ["digest_date", *ROUTE])
 
-    history = flight_history(priced, Ordering.by_run(priced, FLIGHT), rules)
+    history = flight_history(check_prices(priced, FLIGHT), Ordering.by_run(priced, FLIGHT), rules)
     states = closing_state(history.withColumn("known_from", known_from), "known_from")
     so_far = Window.partitionBy(*FLIGHT).orderBy("known_from")
     trends = describe_trend(states.withColumn("low_check", F.max("low_check").over(so_far)))
@@ -70,6 +70,6 @@ def headlines_at(log: DataFrame, requests: DataFrame, rules: DigestRules = DIGES
         counted.select(*named(first=visible_from, last=departed - 1, offers="count")), allowMissingColumns=True
     )
     asked = requests.withColumn("instant", F.unix_micros("received_at"))
-    answered = asked.join(aggregate_covering(spans, asked, fare="min", offers="sum"), "instant")
+    answered = skew_join(asked, aggregate_covering(spans, asked, fare="min", offers="sum"), ["instant"])
     fare = [f"fare.{name}" for name in (*SERIES, "price")]
     return answered.select(*requests.columns, *named(offers="coalesce(offers, 0)"), *fare)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from farelens.functions.columns import column, named
 from farelens.functions.dates import days_to_departure
 from farelens.functions.prices import IS_MISMATCH, IS_NO_RESULTS, IS_OFFER, IS_POSITIVE_OFFER
+from farelens.operators.joins import skew_join
 from farelens.operators.ordering import Earlier, Ordering, group_limit
 from farelens.schemas import LOGGED_COLUMNS
 from farelens.sources.scratch import materialize
@@ -16,7 +17,8 @@ def suspect_rows(log: DataFrame, currency: str = "IRT") -> DataFrame:
     # Rows are tied to their copies by a struct, whose equality lets null match null and NaN match NaN.
     content = F.struct(*LOGGED_COLUMNS).alias("content")
     copies = log.groupBy(*LOGGED_COLUMNS).agg(*named(original="min(row_seq)", copies="count(*)"))
-    traced = log.select("*", content).join(copies.where("copies > 1").select(content, "original"), "content", "left")
+    repeated = copies.where("copies > 1").select(content, "original")
+    traced = skew_join(log.select("*", content), repeated, ["content"], "left")
     rules = {
         "bad_price": f"NOT {IS_POSITIVE_OFFER}",
         "missing_price": f"price IS NULL AND NOT {IS_NO_RESULTS}",

@@ -45,20 +45,19 @@ def search_grid(
     `modes` are the values of `same_day` to plan for. A same-day run searches today's flights only.
     """
     ranked = Ordering.overall("priority").scan(routes.select("priority", *ROUTE), route_no=ROW_NUMBER)
-    runs = F.array(
-        *(
-            F.struct(*named(same_day=F.lit(same_day), dates=dates_between(today, today if same_day else end_date)))
-            for same_day in modes
-        )
-    )
-    flights = ranked.select("*", F.inline(runs)).select(
+    last_dates = {False: end_date, True: today}
+    runs = [F.struct(*named(same_day=F.lit(mode), dates=dates_between(today, last_dates[mode]))) for mode in modes]
+    # Every route becomes hundreds of searches, so even few routes are worth all cores.
+    shared_out = ranked.repartition(routes.sparkSession.sparkContext.defaultParallelism, "route_no")
+    flights = shared_out.select("*", F.inline(F.array(*runs))).select(
         *ranked.columns,
         "same_day",
         F.size("dates").alias("date_count"),
         F.posexplode("dates").alias("date_no", "flight_date"),
     )
+    searches = on_every_site(flights.withColumn("jalali_date", jalali_date("flight_date")), site_rules)
     position = named(position="((route_no - 1) * date_count + date_no) * sites + site_no + 1")
-    return on_every_site(flights, site_rules).select("same_day", *position, "priority", *SERIES, "url_template")
+    return searches.select("same_day", *position, "priority", *SERIES, "jalali_date", "url_template")
 
 
 def with_urls(grid: DataFrame) -> DataFrame:
@@ -68,8 +67,7 @@ def with_urls(grid: DataFrame) -> DataFrame:
         ("{origin}", F.lower("origin")),
         ("{destination}", F.lower("destination")),
     ]
-    dated = grid.withColumn("jalali_date", jalali_date("flight_date"))
-    return dated.withColumn("url", replace_each("url_template", fillings)).drop("url_template")
+    return grid.withColumn("url", replace_each("url_template", fillings)).drop("url_template")
 
 
 def search_coverage(

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from farelens.functions.columns import named
 from farelens.functions.dates import MICROS_PER_HOUR, days_to_departure, hours_to_departure
 from farelens.operators.checks import check_outcomes, departing, no_results, offers
+from farelens.operators.joins import skew_join
 from farelens.operators.ordering import Earlier, Lag, Ordering
 from farelens.rules import DIGEST_RULES, DigestRules
 from farelens.schemas import CHECK, ROUTE, SERIES
+from farelens.sources.scratch import materialize
 
 
 def sellout_transitions(log: DataFrame) -> DataFrame:
@@ -50,18 +52,14 @@ def sale_periods(log: DataFrame) -> DataFrame:
 
 def sale_status(log: DataFrame) -> DataFrame:
     """`sale_periods` with the number of `empty_checks` after the last price and the first of them, `gone_since`."""
-    periods = sale_periods(log)
-    empty = no_results(log).select(*CHECK).distinct()
-    since = named(
-        gone_since="min(timestamp_utc) FILTER (WHERE timestamp_utc > last_priced_at)",
-        empty_checks="count_if(timestamp_utc > last_priced_at)",
-    )
-    return periods.join(empty, SERIES, "left").groupBy(*periods.columns).agg(*since)
+    periods = materialize(sale_periods(log), "sale-periods")
+    gone = _gone(log, periods.select(*SERIES, "last_priced_at")).drop("last_priced_at")
+    return periods.join(gone, SERIES, "left").fillna(0, ["empty_checks"])
 
 
 def sold_out_series(log: DataFrame) -> DataFrame:
     """The series that were on sale and have shown no results since."""
-    gone = sale_status(log).where("empty_checks > 0").drop("first_priced_at")
+    gone = _gone(log, sale_periods(log).drop("first_priced_at"))
     return gone.withColumn("hours_to_departure", hours_to_departure("gone_since"))
 
 
@@ -97,6 +95,12 @@ def sellout_survival(log: DataFrame) -> DataFrame:
     return days.withColumn("survival", F.product(F.expr("1 - sold_out / at_risk")).over(nearing))
 
 
+def _gone(log: DataFrame, periods: DataFrame) -> DataFrame:
+    empty = no_results(log).select(*CHECK).distinct()
+    later = skew_join(empty, periods, SERIES).where("timestamp_utc > last_priced_at")
+    return later.groupBy(*periods.columns).agg(*named(gone_since="min(timestamp_utc)", empty_checks="count(*)"))
+
+
 def _telling_checks(log: DataFrame) -> DataFrame:
     """Checks that found a price or reported no results. A null `price` marks the latter."""
     return check_outcomes(log).where("price IS NOT NULL OR no_results").select(*CHECK, "price")

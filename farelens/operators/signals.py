@@ -78,7 +78,7 @@ def without_repeats(judged: DataFrame, ordering: Ordering, sent: DataFrame | Non
     candidates = ordering.scan(judged.where(f"buyable AND {ANY_REASON}"), last_candidate=Lag("price"))
     if sent is None:
         return candidates.where("price IS DISTINCT FROM last_candidate").select(*judged.columns)
-    known = candidates.join(sent.select(*SERIES, "last_sent_price"), SERIES, "left")
+    known = ordering.join(candidates, sent.select(*SERIES, "last_sent_price"), "left")
     return known.where("price IS DISTINCT FROM coalesce(last_candidate, last_sent_price)").select(*judged.columns)
 
 
@@ -107,7 +107,8 @@ def unsent_signals(
 ) -> DataFrame:
     """Catch up after an outage: series priced since `since` whose signal holds today but was not sent."""
     touched = touched_series(log.where(F.col("timestamp_utc") >= since))
-    history = with_history(check_prices(log).join(touched, SERIES, "left_semi"), Ordering.by_run(log), rules)
+    ordering = Ordering.by_run(log)
+    history = with_history(ordering.join(check_prices(log), touched, "left_semi"), ordering, rules)
     values = {name: f"max_by({name}, check_no)" for name in history.columns if name not in CHECK}
     newest = history.groupBy(*SERIES).agg(*named(**values))
     holding = with_buy_rules(newest, F.datediff("flight_date", F.lit(today)), rules).where(ANY_REASON)

@@ -11,11 +11,11 @@ from farelens.schemas import FLIGHT
 TREND_COLUMNS = ["checks", "trend", "low", "floor_index", "checks_since_low"]
 
 
-def flight_history(log: DataFrame, ordering: Ordering, rules: DigestRules = DIGEST_RULES) -> DataFrame:
-    """A flight's lowest price per run, with the number of `checks`, the `low` and the `direction` so far."""
+def flight_history(checks: DataFrame, ordering: Ordering, rules: DigestRules = DIGEST_RULES) -> DataFrame:
+    """Add to a flight's lowest price per run the number of `checks`, the `low` and the `direction` so far."""
     span = rules.trend_checks
     earlier = {f"back{steps}": Lag("price", steps) for steps in range(2 * span - 1, 0, -1)}
-    history = ordering.scan(check_prices(log, FLIGHT), checks=ROW_NUMBER, low=Running("min", "price"), **earlier)
+    history = ordering.scan(checks, checks=ROW_NUMBER, low=Running("min", "price"), **earlier)
     prices = [*earlier, "price"]
     before, recent = (f"({' + '.join(half)}) / {span}" for half in (prices[:span], prices[span:]))
     direction = f"""CASE
@@ -54,15 +54,10 @@ def describe_trend(states: DataFrame) -> DataFrame:
     return states.select(*kept, *described)
 
 
-def trend_and_floor(
-    log: DataFrame, rules: DigestRules = DIGEST_RULES, flights: DataFrame | None = None
-) -> DataFrame:
+def trend_and_floor(log: DataFrame, rules: DigestRules = DIGEST_RULES, flights: DataFrame | None = None) -> DataFrame:
     """One row per flight of the log, or per flight listed in `flights`."""
     ordering = Ordering.by_run(log, FLIGHT)
-    wanted = log if flights is None else offers_of_flights(log, flights)
-    return describe_trend(closing_state(flight_history(wanted, ordering, rules)))
-
-
-def offers_of_flights(log: DataFrame, flights: DataFrame) -> DataFrame:
-    """The rows, from all sites and runs, of the listed flights."""
-    return log.join(flights.select(*FLIGHT), FLIGHT, "left_semi").select(*log.columns)
+    checks = check_prices(log, FLIGHT)
+    if flights is not None:
+        checks = ordering.join(checks, flights.select(*FLIGHT), "left_semi")
+    return describe_trend(closing_state(flight_history(checks, ordering, rules)))

@@ -11,6 +11,7 @@ from farelens.jobs.collector import collect
 from farelens.jobs.ingest import ingest
 from farelens.jobs.tables import LOG, OUTBOX
 from farelens.operators import checks, digest, drops, history, pages, search_plan, signals, trends
+from farelens.operators.joins import skew_join
 from farelens.operators.ordering import ROW_NUMBER, Ordering
 from farelens.plans.collection import collector_store, extracted_searches, log_store, pages_and_rules
 from farelens.plans.defaults import LAST_FLIGHT_DATE, NOW, TODAY
@@ -33,12 +34,14 @@ def date_spine(spark: SparkSession, data_dir: str, today: date = TODAY, end_date
 def search_grid(spark: SparkSession, data_dir: str, today: date = TODAY, end_date: date = LAST_FLIGHT_DATE) -> DataFrame:
     """The numbered searches of a full run, with their sites' URL templates."""
     routes, rules = read_table(spark, data_dir, "watched_routes"), read_table(spark, data_dir, "site_rules")
-    return search_plan.search_grid(routes, rules, today, end_date).drop("same_day")
+    return search_plan.search_grid(routes, rules, today, end_date).drop("same_day", "jalali_date")
 
 
 def search_urls(spark: SparkSession, data_dir: str, today: date = TODAY, end_date: date = LAST_FLIGHT_DATE) -> DataFrame:
     """The URLs of a full run, in the order of fetching."""
-    return search_plan.with_urls(search_grid(spark, data_dir, today, end_date)).select("position", "jalali_date", "url")
+    routes, rules = read_table(spark, data_dir, "watched_routes"), read_table(spark, data_dir, "site_rules")
+    requests = search_plan.with_urls(search_plan.search_grid(routes, rules, today, end_date))
+    return requests.select("position", "jalali_date", "url")
 
 
 def page_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +180,7 @@ def signal_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_counts(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """How many offers, routes and flight dates the digest rests on."""
-    return digest.coverage(horizon(spark, data_dir, today))
+    return digest.coverage(digest.flight_totals(horizon(spark, data_dir, today)))
 
 
 def cheapest_now(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
@@ -192,8 +195,8 @@ def cheapest_by_route(spark: SparkSession, data_dir: str, today: date = TODAY) -
 
 def best_flight_history(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """All offers ever seen for each route's currently cheapest flight."""
-    offered = horizon_filter(spark, data_dir, today).select(*OFFER_COLUMNS)
-    return trends.offers_of_flights(offered, cheapest_by_route(spark, data_dir, today))
+    offered = horizon_filter(spark, data_dir, today)
+    return skew_join(offered, cheapest_by_route(spark, data_dir, today), FLIGHT, "left_semi").select(*OFFER_COLUMNS)
 
 
 def price_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,8 @@ entries AS (
     SELECT pieces[1] AS site, pieces[2] AS origin, pieces[3] AS destination, {_real_date("pieces[4]")} AS flight_date,
            TRY_CAST(value AS DOUBLE) AS price, file_id
     FROM entries
-    WHERE type IN ('DOUBLE', 'BIGINT', 'UBIGINT') AND len(pieces) = 4 AND '' NOT IN pieces AND flight_date IS NOT NULL
+    WHERE type IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+      AND len(pieces) = 4 AND NOT list_contains(pieces, '') AND flight_date IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY pieces ORDER BY saved_at DESC, file_id DESC) = 1
 )
 SELECT {SERIES}, coalesce(price, last_sent_price) AS last_sent_price, file_id

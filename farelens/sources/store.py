@@ -9,6 +9,7 @@ import json
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,9 +65,11 @@ class Snapshot:
     def read(self, table: Table, periods: Collection[str] | None = None) -> DataFrame:
         """The rows in `folders(table, periods)`. A table that was never written has none."""
         folders = self.folders(table, periods)
-        if not folders:
-            return no_rows(self.spark, table.schema)
-        return self.spark.read.schema(table.schema).parquet(*folders)
+        own = [folder for folder in folders if folder.startswith(f"{self._store.root}/")]
+        # Adopted data is read apart, as it may have partition folders of its own.
+        groups = [own, *([folder] for folder in sorted(set(folders) - set(own)))]
+        scans = [self.spark.read.schema(table.schema).parquet(*group) for group in groups if group]
+        return reduce(DataFrame.unionByName, scans) if scans else no_rows(self.spark, table.schema)
 
 
 class Update(Snapshot):

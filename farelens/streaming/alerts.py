@@ -19,7 +19,7 @@ from farelens.operators.drops import IS_DROP, describe_drops, walk_checks
 from farelens.operators.ordering import ROW_NUMBER, Earlier, Ordering
 from farelens.operators.signals import ANY_REASON, describe_signals, priced_checks, with_buy_rules, without_repeats
 from farelens.rules import ALERT_RULES, AlertRules
-from farelens.schemas import CHECK, SERIES
+from farelens.schemas import CHECK, OFFER_COLUMNS, SERIES
 from farelens.sources.scratch import materialize
 from farelens.sources.store import Store, Update
 from farelens.streaming.runner import start_stream
@@ -36,13 +36,13 @@ def start_drop_alerts(
         periods = DROP_STATE.periods_of(batch)
         known = update.read(DROP_STATE, periods)
         falling = materialize(_falling_checks(batch, known, rules), "falling-checks")
-        update.append(DROP_ALERTS, describe_drops(walk_checks(offers(batch), falling), F.lit(False)))
+        update.append(DROP_ALERTS, describe_drops(walk_checks(batch, falling), F.lit(False)))
 
-        seen = offers(batch).select(*SERIES, *named(known_low="price", known_until="timestamp_utc"))
+        seen = batch.select(*SERIES, *named(known_low="price", known_until="timestamp_utc"))
         extremes = named(known_low="min(known_low)", known_until="max(known_until)")
         update.replace(DROP_STATE, seen.unionByName(known).groupBy(*SERIES).agg(*extremes), periods)
 
-    return start_stream("drop_alerts", log, store, step, every)
+    return start_stream("drop_alerts", offers(log).select(*OFFER_COLUMNS), store, step, every)
 
 
 def start_buy_signals(
@@ -70,7 +70,7 @@ def start_buy_signals(
         )
         update.upsert(BUY_STATE, judged.groupBy(*SERIES).agg(*state), periods)
 
-    return start_stream("buy_signals", log, store, step, every)
+    return start_stream("buy_signals", offers(log).select(*OFFER_COLUMNS), store, step, every)
 
 
 def _arrival_order(batch: DataFrame) -> Ordering:
@@ -79,8 +79,9 @@ def _arrival_order(batch: DataFrame) -> Ordering:
 
 def _falling_checks(batch: DataFrame, known: DataFrame, rules: AlertRules) -> DataFrame:
     checks = priced_checks(batch).select(*CHECK, "price", "offers", "first_row_seq")
-    checks = _arrival_order(batch).scan(checks, low=Earlier("min", "price"), until=Earlier("max", "timestamp_utc"))
-    on_time = checks.join(known, SERIES, "left").where("timestamp_utc > greatest(until, known_until)")
+    arrival = _arrival_order(batch)
+    checks = arrival.scan(checks, low=Earlier("min", "price"), until=Earlier("max", "timestamp_utc"))
+    on_time = arrival.join(checks, known, "left").where("timestamp_utc > greatest(until, known_until)")
     opening = named(baseline="least(low, known_low)", factor=F.lit(rules.drop_factor))
     return on_time.select(*CHECK, "price", "offers", *opening).where(IS_DROP)
 
@@ -107,7 +108,7 @@ def _judge_on_arrival(checks: DataFrame, known: DataFrame, arrival: Ordering, ru
         baseline="least(batch_low, known_low)",
         **{f"back{place}": f"get(recent, {place - 1}).price" for place in places},
     )
-    resumed = rows.join(known, SERIES, "left").withColumn("recent", F.expr(recent))
+    resumed = arrival.join(rows, known, "left").withColumn("recent", F.expr(recent))
     return with_buy_rules(resumed.select(*kept, "recent", "last_sent_price", *history), days_to_departure(), rules)
 
 

@@ -35,15 +35,15 @@ def start_digest(
     def step(update: Update, batch: DataFrame) -> None:
         day = today()
         if not update.marks.get(EVER_PRICED):
-            update.marks[EVER_PRICED] = int(not offers(batch).isEmpty())
-        _merge_summaries(update, offers(batch), day)
+            update.marks[EVER_PRICED] = int(not batch.isEmpty())
+        _merge_summaries(update, batch, day)
         tables = (HORIZON_CURRENT, HORIZON_FARES, HORIZON_HISTORY)
         lines = digest_lines(Horizon(day, rules, *(departing(update.read(t), day, rules.horizon_days) for t in tables)))
         if lines is None:
             lines = empty_digest(store.spark, bool(update.marks[EVER_PRICED]), rules)
         stage_digest(update, lines, day)
 
-    return start_stream("digest", log, store, step, every)
+    return start_stream("digest", offers(log).select(*OFFER_COLUMNS), store, step, every)
 
 
 def start_chat_replies(
@@ -78,7 +78,7 @@ def start_chat_replies(
 
 def _merge_summaries(update: Update, priced: DataFrame, today: date) -> None:
     upcoming = F.col("flight_date") >= today
-    candidates = priced.select(*OFFER_COLUMNS).unionByName(update.read(HORIZON_CURRENT))
+    candidates = priced.unionByName(update.read(HORIZON_CURRENT))
     update.replace(HORIZON_CURRENT, current_offers(candidates.where(upcoming)))
     fares = priced.select(*FLIGHT, "price", *named(offers="1L")).unionByName(update.read(HORIZON_FARES))
     update.replace(HORIZON_FARES, fares.where(upcoming).groupBy(*FLIGHT, "price").agg(*named(offers="sum(offers)")))

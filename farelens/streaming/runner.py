@@ -11,9 +11,13 @@ from farelens.sources.store import Store, Update
 
 
 def read_arrivals(spark: SparkSession, inbox: str, schema: str, max_bytes: int | None = None) -> DataFrame:
-    """A stream of the Parquet files that appear in `inbox`, at most about `max_bytes` per batch."""
+    """A stream of the Parquet files that appear in `inbox`, at most about `max_bytes` per batch.
+
+    Without a limit a batch takes all waiting files, which keeps runs and checks that span files together.
+    """
     Location(spark, inbox).make_folder()
-    return spark.readStream.schema(schema).options(**({"maxBytesPerTrigger": max_bytes} if max_bytes else {})).parquet(inbox)
+    limits = {"maxBytesPerTrigger": max_bytes} if max_bytes else {}
+    return spark.readStream.schema(schema).options(**limits).parquet(inbox)
 
 
 def start_stream(

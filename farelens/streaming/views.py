@@ -14,6 +14,7 @@ from farelens.functions.prices import IS_OFFER
 from farelens.jobs.tables import CURRENT_FARES, ROUTE_LOWS, RUN_HEALTH, SALE_EVIDENCE, SELLOUTS
 from farelens.operators.checks import no_results, positive_offers
 from farelens.operators.health import run_health
+from farelens.operators.joins import skew_join
 from farelens.operators.sellouts import sale_periods, sold_out_series
 from farelens.schemas import CHECK, ROUTE, SERIES
 from farelens.sources.scratch import materialize
@@ -56,10 +57,10 @@ def start_current_fares(log: DataFrame, store: Store, every: str | None = None)
         rows = batch.select(*SERIES, "row_seq", "airline", *as_state).unionByName(update.read(CURRENT_FARES, periods))
         newest = rows.groupBy(*SERIES).agg(*named(checked_at="max(checked_at)", best_price="min(best_price)"))
         check = named(offers="sum(offers)", offer="min(struct(price, row_seq, airline)) FILTER (WHERE offers > 0)")
-        merged = rows.drop("best_price").join(newest, [*SERIES, "checked_at"]).groupBy(*newest.columns).agg(*check)
-        update.replace(CURRENT_FARES, merged.select("*", "offer.*"), periods)
+        current = skew_join(rows.drop("best_price"), newest, [*SERIES, "checked_at"])
+        update.replace(CURRENT_FARES, current.groupBy(*newest.columns).agg(*check).select("*", "offer.*"), periods)
 
-    return start_stream("current_fares", log, store, step, every)
+    return start_stream("current_fares", log.select(*CHECK, "row_seq", "airline", "price"), store, step, every)
 
 
 def start_sellouts(log: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -71,7 +72,7 @@ def start_sellouts(log: DataFrame, store: Store, every: str | None = None) -> St
 
     def step(update: Update, batch: DataFrame) -> None:
         periods = SELLOUTS.periods_of(batch)
-        rows = batch.select(*CHECK, "price", "notes").unionByName(update.read(SALE_EVIDENCE, periods))
+        rows = batch.unionByName(update.read(SALE_EVIDENCE, periods))
         last_priced = materialize(sale_periods(rows), "last-prices")
         empty = no_results(rows).select(*CHECK, "notes").distinct().join(last_priced, SERIES, "left")
         since = empty.where("last_priced_at IS NULL OR timestamp_utc > last_priced_at").select(*CHECK, "notes")
@@ -79,7 +80,7 @@ def start_sellouts(log: DataFrame, store: Store, every: str | None = None) -> St
         update.replace(SALE_EVIDENCE, prices.unionByName(since, allowMissingColumns=True), periods)
         update.replace(SELLOUTS, sold_out_series(update.read(SALE_EVIDENCE, periods)), periods)
 
-    return start_stream("sellouts", log, store, step, every)
+    return start_stream("sellouts", log.select(*CHECK, "price", "notes"), store, step, every)
 
 
 def _keep_aggregate(aggregate: DataFrame, store: Store, table: Table, every: str | None) -> StreamingQuery:

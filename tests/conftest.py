@@ -7,7 +7,6 @@ from farelens.operators.ordering import GROUP_LIMIT_SETTING
 from farelens.session import build_session
 from farelens.sources.store import Store
 from tests.awkward import write_awkward_tables
-from tests.helpers import settings
 
 
 @pytest.fixture(scope="session")
@@ -47,15 +46,16 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
 
 
-@pytest.fixture
-def split_groups(spark):
-    """Treat nearly every group as too long for one task, and keep the blocks small."""
-    with settings(spark, {GROUP_LIMIT_SETTING: "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        yield
+@pytest.fixture(scope="session")
+def splitting_spark(spark):
+    """A session that finds nearly every group too long for one task, and keeps its blocks small."""
+    session = spark.newSession()
+    session.conf.set(GROUP_LIMIT_SETTING, "3")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
 
 
-@pytest.fixture(params=["whole", "split"])
-def any_group_size(request):
+@pytest.fixture(params=["spark", "splitting_spark"])
+def either_spark(request):
     """Run a test with the plans for short groups, and again with those for long ones."""
-    if request.param == "split":
-        request.getfixturevalue("split_groups")
+    return request.getfixturevalue(request.param)
