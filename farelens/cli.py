@@ -8,12 +8,13 @@ from datetime import UTC, date, datetime
 from functools import partial
 from importlib import import_module
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from farelens import schemas
 from farelens.jobs import collector, interchange, reports
 from farelens.jobs.log import adopt_log, compact_log, open_log
 from farelens.jobs.tables import SIGNAL_STATE
+from farelens.operators.digest import daily_digest
 from farelens.plans.collection import plan_searches
 from farelens.session import build_session
 from farelens.sources.csv_log import write_csv_log
@@ -119,10 +120,13 @@ def watch_health(spark: SparkSession, store: str, log_inbox: str, error_inbox: s
 
 
 def watch_chat(spark: SparkSession, store: str, inbox: str, log: str, chat_id: str, every: str | None = None) -> None:
-    """Write replies to arriving chat commands."""
+    """Write replies to arriving chat commands, from the log as it is when they arrive."""
+
+    def fresh_digest() -> DataFrame:
+        return daily_digest(open_log(spark, log), utc_today(), brief=True)
+
     updates = read_arrivals(spark, inbox, schemas.CHAT_UPDATES)
-    fresh_log = partial(open_log, spark, log)
-    start_chat_replies(updates, Store(spark, store), chat_id, fresh_log, utc_today, every=every).awaitTermination()
+    start_chat_replies(updates, Store(spark, store), chat_id, fresh_digest, every).awaitTermination()
 
 
 def query(spark: SparkSession, name: str, tables: str, out: str | None = None) -> None:

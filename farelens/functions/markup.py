@@ -12,92 +12,94 @@ from farelens.functions.text import replace_each, strip
 # Entities in serialised text. The ampersand comes last so that nothing is decoded twice.
 ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&nbsp;", "\xa0"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&")]
 # HTML elements without an end tag, and those whose content is plain text even if it looks like markup.
-VOID_TAGS = "area base br col embed hr img input link meta param source track wbr".split()
-RAW_TEXT_TAGS = "iframe noembed noframes script style xmp".split()
+VOID_TAGS = "area|base|br|col|embed|hr|img|input|link|meta|param|source|track|wbr"
+RAW_TEXT_TAGS = "iframe|noembed|noframes|script|style|xmp"
 
 _NAME_ENDS = r"(?=[\s/>])"
 _TAG_REST = r'(?:[^>"]++|"[^"]*+")*+>'
 _ANY_TAG = rf"<[/!?]?[A-Za-z]{_TAG_REST}"
 _COMMENT = r"<!--.*?(?:-->|\z)"
-_RAW_TEXT = rf"<(?<raw>{'|'.join(RAW_TEXT_TAGS)}){_NAME_ENDS}{_TAG_REST}(?<text>.*?)(?:</\k<raw>>|\z)"
+_RAW_TEXT = rf"<(?<raw>{RAW_TEXT_TAGS}){_NAME_ENDS}{_TAG_REST}(?<text>.*?)(?:</\k<raw>>|\z)"
 _MARKUP = f"{_COMMENT}|{_RAW_TEXT}|{_ANY_TAG}"
-_CLASS_ATTRIBUTE = r'\A<[^\s/>]++(?:\s++(?!class=)[^\s=>]++(?:="[^"]*+")?+)*+\s++class="([^"]*+)"'
+_UP_TO_CLASSES = r'(?:\s++(?!class=)[^\s=>]++(?:="[^"]*+")?+)*+\s++class="'
 
-# Elements nearly always close within this many pieces; only the others search the rest of the page.
-_NEARBY_PIECES = 8
+# Matches inside a match are few, so an element's end is sought this many matches ahead before the whole page.
+_NEARBY_MATCHES = 4
 
 
 def select_texts(html: Column, selector: Column) -> Column:
     """The trimmed text of every matching element, in page order. Null HTML has no elements.
 
-    The page is cut in front of each start and end tag of the selector's element name. A match then runs
-    from its own piece to the end tag that balances it, however deeply such elements are nested.
+    The page is cut in front of each matching start tag. An element ends at the next end tag of its name,
+    unless it holds others of that name; then their tags are counted, however deeply they nest.
     """
     tag = F.substring_index(selector, ".", 1)
-    classes = F.regexp_extract_all(selector, F.lit(r"\.([^.]+)"))
+    classes = F.regexp_extract(selector, r"\..*", 0)
+    has_classes = F.regexp_replace(classes, r"\.([^.]+)", r'(?=(?:[^"]*?\\s)?\\Q$1\\E[\\s"])')
+    matching_tag = F.format_string(rf"<\Q%s\E{_UP_TO_CLASSES}%s", tag, has_classes)
+    simple_element = rf"(?s)\A(?:<(?:{VOID_TAGS})\s{_TAG_REST}|{_leaf_element()})"
 
-    def texts(pieces: Column, wanted: Column) -> Column:
-        def place_if_matching(piece: Column, index: Column) -> Column:
-            return F.when(~piece.startswith("</") & _has_all(_class_tokens(piece), wanted), index + 1)
+    def texts(pieces: Column) -> Column:
+        def text(piece: Column, index: Column) -> Column:
+            nearby, rest = (F.array_join(F.slice(pieces, index + 1, n), "") for n in (_NEARBY_MATCHES, F.size(pieces)))
+            simple = F.regexp_extract(piece, simple_element, 0)
+            nested = F.coalesce(_balanced_element(nearby, tag), _balanced_element(rest, tag), rest)
+            return _plain_text(bind(simple, lambda found: F.when(found != "", found).otherwise(nested)))
 
-        def text_from(start: Column) -> Column:
-            content = F.array_join(F.slice(pieces, start, _element_length(pieces, start)), "")
-            return F.when(tag.isin(VOID_TAGS), "").otherwise(_plain_text(content))
+        return F.transform(pieces, text)
 
-        return F.transform(F.array_compact(F.transform(pieces, place_if_matching)), text_from)
-
-    cut = _cut_at_tags(F.coalesce(html, F.lit("")), tag)
-    return bind(cut, lambda pieces: bind(classes, lambda wanted: texts(pieces, wanted)))
+    return bind(_cut_before(html, matching_tag), texts)
 
 
 def classed_leaves(html: Column) -> Column:
     """The `tag`, sorted `classes` and `text` of the elements with classes that hold no element of their name."""
-    not_void = rf"(?!(?:{'|'.join(VOID_TAGS)}){_NAME_ENDS})"
-    content = rf"(?:[^<]++|(?!</?\2{_NAME_ENDS}){_ANY_TAG})*+"
-    leaf = rf"(?=(<{not_void}([a-z][^\s/>]*+)\s{_TAG_REST}{content})</\2>){_ANY_TAG}"
-    visible = F.regexp_replace(html, f"(?s){_COMMENT}|{_RAW_TEXT}", "")
 
     def describe(element: Column) -> Column:
-        classes = F.sort_array(F.array_distinct(_class_tokens(element)))
-        return F.struct(*named(tag=_tag_name(element), classes=classes, text=_plain_text(element)))
-
-    described = F.transform(F.regexp_extract_all(visible, F.lit(leaf)), describe)
-    return F.filter(described, lambda element: F.size(element["classes"]) > 0)
+        classes = F.split(F.regexp_extract(element, rf'\A<[^\s/>]++{_UP_TO_CLASSES}([^"]*+)', 1), r"\s+")
+        parts = named(
+            tag=F.regexp_extract(element, r"\A<([^\s/>]+)", 1),
+            classes=F.sort_array(F.array_except(classes, F.lit([""]))),
+            text=_plain_text(element),
+        )
+        return F.struct(*parts)
 
-
-def _tag_name(markup: Column) -> Column:
-    return F.regexp_extract(markup, r"\A<([^\s/>]+)", 1)
+    visible = F.regexp_replace(html, f"(?s){_COMMENT}|{_RAW_TEXT}", "")
+    classed_leaf = rf"(?s)(?=<[^\s/>]++{_UP_TO_CLASSES})(?=({_leaf_element()})){_ANY_TAG}"
+    return F.transform(F.regexp_extract_all(visible, F.lit(classed_leaf)), describe)
 
 
-def _class_tokens(markup: Column) -> Column:
-    return F.array_remove(F.split(F.regexp_extract(markup, _CLASS_ATTRIBUTE, 1), r"[ \t\n\f\r]+"), "")
+def _content_before(boundary: str) -> str:
+    """A pattern for text and whole pieces of markup, up to the first tag that `boundary` matches."""
+    return rf"(?:[^<]++|(?!{boundary})(?:{_MARKUP}|<))*+"
 
 
-def _has_all(tokens: Column, wanted: Column) -> Column:
-    return bind(tokens, lambda present: F.forall(wanted, lambda token: F.array_contains(present, token)))
+def _leaf_element() -> str:
+    """A pattern for an element that holds no element of its own name."""
+    return rf"<(?<name>[a-z][^\s/>]*+){_TAG_REST}" + _content_before(rf"</?\k<name>{_NAME_ENDS}") + r"</\k<name>>"
 
 
-def _cut_at_tags(html: Column, tag: Column) -> Column:
-    own_tag = rf"</?\Q%1$s\E{_NAME_ENDS}"
-    other = rf"(?:[^<]++|(?!{own_tag})(?:{_MARKUP}|<))"
-    pieces = F.regexp_extract_all(html, F.format_string(rf"(?s)\G(?:{own_tag}{_TAG_REST})?+{other}*+", tag), F.lit(0))
-    # Only the first and the last piece can begin with anything but the element's own tags.
-    return F.filter(pieces, lambda piece, index: (index > 0) | (_tag_name(piece) == tag))
+def _cut_before(markup: Column, boundary: Column) -> Column:
+    """The stretches of markup that each begin with a tag that the pattern `boundary` matches."""
+    pattern = F.format_string(rf"(?s)\G(?:{_ANY_TAG})?+{_content_before('%s')}", boundary)
+    stretches = F.regexp_extract_all(F.concat_ws("", F.lit(" "), markup), pattern, F.lit(0))
+    # The added blank makes sure that the first stretch is what comes before any such tag.
+    return F.filter(stretches, lambda stretch, index: (index > 0) & (stretch != ""))
 
 
-def _element_length(pieces: Column, start: Column) -> Column:
-    """How many pieces the element opened by piece number `start` spans, without its end tag."""
+def _balanced_element(markup: Column, tag: Column) -> Column:
+    """The element that the markup begins with, or null if it does not end there."""
 
     def step(walk: Column, piece: Column) -> Column:
-        deeper = F.array(walk[0] + F.when(piece.startswith("</"), -1).otherwise(1), walk[1] + 1)
-        return F.when(walk[0] == 0, walk).otherwise(deeper)
+        depth = walk["depth"] + F.when(piece.startswith("</"), -1).otherwise(1)
+        return F.when(walk["depth"] == 0, walk).otherwise(F.struct(*named(depth=depth, length=walk["length"] + 1)))
+
+    def up_to_end(pieces: Column) -> Column:
+        def joined(walk: Column) -> Column:
+            return F.when(walk["depth"] == 0, F.array_join(F.slice(pieces, 1, walk["length"]), ""))
 
-    def within(reach: Column | int) -> Column:
-        inside = F.slice(pieces, start + 1, reach)
-        return F.aggregate(inside, F.lit([1, 0]).cast("array<int>"), step, lambda w: F.when(w[0] == 0, w[1]))
+        return F.aggregate(F.slice(pieces, 2, F.size(pieces)), F.expr("struct(1 AS depth, 0 AS length)"), step, joined)
 
-    closes_at_once = F.when(F.get(pieces, start).startswith("</"), 1)
-    return F.coalesce(closes_at_once, within(_NEARBY_PIECES), within(F.size(pieces)), F.size(pieces))
+    return bind(_cut_before(markup, F.format_string(rf"</?\Q%s\E{_NAME_ENDS}", tag)), up_to_end)
 
 
 def _plain_text(content: Column) -> Column:

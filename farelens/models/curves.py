@@ -29,7 +29,7 @@ def cluster_curves(log: DataFrame, clusters: int = 4, days: int = 6, seed: int =
     # MLlib fails unless its seeding finds as many distinct points as there are to be clusters.
     clusters = curves.select("curve").distinct().limit(clusters).count()
     if clusters > 1:
-        learner = KMeans(k=clusters, seed=seed, initSteps=clusters + 1, maxIter=200, tol=1e-3)
+        learner = KMeans(k=clusters, seed=seed, initSteps=clusters + 1, maxIter=200, tol=1e-4)
         fitted = learner.fit(curves.select(array_to_vector("curve").alias("features")))
         centres = _settle(curves, [centre.tolist() for centre in fitted.clusterCenters()], clusters, mean)
     members = curves.withColumn("cluster_id", _nearest(centres))

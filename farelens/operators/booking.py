@@ -10,7 +10,7 @@ from farelens.functions.dates import hours_to_departure
 from farelens.operators.checks import daily_lows, quotes
 from farelens.operators.joins import skew_join
 from farelens.operators.medians import exact_median
-from farelens.operators.ordering import has_long_group
+from farelens.operators.ordering import Ordering
 from farelens.schemas import ROUTE, SERIES
 from farelens.sources.scratch import materialize
 
@@ -20,14 +20,16 @@ _LEAD_DAY = [*ROUTE, "days_out"]
 def lead_time_price_curve(log: DataFrame, step_hours: int = 12, min_quotes: int = 6) -> DataFrame:
     """Per route and lead time, the quotes relative to the median of their own series."""
     quoted = materialize(quotes(log), "quotes")
-    typical = exact_median(quoted, SERIES, "price", "typical", alongside=named(length="count(*)"))
+    by_series = Ordering.by_run(quoted)
+    typical = exact_median(quoted, by_series, "price", "typical", alongside=named(length="count(*)"))
     lead_hours = (F.floor(hours_to_departure() / step_hours) * step_hours).cast("int")
-    compared = skew_join(quoted, typical.where(f"length >= {min_quotes}"), SERIES)
+    compared = by_series.join(quoted, typical.where(f"length >= {min_quotes}"), "inner")
     relative = compared.select(*SERIES, *named(lead_hours=lead_hours, relative="price / typical"))
     relative = materialize(relative, "relative-quotes")
     step = [*ROUTE, "lead_hours"]
     totals = named(quotes="count(*)", series_count="count(DISTINCT site, flight_date)", mean_relative="avg(relative)")
-    return relative.groupBy(*step).agg(*totals).join(exact_median(relative, step, "relative", "median_relative"), step)
+    medians = exact_median(relative, Ordering.measured(relative, step), "relative", "median_relative")
+    return relative.groupBy(*step).agg(*totals).join(medians, step)
 
 
 def best_booking_lead(log: DataFrame, today: date, min_quotes: int = 6) -> DataFrame:
@@ -40,8 +42,9 @@ def best_booking_lead(log: DataFrame, today: date, min_quotes: int = 6) -> DataF
     )
     series = quotes(log.where(F.col("flight_date") < today)).groupBy(*SERIES).agg(*course)
     series = series.where(f"length >= {min_quotes}").withColumn("low_lead", hours_to_departure("low_at"))
+    series = materialize(series, "series-lows")
     totals = named(series_count="count(*)", mean_final_ratio="avg(final / low)", lowest_at_end="count_if(final = low)")
-    routes = exact_median(materialize(series, "series-lows"), ROUTE, "low_lead", "median_low_lead", alongside=totals)
+    routes = exact_median(series, Ordering.measured(series, ROUTE), "low_lead", "median_low_lead", alongside=totals)
     return routes.select(*ROUTE, "series_count", "median_low_lead", "mean_final_ratio", "lowest_at_end")
 
 
@@ -50,7 +53,8 @@ def buy_price_limits(log: DataFrame, today: date) -> DataFrame:
     lows = daily_lows(log.where(F.col("flight_date") < today)).where("check_date <= flight_date")
     tallies = lows.groupBy(*ROUTE, *named(days_out="datediff(flight_date, check_date)"), "low")
     tallies = materialize(tallies.agg(*named(samples="count(*)")), "daily-lows")
-    return _refine_limits(tallies) if has_long_group(tallies, ROUTE) else _induct_backwards(tallies)
+    routes = Ordering.measured(tallies, ROUTE)
+    return routes.apply(tallies, lambda part, ordering: (_refine_limits if ordering.split else _induct_backwards)(part))
 
 
 def _induct_backwards(tallies: DataFrame) -> DataFrame:

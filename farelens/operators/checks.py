@@ -14,7 +14,7 @@ from farelens.functions.columns import named
 from farelens.functions.dates import hours_to_departure, utc_date
 from farelens.functions.prices import IS_MISMATCH, IS_NO_RESULTS, IS_OFFER, IS_POSITIVE_OFFER
 from farelens.operators.joins import skew_join
-from farelens.operators.ordering import has_long_group
+from farelens.operators.ordering import Ordering
 from farelens.schemas import CHECK, OFFER_COLUMNS, SERIES
 
 ROUTE_LABEL = "concat(origin, '->', destination)"
@@ -89,7 +89,7 @@ def latest_snapshot(log: DataFrame) -> DataFrame:
     long series is joined to its newest times instead, which Spark can split.
     """
     priced = offers(log).select(*OFFER_COLUMNS)
-    if has_long_group(priced, SERIES):
+    if Ordering.measured(priced, SERIES).split:
         newest = priced.groupBy(*SERIES).agg(*named(timestamp_utc="max(timestamp_utc)"))
         return skew_join(priced, newest, CHECK, "left_semi").select(*OFFER_COLUMNS)
     age = F.rank().over(Window.partitionBy(*SERIES).orderBy(F.desc("timestamp_utc")))

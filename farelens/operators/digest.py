@@ -12,7 +12,7 @@ from farelens.functions.dates import weekday_name
 from farelens.functions.messages import digest_line
 from farelens.operators.checks import cheapest, current_offers, departing, offers
 from farelens.operators.medians import exact_median
-from farelens.operators.ordering import ROW_NUMBER, Ordering, group_limit, has_long_group, rank_few
+from farelens.operators.ordering import ROW_NUMBER, Ordering, group_limit, rank_few
 from farelens.operators.trends import TREND_COLUMNS, trend_and_floor
 from farelens.rules import DIGEST_RULES, DigestRules
 from farelens.schemas import FLIGHT, ROUTE
@@ -99,7 +99,8 @@ def route_digest(horizon: Horizon) -> DataFrame:
 
 def route_medians(horizon: Horizon) -> DataFrame:
     """Routes ranked by their exact median offer; no rows if there are too few to compare."""
-    ranked = Ordering.overall("median_price", *ROUTE).scan(_medians(horizon, "median_price"), position=ROW_NUMBER)
+    medians = exact_median(horizon.fares, Ordering.measured(horizon.fares, ROUTE), "price", "median_price", "offers")
+    ranked = Ordering.overall("median_price", *ROUTE).scan(medians, position=ROW_NUMBER)
     return ranked.where(ranked.agg(F.count("*")).scalar() >= horizon.rules.min_routes)
 
 
@@ -134,7 +135,8 @@ def digest_lines(horizon: Horizon, brief: bool = False) -> DataFrame | None:
         "by_route": _with_trend(cheapest_by_route(current), horizon).withColumnRenamed("checks", "n"),
     }
     if seen.routes >= rules.min_routes:
-        sections["medians"] = _medians(horizon, "price", split=has_long_group(flights, ROUTE, weight="offers"))
+        routes = Ordering.measured(flights, ROUTE, weight="offers")
+        sections["medians"] = exact_median(horizon.fares, routes, "price", "price", weight="offers")
     if seen.flight_dates >= rules.min_dates:
         sections["weekdays"] = _weekdays(flights, "price")
     elif not brief:
@@ -168,10 +170,6 @@ def _with_trend(best: DataFrame, horizon: Horizon) -> DataFrame:
     return best.join(trends, FLIGHT).select(*FARE_COLUMNS, *TREND_COLUMNS)
 
 
-def _medians(horizon: Horizon, name: str, split: bool | None = None) -> DataFrame:
-    return exact_median(horizon.fares, ROUTE, "price", name, weight="offers", split=split)
-
-
 def _weekdays(totals: DataFrame, name: str) -> DataFrame:
     days = totals.groupBy("flight_date").agg(*named(total="sum(total)", offers="sum(offers)"))
     weekdays = days.groupBy(weekday_name().alias("weekday"))

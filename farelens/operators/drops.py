@@ -48,9 +48,12 @@ def describe_drops(alerts: DataFrame, same_day: Column) -> DataFrame:
 
 def threshold_sweep(log: DataFrame, percents: Sequence[int] = (1, 2, 3, 5, 10, 20)) -> DataFrame:
     """How much each threshold would have alerted, and how often at the series' final low."""
+
+    def with_later_low(part: DataFrame, ordering: Ordering) -> DataFrame:
+        return ordering.reversed().scan(opening_baselines(part, ordering), later_low=Earlier("min", "price"))
+
     thresholds = F.explode(F.lit(list(percents))).alias("threshold_pct")
-    ordering = Ordering.by_run(log)
-    checks = ordering.reversed().scan(opening_baselines(log, ordering), later_low=Earlier("min", "price"))
+    checks = Ordering.by_run(log).apply(log, with_later_low)
     trials = checks.select("*", thresholds).select(
         "*", *named(factor="(100 - threshold_pct) / 100", final_low="least(baseline, price, later_low)")
     )

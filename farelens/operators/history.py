@@ -52,9 +52,12 @@ def price_lists(log: DataFrame) -> DataFrame:
 
 def chart_points(log: DataFrame) -> DataFrame:
     """Every offer as a point on its series' chart, each chart's rows together and in order."""
-    priced = offers(log).select(*CHECK, "row_seq", "price")
-    ordering = Ordering.measured(priced, SERIES, ["timestamp_utc", "row_seq"])
-    points = ordering.arrange(ordering.scan(priced, point_no=ROW_NUMBER))
+
+    def numbered(priced: DataFrame, ordering: Ordering) -> DataFrame:
+        return ordering.arrange(ordering.scan(priced, point_no=ROW_NUMBER))
+
+    by_series = Ordering.measured(log, SERIES, ["timestamp_utc", "row_seq"])
+    points = by_series.apply(offers(log).select(*CHECK, "row_seq", "price"), numbered)
     chart = named(chart="concat('chart_', site, '_', origin, '-', destination, '_', string(flight_date))")
     lead = named(hours_to_departure=hours_to_departure())
     return points.select("row_seq", *chart, "point_no", "timestamp_utc", "price", *lead)
@@ -62,13 +65,15 @@ def chart_points(log: DataFrame) -> DataFrame:
 
 def fare_intervals(log: DataFrame) -> DataFrame:
     """One row per stretch of checks with the same cheapest price; a null price is a stretch without one."""
-    backwards = Ordering.by_run(log).reversed()
-    checks = check_outcomes(log).select(*CHECK, "price")
-    paired = backwards.scan(checks, next_at=Lag("timestamp_utc"), next_price=Lag("price"))
-    closed = backwards.scan(paired, valid_to=Running("min", "if(price <=> next_price, NULL, next_at)"))
-    extent = named(valid_from="min(timestamp_utc)", last_seen="max(timestamp_utc)", checks="count(*)")
-    stretches = closed.groupBy(*SERIES, "valid_to", "price").agg(*extent)
-    return stretches.select(*SERIES, "valid_from", "valid_to", "last_seen", "price", "checks")
+
+    def stretches(checks: DataFrame, backwards: Ordering) -> DataFrame:
+        paired = backwards.scan(checks, next_at=Lag("timestamp_utc"), next_price=Lag("price"))
+        closed = backwards.scan(paired, valid_to=Running("min", "if(price <=> next_price, NULL, next_at)"))
+        extent = named(valid_from="min(timestamp_utc)", last_seen="max(timestamp_utc)", checks="count(*)")
+        return closed.groupBy(*SERIES, "valid_to", "price").agg(*extent)
+
+    intervals = Ordering.by_run(log).reversed().apply(check_outcomes(log).select(*CHECK, "price"), stretches)
+    return intervals.select(*SERIES, "valid_from", "valid_to", "last_seen", "price", "checks")
 
 
 def daily_price_bars(log: DataFrame) -> DataFrame:

@@ -31,11 +31,7 @@ def offer_lineage(log: DataFrame) -> DataFrame:
     """
     listings = positive_offers(log).groupBy(*CHECK, "airline", "price")
     listings = listings.agg(*named(row_seq="min(row_seq)", copies="count(*)"))
-    by_series = Ordering.measured(log, SERIES, ["timestamp_utc", "price", "row_seq"])
-    traced = materialize(_with_strands(listings, by_series), "strands")
-    joined = connected_components(_strand_links(traced, by_series)).withColumnRenamed("node", "strand")
-    flights = traced.join(joined, "strand", "left").withColumn("flight_id", F.expr("coalesce(root, strand).row_seq"))
-    return _explain_changes(flights, by_series)
+    return Ordering.measured(log, SERIES, ["timestamp_utc", "price", "row_seq"]).apply(listings, _follow_flights)
 
 
 def fare_change_causes(lineage: DataFrame) -> DataFrame:
@@ -44,6 +40,13 @@ def fare_change_causes(lineage: DataFrame) -> DataFrame:
     return lineage.where("cause IS NOT NULL").groupBy(*ROUTE, "cause").agg(*moves)
 
 
+def _follow_flights(listings: DataFrame, by_series: Ordering) -> DataFrame:
+    traced = materialize(_with_strands(listings, by_series), "strands")
+    joined = connected_components(_strand_links(traced, by_series)).withColumnRenamed("node", "strand")
+    flights = traced.join(joined, "strand", "left").withColumn("flight_id", F.expr("coalesce(root, strand).row_seq"))
+    return _explain_changes(flights.drop("spell", "strand", "root"), by_series)
+
+
 def _with_strands(listings: DataFrame, by_series: Ordering) -> DataFrame:
     """A strand is one price rank for as long as the airline lists equally many. Its first row names it."""
     rows = by_series.scan(listings, time_before=Lag("timestamp_utc"))

@@ -10,7 +10,7 @@ from farelens.functions.dates import utc_date
 from farelens.operators.checks import departing, offers, quotes
 from farelens.operators.joins import skew_join
 from farelens.operators.medians import exact_median
-from farelens.operators.ordering import Ordering, Running, has_long_group
+from farelens.operators.ordering import Ordering, Running
 from farelens.schemas import FLIGHT, ROUTE, SERIES
 from farelens.sources.scratch import materialize
 
@@ -24,11 +24,15 @@ def site_price_gaps(log: DataFrame, max_age: timedelta = timedelta(hours=6)) ->
     This is an as-of join. A quote is filed into the timeline of each site that sells the flight and picks
     up that site's last own quote, so quotes are never paired with each other.
     """
-    quoted = materialize(quotes(log), "quotes")
-    sellers = quoted.select(*FLIGHT, *named(other_site="site")).distinct()
-    filed = quoted.join(sellers, FLIGHT).withColumn("visiting", F.expr("site != other_site"))
-    timelines = Ordering([*FLIGHT, "other_site"], ["timestamp_utc", "visiting"], has_long_group(quoted, FLIGHT))
-    matched = timelines.scan(filed, other=Running("max", "if(visiting, NULL, struct(timestamp_utc, price))"))
+
+    def with_other_quotes(quoted: DataFrame, flights: Ordering) -> DataFrame:
+        sellers = quoted.select(*FLIGHT, *named(other_site="site")).distinct()
+        filed = flights.join(quoted, sellers, "inner").withColumn("visiting", F.expr("site != other_site"))
+        timelines = Ordering([*FLIGHT, "other_site"], ["timestamp_utc", "visiting"], flights.split)
+        return timelines.scan(filed, other=Running("max", "if(visiting, NULL, struct(timestamp_utc, price))"))
+
+    stored = materialize(quotes(log), "quotes")
+    matched = Ordering.measured(stored, FLIGHT).apply(stored, with_other_quotes)
     age = "unix_micros(timestamp_utc) - unix_micros(other.timestamp_utc)"
     recent = matched.where(f"visiting AND {age} <= {max_age // timedelta(microseconds=1)}")
     gaps = named(
@@ -46,11 +50,12 @@ def price_outliers(
     """Offers far from their flight's median: by `deviations` median absolute deviations and `min_share` of it."""
     priced = offers(log)
     tallies = materialize(priced.groupBy(*FLIGHT, "price").agg(*named(offers="count(*)")), "price-counts")
-    options = {"weight": "offers", "split": has_long_group(tallies, FLIGHT)}
-    medians = exact_median(tallies, FLIGHT, "price", "median_price", alongside=named(total="sum(offers)"), **options)
-    gaps = skew_join(tallies, medians.where(f"total >= {min_offers}"), FLIGHT)
+    flights = Ordering.measured(tallies, FLIGHT)
+    medians = exact_median(tallies, flights, "price", "median_price", "offers", named(total="sum(offers)"))
+    medians = materialize(medians.where(f"total >= {min_offers}"), "flight-medians")
     gap = "abs(price - median_price)"
-    usual = materialize(exact_median(gaps, [*FLIGHT, "median_price"], gap, "mad", **options), "usual-fares")
+    spreads = exact_median(flights.join(tallies, medians, "inner"), flights, gap, "mad", "offers")
+    usual = materialize(medians.join(spreads, FLIGHT), "usual-fares")
     far = skew_join(priced, usual, FLIGHT).where(f"{gap} > greatest({deviations}D * mad, {min_share}D * median_price)")
     side = named(side="if(price < median_price, 'low', 'high')")
     return far.select("row_seq", *SERIES, "price", "median_price", "mad", *side)

@@ -6,32 +6,28 @@ from pyspark.sql import Column, DataFrame
 
 from farelens.functions.columns import named
 from farelens.operators.joins import skew_join
-from farelens.operators.ordering import Ordering, Running, has_long_group
+from farelens.operators.ordering import Ordering, Running
 from farelens.sources.scratch import materialize
 
 
 def exact_median(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    name: str,
-    *,
-    weight: str = "1",
-    alongside: Sequence[Column] = (),
-    split: bool | None = None,
+    rows: DataFrame, groups: Ordering, value: str, name: str, weight: str = "1", alongside: Sequence[Column] = ()
 ) -> DataFrame:
     """One row per group with the median of `value` as `name`, and any other aggregates in `alongside`.
 
     Each row counts `weight` times. Spark's own aggregate keeps a group's values in one task's memory, so it
-    only serves short groups. With `split`, which is measured unless given, equal values are counted and
-    the middle is found from the running count.
+    only serves the short groups. In long ones equal values are counted, and the middle is found from the
+    running count.
     """
-    if not (has_long_group(rows, keys) if split is None else split):
-        return rows.groupBy(*keys).agg(*named(**{name: f"percentile({value}, 0.5, {weight})"}), *alongside)
-    tallies = rows.groupBy(*keys, *named(_value=value)).agg(*named(_count=f"sum({weight})"))
-    tallies = materialize(tallies, "value-counts")
-    totals = tallies.groupBy(*keys).agg(*named(_total="sum(_count)"))
-    ranked = Ordering.measured(tallies, keys, ["_value"]).scan(tallies, _upto=Running("sum", "_count"))
-    middle = skew_join(ranked, totals, keys).where("_total BETWEEN 2 * (_upto - _count) AND 2 * _upto")
-    medians = middle.groupBy(*keys).agg(*named(**{name: "min(_value) / 2 + max(_value) / 2"}))
-    return medians.join(rows.groupBy(*keys).agg(*alongside), list(keys)) if alongside else medians
+
+    def medians(part: DataFrame, ordering: Ordering) -> DataFrame:
+        keys = ordering.keys
+        if not ordering.split:
+            return part.groupBy(*keys).agg(*alongside, *named(**{name: f"percentile({value}, 0.5, {weight})"}))
+        tallies = part.groupBy(*keys, *named(_value=value)).agg(*named(_count=f"sum({weight})"))
+        ranked = ordering.ordered_by("_value").scan(tallies, _upto=Running("sum", "_count"))
+        totals = materialize(part.groupBy(*keys).agg(*alongside, *named(_total=f"sum({weight})")), "group-totals")
+        middle = skew_join(ranked, totals, keys).where("_total BETWEEN 2 * (_upto - _count) AND 2 * _upto")
+        return middle.groupBy(*totals.columns).agg(*named(**{name: "min(_value) / 2 + max(_value) / 2"})).drop("_total")
+
+    return groups.apply(rows, medians)

@@ -1,11 +1,11 @@
 """Window computations that stay balanced when one group holds much of the data.
 
-A window function gives each group to a single task. While all groups are known to be short, an `Ordering`
-is just such a window. Otherwise the rows are range-partitioned into blocks of even size, each block is
-windowed on its own, and a group that spans blocks is stitched together from one summary row per block.
+A window function gives each group to a single task. For short groups, an `Ordering` is just such a window.
+Long groups are range-partitioned into blocks of even size, each block is windowed on its own, and the
+blocks of a group are stitched together from one summary row each.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal
 
@@ -29,12 +29,6 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
-def has_long_group(rows: DataFrame, keys: Sequence[str], weight: str = "1") -> bool:
-    """Whether any group exceeds the limit. Reads the key columns only and counts them map-side."""
-    sizes = rows.groupBy(*keys).agg(*named(size=f"sum({weight})"))
-    return not sizes.where(f"size > {group_limit(rows.sparkSession)}").isEmpty()
-
-
 @dataclass(frozen=True)
 class Running:
     """The minimum, maximum or sum of a SQL expression from the group's start to this row. Skips nulls."""
@@ -44,15 +38,19 @@ class Running:
     last_row: int = Window.currentRow
 
     def over(self, window: WindowSpec) -> Column:
+        """The measure within one window partition."""
         return self.summary().over(window.rowsBetween(Window.unboundedPreceding, self.last_row))
 
     def summary(self) -> Column:
+        """The aggregate of a block that later blocks need."""
         return F.expr(f"{self.combine}({self.value})")
 
     def carry(self, summary: str, blocks: WindowSpec) -> Column:
+        """What a block takes over from the summaries of those before it."""
         return Earlier(self.combine, summary).over(blocks)
 
     def resume(self, window: WindowSpec, carried: Column) -> Column:
+        """The measure within a block, given what the block took over."""
         local = self.over(window)
         if self.combine == "sum":
             return F.coalesce(local + carried, local, carried)
@@ -68,7 +66,7 @@ class Earlier(Running):
 
 @dataclass(frozen=True)
 class Lag:
-    """A SQL expression's value `steps` rows back."""
+    """A SQL expression's value `steps` rows back. Blocks hand on their last values, newest first."""
 
     value: str
     steps: int = 1
@@ -94,12 +92,16 @@ ROW_NUMBER = Running("sum", "1")
 
 @dataclass(frozen=True)
 class Ordering:
-    """Groups by `keys`, each ordered by the `order` columns; `split` says that a group may be long."""
+    """Groups by `keys`, each ordered by the `order` columns.
+
+    `split` says that some group may be long. If `long_groups` lists those, only they pay for being split.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
     split: bool
     descending: bool = False
+    long_groups: DataFrame | None = None
 
     @classmethod
     def overall(cls, *order: str) -> "Ordering":
@@ -107,15 +109,20 @@ class Ordering:
         return cls([], order, split=True)
 
     @classmethod
-    def measured(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordering":
-        """For groups that are no longer than those of `rows`."""
-        return cls(keys, order, has_long_group(rows, keys))
+    def measured(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), weight: str = "1") -> "Ordering":
+        """For groups no longer than those of `rows`. Reads only the key columns, and counts them map-side."""
+        sizes = rows.groupBy(*keys).agg(*named(_size=f"sum({weight})"))
+        long_groups = sizes.where(f"_size > {group_limit(rows.sparkSession)}").drop("_size")
+        if long_groups.isEmpty():
+            return cls(keys, order, split=False)
+        return cls(keys, order, split=True, long_groups=materialize(long_groups, "long-groups"))
 
     @classmethod
     def by_run(cls, log: DataFrame, keys: Sequence[str] = SERIES) -> "Ordering":
         """Time order, for groups with at most one row per run of `log`, such as a series' checks."""
-        many_runs = log.select("timestamp_utc").distinct().count() > group_limit(log.sparkSession)
-        return cls(keys, ["timestamp_utc"], many_runs and has_long_group(log, keys))
+        if log.select("timestamp_utc").distinct().count() <= group_limit(log.sparkSession):
+            return cls(keys, ["timestamp_utc"], split=False)
+        return cls.measured(log, keys, ["timestamp_utc"])
 
     def reversed(self) -> "Ordering":
         return replace(self, descending=not self.descending)
@@ -125,11 +132,24 @@ class Ordering:
 
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure."""
+        if self.long_groups is not None:
+            return self.apply(rows, lambda part, ordering: ordering.scan(part, **measures))
         if self.split:
             return self._scan_blocks(rows, measures)
         window = Window.partitionBy(*self.keys).orderBy(*self._sort(self.order))
         return rows.select("*", *named(**{name: measure.over(window) for name, measure in measures.items()}))
 
+    def apply(self, rows: DataFrame, build: Callable[[DataFrame, "Ordering"], DataFrame]) -> DataFrame:
+        """Run a per-group computation of several steps on the short groups and the long ones apart."""
+        if self.long_groups is None:
+            return build(rows, self)
+
+        def part(how: str, split: bool) -> DataFrame:
+            chosen = skew_join(rows, self.long_groups, self.long_groups.columns, how).select(*rows.columns)
+            return build(chosen, replace(self, split=split, long_groups=None))
+
+        return part("left_anti", split=False).unionByName(part("left_semi", split=True))
+
     def join(self, rows: DataFrame, groups: DataFrame, how: str) -> DataFrame:
         """Join rows to one row per group. Short groups share the shuffle with `scan`; long ones are split."""
         return skew_join(rows, groups, self.keys, how) if self.split else rows.join(groups, list(self.keys), how)
@@ -154,14 +174,14 @@ class Ordering:
         across = Window.partitionBy(*keys).orderBy("_block")
         summaries = blocks.groupBy(*keys, "_block").agg(*named(**{n: m.summary() for n, m in measures.items()}))
         carried = F.struct(*named(**{name: measure.carry(name, across) for name, measure in measures.items()}))
-        piece = F.struct(*keys, "_block")
-        handed_on = summaries.select(*named(_piece=piece, _carried=carried, _nth=F.row_number().over(across)))
+        group = F.struct(*keys)
+        handed_on = summaries.select(*named(_to="_block", _of=group, _carried=carried, _nth=F.row_number().over(across)))
         # At most one group runs into each block from the one before, which bounds this by the partition count.
         continued = F.broadcast(handed_on.where("_nth > 1"))
 
         within = Window.partitionBy(*keys, "_block").orderBy(*self._sort(self.order))
         resumed = {name: measure.resume(within, F.col("_carried")[name]) for name, measure in measures.items()}
-        joined = blocks.withColumn("_piece", piece).join(continued, "_piece", "left")
+        joined = blocks.join(continued, (F.col("_block") == F.col("_to")) & (group == F.col("_of")), "left")
         return joined.select(*rows.columns, *named(**resumed))
 
 

@@ -8,17 +8,17 @@ from farelens.functions.dates import days_to_departure
 from farelens.functions.prices import IS_MISMATCH, IS_NO_RESULTS, IS_OFFER, IS_POSITIVE_OFFER
 from farelens.operators.joins import skew_join
 from farelens.operators.ordering import Earlier, Ordering, group_limit
-from farelens.schemas import LOGGED_COLUMNS
+from farelens.schemas import CHECK, LOGGED_COLUMNS
 from farelens.sources.scratch import materialize
 
 
 def suspect_rows(log: DataFrame, currency: str = "IRT") -> DataFrame:
     """The rows that break some rule, with the names of those `rules`."""
     # Rows are tied to their copies by a struct, whose equality lets null match null and NaN match NaN.
-    content = F.struct(*LOGGED_COLUMNS).alias("content")
+    content = F.struct(*(name for name in LOGGED_COLUMNS if name not in CHECK)).alias("content")
     copies = log.groupBy(*LOGGED_COLUMNS).agg(*named(original="min(row_seq)", copies="count(*)"))
-    repeated = copies.where("copies > 1").select(content, "original")
-    traced = skew_join(log.select("*", content), repeated, ["content"], "left")
+    repeated = copies.where("copies > 1").select(*CHECK, content, "original")
+    traced = skew_join(log.select("*", content), repeated, [*CHECK, "content"], "left")
     rules = {
         "bad_price": f"NOT {IS_POSITIVE_OFFER}",
         "missing_price": f"price IS NULL AND NOT {IS_NO_RESULTS}",
@@ -29,8 +29,8 @@ def suspect_rows(log: DataFrame, currency: str = "IRT") -> DataFrame:
         "departed": days_to_departure() < 0,
         "repeat": "row_seq > original",
     }
-    broken = F.array_compact(F.array(*(F.when(column(test), name) for name, test in rules.items())))
-    return traced.select(*log.columns, broken.alias("rules")).where("size(rules) > 0")
+    broken = F.concat_ws(",", *(F.when(column(test), name) for name, test in rules.items()))
+    return traced.where(broken != "").select(*log.columns, F.split(broken, ",").alias("rules"))
 
 
 def audit_summary(suspects: DataFrame, log: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Buy signals: a fare that looks flat, has ticked up from its low, or is near its low just before departure."""
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -97,8 +98,7 @@ def series_features(log: DataFrame, rules: AlertRules = ALERT_RULES) -> DataFram
 
 def buy_signals(log: DataFrame, rules: AlertRules = ALERT_RULES) -> DataFrame:
     """Replay the log from an empty signal state."""
-    ordering = Ordering.by_run(log)
-    fired = without_repeats(_judge(priced_checks(log), ordering, rules), ordering)
+    fired = Ordering.by_run(log).apply(priced_checks(log), partial(_fire, rules=rules))
     return describe_signals(fired, "cheapest_airline", rules=rules)
 
 
@@ -118,14 +118,15 @@ def unsent_signals(
 
 def backtest(log: DataFrame, today: date, rules: AlertRules = ALERT_RULES) -> DataFrame:
     """Judge each rule on departed flights. A regret is a later quote low enough to have been a drop."""
+
+    def fire_with_hindsight(checks: DataFrame, ordering: Ordering) -> DataFrame:
+        later_last = Earlier("max", "if(quote IS NULL, NULL, struct(timestamp_utc, quote))")
+        hindsight = ordering.reversed().scan(checks, later_best=Earlier("min", "quote"), later_last=later_last)
+        return _fire(hindsight, ordering, rules)
+
     departed = log.where(F.col("flight_date") < today)
-    ordering = Ordering.by_run(departed)
-    hindsight = ordering.reversed().scan(
-        priced_checks(departed).select(*CHECK, "price", "quote", "buyable"),
-        later_best=Earlier("min", "quote"),
-        later_last=Earlier("max", "if(quote IS NULL, NULL, struct(timestamp_utc, quote))"),
-    )
-    fired = without_repeats(_judge(hindsight, ordering, rules), ordering).where("price > 0")
+    history = priced_checks(departed).select(*CHECK, "price", "quote", "buyable")
+    fired = Ordering.by_run(departed).apply(history, fire_with_hindsight).where("price > 0")
     by_reason = fired.unpivot(["price", "later_best", "later_last"], REASONS, "reason", "holds").where("holds")
     all_reasons = log.sparkSession.range(1).select(F.explode(F.lit(REASONS)).alias("reason"))
     verdict = named(
@@ -138,5 +139,9 @@ def backtest(log: DataFrame, today: date, rules: AlertRules = ALERT_RULES) -> Da
     return by_reason.unionByName(all_reasons, allowMissingColumns=True).groupBy("reason").agg(*verdict)
 
 
+def _fire(checks: DataFrame, ordering: Ordering, rules: AlertRules) -> DataFrame:
+    return without_repeats(_judge(checks, ordering, rules), ordering)
+
+
 def _judge(checks: DataFrame, ordering: Ordering, rules: AlertRules) -> DataFrame:
     return with_buy_rules(with_history(checks, ordering, rules), days_to_departure(), rules)

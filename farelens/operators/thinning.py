@@ -26,15 +26,18 @@ def thin_quotes(log: DataFrame, tolerance: float = 0.02, min_chunk: int = 256) -
     more than half of `tolerance`.
     """
     cell_width = 0.99 * math.log1p(tolerance) / (_REACH + 1)
-    ordering = Ordering.by_run(log)
     gridded = quotes(log).withColumn("cell", F.floor(F.log("price") / cell_width))
+    return Ordering.by_run(log).apply(gridded, lambda part, ordering: _walk(_chunks(part, ordering, min_chunk)))
+
+
+def _chunks(gridded: DataFrame, ordering: Ordering, min_chunk: int) -> DataFrame:
     ahead = ordering.reversed().scan(gridded, from_end=ROW_NUMBER, later_low=Earlier("min", "price"))
     placed = ordering.scan(ahead, place=ROW_NUMBER, earlier_low=Earlier("min", "price"), cell_before=Lag("cell"))
 
     # With chunks of the square root of its length, neither a chunk nor a series' list of chunks gets large.
     chunk = f"(place - 1) DIV greatest({min_chunk}, ceil(sqrt(place + from_end)))"
     required = "place = 1 OR from_end = 1 OR (price < earlier_low AND price <= later_low)"
-    chunks = placed.groupBy(*SERIES, *named(chunk=chunk)).agg(
+    return placed.groupBy(*SERIES, *named(chunk=chunk)).agg(
         *named(
             points=f"sort_array(collect_list(struct(timestamp_utc, price, cell, {required} AS required)))",
             cell_before="coalesce(min_by(cell_before, place), 0)",
@@ -43,6 +46,8 @@ def thin_quotes(log: DataFrame, tolerance: float = 0.02, min_chunk: int = 256) -
         )
     )
 
+
+def _walk(chunks: DataFrame) -> DataFrame:
     def exit_state(entry: Column) -> Column:
         return F.aggregate("points", F.col("cell_before") + entry, _next_anchor) - F.col("last_cell")
 

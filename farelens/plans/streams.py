@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelens.jobs import tables
 from farelens.jobs.reports import stored_digest
+from farelens.operators.digest import daily_digest
 from farelens.operators.outbox import MESSAGE_COLUMNS
 from farelens.operators.pages import PAGE_ROW_COLUMNS
 from farelens.plans.collection import collector_store, pages_and_rules
 from farelens.plans.defaults import CHAT_ID, TODAY, output_store
+from farelens.sources.scratch import materialize
 from farelens.sources.tables import read_table
 from farelens.streaming import alerts, collector, digest, views
 from farelens.streaming.replay import instalments, replay, whole_check_instalments
@@ -70,7 +72,8 @@ def stream_chat_replies(
     store = output_store(spark, out)
     updates = instalments(read_table(spark, data_dir, "chat_updates"), "received_at", parts)
     log = read_table(spark, data_dir, "price_log", missing_ok=True)
-    replay(digest.start_chat_replies, store, updates, chat_id=chat_id, log=lambda: log, today=lambda: today)
+    lines = materialize(daily_digest(log, today, brief=True), "digest")
+    replay(digest.start_chat_replies, store, updates, chat_id=chat_id, digest=lambda: lines)
     return store.read(tables.CHAT_REPLIES).drop("digest_id")
 
 

@@ -7,6 +7,8 @@ Checks must arrive whole. Within a batch they count as having arrived in the ord
 check is *late* if a newer one of its series came before it: it joins the history, but raises nothing.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -57,7 +59,8 @@ def start_buy_signals(
         periods = BUY_STATE.periods_of(batch)
         known = update.read(BUY_STATE, periods)
         arrival = _arrival_order(batch)
-        judged = materialize(_judge_on_arrival(priced_checks(batch), known, arrival, rules), "judged-checks")
+        judged = arrival.apply(priced_checks(batch), partial(_judge_on_arrival, known=known, rules=rules))
+        judged = materialize(judged, "judged-checks")
         fired = without_repeats(judged.drop("last_sent_price"), arrival, known)
         update.append(BUY_SIGNALS, describe_signals(fired, rules=rules))
 
@@ -86,7 +89,7 @@ def _falling_checks(batch: DataFrame, known: DataFrame, rules: AlertRules) -> Da
     return on_time.select(*CHECK, "price", "offers", *opening).where(IS_DROP)
 
 
-def _judge_on_arrival(checks: DataFrame, known: DataFrame, arrival: Ordering, rules: AlertRules) -> DataFrame:
+def _judge_on_arrival(checks: DataFrame, arrival: Ordering, known: DataFrame, rules: AlertRules) -> DataFrame:
     """Apply the buy rules to each check, given all that arrived before it.
 
     Late checks mean that the newest ones so far are not the last to arrive. The newest is a running maximum.
@@ -95,10 +98,10 @@ def _judge_on_arrival(checks: DataFrame, known: DataFrame, arrival: Ordering, ru
     places = range(1, rules.min_checks)
     kept = [*CHECK, "price", "first_row_seq", "first_offer"]
     rows = checks.select(*kept, "buyable", *named(contender=_ENTRY))
-    rows = arrival.scan(rows, arrived=ROW_NUMBER, batch_low=Earlier("min", "price"))
-    for place in places:
-        rows = arrival.scan(rows, **{f"newest{place}": Earlier("max", "contender")})
+    rows = arrival.scan(rows, arrived=ROW_NUMBER, batch_low=Earlier("min", "price"), newest1=Earlier("max", "contender"))
+    for place in places[:-1]:
         rows = rows.withColumn("contender", F.expr(f"nvl2(newest{place}, least(contender, newest{place}), NULL)"))
+        rows = arrival.scan(rows, **{f"newest{place + 1}": Earlier("max", "contender")})
 
     in_batch = f"array({', '.join(f'newest{place}' for place in places)})"
     recent = _newest(f"concat(array_compact({in_batch}), coalesce(known_recent, array()))", rules)

@@ -12,7 +12,7 @@ from farelens.jobs.reports import stage_digest
 from farelens.jobs.tables import CHAT_DIGESTS, CHAT_REPLIES, HORIZON_CURRENT, HORIZON_FARES, HORIZON_HISTORY
 from farelens.operators.chat import commands, replies
 from farelens.operators.checks import check_prices, current_offers, departing, offers
-from farelens.operators.digest import DIGEST_SCHEMA, Horizon, daily_digest, digest_lines, empty_digest
+from farelens.operators.digest import DIGEST_SCHEMA, Horizon, digest_lines, empty_digest
 from farelens.rules import DIGEST_RULES, DigestRules
 from farelens.schemas import FLIGHT, OFFER_COLUMNS
 from farelens.sources.scratch import materialize
@@ -47,30 +47,23 @@ def start_digest(
 
 
 def start_chat_replies(
-    updates: DataFrame,
-    store: Store,
-    chat_id: int | str,
-    log: Callable[[], DataFrame],
-    today: Callable[[], date],
-    rules: DigestRules = DIGEST_RULES,
-    every: str | None = None,
+    updates: DataFrame, store: Store, chat_id: int | str, digest: Callable[[], DataFrame], every: str | None = None
 ) -> StreamingQuery:
     """Answer each command once. Replies are written to an outbox table, not sent.
 
-    All `/check` commands of a batch share one digest of `log()`, stored whole under their `digest_id`.
+    `digest` gives the lines to answer `/check` with, freshly built or stored. It is asked at most once per
+    batch, and its lines are kept whole under the replies' `digest_id`.
     """
 
     def step(update: Update, batch: DataFrame) -> None:
         asked = materialize(batch, "commands")
-        waiting = {row.command for row in asked.select("command").distinct().collect()}
-        if not waiting:
+        if asked.isEmpty():
             return
         digest_id = F.lit(update.version + 1)
-        digest = no_rows(store.spark, DIGEST_SCHEMA)
-        if "/check" in waiting:
-            lines = daily_digest(log(), today(), rules, brief=True)
-            digest = update.append(CHAT_DIGESTS, lines.withColumn("digest_id", digest_id))
-        answers = replies(asked, digest).withColumn("digest_id", F.when(F.col("kind") == "digest", digest_id))
+        lines = no_rows(store.spark, DIGEST_SCHEMA)
+        if not asked.where("command = '/check'").isEmpty():
+            lines = update.append(CHAT_DIGESTS, digest().withColumn("digest_id", digest_id))
+        answers = replies(asked, lines).withColumn("digest_id", F.when(F.col("kind") == "digest", digest_id))
         update.append(CHAT_REPLIES, answers)
 
     return start_stream("chat_replies", commands(updates, chat_id).dropDuplicates(["update_id"]), store, step, every)

@@ -3,7 +3,7 @@
 import math
 import random
 import unicodedata
-from collections import Counter, defaultdict
+from collections import Counter
 
 import pyarrow.parquet as pq
 

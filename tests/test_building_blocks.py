@@ -71,9 +71,10 @@ def test_a_hot_join_key_is_split_even_between_aggregates_on_it(spark, capsys):
 def test_median(either_spark):
     chance = random.Random(2)
     rows = [(chance.randrange(25), chance.randrange(-5, 30) / 2, chance.randint(1, 3)) for _ in range(120)]
-    medians = exact_median(frame(either_spark, "key int, v double, n int", rows), ["key"], "v", "m", weight="n")
-    keys = sorted({key for key, _, _ in rows})
-    assert values(medians) == [(k, statistics.median(v for key, v, n in rows if key == k for _ in range(n))) for k in keys]
+    weighted = frame(either_spark, "key int, v double, n int", rows)
+    medians = exact_median(weighted, Ordering.measured(weighted, ["key"]), "v", "median", weight="n")
+    groups = {key: [v for other, v, n in rows if other == key for _ in range(n)] for key, _, _ in rows}
+    assert values(medians) == sorted((key, statistics.median(group)) for key, group in groups.items())
 
 
 def test_spans(either_spark):

@@ -82,5 +82,7 @@ def test_random_pages_agree_with_an_html_parser(spark):
 def test_missing_deep_and_long_pages(spark):
     deep = '<div class="a">' + "<div>" * 700 + "1" + "</div>" * 700 + "2</div>3"
     long = '<p class="a">' + "<b>7</b>" * 50_000 + "</p>" + '<p class="a">8</p>' * 5_000
-    cases = [(None, "p.a"), ("", "p.a"), (deep, "div.a"), (long, "p.a"), ('<p class="w-1/2 a+">9</p>', "p.w-1/2.a+")]
-    assert extracted(spark, cases) == [[], [], ["12"], ["7" * 50_000] + ["8"] * 5_000, ["9"]]
+    long += '<b class="a">' * 9 + "9" + "</b>" * 9
+    cases = [(None, "p.a"), ("", "p.a"), (deep, "div.a"), (long, "p.a"), (long, "b.a")]
+    cases.append(('<p class="w-1/2 a+ $%s">9</p>', "p.w-1/2.a+.$%s"))
+    assert extracted(spark, cases) == [[], [], ["12"], ["7" * 50_000] + ["8"] * 5_000, ["9"] * 9, ["9"]]

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from farelens import schemas
 from farelens.jobs import tables
 from farelens.jobs.reports import stored_digest
+from farelens.operators.digest import daily_digest
 from farelens.sources.store import Update
 from farelens.streaming import alerts, digest, views
 from farelens.streaming.replay import replay
@@ -91,7 +92,7 @@ def test_a_redelivered_command_is_answered_once(spark, store):
 
     first = [update(1, "/help"), update(2, "/check", chat=8), update(3, "/CHECK")]
     parts = [frame(spark, schemas.CHAT_UPDATES, rows) for rows in (first, [*first, update(4, " /check")])]
-    replay(digest.start_chat_replies, store, parts, chat_id=7, log=lambda: log_of(spark, []), today=lambda: TODAY)
+    replay(digest.start_chat_replies, store, parts, chat_id=7, digest=lambda: daily_digest(log_of(spark, []), TODAY))
     replies = store.read(tables.CHAT_REPLIES)
     assert values(replies, "update_id", "position", "kind", "offers", "cheapest_price") == [
         (1, 1, "help", None, None),
