@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelens import schemas
 from farelens.jobs import collector, interchange, reports
-from farelens.jobs.log import adopt_log, compact_log, open_log
+from farelens.jobs.log import adopt_log, compact_log, compact_run_tables, open_log
 from farelens.jobs.tables import SIGNAL_STATE
-from farelens.operators.digest import daily_digest
+from farelens.operators.digest import daily_digest, section_number
 from farelens.plans.collection import plan_searches
 from farelens.session import build_session
 from farelens.sources.csv_log import write_csv_log
@@ -51,9 +51,14 @@ def collect(spark: SparkSession, store: str, pages: str, site_rules: str) -> Non
     collector.collect(Store(spark, store), read_parquet(spark, pages, schemas.SEARCH_PAGES), rules)
 
 
-def digest(spark: SparkSession, store: str, log: str | None = None, today: date | None = None) -> None:
+def digest(
+    spark: SparkSession, store: str, log: str | None = None, today: date | None = None, show: bool = False
+) -> None:
     """Write the day's digest of the store's own log, or of another, to the digest outbox."""
-    reports.publish_digest(Store(spark, store), open_log(spark, log or store), today or utc_today())
+    lines = reports.publish_digest(Store(spark, store), open_log(spark, log or store), today or utc_today())
+    if show:
+        for row in lines.orderBy(section_number(), "position").select("line").toLocalIterator():
+            print(row.line)
 
 
 def analyse(spark: SparkSession, log: str, out: str) -> None:
@@ -84,8 +89,9 @@ def export_state(spark: SparkSession, store: str, out: str) -> None:
 
 
 def compact(spark: SparkSession, store: str, today: date | None = None) -> None:
-    """Compact the store's log and archive departed flights."""
+    """Compact the store's appended tables and archive departed flights."""
     compact_log(Store(spark, store), today or utc_today())
+    compact_run_tables(Store(spark, store))
 
 
 def watch_pages(
@@ -93,11 +99,14 @@ def watch_pages(
 ) -> None:
     """Run the collector, or only its ingest, on page files as they arrive."""
     start = start_ingest if no_alerts else start_collector
-    pages, rules = read_arrivals(spark, inbox, schemas.SEARCH_PAGES), read_parquet(spark, site_rules, schemas.SITE_RULES)
+    pages = read_arrivals(spark, inbox, schemas.SEARCH_PAGES)
+    rules = read_parquet(spark, site_rules, schemas.SITE_RULES)
     start(pages, Store(spark, store), rules, every=every).awaitTermination()
 
 
-def watch_log(spark: SparkSession, store: str, inbox: str, view: str, every: str | None = None) -> None:
+def watch_log(
+    spark: SparkSession, store: str, inbox: str, view: str, every: str | None = None, max_bytes: int | None = None
+) -> None:
     """Keep one view of arriving log files: drop_alerts, buy_signals, current_fares, sellouts, route_lows or digest."""
     streams = {
         "drop_alerts": alerts.start_drop_alerts,
@@ -109,7 +118,8 @@ def watch_log(spark: SparkSession, store: str, inbox: str, view: str, every: str
     }
     if view not in streams:
         raise SystemExit(f"--view must be one of {', '.join(streams)}")
-    streams[view](read_arrivals(spark, inbox, schemas.PRICE_LOG), Store(spark, store), every=every).awaitTermination()
+    log = read_arrivals(spark, inbox, schemas.PRICE_LOG, max_bytes)
+    streams[view](log, Store(spark, store), every=every).awaitTermination()
 
 
 def watch_health(spark: SparkSession, store: str, log_inbox: str, error_inbox: str, every: str | None = None) -> None:
@@ -156,6 +166,7 @@ COMMANDS: list[Callable[..., None]] = [
     watch_chat,
     query,
 ]
+_OPTION_PARSERS = {date: date.fromisoformat, date | None: date.fromisoformat, int | None: int}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -170,7 +181,7 @@ def build_parser() -> argparse.ArgumentParser:
             if option.annotation is bool:
                 choice.add_argument(flag, action="store_true")
             else:
-                parse = date.fromisoformat if option.annotation in (date, date | None) else str
+                parse = _OPTION_PARSERS.get(option.annotation, str)
                 choice.add_argument(flag, type=parse, required=option.default is option.empty)
     return parser
 

@@ -17,7 +17,8 @@ def merge_best_prices(store: Store, rows: DataFrame) -> DataFrame:
     with store.update() as update:
         before = update.read(BEST_PRICES).select(*SERIES, *named(previous_best="best_price"))
         periods = BEST_PRICES.periods_of(rows)
-        known = update.read(BEST_PRICES, periods).select(*SERIES, *named(timestamp_utc="first_seen", price="best_price"))
+        as_offer = named(timestamp_utc="first_seen", price="best_price")
+        known = update.read(BEST_PRICES, periods).select(*SERIES, *as_offer)
         update.replace(BEST_PRICES, best_prices(rows.select(*CHECK, "price").unionByName(known)), periods)
     outcome = """CASE
         WHEN previous_best IS NULL THEN 'inserted'

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farelens.functions.columns import named
 from farelens.jobs.tables import DIGEST_HISTORY, DIGEST_OUTBOX
-from farelens.operators.digest import SECTIONS, daily_digest
+from farelens.operators.digest import daily_digest, section_number
 from farelens.operators.history import chart_points, no_results_leads, price_ranges, series_summary
 from farelens.operators.past_digests import morning_digests
 from farelens.operators.quality import audit_summary, suspect_rows
@@ -26,7 +26,7 @@ def publish_digest(store: Store, log: DataFrame, today: date, rules: DigestRules
 
 def stage_digest(update: Update, lines: DataFrame, today: date) -> None:
     """Make `lines` the day's digest, stored in reading order."""
-    place = named(digest_date=F.lit(today), section_no=F.array_position(F.lit(SECTIONS), F.col("section")))
+    place = named(digest_date=F.lit(today), section_no=section_number())
     ordered = lines.select("*", *place).repartitionByRange(*DIGEST_OUTBOX.sorted_by)
     update.replace(DIGEST_OUTBOX, ordered, [today.isoformat()])
 

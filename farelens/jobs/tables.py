@@ -5,7 +5,16 @@ from dataclasses import replace
 from datetime import date
 
 from farelens.operators.digest import DIGEST_SCHEMA
-from farelens.schemas import OFFER_FIELDS, PRICE_LOG, ROUTE, SEARCH_ERRORS, SENT_SIGNALS, SERIES, SERIES_FIELDS
+from farelens.schemas import (
+    FLIGHT_FIELDS,
+    OFFER_FIELDS,
+    PRICE_LOG,
+    ROUTE,
+    SEARCH_ERRORS,
+    SENT_SIGNALS,
+    SERIES,
+    SERIES_FIELDS,
+)
 from farelens.sources.store import Table
 
 
@@ -23,6 +32,11 @@ def _week_of(instant: str) -> str:
     return f"trunc(date_from_unix_date(int(unix_seconds({instant}) DIV 86400)), 'week')"
 
 
+def _per_run(name: str, schema: str) -> Table:
+    """Appended run by run, and filed by week when the store is compacted."""
+    return Table(name, schema, period=_week_of("timestamp_utc"), sorted_by=("timestamp_utc",))
+
+
 # Rows that came from pages also say from which search, position and mode.
 LOG = Table(
     "log",
@@ -31,12 +45,12 @@ LOG = Table(
     sorted_by=(*ROUTE, "site", "timestamp_utc", "row_seq"),
 )
 ARCHIVE = replace(LOG, name="archive")
-SEARCHES = Table("searches", "search_seq bigint")
-ERRORS = Table("errors", SEARCH_ERRORS)
-FAILURE_REPORT = Table(
+SEARCHES = _per_run("searches", "search_seq bigint, timestamp_utc timestamp")
+ERRORS = _per_run("errors", SEARCH_ERRORS)
+FAILURE_REPORT = _per_run(
     "failure_report", "timestamp_utc timestamp, position int, search_seq bigint, failures bigint, line string"
 )
-OUTBOX = Table(
+OUTBOX = _per_run(
     "outbox",
     f"message_id string, timestamp_utc timestamp, position bigint, kind string, {SERIES_FIELDS}, "
     "airline string, price double, currency string, low double, failures bigint, message string",
@@ -54,14 +68,15 @@ DIGEST_OUTBOX = Table(
 )
 DIGEST_HISTORY = Table(
     "digest_history",
-    "digest_date date, origin string, destination string, flight_date date, price double, "
+    f"digest_date date, {FLIGHT_FIELDS}, price double, "
     "checks bigint, trend string, low double, floor_index bigint, checks_since_low bigint",
     period="digest_date",
 )
 
-DROP_ALERTS = Table("drop_alerts", f"{OFFER_FIELDS}, baseline double, drop_pct double, message string")
+# Outputs and state of the streams.
+DROP_ALERTS = _per_run("drop_alerts", f"{OFFER_FIELDS}, baseline double, drop_pct double, message string")
 DROP_STATE = _per_series("drop_state", f"{SERIES_FIELDS}, known_low double, known_until timestamp")
-BUY_SIGNALS = Table(
+BUY_SIGNALS = _per_run(
     "buy_signals",
     f"{SERIES_FIELDS}, timestamp_utc timestamp, price double, previous_price double, low double, days_out int, "
     "flat boolean, tick_up boolean, urgency boolean, airline string, currency string, message string",
@@ -96,13 +111,13 @@ ROUTE_LOWS = Table(
 )
 
 HORIZON_CURRENT = Table("horizon_current", OFFER_FIELDS)
-HORIZON_FARES = Table("horizon_fares", "origin string, destination string, flight_date date, price double, offers bigint")
-HORIZON_HISTORY = Table(
-    "horizon_history", "origin string, destination string, flight_date date, timestamp_utc timestamp, price double"
-)
+HORIZON_FARES = Table("horizon_fares", f"{FLIGHT_FIELDS}, price double, offers bigint")
+HORIZON_HISTORY = Table("horizon_history", f"{FLIGHT_FIELDS}, timestamp_utc timestamp, price double")
 
 CHAT_DIGESTS = Table("chat_digests", f"digest_id bigint, {DIGEST_SCHEMA}")
 CHAT_REPLIES = Table(
     "chat_replies",
     "update_id bigint, position int, kind string, offers bigint, cheapest_price double, reply string, digest_id bigint",
 )
+
+PER_RUN_TABLES = [SEARCHES, ERRORS, FAILURE_REPORT, OUTBOX, DROP_ALERTS, BUY_SIGNALS]

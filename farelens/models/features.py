@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from farelens.functions.columns import named
 from farelens.functions.dates import utc_date
 from farelens.functions.prices import IS_OFFER, IS_POSITIVE_OFFER
-from farelens.schemas import CHECK, SERIES
+from farelens.schemas import CHECK, ROUTE, SERIES
 
 # How many days ahead `next_low` and `gone` look.
 LOW_DAYS = 3
@@ -27,12 +27,15 @@ FEATURES = [
     *(f"days_out = {days}" for days in range(1, 8)),
     "greatest(least(days_out, 14), 0) / 14",
     "greatest(least(days_out, 30), 0) / 30",
-    # The closing price against the series' usual level, the day's range and the day before.
+    # The closing price against the series' usual level, its route, the day's range and the day before.
     _move("ln(price) - usual"),
     _move("ln(price) - level"),
+    _move("ln(price) - route_level"),
     _move("ln(price / low)"),
     _move("ln(high / price)"),
     _move("ln(price / price_before)"),
+    # The mean daily move, with a typical one standing in for the first day's.
+    "(moved_so_far + 0.04) / days_so_far",
     # More checks find lower lows; empty checks and a shrinking choice come before a sell-out.
     "ln(checks)",
     "ln(checks_so_far / days_so_far)",
@@ -48,7 +51,7 @@ def series_days(log: DataFrame) -> DataFrame:
     """Each series' days with their `inputs` and the outcomes `next_day_low`, `next_low` and `gone`.
 
     `price` is the day's last quote and `offers` counts those of its last check. `anchor` is what forecasts
-    scale from: the price, or the week's usual one if the price is wildly off.
+    scale from: the price, or the week's median if the price is wildly off.
     """
     checks = log.groupBy(*CHECK).agg(
         *named(quote=f"min(price) FILTER (WHERE {IS_POSITIVE_OFFER})", offers=f"count_if({IS_OFFER})")
@@ -77,7 +80,13 @@ def series_days(log: DataFrame) -> DataFrame:
     )
     days = checks.groupBy(*SERIES, utc_date().alias("check_date")).agg(*day)
     days = days.withColumn("day_no", F.unix_date("check_date")).select("*", *context)
-    days = days.withColumn("usual", F.expr("(get(week, int((size(week) - 1) / 2)) + get(week, int(size(week) / 2))) / 2"))
+    levels = named(
+        usual="(get(week, int((size(week) - 1) / 2)) + get(week, int(size(week) / 2))) / 2",
+        moved_so_far=F.sum(F.abs(F.expr(_move("ln(price / price_before)")))).over(by_day),
+    )
+    # A route has at most one row per site and flight date on any day.
+    route_level = F.avg(F.log("price")).over(Window.partitionBy(*ROUTE, "check_date"))
+    days = days.select("*", *levels).withColumn("route_level", route_level)
     derived = named(
         anchor="if(abs(ln(price) - usual) > 1, exp(usual), price)",
         inputs=f"array({', '.join(f'double({feature})' for feature in FEATURES)})",

@@ -31,6 +31,7 @@ class Predictor(ABC):
     label: str
     days_ahead: int
     family = "gaussian"
+    neutral_label = 0.0
 
     def fit(self, days: DataFrame, cutoff: date, path: str) -> None:
         """Learn from what was observed before `cutoff` and save the model at `path`."""
@@ -60,7 +61,7 @@ class Predictor(ABC):
 
     def _learn(self, examples: DataFrame) -> Model:
         # One neutral example acts as a prior, so a log without history gives a model that expects no change.
-        neutral = named(inputs=f"array_repeat(0D, {len(FEATURES)})", label="0D" if self.family == "gaussian" else "0.5D")
+        neutral = named(inputs=f"array_repeat(0D, {len(FEATURES)})", label=F.lit(self.neutral_label))
         prior = examples.sparkSession.range(1, numPartitions=1).select(*neutral)
         learner = GeneralizedLinearRegression(family=self.family, regParam=1e-3, tol=1e-3)
         return learner.fit(with_vector(examples.unionByName(prior)))
@@ -126,6 +127,7 @@ class _Chance(Predictor):
     """The chance, named `chance`, of a yes-or-no outcome, named `outcome`."""
 
     family = "binomial"
+    neutral_label = 0.5
     outcome: str
     chance: str
     shown: tuple[str, ...] = ()
@@ -136,9 +138,8 @@ class _Chance(Predictor):
 
     def evaluate(self, results: DataFrame) -> DataFrame:
         scores = results.select(*named(label=f"double({self.outcome})", rawPrediction=self.chance))
-        area = BinaryClassificationEvaluator().evaluate(scores)
-        both_seen = F.min("label") < F.max("label")
-        return scores.agg(*named(rows="count(*)", positives="count_if(label = 1)", area_under_roc=F.when(both_seen, area)))
+        area = F.when(F.min("label") < F.max("label"), BinaryClassificationEvaluator().evaluate(scores))
+        return scores.agg(*named(rows="count(*)", positives="count_if(label = 1)", area_under_roc=area))
 
 
 class FallChance(_Chance):

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.functions.columns import named
@@ -149,6 +149,11 @@ def empty_digest(spark: SparkSession, ever_priced: bool, rules: DigestRules = DI
     return _assemble(spark, {"no_flights" if ever_priced else "no_prices": _figure(spark, None)}, rules)
 
 
+def section_number() -> Column:
+    """The place of a line's section in reading order."""
+    return F.array_position(F.lit(SECTIONS), F.col("section"))
+
+
 def _assemble(
     spark: SparkSession, sections: dict[str, DataFrame], rules: DigestRules, brief: bool = False, split: bool = False
 ) -> DataFrame:

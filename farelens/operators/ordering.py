@@ -20,12 +20,14 @@ from farelens.sources.scratch import materialize
 GROUP_LIMIT_SETTING = "spark.farelens.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 100_000
 
+# The keys of long groups are broadcast up to this many. With more, all groups are split.
+_MAX_LISTED_GROUPS = 50_000
 # `monotonically_increasing_id` keeps a row's place within its partition in the low 33 bits.
 _PLACE_IN_PARTITION = f"monotonically_increasing_id() & {2**33 - 1}"
 
 
 def group_limit(spark: SparkSession) -> int:
-    """The most rows of one group that a single task is given. It changes plans, never results."""
+    """A group with more rows than this is long. The setting changes plans, never results."""
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
@@ -112,10 +114,11 @@ class Ordering:
     def measured(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), weight: str = "1") -> "Ordering":
         """For groups no longer than those of `rows`. Reads only the key columns, and counts them map-side."""
         sizes = rows.groupBy(*keys).agg(*named(_size=f"sum({weight})"))
-        long_groups = sizes.where(f"_size > {group_limit(rows.sparkSession)}").drop("_size")
-        if long_groups.isEmpty():
-            return cls(keys, order, split=False)
-        return cls(keys, order, split=True, long_groups=materialize(long_groups, "long-groups"))
+        too_long = sizes.where(f"_size > {group_limit(rows.sparkSession)}").drop("_size")
+        found = too_long.limit(_MAX_LISTED_GROUPS + 1).toArrow()
+        if 0 < found.num_rows <= _MAX_LISTED_GROUPS:
+            return cls(keys, order, split=True, long_groups=rows.sparkSession.createDataFrame(found, too_long.schema))
+        return cls(keys, order, split=found.num_rows > 0)
 
     @classmethod
     def by_run(cls, log: DataFrame, keys: Sequence[str] = SERIES) -> "Ordering":
@@ -145,7 +148,7 @@ class Ordering:
             return build(rows, self)
 
         def part(how: str, split: bool) -> DataFrame:
-            chosen = skew_join(rows, self.long_groups, self.long_groups.columns, how).select(*rows.columns)
+            chosen = rows.join(F.broadcast(self.long_groups), self.long_groups.columns, how).select(*rows.columns)
             return build(chosen, replace(self, split=split, long_groups=None))
 
         return part("left_anti", split=False).unionByName(part("left_semi", split=True))
@@ -174,8 +177,8 @@ class Ordering:
         across = Window.partitionBy(*keys).orderBy("_block")
         summaries = blocks.groupBy(*keys, "_block").agg(*named(**{n: m.summary() for n, m in measures.items()}))
         carried = F.struct(*named(**{name: measure.carry(name, across) for name, measure in measures.items()}))
-        group = F.struct(*keys)
-        handed_on = summaries.select(*named(_to="_block", _of=group, _carried=carried, _nth=F.row_number().over(across)))
+        group, nth = F.struct(*keys), F.row_number().over(across)
+        handed_on = summaries.select(*named(_to="_block", _of=group, _carried=carried, _nth=nth))
         # At most one group runs into each block from the one before, which bounds this by the partition count.
         continued = F.broadcast(handed_on.where("_nth > 1"))
 

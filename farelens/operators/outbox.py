@@ -52,8 +52,8 @@ def run_messages(
     fired = without_repeats(judged, ordering, sent)
     buys = describe_signals(fired, "first_offer.row_seq", rules=rules).select("*", *named(kind="'buy'", turn="2"))
 
-    unhealthy = run_health(added, errors).where("warn")
-    warnings = unhealthy.select("timestamp_utc", "failures", *named(message=health_message(), kind="'health'", turn="3"))
+    unhealthy = run_health(added, errors).where("warn").select("timestamp_utc", "failures")
+    warnings = unhealthy.select("*", *named(message=health_message(), kind="'health'", turn="3"))
 
     messages = drops.unionByName(buys, allowMissingColumns=True).unionByName(warnings, allowMissingColumns=True)
     sending = Ordering.measured(added, ["timestamp_utc"], ["turn", "row_seq"])

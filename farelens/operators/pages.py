@@ -8,6 +8,8 @@ from farelens.functions.markup import select_texts
 from farelens.functions.prices import parse_price
 from farelens.schemas import LOGGED_COLUMNS, SERIES
 
+# The log's note for a page with unequal numbers of prices and airline names.
+MISMATCH_NOTE = "mismatch: %d prices vs %d airline names -- check manually"
 UNKNOWN_SITE = "no rule for this site"
 SEARCH_COLUMNS = ["search_seq", "timestamp_utc", *SERIES]
 PAGE_ROW_COLUMNS = ["search_seq", "position", *LOGGED_COLUMNS]
@@ -54,17 +56,15 @@ def log_rows(searches: DataFrame) -> DataFrame:
 
 def _entries(searches: DataFrame) -> DataFrame:
     """One row per pair of a working search, or one at position 0 if it has none."""
-    notes = """CASE
-        WHEN pairs = 0 THEN 'no_results'
-        WHEN size(prices) != size(airlines)
-        THEN format_string('mismatch: %d prices vs %d airline names -- check manually', size(prices), size(airlines))
-    END"""
-    carried = [name for name in searches.columns if name not in ("error", "currency", "prices", "airlines", "pairs")]
-    zipped = searches.where("error IS NULL").select(
-        *carried,
-        *named(
-            currency="if(pairs > 0, currency, NULL)", notes=notes, zipped="slice(arrays_zip(prices, airlines), 1, pairs)"
-        ),
+    page = named(
+        currency="if(pairs > 0, currency, NULL)",
+        notes=f"""CASE
+            WHEN pairs = 0 THEN 'no_results'
+            WHEN size(prices) != size(airlines) THEN format_string('{MISMATCH_NOTE}', size(prices), size(airlines))
+        END""",
+        zipped="slice(arrays_zip(prices, airlines), 1, pairs)",
     )
+    carried = [name for name in searches.columns if name not in ("error", "currency", "prices", "airlines", "pairs")]
+    zipped = searches.where("error IS NULL").select(*carried, *page)
     entry = named(position="coalesce(pos + 1, 0)", airline="col.airlines", price_text="col.prices")
     return zipped.select("*", F.posexplode_outer("zipped")).select(*carried, *entry, "currency", "notes")

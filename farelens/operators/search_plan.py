@@ -9,11 +9,10 @@ from farelens.functions.columns import named
 from farelens.functions.dates import jalali_date
 from farelens.functions.prices import IS_NO_RESULTS, IS_OFFER
 from farelens.functions.text import replace_each
-from farelens.operators.ordering import ROW_NUMBER, Ordering
+from farelens.operators.ordering import ROW_NUMBER, Ordering, group_limit
 from farelens.schemas import CHECK, ROUTE, SERIES
 
-# Site rules are hand-written configuration that every task holds in memory.
-MAX_SITES = 10_000
+_MAX_LISTED_SITES = 1_000
 
 
 def dates_between(first: date, last: date) -> Column:
@@ -27,14 +26,20 @@ def route_dates(routes: DataFrame, first: date, last: date) -> DataFrame:
 
 
 def on_every_site(rows: DataFrame, site_rules: DataFrame) -> DataFrame:
-    """Each row once per site, with the site's rule, its place `site_no` from 0 and the number of `sites`."""
-    if site_rules.count() > MAX_SITES:
-        raise ValueError(f"site_rules has more than {MAX_SITES} rows")
-    listed = site_rules.agg(F.expr("sort_array(collect_list(struct(site_order, site, url_template)))"))
-    repeated = rows.withColumn("_rules", listed.scalar()).select(
-        *rows.columns, F.size("_rules").alias("sites"), F.posexplode("_rules").alias("site_no", "_rule")
-    )
-    return repeated.select(*rows.columns, "sites", "site_no", "_rule.site", "_rule.url_template")
+    """Each row once per site, with its `url_template`, its place `site_no` from 0 and the number of `sites`.
+
+    A short list of sites is handed to every task; a long one is joined by place.
+    """
+    sites = site_rules.count()
+    rules = site_rules.select("site_order", "site", "url_template")
+    if sites <= min(_MAX_LISTED_SITES, group_limit(rows.sparkSession)):
+        listed = rows.withColumn("_rules", rules.agg(F.expr("sort_array(collect_list(struct(*)))")).scalar())
+        repeated = listed.select("*", F.posexplode("_rules").alias("site_no", "_rule")).select("*", "_rule.*")
+    else:
+        numbered = Ordering.overall("site_order").scan(rules, _place=ROW_NUMBER)
+        places = rows.withColumn("site_no", F.expr(f"explode(sequence(0, {sites - 1}))"))
+        repeated = places.join(numbered.hint("merge"), F.col("site_no") + 1 == F.col("_place"))
+    return repeated.select(*rows.columns, F.lit(sites).alias("sites"), "site_no", "site", "url_template")
 
 
 def search_grid(

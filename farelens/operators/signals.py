@@ -117,7 +117,7 @@ def unsent_signals(
 
 
 def backtest(log: DataFrame, today: date, rules: AlertRules = ALERT_RULES) -> DataFrame:
-    """Judge each rule on departed flights. A regret is a later quote low enough to have been a drop."""
+    """Score each rule on departed flights. A regret is a later quote low enough to have been a drop."""
 
     def fire_with_hindsight(checks: DataFrame, ordering: Ordering) -> DataFrame:
         later_last = Earlier("max", "if(quote IS NULL, NULL, struct(timestamp_utc, quote))")

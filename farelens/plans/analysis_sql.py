@@ -128,7 +128,8 @@ WITH {QUOTES}, scaled AS (
     FROM quotes QUALIFY count(*) OVER (PARTITION BY {SERIES}) >= 6
 )
 SELECT origin, destination, (floor({lead_hours()} / 12) * 12)::INT AS lead_hours, count(*) AS quotes,
-       count(DISTINCT (site, flight_date)) AS series_count, avg(ratio) AS mean_relative, median(ratio) AS median_relative
+       count(DISTINCT (site, flight_date)) AS series_count,
+       avg(ratio) AS mean_relative, median(ratio) AS median_relative
 FROM scaled GROUP BY ALL
 """
 
@@ -149,7 +150,8 @@ WITH RECURSIVE {DAILY_LOWS}, lows AS (
            dense_rank() OVER (PARTITION BY origin, destination ORDER BY flight_date - check_date) AS step
     FROM daily_lows WHERE flight_date < {TODAY} AND check_date <= flight_date
 ), limits AS (
-    SELECT origin, destination, days_out, count(*) AS samples, NULL::DOUBLE AS buy_limit, avg(low) AS expected_cost, step
+    SELECT origin, destination, days_out, count(*) AS samples,
+           NULL::DOUBLE AS buy_limit, avg(low) AS expected_cost, step
     FROM lows WHERE step = 1 GROUP BY ALL
     UNION ALL
     SELECT origin, destination, l.days_out, count(*), p.expected_cost, avg(least(low, p.expected_cost)), l.step

@@ -33,7 +33,8 @@ PAGE_ROWS = rf"""searches AS (
 ), raw_offers AS (
     SELECT search_seq, position, timestamp_utc, same_day, {SERIES}, a.text AS airline, p.text AS price_text, currency,
            CASE WHEN p.found != a.found
-                THEN format('mismatch: {{}} prices vs {{}} airline names -- check manually', p.found, a.found) END AS notes
+                THEN format('mismatch: {{}} prices vs {{}} airline names -- check manually', p.found, a.found)
+           END AS notes
     FROM texts p JOIN texts a USING (search_seq, position) JOIN searches USING (search_seq)
     WHERE p.role = 'price' AND a.role = 'airline'
 ), page_rows AS (
@@ -83,7 +84,9 @@ SELECT same_day, row_number() OVER (PARTITION BY same_day ORDER BY priority, fli
 FROM days, watched_routes, site_rules
 """
 
-PAGE_OFFERS = f"WITH {PAGE_ROWS} SELECT search_seq, position, site, airline, price_text, currency, notes FROM raw_offers"
+PAGE_OFFERS = f"""
+WITH {PAGE_ROWS} SELECT search_seq, position, site, airline, price_text, currency, notes FROM raw_offers
+"""
 
 INGEST_PAGES = f"""
 WITH {PAGE_ROWS} SELECT search_seq, position, timestamp_utc, {SERIES}, airline, price, currency, notes FROM page_rows
@@ -107,8 +110,9 @@ GROUP BY ALL
 """
 
 SIGNAL_STATE_UPSERT = f"""
-WITH RECURSIVE {_MESSAGES},
-buys AS (SELECT {SERIES}, arg_max(price, timestamp_utc) AS price, count(*) AS n FROM messages WHERE kind = 'buy' GROUP BY ALL)
+WITH RECURSIVE {_MESSAGES}, buys AS (
+    SELECT {SERIES}, arg_max(price, timestamp_utc) AS price, count(*) AS n FROM messages WHERE kind = 'buy' GROUP BY ALL
+)
 SELECT {SERIES}, coalesce(price, s.last_sent_price) AS last_sent_price, s.last_sent_price AS previous_price,
        coalesce(n, 0) AS fired
 FROM sent_signals s FULL JOIN buys USING ({SERIES})

@@ -31,13 +31,17 @@ def date_spine(spark: SparkSession, data_dir: str, today: date = TODAY, end_date
     return search_plan.route_dates(routes, today, end_date)
 
 
-def search_grid(spark: SparkSession, data_dir: str, today: date = TODAY, end_date: date = LAST_FLIGHT_DATE) -> DataFrame:
+def search_grid(
+    spark: SparkSession, data_dir: str, today: date = TODAY, end_date: date = LAST_FLIGHT_DATE
+) -> DataFrame:
     """The numbered searches of a full run, with their sites' URL templates."""
     routes, rules = read_table(spark, data_dir, "watched_routes"), read_table(spark, data_dir, "site_rules")
     return search_plan.search_grid(routes, rules, today, end_date).drop("same_day", "jalali_date")
 
 
-def search_urls(spark: SparkSession, data_dir: str, today: date = TODAY, end_date: date = LAST_FLIGHT_DATE) -> DataFrame:
+def search_urls(
+    spark: SparkSession, data_dir: str, today: date = TODAY, end_date: date = LAST_FLIGHT_DATE
+) -> DataFrame:
     """The URLs of a full run, in the order of fetching."""
     routes, rules = read_table(spark, data_dir, "watched_routes"), read_table(spark, data_dir, "site_rules")
     requests = search_plan.with_urls(search_plan.search_grid(routes, rules, today, end_date))

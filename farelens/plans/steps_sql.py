@@ -63,7 +63,8 @@ FROM price_log WHERE isfinite(price) GROUP BY ALL
 PRIOR_BEST = f"WITH {OFFERS}, {CHECKS}, {OPENINGS} SELECT * FROM openings"
 
 TOUCHED_KEYS = f"""
-SELECT DISTINCT {SERIES} FROM price_log WHERE isfinite(price) AND price != 0 AND timestamp_utc >= {NOW} - INTERVAL 24 HOUR
+SELECT DISTINCT {SERIES} FROM price_log
+WHERE isfinite(price) AND price != 0 AND timestamp_utc >= {NOW} - INTERVAL 24 HOUR
 """
 
 BATCH_HISTORY = f"SELECT * FROM ({CHECK_MIN_PRICE}) SEMI JOIN ({TOUCHED_KEYS}) USING ({SERIES})"

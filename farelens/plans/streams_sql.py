@@ -26,7 +26,8 @@ SELECT {SIGNAL_COLUMNS} FROM signals
 """
 
 STREAM_CHAT_REPLIES = f"""
-WITH {COMMANDS}, kinds(command, position, kind) AS (VALUES ('/help', 1, 'help'), ('/check', 1, 'wait'), ('/check', 2, 'digest'))
+WITH {COMMANDS},
+kinds(command, position, kind) AS (VALUES ('/help', 1, 'help'), ('/check', 1, 'wait'), ('/check', 2, 'digest'))
 SELECT update_id, position, kind, if(kind = 'digest', (SELECT offers FROM ({COVERAGE_COUNTS})), NULL) AS offers,
        if(kind = 'digest', (SELECT price FROM ({CHEAPEST_NOW})), NULL) AS cheapest_price
 FROM commands JOIN kinds USING (command)

@@ -15,7 +15,8 @@ checked AS (SELECT DISTINCT {FLIGHT}, true AS checked FROM price_log),
 best AS (
     SELECT * FROM on_sale QUALIFY row_number() OVER (PARTITION BY {FLIGHT} ORDER BY price, timestamp_utc, row_seq) = 1
 )
-SELECT {FLIGHT}, CASE WHEN price IS NOT NULL THEN 'priced' WHEN checked THEN 'unavailable' ELSE 'unchecked' END AS status,
+SELECT {FLIGHT},
+       CASE WHEN price IS NOT NULL THEN 'priced' WHEN checked THEN 'unavailable' ELSE 'unchecked' END AS status,
        price, site, airline, timestamp_utc AS seen_at
 FROM calendar LEFT JOIN checked USING ({FLIGHT}) LEFT JOIN best USING ({FLIGHT})
 """

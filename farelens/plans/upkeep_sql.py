@@ -12,7 +12,8 @@ def _real_date(text: str) -> str:
 
 CSV_RECORDS = rf"""texts AS (
     SELECT file_id, regexp_replace(unnest(found), '\r$', '') AS text, generate_subscripts(found, 1) AS n
-    FROM (SELECT file_id, regexp_extract_all(ltrim(content, chr(65279)), '(?:{_QUOTED}|[^\n])+') AS found FROM log_files)
+    FROM (SELECT file_id, regexp_extract_all(ltrim(content, chr(65279)), '(?:{_QUOTED}|[^\n])+') AS found
+          FROM log_files)
 ), fields AS (
     SELECT *, [nullif(if(starts_with(f, '"'), replace(f[2:-2], '""', '"'), f), '')
                FOR f IN regexp_extract_all(',' || text, ',({_QUOTED}|[^,]*)', 1)] AS f
@@ -20,7 +21,8 @@ CSV_RECORDS = rf"""texts AS (
 ), typed AS (
     SELECT file_id, row_number() OVER (PARTITION BY file_id ORDER BY n) AS record_no,
            CASE WHEN regexp_matches(f[1], '^\d{{4}}-\d\d-\d\d[T ]\d\d:\d\d')
-                THEN TRY_CAST(f[1] || if(regexp_matches(f[1], ':.*[Z+-]'), '', 'Z') AS TIMESTAMPTZ) END AS timestamp_utc,
+                THEN TRY_CAST(f[1] || if(regexp_matches(f[1], ':.*[Z+-]'), '', 'Z') AS TIMESTAMPTZ)
+           END AS timestamp_utc,
            f[2] AS site, f[3] AS origin, f[4] AS destination, {_real_date("f[5]")} AS flight_date, f[6] AS airline,
            CASE WHEN regexp_full_match(f[7], '{DECIMAL}') AND isfinite(TRY_CAST(f[7] AS DOUBLE))
                 THEN TRY_CAST(f[7] AS DOUBLE) END AS price,

@@ -9,7 +9,8 @@ CHECK = [*SERIES, "timestamp_utc"]
 LOGGED_COLUMNS = ["timestamp_utc", *SERIES, "airline", "price", "currency", "notes"]
 OFFER_COLUMNS = ["row_seq", "timestamp_utc", *SERIES, "airline", "price", "currency"]
 
-SERIES_FIELDS = "site string, origin string, destination string, flight_date date"
+FLIGHT_FIELDS = "origin string, destination string, flight_date date"
+SERIES_FIELDS = f"site string, {FLIGHT_FIELDS}"
 OFFER_FIELDS = (
     f"row_seq bigint, timestamp_utc timestamp, {SERIES_FIELDS}, airline string, price double, currency string"
 )

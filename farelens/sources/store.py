@@ -53,7 +53,7 @@ class Snapshot:
         self._tables: dict[str, list[dict[str, str]]] = manifest.get("tables", {})
 
     def folders(self, table: Table, periods: Collection[str] | None = None) -> list[str]:
-        """The Parquet folders that may hold rows of the given periods, or of any."""
+        """The Parquet folders that may hold rows of the given periods: theirs, and all loose appends."""
         parts = self._tables.get(table.name, [])
         chosen = [part for part in parts if periods is None or part["period"] in (_MIXED, *periods)]
         return [part.get("external") or f"{self._store.root}/{part['folder']}" for part in chosen]

@@ -98,10 +98,11 @@ def _judge_on_arrival(checks: DataFrame, arrival: Ordering, known: DataFrame, ru
     places = range(1, rules.min_checks)
     kept = [*CHECK, "price", "first_row_seq", "first_offer"]
     rows = checks.select(*kept, "buyable", *named(contender=_ENTRY))
-    rows = arrival.scan(rows, arrived=ROW_NUMBER, batch_low=Earlier("min", "price"), newest1=Earlier("max", "contender"))
+    leader = Earlier("max", "contender")
+    rows = arrival.scan(rows, arrived=ROW_NUMBER, batch_low=Earlier("min", "price"), newest1=leader)
     for place in places[:-1]:
         rows = rows.withColumn("contender", F.expr(f"nvl2(newest{place}, least(contender, newest{place}), NULL)"))
-        rows = arrival.scan(rows, **{f"newest{place + 1}": Earlier("max", "contender")})
+        rows = arrival.scan(rows, **{f"newest{place + 1}": leader})
 
     in_batch = f"array({', '.join(f'newest{place}' for place in places)})"
     recent = _newest(f"concat(array_compact({in_batch}), coalesce(known_recent, array()))", rules)

@@ -21,6 +21,7 @@ from farelens.sources.tables import no_rows
 from farelens.streaming.runner import start_stream
 
 EVER_PRICED = "ever_priced"
+TIDIED_ON = "history_tidied_on"
 
 
 def start_digest(
@@ -75,4 +76,8 @@ def _merge_summaries(update: Update, priced: DataFrame, today: date) -> None:
     update.replace(HORIZON_CURRENT, current_offers(candidates.where(upcoming)))
     fares = priced.select(*FLIGHT, "price", *named(offers="1L")).unionByName(update.read(HORIZON_FARES))
     update.replace(HORIZON_FARES, fares.where(upcoming).groupBy(*FLIGHT, "price").agg(*named(offers="sum(offers)")))
+    if update.marks.setdefault(TIDIED_ON, today.toordinal()) != today.toordinal():
+        # Once a day, the appends are merged and departed flights left behind.
+        update.replace(HORIZON_HISTORY, check_prices(update.read(HORIZON_HISTORY).where(upcoming), FLIGHT))
+        update.marks[TIDIED_ON] = today.toordinal()
     update.append(HORIZON_HISTORY, check_prices(priced.where(upcoming), FLIGHT))

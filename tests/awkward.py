@@ -13,6 +13,7 @@ from tests.helpers import RULE, day, page
 NOW = datetime(2025, 3, 10, 6, tzinfo=UTC)
 SITES = ["a.example", "b.example", "c.example"]
 ROUTES = [("AAA", "BBB"), ("BBB", "AAA"), ("AAA", "CCC"), ("BBB", "CCC"), ("CCC", "DDD"), ("DDD", "DDD")]
+WATCHED = ROUTES[:4] * 2
 ODD_PRICES = [None, 0.0, 0.0, -3.0, -2.9, float("nan"), float("inf"), float("-inf"), 1000.0]
 AIRLINES = ["Air A", "air-a", "Air <B> & Co", 'Say "C", \\D', " E\r\nF ", "", None]
 
@@ -31,7 +32,7 @@ def write_awkward_tables(source, target):
         "price_log": log,
         "search_pages": _pages(chance, series),
         "search_errors": _errors(chance, series),
-        "watched_routes": [{"priority": n - 9, "origin": a, "destination": b} for n, (a, b) in enumerate(ROUTES[:4] * 2)],
+        "watched_routes": [{"priority": n - 9, "origin": a, "destination": b} for n, (a, b) in enumerate(WATCHED)],
         "site_rules": [{**RULE, "site": site, "site_order": -n - 1} for n, site in enumerate(SITES[:2])],
         "sent_signals": [{**key, "last_sent_price": 100.0} for key in series[::2]],
         "log_files": _log_files(chance, log),
@@ -85,10 +86,8 @@ def _pages(chance, series):
 
 def _errors(chance, series):
     messages = ["", "a.example said 503\ntwice", "x1y waited 30s for b.example.", "\nlate"]
-    return [
-        {**chance.choice(series), "search_seq": -n - 1, "timestamp_utc": _run(n % 24 / 4), "error": chance.choice(messages)}
-        for n in range(200)
-    ]
+    failures = [{**chance.choice(series), "error": chance.choice(messages)} for _ in range(200)]
+    return [{**failure, "search_seq": -n - 1, "timestamp_utc": _run(n % 24 / 4)} for n, failure in enumerate(failures)]
 
 
 def _log_files(chance, log):

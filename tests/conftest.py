@@ -8,22 +8,21 @@ from farelens.session import build_session
 from farelens.sources.store import Store
 from tests.awkward import write_awkward_tables
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    # Half a day from UTC, so that any dependence on the session's zone shows.
+    "spark.sql.session.timeZone": "Pacific/Chatham",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "6g",
+    # On tiny tables, compiling costs far more than it saves.
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            # Half a day from UTC, so that any dependence on the session's zone shows.
-            "spark.sql.session.timeZone": "Pacific/Chatham",
-            "spark.ui.showConsoleProgress": "false",
-            # On tiny tables, compiling costs far more than it saves.
-            "spark.sql.codegen.wholeStage": "false",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-            "spark.driver.memory": "6g",
-        },
-    )
+    session = build_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

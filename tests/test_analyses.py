@@ -43,7 +43,7 @@ def test_thinning_keeps_what_a_chart_needs_and_little_else(either_spark):
 def test_name_groups_match_pairwise_comparison(spark):
     chance = random.Random(9)
     names = ["".join(chance.choices("abc", k=chance.randint(5, 8))) for _ in range(150)]
-    names += ["Aéro-Zed", "AERO ZED", "aero zed", "ａｅｒｏzed²", "Fly", "FLY", "Fla", "", "--", "!", "دوفیبوگا‌ایر"]
+    names += ["Aéro-Zed", "AERO ZED", "aero zed", "ａｅｒｏzed²", "Fly", "FLY", "Fla", "", "--", "!", "دوفیبوگا\u200cایر"]
     names += ["دوفيبوگا ایر", "x" * 2000, "x" * 1999 + "y", "𐐀𐐁𐐂𐐃𐐄𐐅", "𐐀𐐁𐐂𐐃𐐄z", "aero zed"]
 
     def fold(name):
@@ -80,14 +80,16 @@ def test_lineage_tells_a_sellout_from_a_price_rise(spark):
 
     flights = [flight for _, flight, _ in sightings]
     assert [row["flight_id"] for row in found] == [flights.index(flight) + 1 for flight in flights]
-    assert [row["cause"] for row in found if row["cause"]] == ["repriced_up", "sold_out", "repriced_down", "cheaper_flight"]
+    causes = [row["cause"] for row in found if row["cause"]]
+    assert causes == ["repriced_up", "sold_out", "repriced_down", "cheaper_flight"]
     assert [row["event"] for row in found if row["airline"] is None] == ["new", "same", "returned"]
     assert found[0]["copies"] == 2
     assert math.isclose(dict(values(fare_change_causes(lineage), "cause", "mean_change_pct"))["sold_out"], 50)
 
 
 def test_selectors_are_learned_back(spark, data_root):
-    pages, rules, log = (read_table(spark, str(data_root / "sf0.001"), t) for t in ("search_pages", "site_rules", "price_log"))
+    folder = str(data_root / "sf0.001")
+    pages, rules, log = (read_table(spark, folder, name) for name in ("search_pages", "site_rules", "price_log"))
     true = {rule["site"]: rule for rule in records(rules)}
     (broken, _), (missing, _), (intact, _) = Counter(s for s in values(pages, "site") if s in true).most_common(3)
     damaged = rules.where(rules.site != missing).replace(true[broken]["price_selector"], "b.renamed", "price_selector")

@@ -42,8 +42,8 @@ def test_scan(splitting_spark, split, descending):
 def test_a_long_group_is_spread_over_tasks(splitting_spark):
     rows = splitting_spark.range(8_000).selectExpr("'hot' AS key", "id")
     scanned = Ordering.measured(rows, ["key"], ["id"]).scan(rows, number=ROW_NUMBER)
-    tasks = scanned.selectExpr("spark_partition_id() AS task", "number = id + 1 AS right").groupBy("task", "right").count()
-    assert all(right and count < 6_000 for _, right, count in values(tasks))
+    tasks = scanned.selectExpr("spark_partition_id() AS task", "number = id + 1 AS right")
+    assert all(right and count < 6_000 for _, right, count in values(tasks.groupBy("task", "right").count()))
 
 
 def test_many_copies_in_few_runs_need_no_split(splitting_spark):
@@ -94,6 +94,7 @@ def test_spans(either_spark):
 
 def test_components_of_long_chains_and_stars(spark):
     chain = random.Random(5).sample(range(60), 60)
-    edges = [*zip(chain, chain[1:], strict=False), *((199, leaf) for leaf in range(100, 199)), (300, 300), (7, 9), (9, 7)]
+    edges = [*zip(chain, chain[1:], strict=False), *((199, leaf) for leaf in range(100, 199))]
+    edges += [(300, 300), (7, 9), (9, 7)]
     roots = connected_components(frame(spark, "a int, b int", edges))
     assert values(roots) == [(node, 0) for node in range(1, 60)] + [(node, 100) for node in range(101, 200)]

@@ -2,14 +2,16 @@ import pytest
 
 from farelens.cli import build_parser, main
 from farelens.jobs.reports import stored_digest
+from farelens.jobs.tables import CURRENT_FARES
 from farelens.sources.csv_log import read_exported_log
-from tests.helpers import TODAY, values
+from tests.helpers import TODAY, log_of, offer, values
 
 
-def test_from_a_csv_log_to_a_digest(spark, store, tmp_path):
+def test_from_a_csv_log_to_a_digest(spark, store, tmp_path, capsys):
     (tmp_path / "prices.csv").write_text("2025-03-01T08:00:00+00:00,a.example,AAA,BBB,2025-03-15,Air A,70.0,IRT,\n")
     main(["import-csv", "--store", store.root, "--files", str(tmp_path / "prices.csv")])
-    main(["digest", "--store", store.root, "--today", TODAY.isoformat()])
+    main(["digest", "--store", store.root, "--today", TODAY.isoformat(), "--show"])
+    assert capsys.readouterr().out.startswith("<b>Fare digest</b> from 1 offer(s)")
     main(["export-csv", "--log", store.root, "--out", str(tmp_path / "exported")])
     assert ("cheapest_now", 70) in values(stored_digest(store, TODAY), "section", "price")
     assert values(read_exported_log(spark, str(tmp_path / "exported")), "row_seq", "price") == [(1, 70)]
@@ -23,6 +25,15 @@ def test_a_same_day_plan_outlasts_the_end_date(spark, tables, tmp_path):
     assert set(values(spark.read.parquet(str(tmp_path / "same-day")), "jalali_date")) == {"1404-01-01"}
 
 
+def test_a_backlog_is_worked_off_in_small_batches(spark, store, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    for price in (5, 3):
+        log_of(spark, [offer(0, price)]).coalesce(1).write.mode("append").parquet(inbox)
+    main(["watch-log", "--store", store.root, "--inbox", inbox, "--view", "current_fares", "--max-bytes", "1"])
+    assert store.version() == 2
+    assert values(store.read(CURRENT_FARES), "offers", "price") == [(2, 3)]
+
+
 def test_required_options_are_enforced():
     with pytest.raises(SystemExit):
         build_parser().parse_args(["collect", "--store", "somewhere"])

@@ -6,8 +6,8 @@ import pytest
 from farelens.jobs.best_prices import merge_best_prices
 from farelens.jobs.collector import collect
 from farelens.jobs.ingest import ingest
-from farelens.jobs.log import adopt_log
-from farelens.jobs.tables import ERRORS, FAILURE_REPORT, LOG, OUTBOX, SIGNAL_STATE
+from farelens.jobs.log import adopt_log, compact_run_tables
+from farelens.jobs.tables import ERRORS, FAILURE_REPORT, LOG, OUTBOX, SEARCHES, SIGNAL_STATE
 from farelens.schemas import SEARCH_PAGES, SITE_RULES
 from farelens.sources.store import Store, Update
 from tests.helpers import RULE, frame, hour, log_of, offer, page, values
@@ -47,6 +47,10 @@ def test_ingest(spark, store, rules, tmp_path):
     ]
     assert len({row[0] for row in stored}) == len(stored)
     assert values(again, "search_seq") == [1]
+
+    compact_run_tables(store)
+    assert len(store.snapshot().folders(SEARCHES)) == 1
+    assert ingest(store, frame(spark, SEARCH_PAGES, pages), rules).isEmpty()
     assert values(store.read(ERRORS), "search_seq", "error") == [(5, ""), (6, "no rule for this site")]
 
 

@@ -81,7 +81,7 @@ def test_no_dates_once_the_end_has_passed(spark):
 
 def test_lead_time_is_negative_on_the_day_of_departure(spark):
     log = log_of(spark, [offer(at, 1, flight_date=date(2025, 3, 3)) for at in (12, 48.5)])
-    leads = log.select(hours_to_departure().alias("hours"), days_to_departure().alias("days"), weekday_name().alias("on"))
+    leads = log.select(hours_to_departure(), days_to_departure(), weekday_name()).toDF("hours", "days", "weekday")
     assert values(leads) == [(-0.5, 0, "Monday"), (36.0, 2, "Monday")]
 
 

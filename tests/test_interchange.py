@@ -31,7 +31,7 @@ def write_files(folder, **contents):
 
 def test_records_are_validated_and_bad_ones_set_aside(spark, tmp_path):
     lines = [
-        f"﻿{HEADER}",
+        f"\ufeff{HEADER}",
         line(0, "1e3", '" A,\r\n\r\n""B""\\"'),
         "",
         HEADER,
@@ -43,7 +43,8 @@ def test_records_are_validated_and_bad_ones_set_aside(spark, tmp_path):
         line(2, '"1,000"', ""),
         line(3, "nan", '5" seats'),
     ]
-    imported = import_csv_logs(spark, write_files(tmp_path / "in", log="\r\n".join(lines), none=""), str(tmp_path / "out"))
+    files = write_files(tmp_path / "in", log="\r\n".join(lines), none="")
+    imported = import_csv_logs(spark, files, str(tmp_path / "out"))
     assert values(imported.accepted, "record_no", "timestamp_utc", "airline", "price", "notes") == [
         (1, hour(0), ' A,\r\n\r\n"B"\\', 1000, None),
         (7, hour(2), None, None, None),
@@ -88,15 +89,17 @@ def test_checks_merge_whole_and_only_once(spark, store, tmp_path):
 
 def test_export_reads_back_without_loss(spark, tmp_path):
     chance = random.Random(7)
-    texts = ["".join(chance.choices('a ,"\\\n\r\t#\x00﻿ی', k=chance.randint(1, 6))) for _ in range(500)]
+    texts = ["".join(chance.choices('a ,"\\\n\r\t#\x00\ufeffی', k=chance.randint(1, 6))) for _ in range(500)]
     prices = [27405000.0, 0.1 + 0.2, 1e-300, 1.7e308, 0.0, -2.5, 123456789012345678.0]
-    rows = [offer(n / 7, prices[n % len(prices)], airline=text, notes=text) for n, text in enumerate(texts)] + [empty(0)]
+    rows = [offer(n / 7, prices[n % len(prices)], airline=text, notes=text) for n, text in enumerate(texts)]
+    rows.append(empty(0))
     folder = tmp_path / "out"
     write_csv_log(log_of(spark, [*rows, offer(0, float("nan"), airline="")]), str(folder))
     expected = log_of(spark, [*rows, offer(0, None, airline=None)])
     assert values(read_exported_log(spark, str(folder))) == values(expected)
 
-    plain = [row for file in folder.glob("*.csv") for row in csv.DictReader(io.StringIO(file.read_bytes().decode(), ""))]
+    contents = [io.StringIO(file.read_bytes().decode(), newline="") for file in folder.glob("*.csv")]
+    plain = [row for content in contents for row in csv.DictReader(content)]
     plain.sort(key=lambda row: int(row["row_seq"]))
     assert [row["airline"] for row in plain] == [*texts, "", ""]
     assert (plain[0]["timestamp_utc"], plain[0]["price"]) == ("2025-03-01T00:00:00.000000+00:00", "27405000.0")

@@ -77,7 +77,9 @@ def test_a_forecast_sees_nothing_of_its_own_day(spark, tables, tmp_path):
     assert_same(*forecasts)
 
 
-@pytest.mark.parametrize(("predictor", "column", "neutral"), [(FallChance, "fall_chance", 0.5), (FloorEstimate, "floor_price", 8)])
+@pytest.mark.parametrize(
+    ("predictor", "column", "neutral"), [(FallChance, "fall_chance", 0.5), (FloorEstimate, "floor_price", 8)]
+)
 def test_a_log_without_history_is_still_scored(spark, tmp_path, predictor, column, neutral):
     log = log_of(spark, [offer(72, 8), offer(96, 7)])
     results = fit_and_test(predictor(), log, TRAINING_CUTOFF, TODAY, str(tmp_path))

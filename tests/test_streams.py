@@ -1,6 +1,7 @@
 """Late rows, redeliveries and stops. The streams' results on the sample tables are in `test_against_sql`."""
 
 import json
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -80,9 +81,18 @@ def test_late_prices_clear_a_warning(spark, store):
     assert values(store.read(tables.RUN_HEALTH), "timestamp_utc", "warn") == [(hour(0), False), (hour(1), True)]
 
 
+def test_rows_beyond_the_allowed_lateness_are_ignored(spark, store):
+    parts = batches(spark, [offer(200, 9)], [offer(0, 1), offer(199, 5)])
+    replay(views.start_route_lows, store, parts, max_lateness=timedelta(hours=30))
+    assert values(store.read(tables.ROUTE_LOWS), "min_price") == [5] * 4
+
+
 def test_lines_that_no_longer_apply_leave_the_digest(spark, store):
-    replay(digest.start_digest, store, batches(spark, [empty(0)], [offer(0, 5, flight_date=day(-1))]), today=lambda: TODAY)
-    assert values(stored_digest(store, TODAY), "section") == ["no_flights"]
+    days = iter([day(0), day(0), day(1)])
+    parts = batches(spark, [empty(0)], [offer(0, 5, flight_date=day(-1))], [offer(1, 7, flight_date=day(21))])
+    replay(digest.start_digest, store, parts, today=lambda: next(days))
+    assert values(stored_digest(store, day(0)), "section") == ["no_flights"]
+    assert ("by_route", 7) in values(stored_digest(store, day(1)), "section", "price")
 
 
 def test_a_redelivered_command_is_answered_once(spark, store):
