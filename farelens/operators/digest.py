@@ -12,7 +12,8 @@ from farelens.functions.dates import weekday_name
 from farelens.functions.messages import digest_line
 from farelens.operators.checks import cheapest, current_offers, departing, offers
 from farelens.operators.medians import exact_median
-from farelens.operators.ordering import ROW_NUMBER, Ordering, group_limit, rank_few
+from farelens.operators.numbering import number_rows, rank_few
+from farelens.operators.ordering import ROW_NUMBER, Ordering, group_limit
 from farelens.operators.trends import TREND_COLUMNS, trend_and_floor
 from farelens.rules import DIGEST_RULES, DigestRules
 from farelens.schemas import FLIGHT, ROUTE
@@ -100,8 +101,8 @@ def route_digest(horizon: Horizon) -> DataFrame:
 def route_medians(horizon: Horizon) -> DataFrame:
     """Routes ranked by their exact median offer; no rows if there are too few to compare."""
     medians = exact_median(horizon.fares, Ordering.measured(horizon.fares, ROUTE), "price", "median_price", "offers")
-    ranked = Ordering.overall("median_price", *ROUTE).scan(medians, position=ROW_NUMBER)
-    return ranked.where(ranked.agg(F.count("*")).scalar() >= horizon.rules.min_routes)
+    ranked, routes = number_rows(medians, ["median_price", *ROUTE], "position")
+    return ranked if routes >= horizon.rules.min_routes else ranked.limit(0)
 
 
 def weekday_means(horizon: Horizon) -> DataFrame:

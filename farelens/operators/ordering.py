@@ -23,7 +23,7 @@ DEFAULT_GROUP_LIMIT = 100_000
 # The keys of long groups are broadcast up to this many. With more, all groups are split.
 _MAX_LISTED_GROUPS = 50_000
 # `monotonically_increasing_id` keeps a row's place within its partition in the low 33 bits.
-_PLACE_IN_PARTITION = f"monotonically_increasing_id() & {2**33 - 1}"
+PLACE_IN_PARTITION = f"monotonically_increasing_id() & {2**33 - 1}"
 
 
 def group_limit(spark: SparkSession) -> int:
@@ -94,7 +94,7 @@ ROW_NUMBER = Running("sum", "1")
 
 @dataclass(frozen=True)
 class Ordering:
-    """Groups by `keys`, each ordered by the `order` columns.
+    """Groups by `keys`, each ordered by the `order` columns. Without keys, the whole table is one group.
 
     `split` says that some group may be long. If `long_groups` lists those, only they pay for being split.
     """
@@ -105,11 +105,6 @@ class Ordering:
     descending: bool = False
     long_groups: DataFrame | None = None
 
-    @classmethod
-    def overall(cls, *order: str) -> "Ordering":
-        """One order across a whole table."""
-        return cls([], order, split=True)
-
     @classmethod
     def measured(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), weight: str = "1") -> "Ordering":
         """For groups no longer than those of `rows`. Reads only the key columns, and counts them map-side."""
@@ -123,7 +118,7 @@ class Ordering:
     @classmethod
     def by_run(cls, log: DataFrame, keys: Sequence[str] = SERIES) -> "Ordering":
         """Time order, for groups with at most one row per run of `log`, such as a series' checks."""
-        if log.select("timestamp_utc").distinct().count() <= group_limit(log.sparkSession):
+        if log.agg(F.approx_count_distinct("timestamp_utc", 0.1)).first()[0] <= group_limit(log.sparkSession):
             return cls(keys, ["timestamp_utc"], split=False)
         return cls.measured(log, keys, ["timestamp_utc"])
 
@@ -170,7 +165,7 @@ class Ordering:
         ranges = rows.repartitionByRange(*self._sort([*self.keys, *self.order]))
         if any(isinstance(measure, Lag) for measure in measures.values()):
             backwards = ranges.sortWithinPartitions(*self.reversed()._sort([*self.keys, *self.order]))
-            ranges = backwards.withColumn("_from_end", F.expr(_PLACE_IN_PARTITION))
+            ranges = backwards.withColumn("_from_end", F.expr(PLACE_IN_PARTITION))
         # Range bounds are sampled, so the blocks are fixed in storage before they are read twice.
         blocks = materialize(ranges.selectExpr("*", "spark_partition_id() AS _block", "0 AS _table"), "blocks")
 
@@ -186,10 +181,3 @@ class Ordering:
         resumed = {name: measure.resume(within, F.col("_carried")[name]) for name, measure in measures.items()}
         joined = blocks.join(continued, (F.col("_block") == F.col("_to")) & (group == F.col("_of")), "left")
         return joined.select(*rows.columns, *named(**resumed))
-
-
-def rank_few(rows: DataFrame, *order: str, **totals: str) -> DataFrame:
-    """Add a `position` from 1, and any overall `totals`, to a result of fixed size such as a top-k list."""
-    fields = [*order, *(name for name in rows.columns if name not in order)]
-    ranked = rows.agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("ranked"), *named(**totals))
-    return ranked.select(F.posexplode("ranked"), *totals).selectExpr("pos + 1 AS position", "col.*", *totals)

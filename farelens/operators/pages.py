@@ -36,26 +36,11 @@ def read_searches(pages: DataFrame, site_rules: DataFrame) -> DataFrame:
     return extracted.dropDuplicates(["search_seq"]).select(*kept, *lists)
 
 
-def failed_searches(searches: DataFrame) -> DataFrame:
-    return searches.where("error IS NOT NULL").select(*SEARCH_COLUMNS, "error")
+def search_entries(searches: DataFrame) -> DataFrame:
+    """The n-th price text with the n-th airline text, from `position` 1. Unequal counts are noted on each pair.
 
-
-def raw_offers(searches: DataFrame) -> DataFrame:
-    """The n-th price text with the n-th airline text. Unequal counts are noted on every pair."""
-    return _entries(searches).where("position > 0")
-
-
-def log_rows(searches: DataFrame) -> DataFrame:
-    """What the searches add to the log: each offer whose price parses, or `no_results` for an empty page.
-
-    A page whose prices are all unreadable was not empty, so it logs nothing.
+    A search without any pair, because it failed or found nothing, has one entry at position 0.
     """
-    parsed = {"price": parse_price("price_text"), "airline": F.expr("nullif(airline, '')")}
-    return _entries(searches).withColumns(parsed).where("position = 0 OR price IS NOT NULL").drop("price_text")
-
-
-def _entries(searches: DataFrame) -> DataFrame:
-    """One row per pair of a working search, or one at position 0 if it has none."""
     page = named(
         currency="if(pairs > 0, currency, NULL)",
         notes=f"""CASE
@@ -64,7 +49,21 @@ def _entries(searches: DataFrame) -> DataFrame:
         END""",
         zipped="slice(arrays_zip(prices, airlines), 1, pairs)",
     )
-    carried = [name for name in searches.columns if name not in ("error", "currency", "prices", "airlines", "pairs")]
-    zipped = searches.where("error IS NULL").select(*carried, *page)
+    carried = [*SEARCH_COLUMNS, "same_day", "error"]
+    pairs = searches.select(*carried, *page).select("*", F.posexplode_outer("zipped"))
     entry = named(position="coalesce(pos + 1, 0)", airline="col.airlines", price_text="col.prices")
-    return zipped.select("*", F.posexplode_outer("zipped")).select(*carried, *entry, "currency", "notes")
+    return pairs.select(*carried, *entry, "currency", "notes")
+
+
+def raw_offers(entries: DataFrame) -> DataFrame:
+    return entries.where("position > 0")
+
+
+def log_rows(entries: DataFrame) -> DataFrame:
+    """What the entries add to the log: each offer whose price parses, or `no_results` for an empty page.
+
+    A failed search logs nothing. Nor does a page whose prices are all unreadable, since it was not empty.
+    """
+    parsed = {"price": parse_price("price_text"), "airline": F.expr("nullif(airline, '')")}
+    logged = entries.withColumns(parsed).where("error IS NULL AND (position = 0 OR price IS NOT NULL)")
+    return logged.drop("price_text", "error")

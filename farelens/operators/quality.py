@@ -48,7 +48,8 @@ def late_runs(log: DataFrame) -> DataFrame:
     """
     rows = log.select("row_seq", "timestamp_utc", *named(stretch=f"row_seq DIV {group_limit(log.sparkSession)}"))
     extent = named(oldest="min(timestamp_utc)", newest="max(timestamp_utc)", size="count(*)")
-    stretches = Ordering.overall("stretch").scan(rows.groupBy("stretch").agg(*extent), seen=Earlier("max", "newest"))
+    in_sequence = Ordering([], ["stretch"], split=True)
+    stretches = in_sequence.scan(rows.groupBy("stretch").agg(*extent), seen=Earlier("max", "newest"))
     stretches = materialize(stretches, "stretches")
 
     whole = stretches.where("oldest = newest").select(*named(timestamp_utc="oldest"), "seen", "size")

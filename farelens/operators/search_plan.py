@@ -9,7 +9,8 @@ from farelens.functions.columns import named
 from farelens.functions.dates import jalali_date
 from farelens.functions.prices import IS_NO_RESULTS, IS_OFFER
 from farelens.functions.text import replace_each
-from farelens.operators.ordering import ROW_NUMBER, Ordering, group_limit
+from farelens.operators.numbering import number_rows
+from farelens.operators.ordering import group_limit
 from farelens.schemas import CHECK, ROUTE, SERIES
 
 _MAX_LISTED_SITES = 1_000
@@ -36,7 +37,7 @@ def on_every_site(rows: DataFrame, site_rules: DataFrame) -> DataFrame:
         listed = rows.withColumn("_rules", rules.agg(F.expr("sort_array(collect_list(struct(*)))")).scalar())
         repeated = listed.select("*", F.posexplode("_rules").alias("site_no", "_rule")).select("*", "_rule.*")
     else:
-        numbered = Ordering.overall("site_order").scan(rules, _place=ROW_NUMBER)
+        numbered, _ = number_rows(rules, ["site_order"], "_place")
         places = rows.withColumn("site_no", F.expr(f"explode(sequence(0, {sites - 1}))"))
         repeated = places.join(numbered.hint("merge"), F.col("site_no") + 1 == F.col("_place"))
     return repeated.select(*rows.columns, F.lit(sites).alias("sites"), "site_no", "site", "url_template")
@@ -49,7 +50,7 @@ def search_grid(
 
     `modes` are the values of `same_day` to plan for. A same-day run searches today's flights only.
     """
-    ranked = Ordering.overall("priority").scan(routes.select("priority", *ROUTE), route_no=ROW_NUMBER)
+    ranked, _ = number_rows(routes.select("priority", *ROUTE), ["priority"], "route_no")
     last_dates = {False: end_date, True: today}
     runs = [F.struct(*named(same_day=F.lit(mode), dates=dates_between(today, last_dates[mode]))) for mode in modes]
     # Every route becomes hundreds of searches, so even few routes are worth all cores.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from farelens.functions.columns import named
 from farelens.functions.prices import IS_POSITIVE_OFFER
 from farelens.operators.checks import departing, first_by, positive_offers
-from farelens.operators.ordering import rank_few
+from farelens.operators.numbering import rank_few
 from farelens.operators.search_plan import route_dates
 from farelens.schemas import CHECK, FLIGHT, ROUTE, SERIES
 from farelens.sources.scratch import materialize

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelens.jobs.reports import analyse
 from farelens.operators import airlines, booking, history, lineage, market, sellouts, thinning
-from farelens.plans.defaults import NOW, TODAY, output_folder
+from farelens.plans.common import output_folder
+from farelens.plans.defaults import NOW, TODAY
 from farelens.sources.tables import read_table, write_parquet
 
 

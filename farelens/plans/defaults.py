@@ -2,22 +2,9 @@
 
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
-
-from farelens.sources.scratch import scratch_path
-from farelens.sources.store import Store
-
 NOW = datetime(2025, 3, 10, 6, tzinfo=UTC)
 TODAY = NOW.date()
 LAST_FLIGHT_DATE = date(2025, 4, 9)
 FIRST_DIGEST_DATE = date(2025, 2, 9)
 TRAINING_CUTOFF = date(2025, 3, 4)
 CHAT_ID = 7000000001
-
-
-def output_folder(spark: SparkSession, out: str | None) -> str:
-    return out or scratch_path(spark, "output")
-
-
-def output_store(spark: SparkSession, out: str | None) -> Store:
-    return Store(spark, output_folder(spark, out))

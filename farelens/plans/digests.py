@@ -7,14 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from farelens.jobs.reports import backfill_digests, publish_digest
 from farelens.jobs.tables import DIGEST_HISTORY
 from farelens.operators import chat, checks, digest, past_digests, trends
-from farelens.plans.defaults import CHAT_ID, FIRST_DIGEST_DATE, TODAY, output_store
+from farelens.plans.common import horizon, output_store
+from farelens.plans.defaults import CHAT_ID, FIRST_DIGEST_DATE, TODAY
 from farelens.sources.tables import read_table
 
 
-def horizon(spark: SparkSession, data_dir: str, today: date) -> digest.Horizon:
-    return digest.Horizon.of(read_table(spark, data_dir, "price_log"), today)
-
-
 def daily_digest(spark: SparkSession, data_dir: str, today: date = TODAY, out: str | None = None) -> DataFrame:
     """Write the whole digest to the digest outbox. A missing log is reported as having no prices."""
     return publish_digest(output_store(spark, out), read_table(spark, data_dir, "price_log", missing_ok=True), today)

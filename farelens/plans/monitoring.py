@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelens.jobs.reports import audit
 from farelens.operators import health, quality, search_plan
-from farelens.plans.defaults import LAST_FLIGHT_DATE, NOW, output_folder
+from farelens.plans.common import output_folder
+from farelens.plans.defaults import LAST_FLIGHT_DATE, NOW
 from farelens.sources.tables import read_table
 
 

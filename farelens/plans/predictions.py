@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from farelens.models.curves import cluster_curves
 from farelens.models.predictors import FallChance, FareForecast, FloorEstimate, SelloutRisk, fit_and_test
 from farelens.models.weekday_effect import weekday_effect
-from farelens.plans.defaults import TODAY, TRAINING_CUTOFF, output_folder
+from farelens.plans.common import output_folder
+from farelens.plans.defaults import TODAY, TRAINING_CUTOFF
 from farelens.sources.tables import read_table, write_parquet
 
 

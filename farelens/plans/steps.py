@@ -13,10 +13,16 @@ from farelens.jobs.tables import LOG, OUTBOX
 from farelens.operators import checks, digest, drops, history, pages, search_plan, signals, trends
 from farelens.operators.joins import skew_join
 from farelens.operators.ordering import ROW_NUMBER, Ordering
-from farelens.plans.collection import collector_store, extracted_searches, log_store, pages_and_rules
+from farelens.plans.common import (
+    collector_store,
+    extracted_searches,
+    horizon,
+    log_store,
+    page_entries,
+    pages_and_rules,
+    unpacked,
+)
 from farelens.plans.defaults import LAST_FLIGHT_DATE, NOW, TODAY
-from farelens.plans.digests import horizon
-from farelens.plans.upkeep import unpacked
 from farelens.rules import DIGEST_RULES
 from farelens.schemas import CHECK, FLIGHT, LOGGED_COLUMNS, OFFER_COLUMNS, ROUTE, SERIES
 from farelens.sources.csv_log import read_csv_records
@@ -61,13 +67,13 @@ def page_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offer_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paired texts with the search that found them."""
-    paired = pages.raw_offers(extracted_searches(spark, data_dir))
+    paired = pages.raw_offers(page_entries(spark, data_dir))
     return paired.select(*pages.SEARCH_COLUMNS, "position", "airline", "price_text", "currency", "notes")
 
 
 def run_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that ingesting the pages would log, without storing anything."""
-    return pages.log_rows(extracted_searches(spark, data_dir)).select(*pages.PAGE_ROW_COLUMNS)
+    return pages.log_rows(page_entries(spark, data_dir)).select(*pages.PAGE_ROW_COLUMNS)
 
 
 def offer_normalize(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,8 @@ from farelens.jobs.reports import stored_digest
 from farelens.operators.digest import daily_digest
 from farelens.operators.outbox import MESSAGE_COLUMNS
 from farelens.operators.pages import PAGE_ROW_COLUMNS
-from farelens.plans.collection import collector_store, pages_and_rules
-from farelens.plans.defaults import CHAT_ID, TODAY, output_store
+from farelens.plans.common import collector_store, output_store, pages_and_rules
+from farelens.plans.defaults import CHAT_ID, TODAY
 from farelens.sources.scratch import materialize
 from farelens.sources.tables import read_table
 from farelens.streaming import alerts, collector, digest, views

@@ -9,6 +9,7 @@ import pytest
 from farelens.operators.components import connected_components
 from farelens.operators.joins import skew_join
 from farelens.operators.medians import exact_median
+from farelens.operators.numbering import number_rows
 from farelens.operators.ordering import ROW_NUMBER, Earlier, Lag, Ordering, Running
 from farelens.operators.spans import aggregate_covering
 from tests.helpers import frame, log_of, offer, values
@@ -46,6 +47,11 @@ def test_a_long_group_is_spread_over_tasks(splitting_spark):
     assert all(right and count < 6_000 for _, right, count in values(tasks.groupBy("task", "right").count()))
 
 
+def test_rows_are_numbered_across_blocks(splitting_spark):
+    numbered, count = number_rows(splitting_spark.range(1_000).selectExpr("id * 7 % 1000 AS n"), ["n"], "number")
+    assert (count, values(numbered)) == (1_000, [(n, n + 1) for n in range(1_000)])
+
+
 def test_many_copies_in_few_runs_need_no_split(splitting_spark):
     assert not Ordering.by_run(log_of(splitting_spark, [offer(n % 2, 1) for n in range(50)])).split
     assert Ordering.by_run(log_of(splitting_spark, [offer(n, 1) for n in range(4)])).split
