@@ -16,7 +16,7 @@ VOID_TAGS = "area|base|br|col|embed|hr|img|input|link|meta|param|source|track|wb
 RAW_TEXT_TAGS = "iframe|noembed|noframes|script|style|xmp"
 
 _NAME_ENDS = r"(?=[\s/>])"
-_TAG_REST = r'(?:[^>"]++|"[^"]*+")*+>'
+_TAG_REST = r'(?>[^>"]*(?:"[^"]*"[^>"]*)*+)>'
 _ANY_TAG = rf"<[/!?]?[A-Za-z]{_TAG_REST}"
 _COMMENT = r"<!--.*?(?:-->|\z)"
 _RAW_TEXT = rf"<(?<raw>{RAW_TEXT_TAGS}){_NAME_ENDS}{_TAG_REST}(?<text>.*?)(?:</\k<raw>>|\z)"
@@ -70,7 +70,7 @@ def classed_leaves(html: Column) -> Column:
 
 def _content_before(boundary: str) -> str:
     """A pattern for text and whole pieces of markup, up to the first tag that `boundary` matches."""
-    return rf"(?:[^<]++|(?!{boundary})(?:{_MARKUP}|<))*+"
+    return rf"(?>[^<]*(?:(?!{boundary})(?:</|{_MARKUP}|<)[^<]*)*+)"
 
 
 def _leaf_element() -> str:

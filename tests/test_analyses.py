@@ -4,8 +4,10 @@ import math
 import random
 import unicodedata
 from collections import Counter
+from datetime import timedelta
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from farelens.jobs.reports import analyse
 from farelens.operators.airlines import name_groups
@@ -13,6 +15,7 @@ from farelens.operators.lineage import fare_change_causes, offer_lineage
 from farelens.operators.market import daily_flight_sketches, flight_counts, route_quantiles
 from farelens.operators.selectors import selector_repair
 from farelens.operators.thinning import thin_quotes
+from farelens.plans.defaults import NOW
 from farelens.sources.scratch import materialize
 from farelens.sources.tables import read_table
 from tests.helpers import TODAY, empty, hour, log_of, offer, records, values
@@ -91,11 +94,18 @@ def test_selectors_are_learned_back(spark, data_root):
     folder = str(data_root / "sf0.001")
     pages, rules, log = (read_table(spark, folder, name) for name in ("search_pages", "site_rules", "price_log"))
     true = {rule["site"]: rule for rule in records(rules)}
-    (broken, _), (missing, _), (intact, _) = Counter(s for s in values(pages, "site") if s in true).most_common(3)
-    damaged = rules.where(rules.site != missing).replace(true[broken]["price_selector"], "b.renamed", "price_selector")
-    found = {row["site"]: row for row in records(selector_repair(pages, damaged, log))}
-
-    for site, status in {broken: "broken", missing: "missing", intact: "working"}.items():
+    busiest = Counter(site for site in values(pages, "site") if site in true).most_common(4)
+    redesigned, broken, missing, intact = (site for site, _ in busiest)
+
+    old_class = true[redesigned]["price_selector"].split(".")[1]
+    recent = (pages.site == redesigned) & (pages.timestamp_utc > NOW + timedelta(hours=18))
+    pages = pages.withColumn("html", F.when(recent, F.regexp_replace("html", old_class, "v2")).otherwise(pages.html))
+    true[redesigned]["price_selector"] = true[redesigned]["price_selector"].replace(old_class, "v2")
+    mistyped = F.when(rules.site == broken, "b.mistyped").otherwise(rules.price_selector)
+    rules = rules.withColumn("price_selector", mistyped).where(rules.site != missing)
+    found = {row["site"]: row for row in records(selector_repair(pages, rules, log))}
+
+    for site, status in {redesigned: "broken", broken: "broken", missing: "missing", intact: "working"}.items():
         assert (found[site]["status"], found[site]["adopt"]) == (status, site != intact)
         for selector in ("price_selector", "airline_selector"):
             assert sorted(found[site][selector].split(".")) == sorted(true[site][selector].split("."))

@@ -88,6 +88,14 @@ def test_a_stopped_and_repeated_delivery_equals_an_undisturbed_one(spark, store,
     assert values(store.read(FAILURE_REPORT), "search_seq", "failures") == [(n, 7) for n in range(10, 15)]
 
 
+def test_messages_of_straggling_pages_follow_those_of_their_run(spark, store, rules):
+    opening = [page(1, 0, ["100"]), page(2, 0, ["200"], origin="CCC")]
+    collect(store, frame(spark, SEARCH_PAGES, [*opening, page(4, 1, ["50"])]), rules)
+    collect(store, frame(spark, SEARCH_PAGES, [page(3, 1, ["60"], origin="CCC")]), rules)
+    assert values(store.read(OUTBOX), "position", "price", "low") == [(1, 50, 100), (2, 60, 200)]
+    assert len(set(values(store.read(OUTBOX), "message_id"))) == 2
+
+
 def test_best_prices_merge_in_any_order_and_any_number_of_times(spark, store):
     outcome = ["best_price", "first_seen", "previous_best", "outcome"]
     cheaper = log_of(spark, [offer(5, 0)])
