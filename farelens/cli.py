@@ -94,6 +94,12 @@ def compact(spark: SparkSession, store: str, today: date | None = None) -> None:
     compact_run_tables(Store(spark, store))
 
 
+def list_unused(spark: SparkSession, store: str) -> None:
+    """Print the store's folders that are no longer read, for a retention policy to remove."""
+    for folder in Store(spark, store).snapshot().unused_folders():
+        print(folder)
+
+
 def watch_pages(
     spark: SparkSession, store: str, inbox: str, site_rules: str, every: str | None = None, no_alerts: bool = False
 ) -> None:
@@ -160,6 +166,7 @@ COMMANDS: list[Callable[..., None]] = [
     import_state,
     export_state,
     compact,
+    list_unused,
     watch_pages,
     watch_log,
     watch_health,

@@ -71,6 +71,16 @@ class Snapshot:
         scans = [self.spark.read.schema(table.schema).parquet(*group) for group in groups if group]
         return reduce(DataFrame.unionByName, scans) if scans else no_rows(self.spark, table.schema)
 
+    def unused_folders(self) -> list[str]:
+        """Table data that this version does not read: superseded, or left by a job that stopped or still runs."""
+        unused = []
+        for name, parts in self._tables.items():
+            home = Location(self.spark, f"{self._store.root}/{name}")
+            used = {part["folder"].split("/")[1] for part in parts if part.get("folder", "").startswith(f"{name}/")}
+            if home.exists():
+                unused += [f"{home}/{folder}" for folder in home.names() if folder not in used]
+        return unused
+
 
 class Update(Snapshot):
     """The next version in the making. It reads its own writes; others see them after `publish`."""

@@ -56,6 +56,10 @@ def test_an_upsert_rewrites_only_its_periods(spark, store):
     assert upsert([(day(1), "a", None), (day(2), "c", 4)]) == untouched
     assert values(store.read(NOTES)) == [(day(0), "a", 1), (day(1), "a", None), (day(1), "b", 3), (day(2), "c", 4)]
 
+    assert store.snapshot().unused_folders() == []
+    upsert([(day(0), "a", 5)])
+    assert store.snapshot().unused_folders() == [untouched[0].rpartition("/")[0]]
+
 
 def test_compaction_survives_a_stop_and_loses_no_row(spark, store, tmp_path, monkeypatch):
     log = log_of(spark, [offer(at // 2, 5, flight_date=day(ahead)) for at in range(4) for ahead in (-1, 0, 1)])
