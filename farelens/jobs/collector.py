@@ -3,20 +3,25 @@
 All of a delivery's outputs are published together. So a signal is never saved as sent without its message,
 a delivery that stopped halfway is simply made again, and a repeated one changes nothing. Deliver runs
 whole, since a run's health and its cheapest prices are judged when it arrives.
+
+The collector keeps a few recent checks per series, so a run that comes on time never reads the log.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelens.functions.columns import named
-from farelens.jobs.ingest import stage_ingest
-from farelens.jobs.log import whole_log
-from farelens.jobs.tables import FAILURE_REPORT, OUTBOX, SIGNAL_STATE, departure_months
+from farelens.jobs.ingest import Ingested, stage_ingest
+from farelens.jobs.log import LAST_ROW_SEQ, whole_log
+from farelens.jobs.tables import FAILURE_REPORT, OUTBOX, RECENT_CHECKS, SIGNAL_STATE, departure_months
 from farelens.operators.health import error_sample
 from farelens.operators.joins import skew_join
-from farelens.operators.outbox import last_signalled, run_messages
+from farelens.operators.ordering import Ordering
+from farelens.operators.outbox import condensed_history, full_history, last_signalled, run_messages
 from farelens.rules import ALERT_RULES, AlertRules
-from farelens.sources.scratch import scratch_scope
+from farelens.sources.scratch import materialize, scratch_scope
 from farelens.sources.store import Snapshot, Store, Update
 
 
@@ -28,13 +33,20 @@ def collect(store: Store, pages: DataFrame, site_rules: DataFrame, rules: AlertR
 
 def stage_delivery(update: Update, pages: DataFrame, site_rules: DataFrame, rules: AlertRules = ALERT_RULES) -> None:
     """Add everything that follows from the pages to an update."""
+    log_end = update.marks.get(LAST_ROW_SEQ, 0)
     added = stage_ingest(update, pages, site_rules)
     if added is None:
         return
-    # Only the flight dates just searched matter, so all older history is skipped in the scans.
-    log = whole_log(update).where(F.col("flight_date").between(added.flight_dates[0], added.flight_dates[-1]))
+    first_date = min(added.flight_dates[0], added.first_run.date())
+    history = materialize(_history(update, added, first_date, log_end, rules), "history")
+    ordering = Ordering.by_run(history)
+    update.replace(RECENT_CHECKS, condensed_history(history, ordering, rules))
+    update.marks.update(
+        recent_log_end=update.marks[LAST_ROW_SEQ], recent_from=first_date.toordinal(), recent_depth=rules.min_checks
+    )
+
     periods = departure_months(added.flight_dates)
-    messages = run_messages(log, added.rows, added.errors, update.read(SIGNAL_STATE, periods), rules)
+    messages = run_messages(history, ordering, added.rows, added.errors, update.read(SIGNAL_STATE, periods), rules)
     earlier = update.read(OUTBOX).where(F.col("timestamp_utc") >= added.first_run)
     stored = update.append(OUTBOX, _addressed(messages, earlier))
     update.upsert(SIGNAL_STATE, last_signalled(stored).withColumn("file_id", F.lit(None)), periods)
@@ -58,6 +70,24 @@ def run_totals(tables: Snapshot, runs: DataFrame) -> DataFrame:
     return events.groupBy("timestamp_utc").agg(*counts).where("asked").drop("asked")
 
 
+def _history(update: Update, added: Ingested, first_date: date, log_end: int, rules: AlertRules) -> DataFrame:
+    """The old and new checks of the flights from `first_date` on.
+
+    The recent checks kept by the last delivery serve if they are deep enough, nothing else has been logged
+    since, and the new runs follow them. Otherwise, as for a late run, those flights are read from the log.
+    """
+    wanted = F.col("flight_date") >= first_date
+    recent = update.read(RECENT_CHECKS).where(wanted)
+    if (
+        update.marks.get("recent_log_end") == log_end
+        and update.marks["recent_from"] <= first_date.toordinal()
+        and update.marks["recent_depth"] >= rules.min_checks
+        and recent.where(F.col("timestamp_utc") >= added.first_run).isEmpty()
+    ):
+        return recent.unionByName(full_history(added.rows))
+    return full_history(whole_log(update).where(wanted))
+
+
 def _addressed(messages: DataFrame, outbox: DataFrame) -> DataFrame:
     """Give each message an id. Those from a run's straggling pages go after the ones it already has."""
     taken = outbox.groupBy("timestamp_utc").agg(*named(taken="max(position)"))

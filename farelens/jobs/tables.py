@@ -58,6 +58,7 @@ OUTBOX = _per_run(
 
 # `file_id` is set while the price is one that was imported from a state file.
 SIGNAL_STATE = _per_series("signal_state", f"{SENT_SIGNALS}, file_id bigint")
+RECENT_CHECKS = Table("recent_checks", f"{SERIES_FIELDS}, timestamp_utc timestamp, price double, checks bigint")
 BEST_PRICES = _per_series("best_prices", f"{SERIES_FIELDS}, best_price double, first_seen timestamp")
 
 DIGEST_OUTBOX = Table(

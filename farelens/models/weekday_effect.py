@@ -1,14 +1,16 @@
 """The effect of the departure weekday on fares, net of route, site and lead time.
 
 This is least squares on log prices with four sets of effects. Routes are too many to get a column each, so
-their effects are projected out (the Frisch-Waugh-Lovell theorem). Spark adds up the normal equations of
-the other three, whose size depends only on the number of sites and lead days, and those are solved directly.
+their effects are projected out (the Frisch-Waugh-Lovell theorem). That leaves one unknown per *level*: a
+site, a lead day or a weekday. Spark adds up their normal equations, or, if even those would be too large,
+the products that conjugate gradients need.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,15 +19,13 @@ from farelens.functions.dates import days_to_departure, weekday_name
 from farelens.operators.checks import positive_offers
 from farelens.schemas import ROUTE, SERIES
 from farelens.sources.scratch import materialize
-
-# Sites, lead days and weekdays together. The equations take the square of this in memory.
-MAX_LEVELS = 3_000
+from farelens.sources.tables import no_rows
 
 _WEEKDAY = "weekday "
 _RESULT = "weekday string, offers bigint, price_factor double"
 
 
-def weekday_effect(log: DataFrame) -> DataFrame:
+def weekday_effect(log: DataFrame, max_direct_levels: int = 500) -> DataFrame:
     """Each weekday's price factor; the factors multiply to 1."""
     days = positive_offers(log).groupBy(*SERIES, days_to_departure().alias("lead"))
     levels = F.array(
@@ -35,63 +35,98 @@ def weekday_effect(log: DataFrame) -> DataFrame:
     cells = materialize(cells.select(*ROUTE, levels.alias("levels"), "offers", "total"), "cells")
 
     per_level = cells.select(F.explode("levels").alias("level"), "offers").groupBy("level").sum("offers")
-    counts = dict(sorted(per_level.limit(MAX_LEVELS + 1).collect()))
-    if len(counts) > MAX_LEVELS:
-        raise ValueError(f"The log has more than {MAX_LEVELS} distinct sites, lead days and weekdays.")
-    names = list(counts)
-    if not names:
-        return log.sparkSession.createDataFrame([], _RESULT)
-
-    effects = _solve(_normal_equations(_terms(cells), names), np.array(list(counts.values()), dtype=float))
-    weekdays = {name: effect for name, effect in zip(names, effects, strict=True) if name.startswith(_WEEKDAY)}
-    centre = np.mean(list(weekdays.values()))
-    rows = [(name.removeprefix(_WEEKDAY), counts[name], float(np.exp(e - centre))) for name, e in weekdays.items()]
-    return log.sparkSession.createDataFrame(rows, _RESULT)
+    counts = pd.Series(dict(per_level.collect())).sort_index()
+    if counts.empty:
+        return no_rows(log.sparkSession, _RESULT)
+    solve = _solve_directly if len(counts) <= max_direct_levels else _solve_iteratively
+    effects = pd.Series(solve(_terms(cells), counts), counts.index)[counts.index.str.startswith(_WEEKDAY)]
+    result = {
+        "weekday": effects.index.str.removeprefix(_WEEKDAY),
+        "offers": counts[effects.index],
+        "price_factor": np.exp(effects - effects.mean()),
+    }
+    return log.sparkSession.createDataFrame(pa.table(result), _RESULT)
 
 
 def _terms(cells: DataFrame) -> DataFrame:
-    """Sparse vectors whose weighted outer products add up to the normal equations.
+    """Sparse vectors over the levels whose weighted outer products add up to the normal equations.
 
     Each combination of levels adds to them, and each route takes away what its own mean explains.
     """
-    sums = named(offers="sum(offers)", total="sum(total)")
     combinations = cells.groupBy("levels").agg(
         *named(shares="array(1D, 1D, 1D)", weight="sum(offers)", mean="sum(total) / sum(offers)")
     )
-    route_levels = cells.select("*", F.explode("levels").alias("level")).groupBy(*ROUTE, "level").agg(*sums)
-    routes = route_levels.groupBy(*ROUTE).agg(
-        *named(seen="collect_list(struct(level, offers))", size="sum(offers) DIV 3", mean="sum(total) / sum(offers)")
+    route_levels = cells.select("*", F.explode("levels").alias("level")).groupBy(*ROUTE, "level")
+    # Every offer is counted under three levels.
+    whole_route = named(
+        seen="collect_list(struct(level, offers))", size="sum(offers) DIV 3", mean="sum(total) / sum(offers)"
     )
+    routes = route_levels.agg(*named(offers="sum(offers)", total="sum(total)")).groupBy(*ROUTE).agg(*whole_route)
     explained = named(levels="seen.level", shares="transform(seen.offers, n -> n / size)", weight="-size")
     return combinations.unionByName(routes.select(*explained, "mean"))
 
 
-def _normal_equations(terms: DataFrame, names: list[str]) -> np.ndarray:
-    """The coefficient matrix with the right-hand side as its last column."""
-    places = {name: place for place, name in enumerate(names)}
+def _solve_directly(terms: DataFrame, counts: pd.Series) -> np.ndarray:
+    """The least-squares solution that leaves at zero whatever the data do not determine."""
+    size = len(counts)
 
-    def outer_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((len(places), len(places) + 1))
-        for batch in batches:
-            vectors = np.zeros((len(batch), len(places) + 1))
-            owners = np.repeat(np.arange(len(batch)), batch["levels"].map(len))
-            vectors[owners, batch["levels"].explode().map(places)] = np.concatenate(batch["shares"].to_list())
-            vectors[:, -1] = batch["mean"]
-            total += (vectors[:, :-1].T * batch["weight"].to_numpy()) @ vectors
-        i, j = total.nonzero()
-        yield pd.DataFrame({"i": i, "j": j, "value": total[i, j]})
-
-    partial = terms.mapInPandas(outer_products, "i bigint, j bigint, value double")
-    entries = partial.groupBy("i", "j").agg(*named(value="sum(value)")).toArrow()
-    equations = np.zeros((len(names), len(names) + 1))
-    equations[entries["i"].to_numpy(), entries["j"].to_numpy()] = entries["value"].to_numpy()
-    return equations
-
-
-def _solve(equations: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """A least-squares solution that leaves at zero whatever the data do not determine."""
-    scale = 1 / np.sqrt(counts)
-    strengths, directions = np.linalg.eigh(equations[:, :-1] * np.outer(scale, scale))
+    def equations(batch: pd.DataFrame, entries: pd.DataFrame) -> np.ndarray:
+        vectors = np.zeros((len(batch), size))
+        vectors[entries["term"], entries["level"]] = entries["share"]
+        return (vectors.T * batch["weight"].to_numpy()) @ np.column_stack([vectors, batch["mean"]])
+
+    system = _add_up(terms, counts.index, (size, size + 1), equations)
+    scale = 1 / np.sqrt(counts.to_numpy())
+    strengths, directions = np.linalg.eigh(system[:, :-1] * np.outer(scale, scale))
     determined = strengths > 1e-11
     basis = directions[:, determined]
-    return scale * (basis @ (basis.T @ (scale * equations[:, -1]) / strengths[determined]))
+    return scale * (basis @ (basis.T @ (scale * system[:, -1]) / strengths[determined]))
+
+
+def _solve_iteratively(terms: DataFrame, counts: pd.Series) -> np.ndarray:
+    """The same solution by conjugate gradients, preconditioned by the counts: one pass over the terms per step."""
+    terms = materialize(terms, "terms")
+    size, diagonal = len(counts), counts.to_numpy()
+
+    def product(vector: np.ndarray | None) -> np.ndarray:
+        """The equations' matrix times a vector; without one, their right-hand side."""
+
+        def part(batch: pd.DataFrame, entries: pd.DataFrame) -> np.ndarray:
+            term, level, share = (entries[name].to_numpy() for name in ("term", "level", "share"))
+            values = batch["mean"].to_numpy() if vector is None else np.bincount(term, share * vector[level])
+            return np.bincount(level, share * (batch["weight"].to_numpy() * values)[term], size)
+
+        return _add_up(terms, counts.index, (size,), part)
+
+    effects, residual = np.zeros(size), product(None)
+    direction = residual / diagonal
+    error = residual @ direction
+    for _ in range(2 * size):
+        if error <= 1e-22 * diagonal.sum():
+            break
+        pushed = product(direction)
+        step = error / (direction @ pushed)
+        effects, residual = effects + step * direction, residual - step * pushed
+        previous, error = error, residual @ (residual / diagonal)
+        direction = residual / diagonal + direction * error / previous
+    return effects
+
+
+def _add_up(
+    terms: DataFrame, levels: pd.Index, shape: tuple[int, ...], part: Callable[[pd.DataFrame, pd.DataFrame], np.ndarray]
+) -> np.ndarray:
+    """The sum of `part(batch, entries)` over batches of terms; `entries` lists the batch's vectors cell by cell."""
+
+    def add_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(shape)
+        for batch in batches:
+            listed = batch["levels"].explode()
+            shares = np.concatenate(batch["shares"].to_list())
+            entries = pd.DataFrame({"term": listed.index, "level": levels.get_indexer(listed), "share": shares})
+            total += part(batch, entries)
+        yield pd.DataFrame({"place": np.flatnonzero(total), "value": total[total != 0]})
+
+    sums = terms.mapInPandas(add_batches, "place bigint, value double").groupBy("place").sum("value").toArrow()
+    total = np.zeros(shape)
+    total.flat[sums[0].to_numpy()] = sums[1].to_numpy()
+    return total

@@ -35,9 +35,9 @@ def drop_alerts(log: DataFrame, same_day: bool = False, rules: AlertRules = ALER
     """Replay the log. Same-day mode has a tighter threshold and only alerts on the day of departure."""
     factor = rules.same_day_drop_factor if same_day else rules.drop_factor
     falling = opening_baselines(log).withColumn("factor", F.lit(factor)).where(IS_DROP)
-    if same_day:
-        falling = falling.where(days_to_departure() == 0)
-    return describe_drops(walk_checks(offers(log), materialize(falling, "falling-checks")), F.lit(same_day))
+    may_alert = days_to_departure() == 0 if same_day else F.lit(True)
+    falling = materialize(falling.where(may_alert), "falling-checks")
+    return describe_drops(walk_checks(offers(log).where(may_alert), falling), F.lit(same_day))
 
 
 def describe_drops(alerts: DataFrame, same_day: Column) -> DataFrame:
@@ -87,6 +87,8 @@ def walk_checks(priced: DataFrame, checks: DataFrame, keys: Sequence[str] = CHEC
 
 
 def _fold(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Walk each check's offers as an array. The last alert so far holds the baseline."""
+
     def test(alerts: Column, offer: Column) -> Column:
         baseline = F.coalesce(F.try_element_at(alerts, F.lit(-1))["price"], offer["baseline"])
         raised = F.array_append(alerts, offer.withField("baseline", baseline))

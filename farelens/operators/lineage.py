@@ -3,6 +3,9 @@
 A flight never changes airline, so each airline's offers are followed on their own. While an airline lists
 as many distinct prices as when last seen, they are linked in price order. When the number changes, old and
 new prices are linked if each is the other's nearest, and the rest have gone or are new.
+
+A *spell* is a time in which an airline lists equally many prices, and a *strand* is one price rank through
+a spell. A flight is a chain of strands.
 """
 
 from dataclasses import replace
@@ -17,8 +20,6 @@ from farelens.operators.ordering import ROW_NUMBER, Earlier, Lag, Ordering, Runn
 from farelens.schemas import CHECK, ROUTE, SERIES
 from farelens.sources.scratch import materialize
 
-CAUSES = ["repriced_up", "repriced_down", "sold_out", "cheaper_flight"]
-
 _AIRLINE = [*SERIES, "airline"]
 
 
@@ -27,7 +28,7 @@ def offer_lineage(log: DataFrame) -> DataFrame:
 
     `flight_id` is the `row_seq` at which the flight was first seen, and `event` compares it with its last
     sighting. Where a check's lowest price differs from the check before, its cheapest offer has that
-    `previous_low` and the `cause`, one of `CAUSES`.
+    `previous_low` and the `cause`: 'repriced_up', 'repriced_down', 'sold_out' or 'cheaper_flight'.
     """
     listings = positive_offers(log).groupBy(*CHECK, "airline", "price")
     listings = listings.agg(*named(row_seq="min(row_seq)", copies="count(*)"))
@@ -48,7 +49,7 @@ def _follow_flights(listings: DataFrame, by_series: Ordering) -> DataFrame:
 
 
 def _with_strands(listings: DataFrame, by_series: Ordering) -> DataFrame:
-    """A strand is one price rank for as long as the airline lists equally many. Its first row names it."""
+    """Add the `spell`, the `strand` (named after its first row) and whether the row is its check's `lowest`."""
     rows = by_series.scan(listings, time_before=Lag("timestamp_utc"))
     by_price = replace(by_series, keys=[*_AIRLINE, "timestamp_utc"], order=["price"])
     rows = by_price.scan(by_price.reversed().scan(rows, from_top=ROW_NUMBER), rank=ROW_NUMBER)
@@ -66,6 +67,7 @@ def _with_strands(listings: DataFrame, by_series: Ordering) -> DataFrame:
 def _strand_links(traced: DataFrame, by_series: Ordering) -> DataFrame:
     """Join strands across a change in number. With both sides in price order, only neighbours can match."""
     rows = traced.withColumn("lane", F.struct(*_AIRLINE))
+    # The first rows of a spell meet the last rows of the spell before under the time of the latter.
     meeting = ["lane", "timestamp_utc"]
     heads = rows.where("timestamp_utc = spell.start AND spell.follows IS NOT NULL")
     heads = heads.select("lane", "price", "strand", *named(timestamp_utc="spell.follows", new="true"))
@@ -73,6 +75,7 @@ def _strand_links(traced: DataFrame, by_series: Ordering) -> DataFrame:
 
     by_price = replace(by_series, keys=meeting, order=["price", "new"])
     merged = by_price.scan(tails.unionByName(heads), below=Lag("struct(price, new, strand)"))
+    # A gap lies between an old price and a new one. Of two gaps that share a price, the smaller wins.
     gaps = merged.where("new != below.new").withColumn("gap", F.expr("struct(price / below.price AS size, price)"))
     gaps = by_price.scan(gaps, lower=Lag("struct(gap, strand AS shared)"))
     gaps = by_price.reversed().scan(gaps, upper=Lag("struct(gap, below.strand AS shared)"))
@@ -81,6 +84,7 @@ def _strand_links(traced: DataFrame, by_series: Ordering) -> DataFrame:
 
 
 def _explain_changes(flights: DataFrame, by_series: Ordering) -> DataFrame:
+    """Compare each row with its flight's last sighting, and each check's lowest price with the one before."""
     rows = by_series.scan(flights, check_no=Running("sum", "int(lowest)"))
     by_flight = replace(by_series, keys=[*SERIES, "flight_id"], order=["timestamp_utc"])
     rows = by_flight.scan(rows, previous_price=Lag("price"), previous_check=Lag("check_no"))

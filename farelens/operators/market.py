@@ -44,9 +44,7 @@ def site_price_gaps(log: DataFrame, max_age: timedelta = timedelta(hours=6)) ->
     return recent.groupBy("site", "other_site").agg(*gaps)
 
 
-def price_outliers(
-    log: DataFrame, deviations: float = 6, min_share: float = 0.5, min_offers: int = 6
-) -> DataFrame:
+def price_outliers(log: DataFrame, deviations: float = 6, min_share: float = 0.5, min_offers: int = 6) -> DataFrame:
     """Offers far from their flight's median: by `deviations` median absolute deviations and `min_share` of it."""
     priced = offers(log)
     tallies = materialize(priced.groupBy(*FLIGHT, "price").agg(*named(offers="count(*)")), "price-counts")

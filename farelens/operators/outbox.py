@@ -29,18 +29,33 @@ MESSAGE_COLUMNS = [
 ]
 
 
+def full_history(log: DataFrame) -> DataFrame:
+    """The lowest price of each check, as rows that each stand for one of a series' `checks`."""
+    return check_prices(log).withColumn("checks", F.lit(1).cast("bigint"))
+
+
+def condensed_history(history: DataFrame, ordering: Ordering, rules: AlertRules = ALERT_RULES) -> DataFrame:
+    """All that the rules need for judging later runs: a series' newest checks, and one row for the rest."""
+    aged = ordering.reversed().scan(history, age=ROW_NUMBER)
+    merged = named(timestamp_utc="max(timestamp_utc)", price="min(price)", checks="sum(checks)")
+    return aged.groupBy(*SERIES, *named(slot=f"least(age, {rules.min_checks})")).agg(*merged).drop("slot")
+
+
 def run_messages(
-    log: DataFrame, added: DataFrame, errors: DataFrame, sent: DataFrame, rules: AlertRules = ALERT_RULES
+    history: DataFrame,
+    ordering: Ordering,
+    added: DataFrame,
+    errors: DataFrame,
+    sent: DataFrame,
+    rules: AlertRules = ALERT_RULES,
 ) -> DataFrame:
     """Each new run's drop alerts, then its buy signals, then its health warning.
 
-    `added` are the new runs' rows with their `same_day` mode, `errors` their failed searches, `log` the log
-    with `added` in it, and `sent` the signal state before them. Every rule only looks back in time, so all
-    runs are judged in one pass, exactly as if they had come one by one.
+    `added` are the new runs' rows with their `same_day` mode, and `errors` their failed searches. `history`
+    has their checks and those before, full or condensed, and `sent` is the signal state before them. Every
+    rule only looks back in time, so all runs are judged in one pass, exactly as if they had come one by one.
     """
-    ordering = Ordering.by_run(log)
-    history = ordering.join(check_prices(log), offers(added).select(*SERIES).distinct(), "left_semi")
-    new_checks = with_history(history, ordering, rules).join(priced_checks(added).drop("price"), CHECK)
+    new_checks = with_history(history, ordering, rules, "checks").join(priced_checks(added).drop("price"), CHECK)
     judged = materialize(with_buy_rules(new_checks, days_to_departure(), rules), "judged-checks")
 
     factor = F.when(F.col("same_day"), rules.same_day_drop_factor).otherwise(rules.drop_factor)

@@ -124,6 +124,7 @@ def cheapest_connections(log: DataFrame, routes: DataFrame, today: date, days: i
 
 
 def _add_leg(journeys: DataFrame, fares: DataFrame, last_day: date) -> DataFrame:
+    """Extend the journeys by one fare. Only the cheapest way of being ready for each day's flights matters."""
     later_days = F.explode(F.sequence(F.date_add("arrival_date", 1), F.lit(last_day)))
     waiting = journeys.select("total_price", *named(origin="destination", flight_date=later_days))
     ready = waiting.groupBy("origin", "flight_date").agg(*named(spent="min(total_price)"))
@@ -132,6 +133,7 @@ def _add_leg(journeys: DataFrame, fares: DataFrame, last_day: date) -> DataFrame
 
 
 def _unbeaten(journeys: DataFrame) -> DataFrame:
+    """The journeys that are better, by price and then legs, than all that arrive no later."""
     earlier = Window.partitionBy("destination").orderBy("arrival_date", "total_price", "legs")
     to_beat = F.min(F.struct("total_price", "legs")).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     compared = journeys.withColumn("to_beat", to_beat)

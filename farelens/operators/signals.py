@@ -10,7 +10,7 @@ from farelens.functions.columns import named
 from farelens.functions.dates import days_to_departure
 from farelens.functions.messages import buy_message
 from farelens.operators.checks import check_prices, offers
-from farelens.operators.ordering import ROW_NUMBER, Earlier, Lag, Ordering
+from farelens.operators.ordering import Earlier, Lag, Ordering, Running
 from farelens.rules import ALERT_RULES, AlertRules
 from farelens.schemas import CHECK, SERIES
 
@@ -42,10 +42,13 @@ def touched_series(rows: DataFrame) -> DataFrame:
     return offers(rows).where("price != 0").select(*SERIES).distinct()
 
 
-def with_history(checks: DataFrame, ordering: Ordering, rules: AlertRules = ALERT_RULES) -> DataFrame:
-    """Add `check_no`, the earlier low `baseline`, and the prices `back1`, `back2`, ... of the checks before."""
+def with_history(checks: DataFrame, ordering: Ordering, rules: AlertRules, weight: str = "1") -> DataFrame:
+    """Add `check_no`, the earlier low `baseline`, and the prices `back1`, `back2`, ... of the checks before.
+
+    A row stands for `weight` checks.
+    """
     earlier_prices = {f"back{steps}": Lag("price", steps) for steps in range(1, rules.min_checks)}
-    return ordering.scan(checks, check_no=ROW_NUMBER, baseline=Earlier("min", "price"), **earlier_prices)
+    return ordering.scan(checks, check_no=Running("sum", weight), baseline=Earlier("min", "price"), **earlier_prices)
 
 
 def with_buy_rules(history: DataFrame, days_out: Column, rules: AlertRules = ALERT_RULES) -> DataFrame:
@@ -108,7 +111,9 @@ def unsent_signals(
     """Catch up after an outage: series priced since `since` whose signal holds today but was not sent."""
     touched = touched_series(log.where(F.col("timestamp_utc") >= since))
     ordering = Ordering.by_run(log)
-    history = with_history(ordering.join(check_prices(log), touched, "left_semi"), ordering, rules)
+    # Lets the scan skip the flights that left long ago.
+    relevant = log.where(F.col("flight_date") >= touched.agg(F.min("flight_date")).scalar())
+    history = with_history(ordering.join(check_prices(relevant), touched, "left_semi"), ordering, rules)
     values = {name: f"max_by({name}, check_no)" for name in history.columns if name not in CHECK}
     newest = history.groupBy(*SERIES).agg(*named(**values))
     holding = with_buy_rules(newest, F.datediff("flight_date", F.lit(today)), rules).where(ANY_REASON)

@@ -31,6 +31,7 @@ def thin_quotes(log: DataFrame, tolerance: float = 0.02, min_chunk: int = 256) -
 
 
 def _chunks(gridded: DataFrame, ordering: Ordering, min_chunk: int) -> DataFrame:
+    """One row per chunk of a series, with its `points` and the cells at its borders."""
     ahead = ordering.reversed().scan(gridded, from_end=ROW_NUMBER, later_low=Earlier("min", "price"))
     placed = ordering.scan(ahead, place=ROW_NUMBER, earlier_low=Earlier("min", "price"), cell_before=Lag("cell"))
 
@@ -48,6 +49,8 @@ def _chunks(gridded: DataFrame, ordering: Ordering, min_chunk: int) -> DataFrame
 
 
 def _walk(chunks: DataFrame) -> DataFrame:
+    """The kept points. A state is the last kept cell, the anchor, less the cell of the last quote."""
+
     def exit_state(entry: Column) -> Column:
         return F.aggregate("points", F.col("cell_before") + entry, _next_anchor) - F.col("last_cell")
 

@@ -81,6 +81,7 @@ def _arrival_order(batch: DataFrame) -> Ordering:
 
 
 def _falling_checks(batch: DataFrame, known: DataFrame, rules: AlertRules) -> DataFrame:
+    """The batch's checks that are on time and have some offer low enough to alert."""
     checks = priced_checks(batch).select(*CHECK, "price", "offers", "first_row_seq")
     arrival = _arrival_order(batch)
     checks = arrival.scan(checks, low=Earlier("min", "price"), until=Earlier("max", "timestamp_utc"))

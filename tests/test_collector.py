@@ -88,6 +88,18 @@ def test_a_stopped_and_repeated_delivery_equals_an_undisturbed_one(spark, store,
     assert values(store.read(FAILURE_REPORT), "search_seq", "failures") == [(n, 7) for n in range(10, 15)]
 
 
+def test_the_log_is_only_read_when_the_recent_checks_fall_short(spark, store, rules, monkeypatch):
+    history = [80, 130, 140, 150, 160, 170, 180, 190]
+    collect(store, frame(spark, SEARCH_PAGES, [page(at, at, [price]) for at, price in enumerate(history)]), rules)
+    with monkeypatch.context() as patch:
+        patch.delattr("farelens.jobs.collector.whole_log")
+        collect(store, frame(spark, SEARCH_PAGES, [page(10, 10, ["77", "70"])]), rules)
+
+    ingest(store, frame(spark, SEARCH_PAGES, [page(11, 11, ["50"])]), rules)
+    collect(store, frame(spark, SEARCH_PAGES, [page(12, 12, ["60", "40"])]), rules)
+    assert values(store.read(OUTBOX), "price", "low") == [(40, 50), (70, 80)]
+
+
 def test_messages_of_straggling_pages_follow_those_of_their_run(spark, store, rules):
     opening = [page(1, 0, ["100"]), page(2, 0, ["200"], origin="CCC")]
     collect(store, frame(spark, SEARCH_PAGES, [*opening, page(4, 1, ["50"])]), rules)

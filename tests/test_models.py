@@ -106,7 +106,8 @@ def test_few_distinct_curves_get_a_cluster_each(spark):
     assert values(centres, "series_count") == [1, 2]
 
 
-def test_weekday_factors_are_those_of_least_squares(spark):
+@pytest.mark.parametrize("max_direct_levels", [500, 0])
+def test_weekday_factors_are_those_of_least_squares(spark, max_direct_levels):
     chance = random.Random(12)
     rows = [
         offer(
@@ -125,7 +126,7 @@ def test_weekday_factors_are_those_of_least_squares(spark):
     design = pd.get_dummies(table[["origin", "site", "lead", "weekday"]].astype(str), dtype=float)
     effects = pd.Series(np.linalg.lstsq(design, np.log(table.price))[0], design.columns).filter(like="weekday")
 
-    found = records(weekday_effect(log_of(spark, [*rows, offer(0, 0), offer(0, None)])))
+    found = records(weekday_effect(log_of(spark, [*rows, offer(0, 0), offer(0, None)]), max_direct_levels))
     assert {row["weekday"]: row["offers"] for row in found} == table.weekday.value_counts().to_dict()
     factors = {f"weekday_{row['weekday']}": row["price_factor"] for row in found}
     assert factors == pytest.approx(np.exp(effects - effects.mean()).to_dict(), rel=1e-9)
