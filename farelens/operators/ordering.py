@@ -51,9 +51,8 @@ class Running:
         """What a block takes over from the summaries of those before it."""
         return Earlier(self.combine, summary).over(blocks)
 
-    def resume(self, window: WindowSpec, carried: Column) -> Column:
-        """The measure within a block, given what the block took over."""
-        local = self.over(window)
+    def resume(self, local: Column, carried: Column, place: Column) -> Column:
+        """The measure of the row at `place` in its block, from its value there and what the block took over."""
         if self.combine == "sum":
             return F.coalesce(local + carried, local, carried)
         return (F.least if self.combine == "min" else F.greatest)(local, carried)
@@ -83,9 +82,8 @@ class Lag:
     def carry(self, summary: str, blocks: WindowSpec) -> Column:
         return F.flatten(F.reverse(F.collect_list(summary).over(blocks.rowsBetween(-self.steps, -1))))
 
-    def resume(self, window: WindowSpec, carried: Column) -> Column:
-        place = F.row_number().over(window)
-        return F.when(place > self.steps, self.over(window)).otherwise(F.get(carried, self.steps - place))
+    def resume(self, local: Column, carried: Column, place: Column) -> Column:
+        return F.when(place > self.steps, local).otherwise(F.get(carried, self.steps - place))
 
 
 Measure = Running | Lag
@@ -162,22 +160,33 @@ class Ordering:
 
     def _scan_blocks(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         keys = list(self.keys) or ["_table"]
+        blocks = self._cut_into_blocks(rows, keep_places=any(isinstance(m, Lag) for m in measures.values()))
+        # Hashing would put several blocks into some tasks and none into others.
+        dealt = blocks.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_block")
+        # At most one group runs into each block from the one before, which bounds this by the partition count.
+        handed_on = F.broadcast(_handed_on(blocks, keys, measures))
+        joined = dealt.join(handed_on, (F.col("_block") == F.col("_to")) & (F.struct(*keys) == F.col("_of")), "left")
+
+        within = Window.partitionBy(*keys, "_block").orderBy(*self._sort(self.order))
+        local = {name: measure.over(within) for name, measure in measures.items()}
+        scanned = joined.select("*", *named(_place=F.row_number().over(within), **local))
+        carried, place = F.col("_carried"), F.col("_place")
+        resumed = {name: measure.resume(F.col(name), carried[name], place) for name, measure in measures.items()}
+        return scanned.select(*rows.columns, *named(**resumed))
+
+    def _cut_into_blocks(self, rows: DataFrame, keep_places: bool) -> DataFrame:
+        """Range bounds are sampled, so the blocks are fixed in storage before they are read twice."""
         ranges = rows.repartitionByRange(*self._sort([*self.keys, *self.order]))
-        if any(isinstance(measure, Lag) for measure in measures.values()):
+        if keep_places:
             backwards = ranges.sortWithinPartitions(*self.reversed()._sort([*self.keys, *self.order]))
             ranges = backwards.withColumn("_from_end", F.expr(PLACE_IN_PARTITION))
-        # Range bounds are sampled, so the blocks are fixed in storage before they are read twice.
-        blocks = materialize(ranges.selectExpr("*", "spark_partition_id() AS _block", "0 AS _table"), "blocks")
-
-        across = Window.partitionBy(*keys).orderBy("_block")
-        summaries = blocks.groupBy(*keys, "_block").agg(*named(**{n: m.summary() for n, m in measures.items()}))
-        carried = F.struct(*named(**{name: measure.carry(name, across) for name, measure in measures.items()}))
-        group, nth = F.struct(*keys), F.row_number().over(across)
-        handed_on = summaries.select(*named(_to="_block", _of=group, _carried=carried, _nth=nth))
-        # At most one group runs into each block from the one before, which bounds this by the partition count.
-        continued = F.broadcast(handed_on.where("_nth > 1"))
+        return materialize(ranges.selectExpr("*", "spark_partition_id() AS _block", "0 AS _table"), "blocks")
 
-        within = Window.partitionBy(*keys, "_block").orderBy(*self._sort(self.order))
-        resumed = {name: measure.resume(within, F.col("_carried")[name]) for name, measure in measures.items()}
-        joined = blocks.join(continued, (F.col("_block") == F.col("_to")) & (group == F.col("_of")), "left")
-        return joined.select(*rows.columns, *named(**resumed))
+
+def _handed_on(blocks: DataFrame, keys: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
+    """What each group carries into every block of it but the first."""
+    summaries = blocks.groupBy(*keys, "_block").agg(*named(**{name: m.summary() for name, m in measures.items()}))
+    across = Window.partitionBy(*keys).orderBy("_block")
+    carried = F.struct(*named(**{name: measure.carry(name, across) for name, measure in measures.items()}))
+    entries = named(_to="_block", _of=F.struct(*keys), _carried=carried, _nth=F.row_number().over(across))
+    return summaries.select(*entries).where("_nth > 1")

@@ -44,7 +44,7 @@ def test_a_long_group_is_spread_over_tasks(splitting_spark):
     rows = splitting_spark.range(8_000).selectExpr("'hot' AS key", "id")
     scanned = Ordering.measured(rows, ["key"], ["id"]).scan(rows, number=ROW_NUMBER)
     tasks = scanned.selectExpr("spark_partition_id() AS task", "number = id + 1 AS right")
-    assert all(right and count < 6_000 for _, right, count in values(tasks.groupBy("task", "right").count()))
+    assert all(right and count < 2_000 for _, right, count in values(tasks.groupBy("task", "right").count()))
 
 
 def test_rows_are_numbered_across_blocks(splitting_spark):
