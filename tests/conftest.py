@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -20,6 +21,23 @@ SETTINGS = {
 }
 
 
+def pytest_collection_modifyitems(items):
+    items.sort(key=lambda item: item.get_closest_marker("background") is not None)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def results(request, spark, splitting_spark, tables):
+    """Futures for the queries of the `background` tests. On small tables each mostly waits for its own planning."""
+
+    def run(query, split):
+        return query(splitting_spark if split else spark, tables).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.get_closest_marker("background")]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {(case["query"], case["split"]): pool.submit(run, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[*]", SETTINGS)

@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from farelens import schemas
+from farelens.sources.store import Store, Update
 
 TODAY = date(2025, 3, 10)
 START = datetime(2025, 3, 1, tzinfo=UTC)
@@ -58,6 +59,17 @@ def page(search_seq, at, prices, airlines=None, **changes):
     return {**SERIES, "search_seq": search_seq, "timestamp_utc": hour(at), "same_day": False, "html": html, **changes}
 
 
+class Tampered(Store):
+    """A store whose updates have some methods replaced, to stop or disturb a job."""
+
+    def __init__(self, store, **methods):
+        super().__init__(store.spark, store.root)
+        self._update = type("TamperedUpdate", (Update,), methods)
+
+    def begin(self):
+        return self._update(self, self.version())
+
+
 def records(rows):
     """A DataFrame's rows as dicts, with times in UTC."""
     return [{name: _plain(value) for name, value in row.items()} for row in rows.toArrow().to_pylist()]

@@ -10,7 +10,7 @@ from farelens.jobs.log import adopt_log, compact_run_tables
 from farelens.jobs.tables import ERRORS, FAILURE_REPORT, LOG, OUTBOX, SEARCHES, SIGNAL_STATE
 from farelens.schemas import SEARCH_PAGES, SITE_RULES
 from farelens.sources.store import Store, Update
-from tests.helpers import RULE, frame, hour, log_of, offer, page, values
+from tests.helpers import RULE, Tampered, frame, hour, log_of, offer, page, values
 
 
 @pytest.fixture
@@ -59,7 +59,7 @@ def test_an_empty_run_writes_nothing(spark, store, rules):
     assert not Path(urlparse(store.root).path).exists()
 
 
-def test_a_stopped_and_repeated_delivery_equals_an_undisturbed_one(spark, store, rules, tmp_path, monkeypatch):
+def test_a_stopped_and_repeated_delivery_equals_an_undisturbed_one(spark, store, rules, tmp_path):
     first = [page(at, at, ["100"]) for at in range(6)]
     second = [page(6, 6, ["100"]), page(7, 7, ["98"], same_day=True), page(8, 8, ["101"]), page(9, 9, [])]
     second += [page(10 + n, 9, [], error=f"refused {n}") for n in range(7)] + [page(20, 10, [])]
@@ -70,9 +70,8 @@ def test_a_stopped_and_repeated_delivery_equals_an_undisturbed_one(spark, store,
         raise KeyboardInterrupt
 
     collect(store, frame(spark, SEARCH_PAGES, first), rules)
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Update, "upsert", stop)
-        collect(store, frame(spark, SEARCH_PAGES, second), rules)
+    with pytest.raises(KeyboardInterrupt):
+        collect(Tampered(store, upsert=stop), frame(spark, SEARCH_PAGES, second), rules)
     assert values(store.read(OUTBOX), "price") == values(store.read(SIGNAL_STATE), "last_sent_price") == [100]
     for delivery in (second, first, second):
         collect(Store(spark, store.root), frame(spark, SEARCH_PAGES, delivery), rules)
@@ -88,12 +87,14 @@ def test_a_stopped_and_repeated_delivery_equals_an_undisturbed_one(spark, store,
     assert values(store.read(FAILURE_REPORT), "search_seq", "failures") == [(n, 7) for n in range(10, 15)]
 
 
-def test_the_log_is_only_read_when_the_recent_checks_fall_short(spark, store, rules, monkeypatch):
+def test_the_log_is_only_read_when_the_recent_checks_fall_short(spark, store, rules):
+    def read_all_but_the_log(update, table, periods=None):
+        assert table is not LOG
+        return Update.read(update, table, periods)
+
     history = [80, 130, 140, 150, 160, 170, 180, 190]
     collect(store, frame(spark, SEARCH_PAGES, [page(at, at, [price]) for at, price in enumerate(history)]), rules)
-    with monkeypatch.context() as patch:
-        patch.delattr("farelens.jobs.collector.whole_log")
-        collect(store, frame(spark, SEARCH_PAGES, [page(10, 10, ["77", "70"])]), rules)
+    collect(Tampered(store, read=read_all_but_the_log), frame(spark, SEARCH_PAGES, [page(10, 10, ["77", "70"])]), rules)
 
     ingest(store, frame(spark, SEARCH_PAGES, [page(11, 11, ["50"])]), rules)
     collect(store, frame(spark, SEARCH_PAGES, [page(12, 12, ["60", "40"])]), rules)

@@ -6,8 +6,11 @@ import json
 import os
 import random
 
+import pytest
+
 from farelens.jobs.interchange import adopt_signal_state, import_csv_logs, import_state_files, merge_logs
 from farelens.jobs.tables import LOG, SIGNAL_STATE
+from farelens.operators.ordering import GROUP_LIMIT_SETTING
 from farelens.schemas import LOGGED_COLUMNS, SENT_SIGNALS
 from farelens.sources.csv_log import read_csv_records, read_exported_log, write_csv_log
 from farelens.sources.state_files import read_state_entries, write_state_files
@@ -54,15 +57,16 @@ def test_records_are_validated_and_bad_ones_set_aside(spark, tmp_path):
     assert values(imported.quarantined, "record_no", "status") == list(enumerate(statuses, 2))
 
 
-def test_a_file_split_over_tasks_reads_like_the_csv_module(either_spark, tmp_path):
+@pytest.mark.parametrize("group_limit", [10, 10_000])
+def test_a_file_split_over_tasks_reads_like_the_csv_module(spark, tmp_path, group_limit):
     chance = random.Random(6)
     airlines = ["A", '"B\n\nC"', '"x"",""\n"",y"', 'stray"', '"cut', '"a"b', '""', '"\n"', "ایر"]
     content = "".join(line(n, n, chance.choice(airlines)) + chance.choice(["\n", "\r\n"]) for n in range(400))
-    either_spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
-    try:
-        found = read_csv_records(either_spark, write_files(tmp_path / "in", log=content))
-    finally:
-        either_spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set(GROUP_LIMIT_SETTING, group_limit)
+    found = read_csv_records(session, write_files(tmp_path / "in", log=content))
     parsed = [fields for fields in csv.reader(io.StringIO(content, newline="")) if fields]
     valid = [(n, f[5] or None) for n, f in enumerate(parsed, 1) if len(f) == 9 and f[0].startswith("2025")]
     rows = values(found, "record_no", "airline", "status")

@@ -1,25 +1,32 @@
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 
-from farelens.jobs import log as log_job
 from farelens.jobs.log import adopt_log, compact_log, open_log
 from farelens.jobs.tables import ARCHIVE, LOG
-from farelens.sources.scratch import materialize, scratch_scope
-from farelens.sources.store import Store, Table
-from tests.helpers import TODAY, day, frame, log_of, offer, values
+from farelens.sources.scratch import materialize, scratch_scope, shared_folder
+from farelens.sources.store import Store, Table, Update
+from tests.helpers import TODAY, Tampered, day, frame, log_of, offer, values
 
 NOTES = Table("notes", "day date, name string, n int", key=("day", "name"), period="day")
 
 
-def test_scratch_data_goes_to_the_checkpoint_folder_and_leaves_with_its_scope(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("farelens.sources.scratch.shared_folder", lambda _: str(tmp_path))
-    (tmp_path / "foreign.txt").write_text("not ours")
+def test_scratch_data_goes_to_the_checkpoint_folder_and_leaves_with_its_scope(spark):
+    lasting = materialize(spark.range(2), "numbers")
     with scratch_scope(spark):
-        assert materialize(spark.range(3), "numbers").count() == 3
-        assert list(tmp_path.rglob("*.parquet"))
-    assert [path.name for path in tmp_path.rglob("*") if path.is_file()] == ["foreign.txt"]
+        files = [Path(urlparse(file).path) for file in materialize(spark.range(3), "numbers").inputFiles()]
+        assert files
+        assert all(file.exists() and file.is_relative_to(urlparse(shared_folder(spark)).path) for file in files)
+    assert not any(file.exists() for file in files)
+    assert lasting.count() == 2
+
+
+def test_a_cluster_without_a_checkpoint_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
 def test_an_update_shows_whole_or_not_at_all(spark, store):
@@ -61,14 +68,16 @@ def test_an_upsert_rewrites_only_its_periods(spark, store):
     assert store.snapshot().unused_folders() == [untouched[0].rpartition("/")[0]]
 
 
-def test_compaction_survives_a_stop_and_loses_no_row(spark, store, tmp_path, monkeypatch):
+def test_compaction_survives_a_stop_and_loses_no_row(spark, store, tmp_path):
+    def lose_a_row(update, table, rows, periods):
+        Update.replace(update, table, rows.where("row_seq != 1"), periods)
+
     log = log_of(spark, [offer(at // 2, 5, flight_date=day(ahead)) for at in range(4) for ahead in (-1, 0, 1)])
     log.repartition(6).write.parquet(str(tmp_path / "grown"))
     adopt_log(store, str(tmp_path / "grown"))
 
-    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="differs"):
-        patch.setattr(log_job, "_fingerprints", lambda rows: object())
-        compact_log(store, TODAY)
+    with pytest.raises(RuntimeError, match="differs"):
+        compact_log(Tampered(store, replace=lose_a_row), TODAY)
     assert not store.snapshot().folders(ARCHIVE)
     assert values(open_log(spark, store.root)) == values(log)
 

@@ -14,7 +14,7 @@ from farelens.sources.store import Update
 from farelens.streaming import alerts, digest, views
 from farelens.streaming.replay import replay
 from farelens.streaming.runner import read_arrivals
-from tests.helpers import SERIES, TODAY, day, empty, frame, hour, log_of, offer, values
+from tests.helpers import SERIES, TODAY, Tampered, day, empty, frame, hour, log_of, offer, values
 
 
 def batches(spark, *parts):
@@ -23,24 +23,22 @@ def batches(spark, *parts):
 
 
 @pytest.mark.parametrize("published", [False, True])
-def test_a_batch_counts_once_wherever_the_stream_stops(spark, store, tmp_path, monkeypatch, published):
+def test_a_batch_counts_once_wherever_the_stream_stops(spark, store, tmp_path, published):
     inbox = str(tmp_path / "inbox")
-    publish = Update.publish
 
-    def run():
-        views.start_route_lows(read_arrivals(spark, inbox, schemas.PRICE_LOG), store).awaitTermination()
+    def run(target):
+        views.start_route_lows(read_arrivals(spark, inbox, schemas.PRICE_LOG), target).awaitTermination()
 
     def stop(update):
         if published:
-            publish(update)
+            Update.publish(update)
         raise OSError("stopped")
 
     log_of(spark, [offer(0, 10)]).write.parquet(inbox)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Update, "publish", stop)
-        run()
+    with pytest.raises(StreamingQueryException):
+        run(Tampered(store, publish=stop))
     log_of(spark, [offer(-1, 20)]).write.mode("append").parquet(inbox)
-    run()
+    run(store)
     assert values(store.read(tables.ROUTE_LOWS), "window_start", "offers", "mean_price") == [
         (hour(-24), 1, 20),
         *((hour(start), 2, 15) for start in (-18, -12, -6)),
