@@ -5,14 +5,17 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelens.functions.columns import named
+from farelens.functions.columns import bind, named
 from farelens.functions.dates import parse_date
+from farelens.functions.prices import parse_decimal
 from farelens.functions.strict_json import parse_json
 from farelens.schemas import SERIES
 from farelens.sources.files import Location
 from farelens.sources.tables import no_rows
 from farelens.sources.uploads import upload_id
 
+_ENTRIES = "map<string, string>"
+
 
 def read_state_entries(spark: SparkSession, folder: str) -> DataFrame:
     """One row per entry of the state files under `folder`, or per file that is not one JSON object.
@@ -20,13 +23,14 @@ def read_state_entries(spark: SparkSession, folder: str) -> DataFrame:
     `problem` says why a row is unusable and is null for a valid entry. `saved_at` is the file's modification
     time. A key repeated within a file takes its last value, and a missing folder has no entries.
     """
-    parsed = _files(spark, folder).withColumn("entries", parse_json("content", "map<string, variant>"))
+    # Values are read as text. A letter put at the start of every JSON string tells "7" from 7.
+    marked = F.regexp_replace("content", r'(?s)"((?:[^"\\]++|\\.)*+"?)', '"s$1')
+    parsed = _files(spark, folder).withColumn("entries", bind(marked, lambda text: parse_json(text, _ENTRIES)))
     listed = parsed.select("file", "saved_at", F.isnull("entries").alias("rejected"), F.posexplode_outer("entries"))
-    number = "if(schema_of_variant(value) RLIKE '^(BIGINT|DECIMAL|DOUBLE)', try_cast(value AS double), NULL)"
     entries = (
         listed.where("rejected OR key IS NOT NULL")
-        .groupBy("file", "saved_at", "rejected", "key")
-        .agg(*named(last_sent_price=f"max_by({number}, pos)"))
+        .groupBy("file", "saved_at", "rejected", *named(key="substr(key, 2)"))
+        .agg(F.max_by(parse_decimal("value"), "pos").alias("last_sent_price"))
         .withColumn("pieces", F.split("key", r"\|"))
     )
     series = {name: F.expr(f"nullif(get(pieces, {place}), '')") for place, name in enumerate(SERIES)}

@@ -115,14 +115,14 @@ def test_the_newest_valid_state_entry_wins(spark, store, tmp_path):
     files = write_files(
         tmp_path / "in",
         older=json.dumps({a: 2, b: 2, "too|short": 2}, indent=2),
-        newer=f'{{"{a}": 9, "{a}": 3, "{b}": "3", "{c}": 3.5}}',
+        newer=f'{{"{a}": 9, "{a}": 3, "{b}": "3", "{c}": 3.5, "x\\"": {{"n": 1, "n": 2}}}}',
         cut=f'{{"{a}": 4, "{b}"',
         nothing="{}",
     )
     import_state_files(store, files, str(tmp_path / "quarantine"))
     assert values(store.read(SIGNAL_STATE), "site", "last_sent_price") == [("a", 3), ("b", 2), ("c", 3.5), ("k", 1)]
     problems = values(spark.read.parquet(str(tmp_path / "quarantine")), "problem")
-    assert problems == ["bad_key", "not_a_json_object", "not_a_number"]
+    assert problems == ["bad_key", "bad_key", "not_a_json_object", "not_a_number"]
 
 
 def test_exported_state_is_json_objects(spark, tmp_path):
@@ -132,3 +132,4 @@ def test_exported_state_is_json_objects(spark, tmp_path):
     assert len(objects) == 3
     merged = {key: price for entries in objects for key, price in entries.items()}
     assert merged == {"|".join(map(str, row[:4])): row[4] for row in rows}
+    assert values(read_state_entries(spark, str(tmp_path / "out")), *SERIES, "last_sent_price") == rows
