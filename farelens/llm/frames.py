@@ -40,6 +40,11 @@ def lookup_side(rows: DataFrame, label: str, row_bytes: str = "64") -> DataFrame
     return F.broadcast(stored) if measured <= BROADCAST_BYTES else stored
 
 
+def padded_words(text: str) -> str:
+    """SQL for a text's runs without ASCII white space, between two empty strings. Splitting beats matching them."""
+    return rf"split(concat(' ', {text}, ' '), '\\s+')"
+
+
 def similarity_ratio(threshold: float) -> tuple[int, int]:
     """A similarity threshold as numerator and denominator, so that it can be compared without rounding."""
     if not 0 < threshold <= 1:

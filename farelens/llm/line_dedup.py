@@ -12,15 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelens.functions.columns import named
-from farelens.llm.frames import DOCUMENT_KEY, lookup_side, pack, similarity_ratio, unpack
+from farelens.llm.frames import DOCUMENT_KEY, lookup_side, pack, padded_words, similarity_ratio, unpack
 from farelens.operators.joins import skew_join
 from farelens.sources.scratch import materialize
 
 _LINES = r"split(text, '\n')"
 _HAS_WORDS = r"line RLIKE '\\S'"
-# Splitting at a plain blank is much faster than splitting at a pattern.
-_BLANKED = r"replace(replace(replace(replace(line, '\t', ' '), '\r', ' '), chr(11), ' '), chr(12), ' ')"
-_WORDS = f"array_remove(split(lower({_BLANKED}), ' '), '')"
+_WORDS = padded_words("line")
+_BITS = [f"shiftleft(1L, {bit})" for bit in range(64)]
 
 
 @dataclass(frozen=True)
@@ -45,13 +44,13 @@ class _Jaccard:
         return F.expr(f"a.token = b.token AND {length} AND {positional} AND {bitmap}")
 
 
-def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, rarity_slots: int = 1 << 20) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: int = 18) -> DataFrame:
     """Remove from `text` every line whose word set has a Jaccard similarity of `threshold` with an earlier line.
 
-    Lines end at line feeds, and words are their lower-cased runs without ASCII white space. Lines are earlier by
-    `doc_id` (null last, ties by a hash of the text) and then by position. An earlier line counts even if it is
-    removed itself, or stands in the same document. `rarity_slots` bounds the table of word counts; it affects
-    the speed only.
+    Lines end at line feeds, and words are runs without ASCII white space, compared as written. Lines are earlier
+    by `doc_id` (null last, ties by a hash of the text) and then by position. An earlier line counts even if it is
+    removed itself, or stands in the same document. Words are counted in `2 ** rarity_bits` hash slots; more slots
+    tell rare words apart better, which affects the speed only.
 
     Every row is returned, with `n_lines` (those that had words) and `n_removed`; these replace input columns of
     the same name. Blank lines stay, null and empty texts are unchanged, and lines may be of any length. Rows equal
@@ -59,7 +58,7 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, rarity_slots:
     """
     jaccard = _Jaccard(*similarity_ratio(threshold))
     texts = docs.select(*named(doc=DOCUMENT_KEY, text="text"))
-    sets = materialize(_distinct_sets(_lines(texts), jaccard, rarity_slots), "line-sets")
+    sets = materialize(_distinct_sets(_lines(texts), jaccard, 1 << rarity_bits), "line-sets")
     originals = sets.join(_later_matches(sets, texts, jaccard), "set_id", "left_anti")
 
     rows = pack(docs, doc=DOCUMENT_KEY).join(_line_numbers(originals, "kept-lines"), "doc", "left")
@@ -85,11 +84,11 @@ def _line_numbers(sets: DataFrame, label: str) -> DataFrame:
 
 
 def _commonness(lines: DataFrame, slots: int) -> Column:
-    """An array with, for each hash slot, how often its words occur in the whole corpus, on a logarithmic scale."""
-    seen = lines.selectExpr(f"explode({_WORDS}) AS word").selectExpr(f"pmod(xxhash64(word), {slots}) AS slot")
+    """An array with, for each hash slot, the logarithm of its words' count in the whole corpus as a top byte."""
+    seen = lines.selectExpr(f"explode({_WORDS}) AS word").selectExpr(f"xxhash64(word) & {slots - 1}L AS slot")
     counts = seen.union(lines.sparkSession.range(slots)).groupBy("slot").count()
     in_order = "sort_array(collect_list(slot * 128 + least(int(3 * log2(count)), 127)))"
-    return counts.selectExpr(f"transform({in_order}, entry -> tinyint(entry % 128))").scalar()
+    return counts.selectExpr(f"transform({in_order}, entry -> shiftleft(entry % 128, 56))").scalar()
 
 
 def _distinct_sets(lines: DataFrame, jaccard: _Jaccard, slots: int) -> DataFrame:
@@ -97,20 +96,21 @@ def _distinct_sets(lines: DataFrame, jaccard: _Jaccard, slots: int) -> DataFrame
 
     A token is a word's hash under a top byte that says how common it is, so sorting tokens puts rare words first.
     """
-    token = f"shiftleft(bigint(coalesce(commonness[int(pmod(word, {slots}))], 0Y)), 56) | shiftrightunsigned(word, 8)"
-    tokens = f"sort_array(array_distinct(transform(transform(words, word -> xxhash64(word)), word -> {token})))"
-    worded = lines.select(*named(place="struct(doc, line_no)", words=_WORDS, commonness=_commonness(lines, slots)))
-    parity = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({} & 1L, int(shiftright(token, 32))))"
-    summaries = worded.select("place", *named(tokens=tokens)).select(
+    hashes = "array_remove(array_distinct(transform(words, word -> xxhash64(word))), xxhash64(''))"
+    token = f"coalesce(commonness[word & {slots - 1}L], 0L) | shiftrightunsigned(word, 8)"
+    parity = "aggregate(hashes, 0L, (bits, word) -> bits ^ array({})[word & 127L])"
+    worded = lines.select(*named(place="struct(doc, line_no)", words=_WORDS)).select("place", *named(hashes=hashes))
+    ordered = worded.withColumn("commonness", _commonness(lines, slots)).select(
         "place",
         *named(
-            digest="xxhash64(tokens)",
-            size="size(tokens)",
-            low_bits=parity.format("~token"),
-            high_bits=parity.format("token"),
-            prefix=f"transform(slice(tokens, 1, {jaccard.prefix_length('size(tokens)')}), token -> hash(token))",
+            size="size(hashes)",
+            low_bits=parity.format(", ".join(_BITS + ["0L"] * 64)),
+            high_bits=parity.format(", ".join(["0L"] * 64 + _BITS)),
+            tokens=f"sort_array(transform(hashes, word -> {token}))",
         ),
     )
+    prefix = f"transform(slice(tokens, 1, {jaccard.prefix_length('size')}), token -> hash(token))"
+    summaries = ordered.select("*", *named(digest="xxhash64(tokens)", prefix=prefix))
     sets = summaries.groupBy("digest", "size", "low_bits", "high_bits")
     firsts = sets.agg(*named(place="min(place)", prefix="first(prefix)"))
     return firsts.drop("digest").withColumn("set_id", F.monotonically_increasing_id())
@@ -138,7 +138,7 @@ def _words_of(sets: DataFrame, texts: DataFrame) -> DataFrame:
     """The distinct words of the given sets, read again from their documents."""
     wanted = texts.join(_line_numbers(sets, "wanted-lines"), "doc").select("doc", "line_nos", *named(lines=_LINES))
     lines = wanted.selectExpr("doc", "inline(transform(line_nos, n -> struct(n AS line_no, lines[n] AS line)))")
-    worded = lines.select(*named(place="struct(doc, line_no)", words=f"array_join(array_distinct({_WORDS}), ' ')"))
+    worded = lines.select(*named(place="struct(doc, line_no)", words=f"trim(array_join(array_distinct({_WORDS}), ' '))"))
     return worded.join(sets, "place").select("set_id", "words")
 
 

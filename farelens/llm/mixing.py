@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelens.functions.columns import named
-from farelens.llm.frames import pack, unpack
+from farelens.llm.frames import pack, padded_words, unpack
 from farelens.sources.scratch import materialize
 
 # The dual has one variable per source, and these are held in memory.
@@ -22,7 +22,7 @@ MAX_SOURCES = 100_000
 _MAX_STEPS = 200
 _TOLERANCE = 1e-6
 _PRIORITY_BINS = 4096
-_SIZE = r"bigint(coalesce(regexp_count(text, '[^\\x20\\x09-\\x0D]+'), 0))"
+_SIZE = f"bigint(coalesce(array_size({padded_words('text')}) - 2, 0))"
 
 
 def mix_sources(
