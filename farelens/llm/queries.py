@@ -1,12 +1,24 @@
 """Ready-made queries: each applies one corpus operator to a whole table of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from farelens.llm.language_id import add_language, fit_language_model
 from farelens.llm.line_dedup import remove_repeated_lines
 from farelens.llm.mixing import mix_sources
-from farelens.llm.tables import read_documents
+from farelens.llm.near_duplicates import Similarity, near_duplicate_groups
+from farelens.llm.neighbours import nearest_neighbours
+from farelens.llm.sentence_pieces import decode_pieces, encode_pieces
+from farelens.llm.tables import in_fold, read_documents, read_embeddings, read_labels, tokenizer_file
+from farelens.llm.token_counts import add_token_counts, read_word_pieces
+from farelens.llm.token_files import read_token_files, write_token_files
+from farelens.llm.toxicity import ToxicityModel, add_toxicity, fit_toxicity_model
+from farelens.sources.scratch import scratch_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+END_OF_DOCUMENT = 2
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,7 +26,67 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_lines(read_documents(spark, data_dir).select("doc_id", "text"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic, and whether its label was held out from learning."""
+    docs = read_documents(spark, data_dir)
+    scored = add_toxicity(docs, toxicity_model(docs, data_dir))
+    return scored.select("doc_id", in_fold(5, 0).alias("held_out"), "score", "predicted")
+
+
+def token_file_digests(
+    spark: SparkSession, data_dir: str, out: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the corpus as token files, and return each document's place, length and checksum as read from them."""
+    out = out or scratch_path(spark, "token-files")
+    tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
+    write_token_files(read_documents(spark, data_dir), out, tokenizer, END_OF_DOCUMENT)
+    return read_token_files(spark, out).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def word_piece_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's number of words, of greedy word pieces, and of words that the vocabulary cannot spell."""
+    vocabulary = read_word_pieces(tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    counted = add_token_counts(read_documents(spark, data_dir), vocabulary)
+    return counted.select("doc_id", "n_words", "n_tokens", "n_unknown")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every vector whose id is divisible by 20."""
+    vectors = read_embeddings(spark, data_dir)
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, linked at a shingle similarity of 0.85."""
+    return near_duplicate_groups(read_documents(spark, data_dir), Similarity(threshold=0.85))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learned from three quarters of them, and whether it was held out."""
+    docs = read_documents(spark, data_dir).withColumn("held_out", in_fold(4, 2))
+    model = fit_language_model(docs.where("NOT held_out"))
+    return add_language(docs, model).select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def piece_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's four best SentencePiece segmentations, and whether the best one decodes to its text."""
+    segmented = segment_and_decode(read_documents(spark, data_dir), tokenizer_dir)
+    return segmented.select("doc_id", "n_tokens", "ids", "score", "alternatives", "round_trip")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document when the sources weigh 5, 2, 1 in turn and the corpus keeps its size."""
     mixed = mix_sources(read_documents(spark, data_dir), SOURCE_WEIGHTS, budget=1.0, max_repeats=3)
     return mixed.selectExpr("doc_id", "size", "source_size", "target", "copies * size AS taken", "rate", "copies")
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model of these documents that has seen the folder's labels, except a fifth that is kept for evaluation."""
+    return fit_toxicity_model(docs, read_labels(docs.sparkSession, data_dir).where(~in_fold(5, 0)))
+
+
+def segment_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode documents as pieces, and decode them again to tell in `round_trip` whether the text came back."""
+    model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
+    round_trip = decode_pieces("ids", model) == F.coalesce("text", F.lit(""))
+    return encode_pieces(docs, model, n_best=4).withColumns({"n_tokens": F.size("ids"), "round_trip": round_trip})
