@@ -48,25 +48,36 @@ def fit_label_model(fired: np.ndarray, counts: np.ndarray, labelled: np.ndarray,
     all the others together, which keeps the hidden class the one that they mark.
     """
     anchors = labelled * max(1.0, counts.sum() / max(labelled.sum(), 1))
-    positive, likelihood = guesses, -np.inf
+    # Dependencies can also explain away what the class should, so ever freer models compete by their BIC.
+    price = np.log(counts.sum() + 2)
+    bars = price * 4.0 ** np.arange(1 + np.log(1 + counts.sum() / price) / np.log(4))
+    fits = [_maximise(fired, counts, anchors, guesses, bar) for bar in bars]
+    return max(fits, key=lambda fit: fit[1] - price * np.sum(fit[0].parents >= 0))[0]
+
+
+def _maximise(
+    fired: np.ndarray, counts: np.ndarray, anchors: np.ndarray, positive: np.ndarray, bar: float
+) -> tuple[LabelModel, float]:
+    """A local optimum and its log-likelihood, with the dependencies that each add more than `bar` to it."""
+    likelihood = -np.inf
     while True:
-        model = _most_likely(fired, anchors + counts * np.stack([1 - positive, positive]))
+        model = _most_likely(fired, anchors + counts * np.stack([1 - positive, positive]), bar)
         joint = model.log_joint(fired)
-        reached = (counts @ np.logaddexp(*joint) + (anchors * joint).sum()) / max(counts.sum(), 1)
-        if not reached > likelihood + _LEAST_GAIN:
-            return model
-        positive, likelihood = model.posterior(fired), reached
+        reached = counts @ np.logaddexp(*joint) + (anchors * joint).sum()
+        if not reached > likelihood + _LEAST_GAIN * counts.sum():
+            return model, reached
+        positive, likelihood = logistic(joint[1] - joint[0]), reached
 
 
-def _most_likely(fired: np.ndarray, weights: np.ndarray) -> LabelModel:
+def _most_likely(fired: np.ndarray, weights: np.ndarray, bar: float) -> LabelModel:
     voters = np.arange(fired.shape[1])
     states = np.stack([1 - fired, fired], axis=2).astype(float)
     # together[y, i, j, a, b] weighs the texts of class y on which voter i says a and voter j says b.
-    together = np.einsum("yn,nia,njb->yijab", weights, states, states, optimize=True)
+    together = np.tensordot(weights[:, :, None, None] * states, states, (1, 0)).swapaxes(2, 3)
     alone, totals = np.einsum("yn,nia->yia", weights, states), weights.sum(axis=1)
     expected = np.einsum("yia,yjb,y->yijab", alone, alone, 1 / np.maximum(totals, 1e-9))
     information = (together * np.log((together + 1e-9) / (expected + 1e-9))).sum(axis=(0, 3, 4))
-    parents = _spanning_forest(information, least=np.log(totals.sum() + 2))
+    parents = _spanning_forest(information, least=bar)
 
     own_rates = (alone[:, :, 1:] + _PSEUDO_COUNT) / (totals[:, None, None] + 2 * _PSEUDO_COUNT)
     with_parent = together[:, voters, parents]

@@ -51,7 +51,7 @@ class SetSketch:
         """The most likely Jaccard similarity of each pair of sketched sets, and the doubt that it reaches `claim`.
 
         The joint likelihood weighs how many registers are greater, less and equal. The doubt is the log of how
-        many times likelier the estimate is than `claim`, or 0 if the estimate reaches it.
+        many times likelier the estimate is than `claim`: 0 if the estimate reaches it, infinite if the sizes cannot.
         """
         greater, less = (first > second).sum(1, keepdims=True), (first < second).sum(1, keepdims=True)
         share = (first_sizes / (first_sizes + second_sizes))[:, None]
@@ -69,4 +69,4 @@ class SetSketch:
         likelihoods = log_likelihood(grid)
         estimates = grid[np.arange(len(grid)), likelihoods.argmax(1)]
         doubts = likelihoods.max(1) - log_likelihood(np.full_like(share, claim))[:, 0]
-        return estimates, np.where(estimates >= claim, 0.0, doubts)
+        return estimates, np.select([estimates >= claim, grid[:, -1] < claim - 1e-4], [0.0, np.inf], doubts)

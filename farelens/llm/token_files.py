@@ -16,6 +16,7 @@ a lost executor or a speculative task cannot corrupt the output.
 from collections.abc import Iterator
 from itertools import accumulate
 from pathlib import Path
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -74,7 +75,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (shard for batch in batches for shard in batch.to_pylist()):
-            files, name = FileSystem.from_uri(f"{folder}/{shard['file']}")
+            files, name = _locate(folder, shard["file"])
             with files.open_input_stream(name) as stream:
                 yield from decode_shard(stream.read(), shard["start"])
 
@@ -111,6 +112,11 @@ def decode_shard(content: bytes, start: int = 0) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _locate(folder: str, file: str) -> tuple[FileSystem, str]:
+    """Hadoop prints a location without the escapes that make it a URI."""
+    return FileSystem.from_uri(quote(f"{folder}/{file}", safe=":/@"))
+
+
 def _groups(lengths: np.ndarray) -> np.ndarray:
     return -(-lengths // stream_vbyte.GROUP)
 
@@ -179,7 +185,7 @@ def _write_shards(coded: DataFrame, folder: str, ranked_ids: np.ndarray, shard_b
         task, start = TaskContext.get(), 0
         for number, docs in enumerate(_fill_shards(batches, shard_bytes)):
             file = f"shards/{task.partitionId():06d}-{number:05d}-{task.taskAttemptId()}.tok"
-            files, name = FileSystem.from_uri(f"{folder}/{file}")
+            files, name = _locate(folder, file)
             with files.open_output_stream(name) as stream:
                 stream.writelines(_shard_parts(docs, ranked_ids))
             n_tokens = pc.sum(docs["n_tokens"]).as_py()
