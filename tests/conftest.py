@@ -26,15 +26,16 @@ def pytest_collection_modifyitems(items):
 
 
 @pytest.fixture(scope="session", autouse=True)
-def results(request, spark, splitting_spark, tables):
+def results(request):
     """Futures for the queries of the `background` tests. On small tables each mostly waits for its own planning."""
 
-    def run(query, split):
-        return query(splitting_spark if split else spark, tables).toArrow()
+    def start(query, split):
+        session, tables = map(request.getfixturevalue, ["splitting_spark" if split else "spark", "tables"])
+        return pool.submit(lambda: query(session, tables).toArrow())
 
     cases = [item.callspec.params for item in request.session.items if item.get_closest_marker("background")]
     with ThreadPoolExecutor(max_workers=4) as pool:
-        yield {(case["query"], case["split"]): pool.submit(run, **case) for case in cases}
+        yield {(case["query"], case["split"]): start(**case) for case in cases}
         pool.shutdown(cancel_futures=True)
 
 
