@@ -18,7 +18,7 @@ from farelens.llm.frames import pack, unpack
 _TOKEN = r"[^\s\x{2E80}-\x{D7FF}]{1,24}|\S"
 _DIGITS = 8
 # An element is a long: a 32-bit hash above its position in the text, counted from 1.
-_POSITION = f"{2**32 - 1}L"
+_LOW = f"{2**32 - 1}L"
 
 
 def add_fingerprints(
@@ -39,29 +39,18 @@ def add_fingerprints(
     """
     if min(k, tuple_size, signatures) < 1:
         raise ValueError("k, tuple_size and signatures must be at least 1")
-    kmer = ", ".join([str(seed), "token", *(f"get(tokens, i + {step})" for step in range(1, k))])
+    tokens = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(_TOKEN), 0)
+    rows = _with_ring(pack(docs, tokens=tokens), k, seed)
+
+    # Merged into the ring, each order's origin lands just before its smallest elements.
     origins = ", ".join(f"{(turn * 2**32 // signatures - 2**31) << 32}L" for turn in range(signatures))
+    rows = rows.withColumn("merged", F.expr(f"sort_array(concat(ring, array({origins})))"))
+    ranks = f"transform({_indices('merged', f'e & {_LOW} = 0')}, (i, turn) -> i - turn)"
     smallest = f"transform(sequence(rank, rank + {tuple_size - 1}), i -> get(ring, i % greatest(size(ring), 1)))"
     in_text_order = f"sort_array(transform({smallest}, e -> shiftleft(e, 32) | shiftrightunsigned(e, 32)))"
-    signature = f"lpad(lower(hex(xxhash64(transform({in_text_order}, e -> e & {_POSITION})) & {_POSITION})), 8, '0')"
-    steps = [
-        # Sorting brings the occurrences of a k-mer together, in text order.
-        {"kmers": f"sort_array(transform(tokens, (token, i) -> xxhash64({kmer}) & ~{_POSITION} | i + 1L))"},
-        {"kmers": "kmers", "starts": _indices("kmers", f"i = 0 OR shiftright(e ^ kmers[i - 1], 32) != 0")},
-        {
-            "ring": f"""sort_array(transform(
-                flatten(transform(starts, (start, n) -> array_repeat(start, nvl(get(starts, n + 1), size(kmers)) - start))),
-                (start, i) -> xxhash64(shiftright(kmers[i], 32), i - start) & ~{_POSITION} | nvl(kmers[i], 0L) & {_POSITION}
-            ))"""
-        },
-        # Merged into the ring, an origin lands just before the smallest elements of its order.
-        {"ring": "ring", "merged": f"sort_array(concat(ring, array({origins})))"},
-    ]
-    rows = pack(docs, tokens=F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(_TOKEN), 0))
-    for step in steps:
-        rows = rows.select("row", *named(**step))
-    ranks = f"transform({_indices('merged', f'e & {_POSITION} = 0')}, (i, turn) -> i - turn)"
-    return unpack(rows, **{out: f"array_join(transform({ranks}, rank -> {signature}), '')"})
+    signature = f"xxhash64(transform({in_text_order}, e -> e & {_LOW})) & {_LOW}"
+    digits = f"lpad(lower(hex({signature})), {_DIGITS}, '0')"
+    return unpack(rows, **{out: f"array_join(transform({ranks}, rank -> {digits}), '')"})
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:
@@ -72,6 +61,19 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     return F.array_size(equal) / F.array_size(starts)
 
 
+def _with_ring(rows: DataFrame, k: int, seed: int) -> DataFrame:
+    """Turn `tokens` into the `ring`: the occurrence-numbered k-mers as sorted elements."""
+    kmer = ", ".join([str(seed), "token", *(f"get(tokens, i + {step})" for step in range(1, k))])
+    # Sorting brings the occurrences of a k-mer together in text order, so each is numbered from the start of its run.
+    kmers = f"sort_array(transform(tokens, (token, i) -> xxhash64({kmer}) & ~{_LOW} | i + 1L))"
+    starts = _indices("kmers", "i = 0 OR shiftright(e ^ kmers[i - 1], 32) != 0")
+    run_length = "coalesce(get(starts, run + 1), size(kmers)) - start"
+    own_starts = f"flatten(transform(starts, (start, run) -> array_repeat(start, {run_length})))"
+    numbered = f"xxhash64(shiftright(kmers[i], 32), i - start) & ~{_LOW} | coalesce(kmers[i], 0L) & {_LOW}"
+    runs = rows.select("row", *named(kmers=kmers)).select("*", *named(starts=starts))
+    return runs.select("row", *named(ring=f"sort_array(transform({own_starts}, (start, i) -> {numbered}))"))
+
+
 def _indices(array: str, condition: str) -> str:
     """The indices `i` of the elements `e` that meet a condition."""
     return f"array_remove(transform({array}, (e, i) -> if({condition}, i, -1)), -1)"

@@ -165,7 +165,8 @@ def _sample(known: DataFrame, sizes: DataFrame, size: int) -> DataFrame:
 def _fit_centroids(sample: DataFrame, counter: NgramCounter, idf: np.ndarray, wanted: int) -> list:
     def cluster(rows: pa.Table) -> pa.Table:
         texts = rows.sort_by("place")["text"].combine_chunks()
-        centres = _spherical_k_means(np.vstack([_unit_vectors(counts, idf) for counts in counter.blocks(texts)]), wanted)
+        vectors = np.vstack([_unit_vectors(counts, idf) for counts in counter.blocks(texts)])
+        centres = _spherical_k_means(vectors, wanted)
         return pa.table({"lang": rows["lang"][: len(centres)], "centroid": [centre.tobytes() for centre in centres]})
 
     return sorted(sample.groupBy("lang").applyInArrow(cluster, "lang string, centroid binary").collect())

@@ -62,7 +62,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, hashing:
 
     def tiles(rows: DataFrame, own: str, parts: int, other: str, visits: int):
         dealt = rows.select("*", *named(length="size(embedding)", **{own: f"int(pmod(xxhash64(vec_id), {parts}))"}))
-        return dealt.withColumn(other, F.expr(f"explode(sequence(0, {visits - 1}))")).groupBy("length", "block", "shard")
+        visiting = dealt.withColumn(other, F.expr(f"explode(sequence(0, {visits - 1}))"))
+        return visiting.groupBy("length", "block", "shard")
 
     met = tiles(queries, "block", blocks, "shard", shards).cogroup(tiles(vectors, "shard", shards, "block", blocks))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -107,7 +108,8 @@ class ShardIndex:
         self._crossed = perturbations(hashing.projections, hashing.probes_per_table).T
 
         sphere = np.column_stack([matrix / self._radius, np.sqrt(1 - (norms / self._radius) ** 2)])
-        cells = (np.floor(sphere @ table.T + shifts).astype(np.int64) for table, shifts in zip(directions, self._shifts))
+        places = (sphere @ table.T + shifts for table, shifts in zip(directions, self._shifts))
+        cells = (np.floor(place).astype(np.int64) for place in places)
         keys = np.concatenate([cell @ steps + base for cell, steps, base in zip(cells, self._steps, self._table_keys)])
         order = np.argsort(keys)
         self._keys, self._rows = keys[order], (order % len(matrix)).astype(np.int32)

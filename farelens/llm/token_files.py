@@ -100,7 +100,8 @@ def decode_shard(content: bytes, start: int = 0) -> Iterator[pa.RecordBatch]:
     group_at, data_at = arrays.offsets_of(_groups(lengths)), arrays.offsets_of(index["data_bytes"])
     for part in arrays.slices(lengths, _DECODED_TOKENS):
         first, last = part.start, part.stop
-        ids = ranked_ids[stream_vbyte.decode(control[group_at[first] : group_at[last]], data[data_at[first] : data_at[last]])]
+        ranks = stream_vbyte.decode(control[group_at[first] : group_at[last]], data[data_at[first] : data_at[last]])
+        ids = ranked_ids[ranks]
         places = (group_at[part] - group_at[first]) * stream_vbyte.GROUP
         yield pa.record_batch(
             {
@@ -189,7 +190,7 @@ def _write_shards(coded: DataFrame, folder: str, ranked_ids: np.ndarray, shard_b
             with files.open_output_stream(name) as stream:
                 stream.writelines(_shard_parts(docs, ranked_ids))
             n_tokens = pc.sum(docs["n_tokens"]).as_py()
-            entry = {"task": task.partitionId(), "file": file, "n_docs": len(docs), "n_tokens": n_tokens, "start": start}
+            entry = dict(task=task.partitionId(), file=file, n_docs=len(docs), n_tokens=n_tokens, start=start)
             yield pa.RecordBatch.from_pylist([entry])
             start += n_tokens
 

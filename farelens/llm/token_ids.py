@@ -6,6 +6,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from farelens.llm import arrays
 
@@ -49,7 +50,8 @@ class TextEncoder:
         """Chunks that start a word can follow any other in one call; the tokens' lengths show where they part."""
         data, edges = arrays.bytes_of(chunks)
         starts = edges[:-1]
-        starts_word = (np.diff(edges) > 1) & (data[starts] == 32) & ~_MAY_START_SPACE[data.take(starts + 1, mode="clip")]
+        second_bytes = data.take(starts + 1, mode="clip")
+        starts_word = (np.diff(edges) > 1) & (data[starts] == 32) & ~_MAY_START_SPACE[second_bytes]
         starts_word[::_CHUNKS_PER_CALL] = False
         runs = arrays.cut_bytes(data, np.append(starts[~starts_word], len(data)))
         ids = self._encode_whole(runs.cast(pa.large_string())).values.to_numpy()
@@ -73,7 +75,8 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     return (
         (splitter["type"], splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
         and all(tokenizer.token_to_id(letter) is not None for letter in tokenizer.pre_tokenizer.alphabet())
-        and not any(getattr(model, name, True) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        and isinstance(model, BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and not any(token.lstrip or token.rstrip or token.single_word for token in added)
         and all(token.content.isascii() and not set(token.content) & set(" ,.") for token in added)
     )

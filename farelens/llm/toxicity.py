@@ -116,7 +116,8 @@ def _telling_terms(examples: DataFrame, targets: Targets, toxic_share: float, li
 
     counts = examples.mapInArrow(count, "term bigint, texts bigint, toxic double").groupBy("term")
     counts = counts.agg(*named(texts="sum(texts)", toxic="sum(toxic)"))
-    bounds = counts.select("term", *named(bound="(toxic + 2 - 2 * sqrt(toxic * (1 - toxic / texts) + 1)) / (texts + 4)"))
+    wilson = "(toxic + 2 - 2 * sqrt(toxic * (1 - toxic / texts) + 1)) / (texts + 4)"
+    bounds = counts.select("term", *named(bound=wilson))
     best = bounds.where(F.col("bound") > toxic_share + (1 - toxic_share) / 3).orderBy(F.desc("bound"), "term")
     return np.array([row.term for row in best.limit(limit).collect()], np.int64)
 
@@ -164,7 +165,8 @@ def _fit_classifier(examples: DataFrame, targets: Targets, panel: Panel, vocabul
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for terms, target in _with_targets(batches, targets, _SLICE_BYTES):
             rows, features = _features(terms, panel, vocabulary)
-            yield pa.record_batch({"features": arrays.lists(arrays.offsets_of(np.bincount(rows)), features), "y": target})
+            present = arrays.lists(arrays.offsets_of(np.bincount(rows)), features)
+            yield pa.record_batch({"features": present, "y": target})
 
     described = examples.mapInArrow(describe, "features array<bigint>, y double")
     kinds = sorted(described.groupBy("features").agg(F.count("*"), F.sum("y")).collect())

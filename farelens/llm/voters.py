@@ -32,7 +32,7 @@ class Voter:
 
 # Everyday abuse and courtesy in four languages. How far each list can be trusted is learned from the corpus.
 BUILT_IN_VOTERS = (
-    Voter("stupidity", 4, "brainless cretin dimwit dumb dumbass halfwit idiot idiotic idiots imbecile moron morons stupid"),
+    Voter("stupidity", 4, "brainless cretin dimwit dumb dumbass idiot idiotic idiots imbecile moron morons stupid"),
     Voter("contempt", 4, "clown coward creep disgrace freak jerk loser losers lowlife pathetic worthless"),
     Voter("disgust", 4, "disgusting filth parasite repulsive scum scumbag subhuman trash vermin vile"),
     Voter("profanity", 4, "asshole bastard bitch bullshit dickhead fuck fucker fucking motherfucker prick shit wanker"),
@@ -56,7 +56,8 @@ class Terms:
         words = [np.flatnonzero(lengths > size) for size in stem_bytes]
         stems = [~arrays.hash_spans(data, starts[at], np.full(len(at), size)) for at, size in zip(words, stem_bytes)]
         owner = arrays.owners(offsets)
-        self.hashes = (np.concatenate([arrays.hash_spans(data, starts, lengths), *stems]) >> _TEXT_BITS + 1).view(np.int64)
+        hashes = np.concatenate([arrays.hash_spans(data, starts, lengths), *stems])
+        self.hashes = (hashes >> (_TEXT_BITS + 1)).view(np.int64)
         self.texts = np.concatenate([owner, *(owner[at] for at in words)])
 
     def distinct(self) -> tuple[np.ndarray, np.ndarray]:

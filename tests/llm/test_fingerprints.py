@@ -36,15 +36,18 @@ def test_signatures_are_the_least_numbered_kmers_in_text_order(spark):
     texts = [" ".join(words(chance, count, "ab")) for count in (0, 1, 2, 3, 10, 500)] + ["x " * 50]
     for k, tuple_size, signatures in [(2, 2, 64), (1, 3, 7)]:
         found = add_fingerprints(documents(spark, texts), k=k, tuple_size=tuple_size, signatures=signatures)
-        assert values(found, "doc_id", "fingerprint") == [(n, brute_force(t, k, tuple_size, signatures)) for n, t in enumerate(texts)]
+        expected = [brute_force(text, k, tuple_size, signatures) for text in texts]
+        assert values(found, "doc_id", "fingerprint") == list(enumerate(expected))
 
 
 def test_likeness_falls_with_edits_reordering_and_repetition(spark):
     chance = random.Random(5)
     text = words(chance, 1000)
     blocks_reversed = [word for at in range(900, -1, -100) for word in text[at : at + 100]]
-    others = [text, text[:950] + words(chance, 50), text[:500] + words(chance, 500), blocks_reversed, text * 3, words(chance, 999)]
-    pairs = frame(spark, "n int, text string, other string", [(n, " ".join(text), " ".join(o)) for n, o in enumerate(others)])
+    edited = [text[:kept] + words(chance, 1000 - kept) for kept in (1000, 950, 500)]
+    others = [*edited, blocks_reversed, text * 3, words(chance, 999)]
+    rows = [(n, " ".join(text), " ".join(other)) for n, other in enumerate(others)]
+    pairs = frame(spark, "n int, text string, other string", rows)
     both = add_fingerprints(add_fingerprints(pairs), text="other", out="second")
     same, touched, halved, reordered, repeated, unrelated = (
         near for _, near in values(both.select("n", likeness("fingerprint", "second").alias("near")))

@@ -39,4 +39,5 @@ def test_odd_rows(spark):
 
 def test_without_training_rows_nothing_is_determined(spark):
     model = fit_language_model(documents(spark, []))
-    assert values(add_language(documents(spark, ["text"]), model), "lang_pred", "score", "rejected") == [("und", 0, True)]
+    found = add_language(documents(spark, ["text"]), model)
+    assert values(found, "lang_pred", "score", "rejected") == [("und", 0, True)]

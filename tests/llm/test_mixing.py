@@ -37,7 +37,8 @@ def test_tilted_rates_meet_the_targets_and_copies_come_near_them(spark):
         assert abs(taken - targets[source]) <= max(row["size"] for row in rows) / 2
 
     assert values(mix_sources(docs.repartition(5), [5, 2, 1]), "doc_id", "copies") == values(mixed, "doc_id", "copies")
-    assert values(repeat_copies(mixed), "doc_id") == [n for n, copies in values(mixed, "doc_id", "copies") for _ in range(copies)]
+    repeated = [n for n, copies in values(mixed, "doc_id", "copies") for _ in range(copies)]
+    assert values(repeat_copies(mixed), "doc_id") == repeated
 
 
 def test_odd_rows(spark):

@@ -63,7 +63,8 @@ def test_groups_are_those_of_all_pairs(spark, similarity):
 def test_the_threshold_is_included(spark):
     text = words(random.Random(2), 24)
     docs = documents(spark, [" ".join(text[:21]), " ".join(text), " ".join(text[4:])])
-    assert values(near_duplicate_groups(docs, Similarity(0.85)), "n_shingles", "component_id") == [(16, 2), (17, 0), (20, 0)]
+    found = near_duplicate_groups(docs, Similarity(0.85))
+    assert values(found, "n_shingles", "component_id") == [(16, 2), (17, 0), (20, 0)]
 
 
 def test_odd_rows(spark):

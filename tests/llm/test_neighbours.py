@@ -29,7 +29,8 @@ def test_recall_against_brute_force(spark, shape):
     np.fill_diagonal(scores, -np.inf)
     true = {(query, other) for query in range(0, 3000, 50) for other in np.argsort(-scores[query])[:10]}
     assert len(true & {(query, other) for query, _, other, _ in found}) >= 0.93 * len(true)
-    assert [score for *_, score in found] == pytest.approx([scores[query, other] for query, _, other, _ in found], rel=1e-12)
+    exact = [scores[query, other] for query, _, other, _ in found]
+    assert [score for *_, score in found] == pytest.approx(exact, rel=1e-12)
     assert found == sorted(found, key=lambda row: (row[0], -row[3]))
     assert [rank for _, rank, _, _ in found] == list(range(1, 11)) * 60
 
@@ -45,7 +46,8 @@ def test_most_vectors_are_never_looked_at_when_neighbours_are_near():
 
 def test_odd_rows(spark):
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [float("-inf"), 1]]
-    rows = [(0, [1, 0]), (0, [1, 0]), (4, [2, 5]), (3, [2, 7]), (3, [9, 9]), (5, [-1, 0]), (6, [1, 1, 1]), (None, [9, 9])]
+    rows = [(0, [1, 0]), (0, [1, 0]), (4, [2, 5]), (3, [2, 7]), (3, [9, 9]), (5, [-1, 0])]
+    rows += [(6, [1, 1, 1]), (None, [9, 9])]
     vectors = frame(spark, VECTORS, rows + list(enumerate(unusable, 10))).selectExpr("*", "1 AS score", "2 AS shard")
     queries = vectors.where("vec_id = 0 OR vec_id > 5")
     assert values(nearest_neighbours(vectors, queries, 20)) == [(0, 1, 3, 2), (0, 2, 4, 2), (0, 3, 5, -1)]

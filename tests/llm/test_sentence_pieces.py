@@ -55,7 +55,8 @@ def test_the_search_finds_the_best_of_all_segmentations(library, segmenter, piec
     for text, encoded in zip(texts, segmenter.encode(pa.array(texts), n_best).to_pylist()):
         scores, paths = zip(*paths_of(encoded))
         assert scores == pytest.approx(sorted(all_scores(library.normalize(text)), reverse=True)[:n_best])
-        assert scores == pytest.approx([sum(piece_scores.get(p, byte_score) for p in library.id_to_piece(ids)) for ids in paths])
+        spelled = [library.id_to_piece(ids) for ids in paths]
+        assert scores == pytest.approx([sum(piece_scores.get(p, byte_score) for p in pieces) for pieces in spelled])
         assert len(set(map(tuple, paths))) == len(paths)
         assert set(library.decode(list(paths))) == {text}
 
@@ -76,6 +77,7 @@ def test_every_segmentation_of_odd_rows_decodes_to_its_text(spark, library, piec
 
 def test_ids_that_spell_no_text(spark, library, piece_model):
     word, stray_byte = library.piece_to_id(["▁word", "<0xC3>"])
-    rows = frame(spark, "n int, ids array<int>", list(enumerate([None, [], [1, word, 2], [word, None, -1], [stray_byte]])))
+    lists = [None, [], [1, word, 2], [word, None, -1], [stray_byte]]
+    rows = frame(spark, "n int, ids array<int>", list(enumerate(lists)))
     found = values(rows.select("n", decode_pieces("ids", piece_model).alias("text")))
     assert [text for _, text in found] == [None, "", "word", "word ⁇  ⁇ ", "�"]

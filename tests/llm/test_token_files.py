@@ -55,11 +55,13 @@ def test_digests_follow_the_ids_across_shards(spark, tokenizers, tmp_path):
     tokenizer = Tokenizer.from_file(f"{tokenizers}/byte_bpe_50k.json")
     ids = [[*tokenizer.encode(text, add_special_tokens=False).ids, 2] for text in texts]
     starts = accumulate(map(len, ids), initial=0)
-    assert found == [(n, at, len(own), zlib.crc32(np.array(own, "<u4"))) for n, (own, at) in enumerate(zip(ids, starts))]
+    checksums = [zlib.crc32(np.array(own, "<u4")) for own in ids]
+    assert found == list(zip(range(200), starts, map(len, ids), checksums))
 
     shards = [file.read_bytes() for file in sorted((tmp_path / "token files" / "shards").iterdir())]
     assert len(shards) > 1
-    assert [n for shard in shards for batch in decode_shard(shard) for n in batch["doc_id"].to_pylist()] == list(range(200))
+    stored = pa.concat_batches([batch for shard in shards for batch in decode_shard(shard)])
+    assert stored["doc_id"].to_pylist() == list(range(200))
     counts = Counter(token for own in ids for token in own)
     ranks = np.frombuffer(shards[0], "<u4", len(counts), len(MAGIC) + 32)
     assert ranks.tolist() == sorted(counts, key=lambda token: (-counts[token], token))

@@ -28,7 +28,8 @@ def predictions(spark, model, texts):
 def test_the_label_model_finds_accuracies_and_correlations_without_labels():
     chance = np.random.default_rng(9)
     truth = chance.random(50_000) < 0.2
-    votes = chance.random((50_000, 5)) < np.where(truth[:, None], [0.8, 0.7, 0.6, 0.5, 0.5], [0.02, 0.05, 0.05, 0.1, 0.3])
+    rates = np.where(truth[:, None], [0.8, 0.7, 0.6, 0.5, 0.5], [0.02, 0.05, 0.05, 0.1, 0.3])
+    votes = chance.random((50_000, 5)) < rates
     echo = votes[:, 4] ^ (chance.random(50_000) < 0.02)
     votes = np.column_stack([votes, echo]).astype(int)
     fired, counts = np.unique(votes, axis=0, return_counts=True)
@@ -60,7 +61,8 @@ def test_labels_teach_lexicons_that_carry_over_to_held_out_texts(spark):
         return chance.sample(chance.choice([KNOWN, INVENTED]), 2)
 
     labels = [(n, int(n % 10 == 0)) for n in range(400)] + [(0, 1), (1, None), (None, 1), (9999, 1)]
-    model = fit_toxicity_model(documents(spark, corpus(2, 800, abuse)), frame(spark, "doc_id bigint, toxic int", labels))
+    labels = frame(spark, "doc_id bigint, toxic int", labels)
+    model = fit_toxicity_model(documents(spark, corpus(2, 800, abuse)), labels)
     held_out = [*corpus(3, 200, abuse), "ab " * 100_000 + "klonx zorp", "ab " * 100_000, "ABC!!! " * 20]
     assert predictions(spark, model, held_out) == [int(n % 10 == 0) for n in range(203)]
 
