@@ -45,7 +45,7 @@ def _settle(curves: DataFrame, centres: list[list[float]], clusters: int, mean:
         if len(found) == clusters or mixed is None:
             return [centres[cluster.cluster_id] for cluster in found]
         centres = [cluster.centre for cluster in found if cluster is not mixed] + [mixed.least, mixed.greatest]
-    return centres
+    raise ArithmeticError(f"The curves did not settle into {clusters} clusters.")
 
 
 def _nearest(centres: list[list[float]]) -> Column:

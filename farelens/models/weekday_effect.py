@@ -22,6 +22,8 @@ from farelens.sources.scratch import materialize
 from farelens.sources.tables import no_rows
 
 _WEEKDAY = "weekday "
+# In exact arithmetic, conjugate gradients need one step per level.
+_STEPS_PER_LEVEL = 10
 _RESULT = "weekday string, offers bigint, price_factor double"
 
 
@@ -101,15 +103,15 @@ def _solve_iteratively(terms: DataFrame, counts: pd.Series) -> np.ndarray:
     effects, residual = np.zeros(size), product(None)
     direction = residual / diagonal
     error = residual @ direction
-    for _ in range(2 * size):
+    for _ in range(_STEPS_PER_LEVEL * size + 1):
         if error <= 1e-22 * diagonal.sum():
-            break
+            return effects
         pushed = product(direction)
         step = error / (direction @ pushed)
         effects, residual = effects + step * direction, residual - step * pushed
         previous, error = error, residual @ (residual / diagonal)
         direction = residual / diagonal + direction * error / previous
-    return effects
+    raise ArithmeticError("The weekday effects did not converge.")
 
 
 def _add_up(

@@ -1,5 +1,6 @@
 import random
 from datetime import timedelta
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -8,11 +9,13 @@ from pyspark.sql import functions as F
 
 from farelens.functions.dates import utc_date
 from farelens.models.curves import cluster_curves
-from farelens.models.predictors import FallChance, FareForecast, FloorEstimate, fit_and_test
+from farelens.models.features import FEATURES, series_days
+from farelens.models.predictors import FallChance, FareForecast, FloorEstimate, SelloutRisk, fit_and_test
 from farelens.models.weekday_effect import weekday_effect
 from farelens.plans import predictions, predictions_sql
 from farelens.plans.defaults import TRAINING_CUTOFF
 from farelens.schemas import SERIES
+from farelens.sources.scratch import materialize
 from farelens.sources.tables import read_table
 from tests.helpers import TODAY, assert_same, day, hour, log_of, offer, records, run_sql, values
 
@@ -77,6 +80,28 @@ def test_a_forecast_sees_nothing_of_its_own_day(spark, tables, tmp_path):
     assert_same(*forecasts)
 
 
+def test_no_model_learns_or_is_fed_anything_from_the_future(spark, tables):
+    log = read_table(spark, tables, "price_log")
+    future = utc_date() >= TRAINING_CUTOFF
+    sold_out = future & (log.row_seq % 2 == 0)
+    changes = {"price": F.when(~sold_out, log.price * 3), "notes": F.when(sold_out, "no_results")}
+    shaken = log.withColumns({name: F.when(future, value).otherwise(log[name]) for name, value in changes.items()})
+    versions = [materialize(series_days(rows), "days") for rows in (log, shaken)]
+
+    def flat(rows, *also):
+        return rows.select(*also, *(rows.inputs[n].cast("float").alias(f"input{n}") for n in range(len(FEATURES))))
+
+    before = F.col("check_date") < TRAINING_CUTOFF
+    assert_same(*(flat(days.where(before), *SERIES, "check_date").toArrow() for days in versions))
+    for predictor in (FareForecast(), FloorEstimate(), FallChance(), SelloutRisk()):
+        predictor._learn = Mock()
+        for days in versions:
+            predictor.fit(days, TRAINING_CUTOFF, "unused")
+        examples = [flat(call.args[0], "label").toArrow() for call in predictor._learn.call_args_list]
+        assert examples[0].num_rows > 0
+        assert_same(*examples)
+
+
 @pytest.mark.parametrize(
     ("predictor", "column", "neutral"), [(FallChance, "fall_chance", 0.5), (FloorEstimate, "floor_price", 8)]
 )
@@ -130,3 +155,9 @@ def test_weekday_factors_are_those_of_least_squares(spark, max_direct_levels):
     assert {row["weekday"]: row["offers"] for row in found} == table.weekday.value_counts().to_dict()
     factors = {f"weekday_{row['weekday']}": row["price_factor"] for row in found}
     assert factors == pytest.approx(np.exp(effects - effects.mean()).to_dict(), rel=1e-9)
+
+
+def test_a_solver_that_has_not_converged_raises(spark, monkeypatch):
+    monkeypatch.setattr("farelens.models.weekday_effect._STEPS_PER_LEVEL", 0)
+    with pytest.raises(ArithmeticError):
+        weekday_effect(log_of(spark, [offer(0, 1 + n * n, flight_date=day(n)) for n in range(4)]), max_direct_levels=0)
