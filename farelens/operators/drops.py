@@ -17,12 +17,14 @@ from farelens.operators.joins import skew_join
 from farelens.operators.ordering import Earlier, Ordering, group_limit
 from farelens.rules import ALERT_RULES, AlertRules
 from farelens.schemas import CHECK, OFFER_COLUMNS, SERIES
-from farelens.sources.scratch import materialize, scratch_path
+from farelens.sources.scratch import materialize
 
 IS_DROP = "price <= baseline * factor"
 
-# A check is one or two result pages. One with more offers than this is not gathered into an array.
-_MAX_FOLDED_OFFERS = 2_000
+# A check is one or two result pages. One with more offers than this is thinned before it is gathered into an array.
+_CROWDED = 2_000
+# The size of the Bloom filter of checks, in 64-bit words.
+_FILTER_WORDS = 1 << 20
 
 
 def opening_baselines(log: DataFrame, ordering: Ordering | None = None) -> DataFrame:
@@ -76,14 +78,41 @@ def walk_checks(priced: DataFrame, checks: DataFrame, keys: Sequence[str] = CHEC
     `checks` are stored rows like those of `opening_baselines`, one per `keys`. The threshold is a `factor`
     column on either side.
     """
+    limit = group_limit(priced.sparkSession)
+    count, most_offers = checks.selectExpr("count(*)", "coalesce(max(offers), 0)").first()
+    if count > limit:
+        priced = _likely_in(priced, checks)
     tested = skew_join(priced.drop("notes"), checks.drop("price"), CHECK)
     # Thresholds only fall, except below zero, so anything dearer can be left out at once.
     candidates = tested.where("price <= greatest(baseline * factor, 0)")
-    crowded = F.col("offers") > min(_MAX_FOLDED_OFFERS, group_limit(priced.sparkSession))
-    alerts = _fold(candidates.where(~crowded), keys)
-    if checks.where(crowded).isEmpty():
-        return alerts
-    return alerts.unionByName(_step(materialize(candidates.where(crowded), "crowded-checks"), list(keys)))
+    if most_offers <= min(_CROWDED, limit):
+        return _fold(candidates, keys)
+    crowded = F.col("offers") > min(_CROWDED, limit)
+    thinned, repeated_zeros = _thin(candidates.where(crowded), keys, split=most_offers > limit)
+    return _fold(candidates.where(~crowded).unionByName(thinned), keys).unionByName(repeated_zeros)
+
+
+def _likely_in(priced: DataFrame, checks: DataFrame) -> DataFrame:
+    """Leave out most offers of other checks before they are shuffled, by a Bloom filter of bounded size."""
+    key = f"xxhash64({', '.join(CHECK)})"
+    place = named(_word=f"pmod(shiftright({key}, 6), {_FILTER_WORDS})", _bit=f"shiftleft(1L, int({key} & 63))")
+    words = checks.select(*place).groupBy("_word").agg(*named(_bits="bit_or(_bit)"))
+    probed = priced.select("*", *place).join(F.broadcast(words), "_word")
+    return probed.where("_bits & _bit != 0").select(*priced.columns)
+
+
+def _thin(candidates: DataFrame, keys: Sequence[str], split: bool) -> tuple[DataFrame, DataFrame]:
+    """The candidates that need walking, and those that are sure to alert without moving the baseline.
+
+    A positive price can only alert if it is lower than all before it under the same threshold. A zero that follows
+    a zero alerts as long as nothing has been negative, and never after that.
+    """
+    low = Earlier("min", "price")
+    rows = Ordering([*keys, "factor"], ["row_seq"], split).scan(candidates, own_low=low)
+    rows = Ordering(keys, ["row_seq"], split).scan(rows, check_low=low)
+    walked = rows.where("price < 0 OR coalesce(price < if(price = 0, check_low, own_low), true)")
+    zeros = rows.where("price = 0 AND check_low = 0 AND baseline >= 0").withColumn("baseline", F.lit(0.0))
+    return walked.select(*candidates.columns), zeros.select(*candidates.columns)
 
 
 def _fold(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -97,20 +126,3 @@ def _fold(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
     fields = [name for name in candidates.columns if name not in (*keys, "row_seq")]
     pages = candidates.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("row_seq", *fields))).alias("page"))
     return pages.select(*keys, F.inline(F.aggregate("page", F.slice("page", 1, 0), test)))
-
-
-def _step(candidates: DataFrame, keys: list[str]) -> DataFrame:
-    """The same walk as aggregations: each pass advances every check to the next offer that moves its baseline."""
-    spark = candidates.sparkSession
-    found = scratch_path(spark, "crowded-alerts")
-    remaining = candidates
-    while True:
-        hits = remaining.where(IS_DROP)
-        moves = hits.where("price != baseline").groupBy(*keys)
-        moves = materialize(moves.agg(*named(moved_at="min(row_seq)", moved_to="min_by(price, row_seq)")), "moves")
-        reached = skew_join(hits, moves, keys, "left").where("moved_at IS NULL OR row_seq <= moved_at")
-        reached.select(*candidates.columns).write.mode("append").parquet(found)
-        if moves.isEmpty():
-            return spark.read.schema(candidates.schema).parquet(found)
-        ahead = skew_join(candidates, moves, keys).where("row_seq > moved_at")
-        remaining = ahead.withColumn("baseline", F.col("moved_to")).select(*candidates.columns)

@@ -82,3 +82,15 @@ def test_a_signal_names_the_first_paid_offer_and_the_cheapest(spark):
     (signal,) = records(buy_signals(log, AlertRules(min_checks=2)))
     assert (signal["price"], signal["airline"], signal["cheapest_airline"]) == (0, "First", "Free")
     assert "0 day(s) left" in signal["message"]
+
+
+def test_the_jobs_of_a_crowded_check_do_not_grow_with_its_alerts(spark):
+    def jobs(alerts):
+        prices = [1000 * 0.9**n for n in range(1, alerts + 1)] + [900] * 2_100
+        group = f"crowded-{alerts}"
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        assert drop_alerts(log_of(spark, [offer(0, 1000), *(offer(1, price) for price in prices)])).count() == alerts
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert 0 < jobs(40) <= jobs(1) + 2
