@@ -1,10 +1,10 @@
 """The fare digest and its sections."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.functions.columns import named
@@ -16,7 +16,7 @@ from farelens.operators.numbering import number_rows, rank_few
 from farelens.operators.ordering import ROW_NUMBER, Ordering, group_limit
 from farelens.operators.trends import TREND_COLUMNS, trend_and_floor
 from farelens.rules import DIGEST_RULES, DigestRules
-from farelens.schemas import FLIGHT, ROUTE
+from farelens.schemas import FLIGHT, ROUTE, SERIES
 from farelens.sources.scratch import materialize
 from farelens.sources.tables import no_rows
 
@@ -63,6 +63,25 @@ class Horizon:
         fares = priced.select(*FLIGHT, "price", *named(offers="1L"))
         return cls(today, rules, current_offers(priced), fares, priced.select(*FLIGHT, "timestamp_utc", "price"))
 
+    @classmethod
+    def condensed(cls, log: DataFrame, today: date, rules: DigestRules = DIGEST_RULES) -> "Horizon":
+        """All three parts from one scan of the log, stored as a row per series and fare, and per flight and run."""
+        fare, run = [*SERIES, "price", "airline", "currency"], [*FLIGHT, "timestamp_utc"]
+        # One number finds a fare's first row in its newest run. A struct would make Spark sort the log.
+        moment = f"CAST(unix_micros(timestamp_utc) AS decimal(18)) * {2**64}"
+        summary = named(
+            of_run="grouping(timestamp_utc) = 0",
+            seen_at="max(timestamp_utc)",
+            low="min(price)",
+            offers="count(*)",
+            row_seq=f"bigint({moment.replace('timestamp_utc', 'max(timestamp_utc)')} - max({moment} - row_seq))",
+        )
+        grouped = offers(departing(log, today, rules.horizon_days)).groupingSets([fare, run], *fare, "timestamp_utc")
+        rows = grouped.agg(*summary).drop("timestamp_utc", "price")
+        rows = materialize(rows.withColumnsRenamed({"seen_at": "timestamp_utc", "low": "price"}), "horizon")
+        fares, history = rows.where("NOT of_run"), rows.where("of_run").select(*run, "price")
+        return cls(today, rules, current_offers(fares), fares.select(*FLIGHT, "price", "offers"), history)
+
 
 def flight_totals(horizon: Horizon) -> DataFrame:
     """Each flight's number of `offers` and the `total` of their prices."""
@@ -107,7 +126,7 @@ def route_medians(horizon: Horizon) -> DataFrame:
 
 def weekday_means(horizon: Horizon) -> DataFrame:
     """Departure weekdays ranked by their mean offer; no rows if there are too few flight dates."""
-    means = _weekdays(horizon.fares.withColumn("total", F.expr("price * offers")), "mean_price")
+    means = _weekdays(horizon.fares, "mean_price")
     ranked = rank_few(means, "mean_price", "weekday", dates_seen="sum(dates)")
     enough = ranked.where(f"dates_seen >= {horizon.rules.min_dates}")
     return enough.select("weekday", "mean_price", *named(position="bigint(position)"))
@@ -115,7 +134,7 @@ def weekday_means(horizon: Horizon) -> DataFrame:
 
 def daily_digest(log: DataFrame, today: date, rules: DigestRules = DIGEST_RULES, brief: bool = False) -> DataFrame:
     """The whole digest of a log, one row per line."""
-    lines = digest_lines(Horizon.of(log, today, rules), brief)
+    lines = digest_lines(Horizon.condensed(log, today, rules), brief)
     if lines is None:
         return empty_digest(log.sparkSession, ever_priced=not offers(log).isEmpty(), rules=rules)
     return lines
@@ -124,22 +143,24 @@ def daily_digest(log: DataFrame, today: date, rules: DigestRules = DIGEST_RULES,
 def digest_lines(horizon: Horizon, brief: bool = False) -> DataFrame | None:
     """The digest's lines, or None if there is no offer. `brief` is the shorter form for chat replies."""
     spark, rules = horizon.fares.sparkSession, horizon.rules
-    flights = materialize(flight_totals(horizon), "flight-totals")
-    seen = coverage(flights).first()
+    seen = _extent(horizon)
     if not seen.offers:
         return None
+    routes = Ordering(ROUTE, [], split=False)
+    if seen.busiest_route > group_limit(spark):
+        routes = Ordering.measured(horizon.fares, ROUTE, weight="offers")
+    runs = replace(routes, keys=FLIGHT, order=["timestamp_utc"])
     current = materialize(cheapest(horizon.current, FLIGHT), "cheapest-by-flight")
     sections = {
         "count": _figure(spark, seen.offers),
         "next_days": cheapest_next_days(current, horizon.today, rules),
         "cheapest_now": cheapest_now(current),
-        "by_route": _with_trend(cheapest_by_route(current), horizon).withColumnRenamed("checks", "n"),
+        "by_route": _with_trend(cheapest_by_route(current), horizon, runs).withColumnRenamed("checks", "n"),
     }
     if seen.routes >= rules.min_routes:
-        routes = Ordering.measured(flights, ROUTE, weight="offers")
         sections["medians"] = exact_median(horizon.fares, routes, "price", "price", weight="offers")
     if seen.flight_dates >= rules.min_dates:
-        sections["weekdays"] = _weekdays(flights, "price")
+        sections["weekdays"] = _weekdays(horizon.fares, "price")
     elif not brief:
         sections["too_few_dates"] = _figure(spark, seen.flight_dates)
     return _assemble(spark, sections, rules, brief, split=seen.routes > group_limit(spark))
@@ -155,6 +176,18 @@ def section_number() -> Column:
     return F.array_position(F.lit(SECTIONS), F.col("section"))
 
 
+def _extent(horizon: Horizon) -> Row:
+    """The numbers that decide on the digest's sections and on their plans."""
+    routes = horizon.fares.groupBy(*ROUTE).agg(*named(offers="sum(offers)", dates="collect_set(flight_date)"))
+    extent = named(
+        offers="sum(offers) FILTER (WHERE pos = 0)",
+        routes="count_if(pos = 0)",
+        flight_dates="size(collect_set(col))",
+        busiest_route="max(offers)",
+    )
+    return routes.select("offers", F.posexplode("dates")).agg(*extent).first()
+
+
 def _assemble(
     spark: SparkSession, sections: dict[str, DataFrame], rules: DigestRules, brief: bool = False, split: bool = False
 ) -> DataFrame:
@@ -171,12 +204,12 @@ def _figure(spark: SparkSession, n: int | None) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.lit(n).cast("bigint").alias("n"))
 
 
-def _with_trend(best: DataFrame, horizon: Horizon) -> DataFrame:
-    trends = trend_and_floor(horizon.history, horizon.rules, flights=best)
+def _with_trend(best: DataFrame, horizon: Horizon, ordering: Ordering | None = None) -> DataFrame:
+    trends = trend_and_floor(horizon.history, horizon.rules, best, ordering)
     return best.join(trends, FLIGHT).select(*FARE_COLUMNS, *TREND_COLUMNS)
 
 
-def _weekdays(totals: DataFrame, name: str) -> DataFrame:
-    days = totals.groupBy("flight_date").agg(*named(total="sum(total)", offers="sum(offers)"))
+def _weekdays(fares: DataFrame, name: str) -> DataFrame:
+    days = fares.groupBy("flight_date").agg(*named(total="sum(price * offers)", offers="sum(offers)"))
     weekdays = days.groupBy(weekday_name().alias("weekday"))
     return weekdays.agg(*named(**{name: "sum(total) / sum(offers)"}, dates="count(*)"))

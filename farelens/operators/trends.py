@@ -54,9 +54,14 @@ def describe_trend(states: DataFrame) -> DataFrame:
     return states.select(*kept, *described)
 
 
-def trend_and_floor(log: DataFrame, rules: DigestRules = DIGEST_RULES, flights: DataFrame | None = None) -> DataFrame:
+def trend_and_floor(
+    log: DataFrame,
+    rules: DigestRules = DIGEST_RULES,
+    flights: DataFrame | None = None,
+    ordering: Ordering | None = None,
+) -> DataFrame:
     """One row per flight of the log, or per flight listed in `flights`."""
-    ordering = Ordering.by_run(log, FLIGHT)
+    ordering = ordering or Ordering.by_run(log, FLIGHT)
     checks = check_prices(log, FLIGHT)
     if flights is not None:
         checks = ordering.join(checks, flights.select(*FLIGHT), "left_semi")

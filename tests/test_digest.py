@@ -63,3 +63,18 @@ def test_rerunning_a_date_replaces_only_that_date(spark, store):
     backfill_digests(store, log_of(spark, [offer(0, 7, origin="CCC")]), day(-1), day(-1))
     history = values(store.read(DIGEST_HISTORY), "digest_date", "price")
     assert history == [(day(-2), 10), (day(-1), 7), (day(0), 10)]
+
+
+def test_the_log_is_scanned_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    rows = [offer(at, 9 + at, origin=origin, flight_date=day(at % 3)) for at in range(9) for origin in "AB"]
+    log = log_of(spark, rows)
+    lines = daily_digest(log.mapInArrow(counted, log.schema), TODAY)
+    assert {"next_days", "by_route", "medians", "weekdays"} <= set(values(lines, "section"))
+    assert reads.value == 18
