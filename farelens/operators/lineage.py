@@ -1,86 +1,121 @@
 """Follow individual flights through a series' checks, although pages show no flight number.
 
-A flight never changes airline, so each airline's offers are followed on their own. While an airline lists
-as many distinct prices as when last seen, they are linked in price order. When the number changes, old and
-new prices are linked if each is the other's nearest, and the rest have gone or are new.
+A flight never changes airline, so each airline's offers are compared with those that it listed when last seen.
+Equal prices are the same flight. Of the rest, an old and a new price survive together if each is the other's
+nearest, or else if they hold the same place from the top, within a tolerance either way. The survivors are linked
+in price order; the others have gone or are new.
 
-A *spell* is a time in which an airline lists equally many prices, and a *strand* is one price rank through
-a spell. A flight is a chain of strands.
+A *strand* is a stretch in which a flight keeps its price rank within its airline. A flight is a chain of strands.
 """
 
 from dataclasses import replace
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelens.functions.columns import named
-from farelens.operators.checks import positive_offers
+from farelens.operators.checks import offers
 from farelens.operators.components import connected_components
 from farelens.operators.ordering import ROW_NUMBER, Earlier, Lag, Ordering, Running
 from farelens.schemas import CHECK, ROUTE, SERIES
 from farelens.sources.scratch import materialize
 
 _AIRLINE = [*SERIES, "airline"]
+# How far a fare may move between two checks, as a share of the lower price: to its nearest, and by rank alone.
+_NEAR_TOLERANCE = 0.25
+_RANK_TOLERANCE = 0.6
 
 
 def offer_lineage(log: DataFrame) -> DataFrame:
-    """One row per distinct positive offer of a check; equal offers cannot be told apart and count as `copies`.
+    """One row per offer. Equal offers are different flights, and keep their order from check to check.
 
     `flight_id` is the `row_seq` at which the flight was first seen, and `event` compares it with its last
     sighting. Where a check's lowest price differs from the check before, its cheapest offer has that
     `previous_low` and the `cause`: 'repriced_up', 'repriced_down', 'sold_out' or 'cheaper_flight'.
     """
-    listings = positive_offers(log).groupBy(*CHECK, "airline", "price")
-    listings = listings.agg(*named(row_seq="min(row_seq)", copies="count(*)"))
-    return Ordering.measured(log, SERIES, ["timestamp_utc", "price", "row_seq"]).apply(listings, _follow_flights)
+    priced = offers(log).select("row_seq", *CHECK, "airline", "price")
+    return Ordering.measured(log, SERIES, ["timestamp_utc", "price", "row_seq"]).apply(priced, _follow_flights)
 
 
 def fare_change_causes(lineage: DataFrame) -> DataFrame:
-    """Per route and cause, how often the lowest price moved and by what percentage on average."""
-    moves = named(changes="count(*)", mean_change_pct="(exp(avg(ln(price / previous_low))) - 1) * 100")
+    """Per route and cause, how often the lowest price moved and by what percentage on average, zeros aside."""
+    moves = named(changes="count(*)", mean_change_pct="(exp(avg(ln(try_divide(price, previous_low)))) - 1) * 100")
     return lineage.where("cause IS NOT NULL").groupBy(*ROUTE, "cause").agg(*moves)
 
 
-def _follow_flights(listings: DataFrame, by_series: Ordering) -> DataFrame:
-    traced = materialize(_with_strands(listings, by_series), "strands")
-    joined = connected_components(_strand_links(traced, by_series)).withColumnRenamed("node", "strand")
-    flights = traced.join(joined, "strand", "left").withColumn("flight_id", F.expr("coalesce(root, strand).row_seq"))
-    return _explain_changes(flights.drop("spell", "strand", "root"), by_series)
-
-
-def _with_strands(listings: DataFrame, by_series: Ordering) -> DataFrame:
-    """Add the `spell`, the `strand` (named after its first row) and whether the row is its check's `lowest`."""
-    rows = by_series.scan(listings, time_before=Lag("timestamp_utc"))
-    by_price = replace(by_series, keys=[*_AIRLINE, "timestamp_utc"], order=["price"])
-    rows = by_price.scan(by_price.reversed().scan(rows, from_top=ROW_NUMBER), rank=ROW_NUMBER)
-    rows = rows.select("*", *named(listed="rank + from_top - 1", lowest="NOT time_before <=> timestamp_utc"))
-
-    by_airline = replace(by_series, keys=_AIRLINE, order=["timestamp_utc", "price"])
-    rows = by_airline.scan(rows, listed_before=Lag("listed"), seen_before=Lag("timestamp_utc"))
-    opening = "if(listed <=> listed_before, NULL, struct(timestamp_utc AS start, seen_before AS follows))"
-    rows = by_airline.scan(rows, spell=Running("max", opening))
-    by_strand = replace(by_series, keys=[*_AIRLINE, "spell", "rank"], order=["timestamp_utc"])
-    rows = by_strand.scan(rows, strand=Running("min", "struct(timestamp_utc, row_seq)"))
-    return rows.select(*listings.columns, "lowest", "spell", "strand")
-
-
-def _strand_links(traced: DataFrame, by_series: Ordering) -> DataFrame:
-    """Join strands across a change in number. With both sides in price order, only neighbours can match."""
-    rows = traced.withColumn("lane", F.struct(*_AIRLINE))
-    # The first rows of a spell meet the last rows of the spell before under the time of the latter.
-    meeting = ["lane", "timestamp_utc"]
-    heads = rows.where("timestamp_utc = spell.start AND spell.follows IS NOT NULL")
-    heads = heads.select("lane", "price", "strand", *named(timestamp_utc="spell.follows", new="true"))
-    tails = rows.join(heads, meeting, "left_semi").select(*meeting, "price", "strand", *named(new="false"))
-
-    by_price = replace(by_series, keys=meeting, order=["price", "new"])
-    merged = by_price.scan(tails.unionByName(heads), below=Lag("struct(price, new, strand)"))
-    # A gap lies between an old price and a new one. Of two gaps that share a price, the smaller wins.
-    gaps = merged.where("new != below.new").withColumn("gap", F.expr("struct(price / below.price AS size, price)"))
-    gaps = by_price.scan(gaps, lower=Lag("struct(gap, strand AS shared)"))
-    gaps = by_price.reversed().scan(gaps, upper=Lag("struct(gap, below.strand AS shared)"))
-    beaten = "(lower.shared = below.strand AND lower.gap < gap) OR (upper.shared = strand AND upper.gap < gap)"
-    return gaps.where(f"({beaten}) IS NOT TRUE").select(*named(a="below.strand", b="strand"))
+def _follow_flights(priced: DataFrame, by_series: Ordering) -> DataFrame:
+    linked = _with_predecessors(_sightings(priced, by_series), by_series)
+    opening = Running("max", "if(predecessor.rank = rank, NULL, struct(timestamp_utc, row_seq))")
+    by_rank = replace(by_series, keys=[*_AIRLINE, "rank"], order=["timestamp_utc"])
+    traced = materialize(by_rank.scan(linked, strand=opening), "strands")
+
+    moved = traced.where("predecessor.rank != rank").select(*named(row_seq="predecessor.row_seq", b="strand"))
+    joined = connected_components(moved.join(traced.select("row_seq", *named(a="strand")), "row_seq"))
+    flights = traced.join(joined.withColumnRenamed("node", "strand"), "strand", "left")
+    flights = flights.select(*priced.columns, "lowest", *named(flight_id="coalesce(root, strand).row_seq"))
+    return _explain_changes(flights, by_series)
+
+
+def _sightings(priced: DataFrame, by_series: Ordering) -> DataFrame:
+    """Add the airline's `sighting`, the offer's price `rank` in it, and whether it is its check's `lowest`."""
+    rows = by_series.scan(priced, time_before=Lag("timestamp_utc"))
+    rows = replace(by_series, keys=[*_AIRLINE, "timestamp_utc"], order=["price", "row_seq"]).scan(rows, rank=ROW_NUMBER)
+    rows = replace(by_series, keys=_AIRLINE).scan(rows, sighting=Running("sum", "int(rank = 1)"))
+    return rows.select(*priced.columns, "rank", "sighting", *named(lowest="NOT time_before <=> timestamp_utc"))
+
+
+def _with_predecessors(sightings: DataFrame, by_series: Ordering) -> DataFrame:
+    """Add the `row_seq` and `rank` of the offer's `predecessor` in the sighting before, if it has one.
+
+    Every offer goes to two meetings: as `new` with the sighting before it, and as old with the one after it.
+    """
+
+    def meetings(*keys: str, order: tuple[str, ...] = ("price", "row_seq")) -> Ordering:
+        return replace(by_series, keys=[*_AIRLINE, "meeting", *keys], order=order)
+
+    rows = sightings.selectExpr("*", "stack(2, true, sighting - 1, false, sighting) AS (new, meeting)")
+    rows = _mark_equal(rows, meetings("price", order=("new", "row_seq")))
+    rows = _mark_nearest(rows, meetings("equal"))
+    rows = meetings("survives", "new").reversed().scan(rows, place=ROW_NUMBER)
+    rows = _mark_ranked(rows, meetings("survives", "place", order=("new",))).drop("place")
+
+    rows = rows.withColumn("lane", F.expr("struct(survives, if(equal, price, NULL) AS price)"))
+    rows = meetings("lane", "new").scan(rows, seat=ROW_NUMBER)
+    predecessor = Lag("if(survives, struct(row_seq, rank), NULL)")
+    rows = meetings("lane", "seat", order=("new",)).scan(rows, predecessor=predecessor)
+    return rows.where("new").select(*sightings.columns, "predecessor")
+
+
+def _mark_equal(rows: DataFrame, same_price: Ordering) -> DataFrame:
+    """`equal`: the n-th offer at a price, if the other side has at least n at that price. Old ones come first."""
+    counted = same_price.scan(rows, olds=Running("sum", "int(NOT new)"), news=Running("sum", "int(new)"))
+    counted = same_price.reversed().scan(counted, news_ahead=Running("sum", "int(new)"))
+    return counted.select(*rows.columns, *named(equal="if(new, news <= olds, olds <= news_ahead)"))
+
+
+def _mark_nearest(rows: DataFrame, by_price: Ordering) -> DataFrame:
+    """`survives`: also the ends of each gap between an old and a new price that is less than the gaps beside it."""
+    offer = "struct(price, new)"
+    lined = by_price.scan(rows, below=Lag(offer), far_below=Lag(offer, 2))
+    lined = by_price.reversed().scan(lined, above=Lag(offer), far_above=Lag(offer, 2))
+    line = ["far_below", "below", offer, "above", "far_above"]
+    gaps = [f"if({a}.new != {b}.new, {_move(f'{a}.price', f'{b}.price')}, double('inf'))" for a, b in pairwise(line)]
+    least = [
+        f"({gap} < {lower} AND {gap} <= least({upper}, {_NEAR_TOLERANCE}D))"
+        for lower, gap, upper in (gaps[:3], gaps[1:])
+    ]
+    return lined.select(*rows.columns, *named(survives=" OR ".join(["equal", *least])))
+
+
+def _mark_ranked(rows: DataFrame, same_place: Ordering) -> DataFrame:
+    paired = same_place.reversed().scan(same_place.scan(rows, old_price=Lag("price")), new_price=Lag("price"))
+    near = f"survives OR {_move('price', 'coalesce(old_price, new_price)')} <= {_RANK_TOLERANCE}D"
+    return paired.withColumn("survives", F.expr(near)).select(*rows.columns)
+
+
+def _move(price: str, other: str) -> str:
+    return f"coalesce(try_divide(abs({price} - {other}), least(abs({price}), abs({other}))), double('inf'))"
 
 
 def _explain_changes(flights: DataFrame, by_series: Ordering) -> DataFrame:
@@ -105,4 +140,4 @@ def _explain_changes(flights: DataFrame, by_series: Ordering) -> DataFrame:
             WHEN price < last_low.price THEN if(previous_check = check_no - 1, 'repriced_down', 'cheaper_flight')
         END""",
     )
-    return rows.select("row_seq", *CHECK, "airline", "price", "copies", "flight_id", "previous_price", *explained)
+    return rows.select("row_seq", *CHECK, "airline", "price", "flight_id", "previous_price", *explained)

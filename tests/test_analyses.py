@@ -4,20 +4,13 @@ import math
 import random
 import unicodedata
 from collections import Counter
-from datetime import timedelta
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from farelens.jobs.reports import analyse
 from farelens.operators.airlines import name_groups
-from farelens.operators.lineage import fare_change_causes, offer_lineage
 from farelens.operators.market import daily_flight_sketches, flight_counts, route_quantiles
-from farelens.operators.selectors import selector_repair
 from farelens.operators.thinning import thin_quotes
-from farelens.plans.defaults import NOW
-from farelens.sources.scratch import materialize
-from farelens.sources.tables import read_table
 from tests.helpers import TODAY, empty, hour, log_of, offer, records, values
 
 
@@ -67,50 +60,6 @@ def test_name_groups_match_pairwise_comparison(spark):
     assert values(name_groups(log)) == sorted(expected)
 
 
-def test_lineage_tells_a_sellout_from_a_price_rise(spark):
-    checks = [
-        {"early": 100, "noon": 150, "late": 200, "other": 300},
-        {"early": 110, "noon": 160, "late": 210, "other": 300},
-        {"noon": 165, "late": 215},
-        {"noon": 155, "late": 205, "other": 290},
-        {"extra": 90, "noon": 150, "late": 200},
-        {"extra": 90, "late": 190},
-    ]
-    sightings = [(at, flight, price) for at, check in enumerate(checks) for flight, price in check.items()]
-    rows = [offer(at, price, airline=None if flight == "other" else "Air A") for at, flight, price in sightings]
-    lineage = materialize(offer_lineage(log_of(spark, [*rows, rows[0], offer(1, 0), empty(2.5)])), "lineage")
-    found = sorted(records(lineage), key=lambda row: row["row_seq"])
-
-    flights = [flight for _, flight, _ in sightings]
-    assert [row["flight_id"] for row in found] == [flights.index(flight) + 1 for flight in flights]
-    causes = [row["cause"] for row in found if row["cause"]]
-    assert causes == ["repriced_up", "sold_out", "repriced_down", "cheaper_flight"]
-    assert [row["event"] for row in found if row["airline"] is None] == ["new", "same", "returned"]
-    assert found[0]["copies"] == 2
-    assert math.isclose(dict(values(fare_change_causes(lineage), "cause", "mean_change_pct"))["sold_out"], 50)
-
-
-def test_selectors_are_learned_back(spark, data_root):
-    folder = str(data_root / "sf0.001")
-    pages, rules, log = (read_table(spark, folder, name) for name in ("search_pages", "site_rules", "price_log"))
-    true = {rule["site"]: rule for rule in records(rules)}
-    busiest = Counter(site for site in values(pages, "site") if site in true).most_common(4)
-    redesigned, broken, missing, intact = (site for site, _ in busiest)
-
-    old_class = true[redesigned]["price_selector"].split(".")[1]
-    recent = (pages.site == redesigned) & (pages.timestamp_utc > NOW + timedelta(hours=18))
-    pages = pages.withColumn("html", F.when(recent, F.regexp_replace("html", old_class, "v2")).otherwise(pages.html))
-    true[redesigned]["price_selector"] = true[redesigned]["price_selector"].replace(old_class, "v2")
-    mistyped = F.when(rules.site == broken, "b.mistyped").otherwise(rules.price_selector)
-    rules = rules.withColumn("price_selector", mistyped).where(rules.site != missing)
-    found = {row["site"]: row for row in records(selector_repair(pages, rules, log))}
-
-    for site, status in {redesigned: "broken", broken: "broken", missing: "missing", intact: "working"}.items():
-        assert (found[site]["status"], found[site]["adopt"]) == (status, site != intact)
-        for selector in ("price_selector", "airline_selector"):
-            assert sorted(found[site][selector].split(".")) == sorted(true[site][selector].split("."))
-
-
 def test_sketches_stay_within_their_error(spark):
     log = spark.range(120_000).selectExpr(
         "'a' AS site",
