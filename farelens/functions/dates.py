@@ -10,6 +10,7 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIMESTAMP = rf"\A({_DATE})[T ](\d\d:\d\d)(:\d\d(?:[.,]\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?\z"
+_BASIC_TIMESTAMP = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(?!:)"
 
 # The arithmetic Persian calendar has 8 leap years in every cycle of 33.
 _CYCLE_YEARS = 33
@@ -48,8 +49,11 @@ def parse_date(text: Column | str) -> Column:
 
 
 def parse_timestamp(text: Column | str) -> Column:
-    """An ISO-8601 date and time, else null. A time without an offset is UTC."""
-    day, minute, second, offset = (F.regexp_extract(column(text), _TIMESTAMP, part) for part in (1, 2, 3, 4))
+    """An ISO-8601 date and time, in the extended or the basic form, else null. Without an offset it is UTC."""
+    text = column(text)
+    separated = F.regexp_replace(F.regexp_replace(text, _BASIC_TIMESTAMP, "$1-$2-$3T$4:$5"), r"\A.{16}(?=\d)", "$0:")
+    extended = F.when(text.rlike(_BASIC_TIMESTAMP), separated).otherwise(text)
+    day, minute, second, offset = (F.regexp_extract(extended, _TIMESTAMP, part) for part in (1, 2, 3, 4))
     second = F.when(second == "", ":00").otherwise(F.translate(second, ",", "."))
     offset = F.when(offset == "", "Z").otherwise(offset)
     return F.when(day != "", F.concat(day, F.lit("T"), minute, second, offset).try_cast("timestamp"))

@@ -220,8 +220,9 @@ def price_floor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def digest_report(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
-    """The text of the digest in the brief form that the chat gets."""
-    return digest.daily_digest(_log(spark, data_dir), today, brief=True).select("section", "position", "line")
+    """The text of the digest in the brief form that the chat gets. A missing log is reported as having no prices."""
+    log = read_table(spark, data_dir, "price_log", missing_ok=True)
+    return digest.daily_digest(log, today, brief=True).select("section", "position", "line")
 
 
 def price_summary(spark: SparkSession, data_dir: str) -> DataFrame:

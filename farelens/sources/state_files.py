@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from farelens.functions.columns import bind, named
 from farelens.functions.dates import parse_date
-from farelens.functions.prices import parse_decimal
 from farelens.functions.strict_json import parse_json
 from farelens.schemas import SERIES
 from farelens.sources.files import Location
@@ -15,6 +14,8 @@ from farelens.sources.tables import no_rows
 from farelens.sources.uploads import upload_id
 
 _ENTRIES = "map<string, string>"
+# How Spark gives back a JSON number. One too large for a double has become an infinity, in quotes but unmarked.
+_NUMBER = r'\A-?\d[\d.eE+-]*\z|(?<=\A")-?Infinity(?="\z)'
 
 
 def read_state_entries(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,7 +31,7 @@ def read_state_entries(spark: SparkSession, folder: str) -> DataFrame:
     entries = (
         listed.where("rejected OR key IS NOT NULL")
         .groupBy("file", "saved_at", "rejected", *named(key="substr(key, 2)"))
-        .agg(F.max_by(parse_decimal("value"), "pos").alias("last_sent_price"))
+        .agg(F.max_by(F.regexp_extract("value", _NUMBER, 0).try_cast("double"), "pos").alias("last_sent_price"))
         .withColumn("pieces", F.split("key", r"\|"))
     )
     series = {name: F.expr(f"nullif(get(pieces, {place}), '')") for place, name in enumerate(SERIES)}
@@ -48,7 +49,8 @@ def write_state_files(state: DataFrame, folder: str, entries_per_file: int = 10_
     """Export the state as files of one JSON object each, with about `entries_per_file` series."""
     files = max(math.ceil(state.count() / entries_per_file), 1)
     member = f"to_json(map(concat_ws('|', {', '.join(SERIES)}), last_sent_price))"
-    lines = F.sort_array(F.collect_list(F.regexp_replace(F.expr(member), r"\A\{|\}\z", "")))
+    numeric = F.regexp_replace(F.expr(member), r'"(-?)Infinity"\}\z', "$1\\1e999}")
+    lines = F.sort_array(F.collect_list(F.regexp_replace(numeric, r"\A\{|\}\z", "")))
     document = F.concat(F.lit("{\n  "), F.array_join(lines, ",\n  "), F.lit("\n}")).alias("document")
     documents = state.groupBy(F.pmod(F.xxhash64(*SERIES), F.lit(files))).agg(document)
     documents.select("document").write.option("maxRecordsPerFile", 1).text(folder)

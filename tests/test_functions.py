@@ -43,6 +43,8 @@ def test_times_without_an_offset_are_utc(spark):
         "2025-03-01T12:00:00.5": noon.replace(microsecond=500_000),
         **dict.fromkeys(["2025-03-01T12:00", "2025-03-01 12:00:00Z", "2025-03-01T15:30:00+03:30"], noon),
         **dict.fromkeys(["2025-03-01T07:00:00-0500", "2025-03-01T14:00+02"], noon),
+        **dict.fromkeys(["20250301T120000Z", "20250301T1200", "20250301T153000.0+0330"], noon),
+        **dict.fromkeys(["20250301", "20250301T12000", "20250301T1200:00", "20250230T120000"]),
         **dict.fromkeys(["2025-03-01", "yesterday", "now", "2025-02-30T12:00:00", "2025-03-01T25:00:00", "12:00:00"]),
     }
     assert parsed(spark, parse_timestamp, expected) == expected
