@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelens import schemas
 from farelens.jobs import collector, interchange, reports
-from farelens.jobs.log import adopt_log, compact_log, compact_run_tables, open_log
+from farelens.jobs.log import adopt_log, compact_log, compact_run_tables, open_horizon, open_log
+from farelens.jobs.repair import repair_log
 from farelens.jobs.tables import SIGNAL_STATE
 from farelens.operators.digest import daily_digest, section_number
 from farelens.plans.collection import plan_searches
 from farelens.session import build_session
 from farelens.sources.csv_log import write_csv_log
+from farelens.sources.files import Location
 from farelens.sources.state_files import write_state_files
 from farelens.sources.store import Store
 from farelens.sources.tables import read_parquet
@@ -51,11 +53,20 @@ def collect(spark: SparkSession, store: str, pages: str, site_rules: str) -> Non
     collector.collect(Store(spark, store), read_parquet(spark, pages, schemas.SEARCH_PAGES), rules)
 
 
+def repair(spark: SparkSession, store: str, pages: str, site_rules: str) -> None:
+    """Read ingested pages again where their site's rule had stopped matching, and print the selectors learned."""
+    rules = read_parquet(spark, site_rules, schemas.SITE_RULES)
+    reread = repair_log(Store(spark, store), read_parquet(spark, pages, schemas.SEARCH_PAGES), rules)
+    for site, price, airline, count in reread.groupBy(*reread.columns[1:]).count().orderBy("site").toLocalIterator():
+        print(f"{site}: {count} pages read with {price} and {airline}")
+
+
 def digest(
     spark: SparkSession, store: str, log: str | None = None, today: date | None = None, show: bool = False
 ) -> None:
     """Write the day's digest of the store's own log, or of another, to the digest outbox."""
-    lines = reports.publish_digest(Store(spark, store), open_log(spark, log or store), today or utc_today())
+    today = today or utc_today()
+    lines = reports.publish_digest(Store(spark, store), open_horizon(spark, log or store, today), today)
     if show:
         for row in lines.orderBy(section_number(), "position").select("line").toLocalIterator():
             print(row.line)
@@ -67,9 +78,9 @@ def analyse(spark: SparkSession, log: str, out: str) -> None:
 
 
 def import_csv(spark: SparkSession, store: str, files: str) -> None:
-    """Merge CSV logs into the store's log."""
-    target = Store(spark, store)
-    interchange.merge_logs(target, interchange.import_csv_logs(spark, files, target.new_folder("imports")).accepted)
+    """Bring exports and collectors' CSV logs into the store's log, and print what became of their records."""
+    for outcome, records in interchange.load_csv_folder(Store(spark, store), files).items():
+        print(f"{outcome}: {records}")
 
 
 def export_csv(spark: SparkSession, log: str, out: str) -> None:
@@ -139,7 +150,7 @@ def watch_chat(spark: SparkSession, store: str, inbox: str, log: str, chat_id: s
     """Write replies to arriving chat commands, from the log as it is when they arrive."""
 
     def fresh_digest() -> DataFrame:
-        return daily_digest(open_log(spark, log), utc_today(), brief=True)
+        return daily_digest(open_horizon(spark, log, today := utc_today()), today, brief=True)
 
     updates = read_arrivals(spark, inbox, schemas.CHAT_UPDATES)
     start_chat_replies(updates, Store(spark, store), chat_id, fresh_digest, every).awaitTermination()
@@ -148,17 +159,22 @@ def watch_chat(spark: SparkSession, store: str, inbox: str, log: str, chat_id: s
 def query(spark: SparkSession, name: str, tables: str, out: str | None = None) -> None:
     """Run a ready-made query, such as digests.route_digest, and write it or show its first rows."""
     module, _, function = name.partition(".")
-    result = getattr(import_module(f"farelens.plans.{module}"), function)(spark, tables)
-    if out:
-        result.write.parquet(out)
-    else:
-        result.show(truncate=60)
+    run = getattr(import_module(f"farelens.plans.{module}"), function)
+    if not out:
+        run(spark, tables).show(truncate=60)
+        return
+    if Location(spark, out).exists():
+        raise SystemExit(f"{out} exists already")
+    # Tables and models that the query stores are kept beside its result, where readers of that skip them.
+    stored = {"out": f"{out}/_stored"} if "out" in inspect.signature(run).parameters else {}
+    run(spark, tables, **stored).write.mode("append").parquet(out)
 
 
 COMMANDS: list[Callable[..., None]] = [
     plan,
     adopt,
     collect,
+    repair,
     digest,
     analyse,
     import_csv,

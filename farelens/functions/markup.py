@@ -6,7 +6,7 @@ Pages must be as a browser serialises them: lower-case tags, double-quoted attri
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from farelens.functions.columns import bind, named
+from farelens.functions.columns import bind, column, named
 from farelens.functions.text import replace_each, strip
 
 # Entities in serialised text. The ampersand comes last so that nothing is decoded twice.
@@ -25,6 +25,7 @@ _UP_TO_CLASSES = r'(?:\s++(?!class=)[^\s=>]++(?:="[^"]*+")?+)*+\s++class="'
 
 # Matches inside a match are few, so an element's end is sought this many matches ahead before the whole page.
 _NEARBY_MATCHES = 4
+_OWN_TAG_DEPTH = 8
 
 
 def select_texts(html: Column, selector: Column) -> Column:
@@ -51,8 +52,11 @@ def select_texts(html: Column, selector: Column) -> Column:
     return bind(_cut_before(html, matching_tag), texts)
 
 
-def classed_leaves(html: Column) -> Column:
-    """The `tag`, sorted `classes` and `text` of the elements with classes that hold no element of their name."""
+def classed_elements(html: Column | str) -> Column:
+    """The `tag`, sorted `classes` and `text` of the elements that have classes.
+
+    Those in which their own tag nests more than `_OWN_TAG_DEPTH` deep are a page's layout, and are left out.
+    """
 
     def describe(element: Column) -> Column:
         classes = F.split(F.regexp_extract(element, rf'\A<[^\s/>]++{_UP_TO_CLASSES}([^"]*+)', 1), r"\s+")
@@ -63,9 +67,13 @@ def classed_leaves(html: Column) -> Column:
         )
         return F.struct(*parts)
 
-    visible = F.regexp_replace(html, f"(?s){_COMMENT}|{_RAW_TEXT}", "")
-    classed_leaf = rf"(?s)(?=<[^\s/>]++{_UP_TO_CLASSES})(?=({_leaf_element()})){_ANY_TAG}"
-    return F.transform(F.regexp_extract_all(visible, F.lit(classed_leaf)), describe)
+    content = other = rf"(?:[^<]++|(?!</?\k<name>{_NAME_ENDS})(?:{_ANY_TAG}|<))*+"
+    for _ in range(_OWN_TAG_DEPTH):
+        content = rf"{other}(?:<\k<name>{_TAG_REST}{content}</\k<name>>{other})*+"
+    element = rf"<(?<name>[a-z][^\s/>]*+){_TAG_REST}{content}</\k<name>>"
+    visible = F.regexp_replace(column(html), f"(?s){_COMMENT}|{_RAW_TEXT}", "")
+    classed = rf"(?s)(?!<(?:{VOID_TAGS})\s)(?=<[^\s/>]++{_UP_TO_CLASSES})(?=({element})){_ANY_TAG}"
+    return F.transform(F.regexp_extract_all(visible, F.lit(classed)), describe)
 
 
 def _content_before(boundary: str) -> str:

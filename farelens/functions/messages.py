@@ -8,6 +8,7 @@ from farelens.functions.text import escape_html
 
 HELP_REPLY = "Send /check for the current fare digest, or /help for this list."
 WAIT_REPLY = "Looking up the latest fares."
+ERROR_REPLY = "The fare digest could not be built: "
 
 
 def money(amount: Column | str) -> Column:

@@ -4,7 +4,8 @@ All of a delivery's outputs are published together. So a signal is never saved a
 a delivery that stopped halfway is simply made again, and a repeated one changes nothing. Deliver runs
 whole, since a run's health and its cheapest prices are judged when it arrives.
 
-The collector keeps a few recent checks per series, so a run that comes on time never reads the log.
+The collector keeps a few recent checks per series, and a delivery reads, judges and writes only those of its own
+series. The log is read once for each flight date, and after that only for series whose check comes late.
 """
 
 from datetime import date
@@ -15,15 +16,19 @@ from pyspark.sql import functions as F
 from farelens.functions.columns import named
 from farelens.jobs.ingest import Ingested, stage_ingest
 from farelens.jobs.log import LAST_ROW_SEQ, whole_log
-from farelens.jobs.tables import FAILURE_REPORT, OUTBOX, RECENT_CHECKS, SIGNAL_STATE, departure_months
+from farelens.jobs.tables import FAILURE_REPORT, OUTBOX, RECENT_CHECKS, SIGNAL_STATE
 from farelens.operators.health import error_sample
 from farelens.operators.joins import skew_join
 from farelens.operators.ordering import Ordering
 from farelens.operators.outbox import condensed_history, full_history, last_signalled, run_messages
 from farelens.rules import ALERT_RULES, AlertRules
+from farelens.schemas import SERIES
 from farelens.sources.scratch import materialize, scratch_scope
 from farelens.sources.store import Snapshot, Store, Update
 
+# Marks that begin with this name the flight dates for which the recent checks are complete.
+_CONDENSED = "condensed_"
+
 
 def collect(store: Store, pages: DataFrame, site_rules: DataFrame, rules: AlertRules = ALERT_RULES) -> None:
     """Process one delivery of pages. Messages are written to the outbox; sending them is up to the reader."""
@@ -37,19 +42,16 @@ def stage_delivery(update: Update, pages: DataFrame, site_rules: DataFrame, rule
     added = stage_ingest(update, pages, site_rules)
     if added is None:
         return
-    first_date = min(added.flight_dates[0], added.first_run.date())
-    history = materialize(_history(update, added, first_date, log_end, rules), "history")
+    history = materialize(_history(update, added, _take_up_dates(update, added, log_end, rules)), "history")
     ordering = Ordering.by_run(history)
-    update.replace(RECENT_CHECKS, condensed_history(history, ordering, rules))
-    update.marks.update(
-        recent_log_end=update.marks[LAST_ROW_SEQ], recent_from=first_date.toordinal(), recent_depth=rules.min_checks
-    )
+    recent = named(recent="collect_list(struct(timestamp_utc, price, checks))")
+    update.upsert(RECENT_CHECKS, condensed_history(history, ordering, rules).groupBy(*SERIES).agg(*recent))
 
-    periods = departure_months(added.flight_dates)
-    messages = run_messages(history, ordering, added.rows, added.errors, update.read(SIGNAL_STATE, periods), rules)
+    sent = update.lookup(SIGNAL_STATE, added.rows)
+    messages = run_messages(history, ordering, added.rows, added.errors, sent, rules)
     earlier = update.read(OUTBOX).where(F.col("timestamp_utc") >= added.first_run)
     stored = update.append(OUTBOX, _addressed(messages, earlier))
-    update.upsert(SIGNAL_STATE, last_signalled(stored).withColumn("file_id", F.lit(None)), periods)
+    update.upsert(SIGNAL_STATE, last_signalled(stored).withColumn("file_id", F.lit(None)))
     update.append(FAILURE_REPORT, error_sample(added.errors))
 
 
@@ -70,22 +72,36 @@ def run_totals(tables: Snapshot, runs: DataFrame) -> DataFrame:
     return events.groupBy("timestamp_utc").agg(*counts).where("asked").drop("asked")
 
 
-def _history(update: Update, added: Ingested, first_date: date, log_end: int, rules: AlertRules) -> DataFrame:
-    """The old and new checks of the flights from `first_date` on.
+def _take_up_dates(update: Update, added: Ingested, log_end: int, rules: AlertRules) -> list[date]:
+    """The delivery's flight dates that have no recent checks yet. They are marked as having them from now on.
 
-    The recent checks kept by the last delivery serve if they are deep enough, nothing else has been logged
-    since, and the new runs follow them. Otherwise, as for a late run, those flights are read from the log.
+    All marks lapse if something else has written to the log, or if the rules look further back than before.
     """
-    wanted = F.col("flight_date") >= first_date
-    recent = update.read(RECENT_CHECKS).where(wanted)
-    if (
-        update.marks.get("recent_log_end") == log_end
-        and update.marks["recent_from"] <= first_date.toordinal()
-        and update.marks["recent_depth"] >= rules.min_checks
-        and recent.where(F.col("timestamp_utc") >= added.first_run).isEmpty()
-    ):
-        return recent.unionByName(full_history(added.rows))
-    return full_history(whole_log(update).where(wanted))
+    marks = update.marks
+    trusted = marks.get("recent_log_end") == log_end and marks["recent_depth"] >= rules.min_checks
+    oldest = f"{_CONDENSED}{min(added.flight_dates[0], added.first_run.date())}"
+    for name in [name for name in marks if name.startswith(_CONDENSED) and (name < oldest or not trusted)]:
+        del marks[name]
+    new_dates = [day for day in added.flight_dates if f"{_CONDENSED}{day}" not in marks]
+    marks.update({f"{_CONDENSED}{day}": 1 for day in new_dates})
+    marks.update(recent_log_end=marks[LAST_ROW_SEQ], recent_depth=rules.min_checks)
+    return new_dates
+
+
+def _history(update: Update, added: Ingested, new_dates: list[date]) -> DataFrame:
+    """The old and new checks of the delivery's series, and of all others on its `new_dates`."""
+    history = full_history(whole_log(update, new_dates))
+    if len(new_dates) == len(added.flight_dates):
+        return history
+    arrived = materialize(full_history(added.rows.where(~F.col("flight_date").isin(new_dates))), "new-checks")
+    known = materialize(update.lookup(RECENT_CHECKS, arrived), "known-checks")
+    overtaken = skew_join(arrived, known, SERIES).where("timestamp_utc <= array_max(recent.timestamp_utc)")
+    late = overtaken.select(*SERIES).distinct()
+    resumed = known.select(*SERIES, F.inline("recent")).unionByName(arrived)
+    if late_dates := late.agg(F.collect_set("flight_date")).first()[0]:
+        reread = skew_join(full_history(whole_log(update, late_dates)), late, SERIES, "left_semi")
+        resumed = skew_join(resumed, late, SERIES, "left_anti").unionByName(reread)
+    return history.unionByName(resumed)
 
 
 def _addressed(messages: DataFrame, outbox: DataFrame) -> DataFrame:

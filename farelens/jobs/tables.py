@@ -1,8 +1,6 @@
 """The tables that jobs and streams keep in a store."""
 
-from collections.abc import Iterable
 from dataclasses import replace
-from datetime import date
 
 from farelens.operators.digest import DIGEST_SCHEMA
 from farelens.schemas import (
@@ -17,24 +15,26 @@ from farelens.schemas import (
 )
 from farelens.sources.store import Table
 
+_MONTH_OF_DEPARTURE = "trunc(flight_date, 'month')"
 
-def _per_series(name: str, schema: str) -> Table:
+
+def _per_series(name: str, schema: str, present: str = "true") -> Table:
     """Filed by month of departure: flights that have left are never searched, so their folders are at rest."""
-    return Table(name, schema, key=tuple(SERIES), period="trunc(flight_date, 'month')")
+    return Table(name, schema, key=tuple(SERIES), period=_MONTH_OF_DEPARTURE, present=present)
 
 
-def departure_months(flight_dates: Iterable[date]) -> set[str]:
-    """The periods of the per-series tables that hold these flight dates."""
-    return {day.replace(day=1).isoformat() for day in flight_dates}
+def _summary(name: str, schema: str) -> Table:
+    """Partial summaries of flights, several of which may stand for the same thing until they are condensed."""
+    return Table(name, schema, period=_MONTH_OF_DEPARTURE)
 
 
 def _week_of(instant: str) -> str:
     return f"trunc(date_from_unix_date(int(unix_seconds({instant}) DIV 86400)), 'week')"
 
 
-def _per_run(name: str, schema: str) -> Table:
+def _per_run(name: str, schema: str, instant: str = "timestamp_utc") -> Table:
     """Appended run by run, and filed by week when the store is compacted."""
-    return Table(name, schema, period=_week_of("timestamp_utc"), sorted_by=("timestamp_utc",))
+    return Table(name, schema, period=_week_of(instant), sorted_by=(instant,))
 
 
 # Rows that came from pages also say from which search, position and mode.
@@ -58,7 +58,9 @@ OUTBOX = _per_run(
 
 # `file_id` is set while the price is one that was imported from a state file.
 SIGNAL_STATE = _per_series("signal_state", f"{SENT_SIGNALS}, file_id bigint")
-RECENT_CHECKS = Table("recent_checks", f"{SERIES_FIELDS}, timestamp_utc timestamp, price double, checks bigint")
+RECENT_CHECKS = _per_series(
+    "series_checks", f"{SERIES_FIELDS}, recent array<struct<timestamp_utc timestamp, price double, checks bigint>>"
+)
 BEST_PRICES = _per_series("best_prices", f"{SERIES_FIELDS}, best_price double, first_seen timestamp")
 
 DIGEST_OUTBOX = Table(
@@ -92,11 +94,12 @@ CURRENT_FARES = _per_series(
     f"{SERIES_FIELDS}, checked_at timestamp, offers bigint, price double, row_seq bigint, airline string, "
     "best_price double",
 )
-SALE_EVIDENCE = _per_series("sale_evidence", f"{SERIES_FIELDS}, timestamp_utc timestamp, price double, notes string")
+SALE_EVIDENCE = _summary("sale_evidence", f"{SERIES_FIELDS}, timestamp_utc timestamp, price double, notes string")
 SELLOUTS = _per_series(
     "sellouts",
     f"{SERIES_FIELDS}, last_priced_at timestamp, last_price double, gone_since timestamp, empty_checks bigint, "
     "hours_to_departure double",
+    present="gone_since IS NOT NULL",
 )
 RUN_HEALTH = Table(
     "run_health",
@@ -111,14 +114,16 @@ ROUTE_LOWS = Table(
     period=_week_of("window_start"),
 )
 
-HORIZON_CURRENT = Table("horizon_current", OFFER_FIELDS)
-HORIZON_FARES = Table("horizon_fares", f"{FLIGHT_FIELDS}, price double, offers bigint")
-HORIZON_HISTORY = Table("horizon_history", f"{FLIGHT_FIELDS}, timestamp_utc timestamp, price double")
+HORIZON_CURRENT = _summary("horizon_current", OFFER_FIELDS)
+HORIZON_FARES = _summary("horizon_fares", f"{FLIGHT_FIELDS}, price double, offers bigint")
+HORIZON_HISTORY = _summary("horizon_history", f"{FLIGHT_FIELDS}, timestamp_utc timestamp, price double")
 
-CHAT_DIGESTS = Table("chat_digests", f"digest_id bigint, {DIGEST_SCHEMA}")
-CHAT_REPLIES = Table(
+CHAT_DIGESTS = _per_run("chat_digests", f"digest_id bigint, {DIGEST_SCHEMA}, received_at timestamp", "received_at")
+CHAT_REPLIES = _per_run(
     "chat_replies",
-    "update_id bigint, position int, kind string, offers bigint, cheapest_price double, reply string, digest_id bigint",
+    "update_id bigint, position int, kind string, offers bigint, cheapest_price double, reply string, "
+    "digest_id bigint, received_at timestamp",
+    "received_at",
 )
 
-PER_RUN_TABLES = [SEARCHES, ERRORS, FAILURE_REPORT, OUTBOX, DROP_ALERTS, BUY_SIGNALS]
+PER_RUN_TABLES = [SEARCHES, ERRORS, FAILURE_REPORT, OUTBOX, DROP_ALERTS, BUY_SIGNALS, CHAT_DIGESTS, CHAT_REPLIES]

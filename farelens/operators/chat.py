@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelens.functions.columns import bind, named
-from farelens.functions.messages import HELP_REPLY, WAIT_REPLY
+from farelens.functions.messages import ERROR_REPLY, HELP_REPLY, WAIT_REPLY
 from farelens.functions.strict_json import parse_json
-from farelens.functions.text import strip
+from farelens.functions.text import escape_html, strip
 
 _UPDATE = "struct<message struct<chat struct<id string>, text string>>"
 
@@ -27,8 +27,8 @@ def digest_requests(updates: DataFrame, chat_id: int | str) -> DataFrame:
     return commands(updates, chat_id).where("command = '/check'").drop("command").dropDuplicates(["update_id"])
 
 
-def replies(asked: DataFrame, digest: DataFrame) -> DataFrame:
-    """The help text, or a holding line followed by the headline of `digest`."""
+def replies(asked: DataFrame, digest: DataFrame, failure: str | None = None) -> DataFrame:
+    """The help text, or a holding line followed by the headline of `digest` or by the `failure` to build it."""
     headline = digest.where("section IN ('no_prices', 'no_flights', 'count', 'cheapest_now')").agg(
         F.struct(
             *named(
@@ -38,11 +38,14 @@ def replies(asked: DataFrame, digest: DataFrame) -> DataFrame:
             )
         )
     )
-    kinds = F.posexplode(F.expr("if(command = '/help', array('help'), array('wait', 'digest'))")).alias("pos", "kind")
-    answers = asked.select("update_id", kinds).withColumn("facts", F.when(F.col("kind") == "digest", headline.scalar()))
-    fixed = F.when(F.col("kind") == "help", HELP_REPLY).otherwise(WAIT_REPLY)
+    outcome = "digest" if failure is None else "error"
+    kinds = f"posexplode(if(command = '/help', array('help'), array('wait', '{outcome}'))) AS (pos, kind)"
+    answers = asked.selectExpr("*", kinds).withColumn("facts", F.when(F.col("kind") == "digest", headline.scalar()))
+    apology = F.concat(F.lit(ERROR_REPLY), escape_html(F.lit(failure or "")))
+    fixed = F.when(F.col("kind") == "help", HELP_REPLY).when(F.col("kind") == "wait", WAIT_REPLY).otherwise(apology)
     return answers.select(
         "update_id",
+        "received_at",
         *named(position="pos + 1"),
         "kind",
         "facts.offers",

@@ -55,6 +55,7 @@ def run_messages(
     has their checks and those before, full or condensed, and `sent` is the signal state before them. Every
     rule only looks back in time, so all runs are judged in one pass, exactly as if they had come one by one.
     """
+    history = ordering.join(history, offers(added).select(*SERIES).distinct(), "left_semi")
     new_checks = with_history(history, ordering, rules, "checks").join(priced_checks(added).drop("price"), CHECK)
     judged = materialize(with_buy_rules(new_checks, days_to_departure(), rules), "judged-checks")
 

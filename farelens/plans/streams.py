@@ -1,31 +1,45 @@
 """Backfilling the streams from stored tables.
 
-The input is delivered in `parts`, and the stream is stopped and resumed from storage between them. Each
-query returns the stream's stored result.
+With one part, a stream reads its tables where they lie; that is the default wherever the order of arrival does not
+matter. With more `parts`, the rows are delivered in that many instalments, and the stream is stopped and resumed
+from storage between them. Each query returns the stream's stored result.
 """
 
-from datetime import date
+from collections.abc import Callable
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from farelens.jobs import tables
+from farelens.jobs.log import open_horizon
 from farelens.jobs.reports import stored_digest
 from farelens.operators.digest import daily_digest
 from farelens.operators.outbox import MESSAGE_COLUMNS
 from farelens.operators.pages import PAGE_ROW_COLUMNS
-from farelens.plans.common import collector_store, output_store, pages_and_rules
+from farelens.plans.common import collector_store, log_store, output_store, pages_and_rules
 from farelens.plans.defaults import CHAT_ID, TODAY
-from farelens.sources.scratch import materialize
-from farelens.sources.tables import read_table
+from farelens.schemas import INPUT_TABLES
+from farelens.sources.store import Store
+from farelens.sources.tables import read_table, table_path
 from farelens.streaming import alerts, collector, digest, views
 from farelens.streaming.replay import instalments, replay, whole_check_instalments
+from farelens.streaming.runner import read_arrivals
 
+_ARRIVAL_ORDER = {
+    "price_log": "row_seq",
+    "search_pages": "search_seq",
+    "search_errors": "search_seq",
+    "chat_updates": "received_at",
+}
 
-def stream_ingest(spark: SparkSession, data_dir: str, parts: int = 2, out: str | None = None) -> DataFrame:
+
+def stream_ingest(spark: SparkSession, data_dir: str, parts: int = 1, out: str | None = None) -> DataFrame:
     """Stream the pages into an empty log."""
     store = output_store(spark, out)
-    pages, site_rules = pages_and_rules(spark, data_dir)
-    replay(collector.start_ingest, store, instalments(pages, "search_seq", parts), site_rules=site_rules)
+    site_rules = read_table(spark, data_dir, "site_rules")
+    _feed(collector.start_ingest, store, data_dir, parts, "search_pages", site_rules=site_rules)
     return store.read(tables.LOG).select(*PAGE_ROW_COLUMNS)
 
 
@@ -52,11 +66,11 @@ def stream_buy_signals(spark: SparkSession, data_dir: str, parts: int = 2, out:
 
 
 def stream_digest(
-    spark: SparkSession, data_dir: str, today: date = TODAY, parts: int = 2, out: str | None = None
+    spark: SparkSession, data_dir: str, today: date = TODAY, parts: int = 1, out: str | None = None
 ) -> DataFrame:
     """The digest, kept fresh while the log arrives."""
     store = output_store(spark, out)
-    replay(digest.start_digest, store, _log_as_appended(spark, data_dir, parts), today=lambda: today)
+    _feed(digest.start_digest, store, data_dir, parts, "price_log", today=lambda: today)
     return stored_digest(store, today)
 
 
@@ -65,46 +79,85 @@ def stream_chat_replies(
     data_dir: str,
     today: date = TODAY,
     chat_id: int = CHAT_ID,
-    parts: int = 2,
+    parts: int = 1,
     out: str | None = None,
 ) -> DataFrame:
     """The bot's replies to the chat's commands."""
     store = output_store(spark, out)
-    updates = instalments(read_table(spark, data_dir, "chat_updates"), "received_at", parts)
-    log = read_table(spark, data_dir, "price_log", missing_ok=True)
-    lines = materialize(daily_digest(log, today, brief=True), "digest")
-    replay(digest.start_chat_replies, store, updates, chat_id=chat_id, digest=lambda: lines)
-    return store.read(tables.CHAT_REPLIES).drop("digest_id")
+    lines = _fresh_digest(spark, table_path(data_dir, "price_log"), today)
+    _feed(digest.start_chat_replies, store, data_dir, parts, "chat_updates", chat_id=chat_id, digest=lines)
+    return store.read(tables.CHAT_REPLIES).drop("digest_id", "received_at")
 
 
-def stream_current_fares(spark: SparkSession, data_dir: str, parts: int = 2, out: str | None = None) -> DataFrame:
+def stream_chat_outage(
+    spark: SparkSession,
+    data_dir: str,
+    today: date = TODAY,
+    chat_id: int = CHAT_ID,
+    outage: tuple[datetime, datetime] = (datetime(2025, 2, 20, tzinfo=UTC), datetime(2025, 3, 1, tzinfo=UTC)),
+    out: str | None = None,
+) -> DataFrame:
+    """A drill for the bot: its replies when the stored log cannot be read while some of the commands arrive.
+
+    For that delivery, the log's newest version lists a folder that is not there. Then the one before is put back.
+    """
+    store, log = output_store(spark, out), log_store(spark, data_dir, None)
+    updates, inbox = read_table(spark, data_dir, "chat_updates"), f"{store.root}/_inbox"
+    began, ended = (F.col("received_at") >= instant for instant in outage)
+
+    def deliver(rows: DataFrame) -> None:
+        rows.write.mode("append").parquet(inbox)
+        arriving = read_arrivals(spark, inbox, INPUT_TABLES["chat_updates"])
+        digest.start_chat_replies(arriving, store, chat_id, _fresh_digest(spark, log.root, today)).awaitTermination()
+
+    deliver(updates.where(~began))
+    with log.update() as damage:
+        damage.adopt(tables.LOG, log.new_folder("lost"))
+    deliver(updates.where(began & ~ended))
+    log.manifest(damage.version + 2).create_text(log.manifest(damage.version).read_text())
+    deliver(updates.where(ended))
+    return store.read(tables.CHAT_REPLIES).drop("digest_id", "received_at")
+
+
+def stream_current_fares(spark: SparkSession, data_dir: str, parts: int = 1, out: str | None = None) -> DataFrame:
     """Each series' newest state."""
     store = output_store(spark, out)
-    replay(views.start_current_fares, store, _log_as_appended(spark, data_dir, parts))
+    _feed(views.start_current_fares, store, data_dir, parts, "price_log")
     return store.read(tables.CURRENT_FARES).drop("row_seq")
 
 
-def stream_run_health(spark: SparkSession, data_dir: str, parts: int = 2, out: str | None = None) -> DataFrame:
+def stream_run_health(spark: SparkSession, data_dir: str, parts: int = 1, out: str | None = None) -> DataFrame:
     """Each run's health, from the log and failure streams together."""
     store = output_store(spark, out)
-    errors = instalments(read_table(spark, data_dir, "search_errors"), "search_seq", parts)
-    replay(views.start_run_health, store, _log_as_appended(spark, data_dir, parts), errors)
+    _feed(views.start_run_health, store, data_dir, parts, "price_log", "search_errors")
     return store.read(tables.RUN_HEALTH)
 
 
-def stream_sellouts(spark: SparkSession, data_dir: str, parts: int = 2, out: str | None = None) -> DataFrame:
+def stream_sellouts(spark: SparkSession, data_dir: str, parts: int = 1, out: str | None = None) -> DataFrame:
     """The series that were on sale and now show no results."""
     store = output_store(spark, out)
-    replay(views.start_sellouts, store, _log_as_appended(spark, data_dir, parts))
+    _feed(views.start_sellouts, store, data_dir, parts, "price_log")
     return store.read(tables.SELLOUTS)
 
 
-def stream_route_lows(spark: SparkSession, data_dir: str, parts: int = 2, out: str | None = None) -> DataFrame:
+def stream_route_lows(spark: SparkSession, data_dir: str, parts: int = 1, out: str | None = None) -> DataFrame:
     """Each route's lowest and mean fare over sliding 24-hour windows."""
     store = output_store(spark, out)
-    replay(views.start_route_lows, store, _log_as_appended(spark, data_dir, parts))
+    _feed(views.start_route_lows, store, data_dir, parts, "price_log")
     return store.read(tables.ROUTE_LOWS)
 
 
-def _log_as_appended(spark: SparkSession, data_dir: str, parts: int) -> list[DataFrame]:
-    return instalments(read_table(spark, data_dir, "price_log"), "row_seq", parts)
+def _fresh_digest(spark: SparkSession, log: str, today: date) -> Callable[[], DataFrame]:
+    return lambda: daily_digest(open_horizon(spark, log, today), today, brief=True)
+
+
+def _feed(
+    start: Callable[..., StreamingQuery], store: Store, data_dir: str, parts: int, *names: str, **options: object
+) -> None:
+    """Run a stream on the named input tables until they are used up."""
+    if parts == 1:
+        arriving = (read_arrivals(store.spark, table_path(data_dir, name), INPUT_TABLES[name]) for name in names)
+        start(*arriving, store, **options).awaitTermination()
+    else:
+        feeds = (instalments(read_table(store.spark, data_dir, name), _ARRIVAL_ORDER[name], parts) for name in names)
+        replay(start, store, *feeds, **options)

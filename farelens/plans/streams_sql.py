@@ -33,6 +33,18 @@ SELECT update_id, position, kind, if(kind = 'digest', (SELECT offers FROM ({COVE
 FROM commands JOIN kinds USING (command)
 """
 
+STREAM_CHAT_OUTAGE = f"""
+SELECT update_id, position, if(failed, 'error', kind) AS kind, if(failed, NULL, offers) AS offers,
+       if(failed, NULL, cheapest_price) AS cheapest_price
+FROM (
+    SELECT *, kind = 'digest' AND update_id IN (
+        SELECT update_id FROM chat_updates
+        WHERE received_at >= TIMESTAMPTZ '2025-02-20 00:00:00+00' AND received_at < TIMESTAMPTZ '2025-03-01 00:00:00+00'
+    ) AS failed
+    FROM ({STREAM_CHAT_REPLIES})
+)
+"""
+
 STREAM_CURRENT_FARES = f"""
 WITH newest AS (
     SELECT *, min(price) FILTER (isfinite(price)) OVER (PARTITION BY {SERIES}) AS best_price

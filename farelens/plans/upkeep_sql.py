@@ -37,18 +37,36 @@ WITH {CSV_RECORDS}
 SELECT * FROM (SELECT file_id, record_no, status FROM typed) LEFT JOIN valid USING (file_id, record_no)
 """
 
-CSV_LOG_MERGE = f"""
-WITH {CSV_RECORDS}, taken AS (
+_TAKEN = f"""taken AS (
     SELECT * FROM (SELECT *, count(*) OVER (PARTITION BY {CHECK}, file_id) AS n FROM valid)
     ANTI JOIN price_log USING ({CHECK})
     QUALIFY rank() OVER (PARTITION BY {CHECK} ORDER BY n DESC, file_id) = 1
-)
+)"""
+
+CSV_LOG_MERGE = f"""
+WITH {CSV_RECORDS}, {_TAKEN}
 SELECT {SERIES}, count(*) AS log_rows, count(DISTINCT timestamp_utc) AS checks, count(file_id) AS added_rows,
        count(DISTINCT timestamp_utc) FILTER (file_id IS NOT NULL) AS added_checks,
        min(price) FILTER (isfinite(price)) AS min_price
 FROM (FROM price_log UNION ALL BY NAME FROM taken) GROUP BY ALL
 """
 
+CSV_LOG_RESTORE = f"""
+WITH {CSV_RECORDS}, {_TAKEN}, rebuilt AS (
+    SELECT *, 'restored' AS outcome FROM price_log UNION ALL BY NAME SELECT *, 'merged' AS outcome FROM taken
+)
+SELECT outcome, count(site) AS records, count(DISTINCT ({CHECK})) FILTER (site IS NOT NULL) AS checks,
+       count(*) FILTER (isfinite(price)) AS offers, count(DISTINCT nullif(airline, '')) AS airlines,
+       min(price) FILTER (isfinite(price)) AS min_price, max(price) FILTER (isfinite(price)) AS max_price,
+       max(row_seq) AS last_row_seq
+FROM (SELECT unnest(['restored', 'merged']) AS outcome) LEFT JOIN rebuilt USING (outcome) GROUP BY ALL
+UNION ALL BY NAME
+SELECT 'duplicate' AS outcome, (SELECT count(*) FROM valid) - (SELECT count(*) FROM taken) AS records
+UNION ALL BY NAME
+SELECT status AS outcome, count(file_id) AS records
+FROM (SELECT unnest(['bad_shape', 'bad_time', 'bad_key']) AS status) LEFT JOIN typed USING (status) GROUP BY ALL
+"""
+
 CSV_LOG_EXPORT = """
 SELECT row_seq, timestamp_utc, nullif(site, '') AS site, nullif(origin, '') AS origin,
        nullif(destination, '') AS destination, flight_date, nullif(airline, '') AS airline,

@@ -33,6 +33,7 @@ CHAT_UPDATES = "update_id bigint, received_at timestamp, payload string"
 INPUT_TABLES = {
     "price_log": PRICE_LOG,
     "search_pages": SEARCH_PAGES,
+    "later_pages": SEARCH_PAGES,
     "search_errors": SEARCH_ERRORS,
     "watched_routes": WATCHED_ROUTES,
     "site_rules": SITE_RULES,

@@ -1,9 +1,12 @@
 """The few file-system calls that the jobs need, on any storage that Spark can reach."""
 
+import os
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_OBJECT_STORES = ("gs", "s3", "s3a")
+
 
 class Location:
     """A path on one of the session's Hadoop file systems."""
@@ -19,6 +22,9 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -34,15 +40,33 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
-        """Create a small file that appears whole or not at all. An existing file is an error."""
+        """Create a small file that appears whole or not at all. Of several writers, all but one get FileExistsError.
+
+        A local rename would overwrite, so there the draft is hard-linked instead. Object stores cannot rename
+        in one step, but show a new object only once it is complete, and are asked not to replace one.
+        """
+        scheme = self._files.getUri().getScheme()
+        if self.exists():
+            raise FileExistsError(str(self))
+        if scheme in _OBJECT_STORES:
+            self._write_new(text)
+            return
         draft = Location(self._spark, f"{self}.{uuid4().hex}.draft")
-        stream = self._files.create(draft._path, False)
+        draft._write_new(text)
+        try:
+            if scheme == "file":
+                os.link(*(self._files.makeQualified(file._path).toUri().getPath() for file in (draft, self)))
+            elif not self._files.rename(draft._path, self._path):
+                raise FileExistsError(str(self))
+        finally:
+            self._files.delete(draft._path, False)
+
+    def _write_new(self, text: str) -> None:
+        stream = self._files.create(self._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._files.rename(draft._path, self._path):
-            raise FileExistsError(str(self))
 
 
 class OwnFolder(Location):

@@ -6,7 +6,7 @@ Nothing is overwritten or deleted. A store takes one writer at a time.
 """
 
 import json
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
@@ -19,6 +19,7 @@ from farelens.sources.files import Location
 from farelens.sources.tables import no_rows, write_parquet
 
 _MIXED = "mixed"
+MAX_LOOSE_FOLDERS = 8
 
 
 @dataclass(frozen=True)
@@ -27,7 +28,8 @@ class Table:
 
     `period` is a SQL expression giving a date, such as the month of departure. Each period has its own
     folder, so an update reads and rewrites the periods it touches and leaves the rest of history alone.
-    `key` identifies a row for upserts, and `sorted_by` is the order of rows within a period's files.
+    `sorted_by` is the order of rows within a period's files. Of rows with the same `key` only the last
+    appended counts, and if that fails the condition `present`, the key is deleted.
     """
 
     name: str
@@ -35,6 +37,7 @@ class Table:
     key: tuple[str, ...] = ()
     period: str | None = None
     sorted_by: tuple[str, ...] = ()
+    present: str = "true"
 
     def periods_of(self, rows: DataFrame) -> list[str]:
         """The periods that rows fall into. The calendar bounds their number."""
@@ -62,14 +65,31 @@ class Snapshot:
         """The periods that have a folder of their own."""
         return sorted({part["period"] for part in self._tables.get(table.name, [])} - {_MIXED})
 
-    def read(self, table: Table, periods: Collection[str] | None = None) -> DataFrame:
-        """The rows in `folders(table, periods)`. A table that was never written has none."""
-        folders = self.folders(table, periods)
+    def read(self, table: Table, periods: Collection[str] | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The rows in `folders(table, periods)`, or those that match a row of `only`. An unwritten table has none."""
+        newer = self.folders(table, periods=[]) if table.key else []
+        layers = [[path for path in self.folders(table, periods) if path not in newer], *([path] for path in newer)]
+        scans = [self._scan(table, layer).withColumn("_layer", F.lit(n)) for n, layer in enumerate(layers) if layer]
+        blank = no_rows(self.spark, table.schema)
+        rows = reduce(DataFrame.unionByName, scans) if scans else blank
+        if only is not None:
+            rows = rows.join(only, only.columns, "left_semi")
+        if len(scans) > 1:
+            newest = F.max_by(F.struct(*(name for name in blank.columns if name not in table.key)), "_layer")
+            rows = rows.groupBy(*table.key).agg(newest.alias("_values")).select(*table.key, "_values.*")
+        return rows.where(table.present).select(*blank.columns)
+
+    def lookup(self, table: Table, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """The stored rows that share their key, or else `keys`, with one of `rows`. Other periods are not opened."""
+        periods = table.periods_of(rows) if self.periods(table) else None
+        return self.read(table, periods, only=rows.select(*(keys or table.key)).distinct())
+
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         own = [folder for folder in folders if folder.startswith(f"{self._store.root}/")]
         # Adopted data is read apart, as it may have partition folders of its own.
         groups = [own, *([folder] for folder in sorted(set(folders) - set(own)))]
         scans = [self.spark.read.schema(table.schema).parquet(*group) for group in groups if group]
-        return reduce(DataFrame.unionByName, scans) if scans else no_rows(self.spark, table.schema)
+        return reduce(DataFrame.unionByName, scans)
 
     def unused_folders(self) -> list[str]:
         """Table data that this version does not read: superseded, or left by a job that stopped or still runs."""
@@ -107,24 +127,29 @@ class Update(Snapshot):
         self._tables[table.name] = kept
         if table.period is None:
             self.append(table, rows)
-            return
+        else:
+            self.file(table, rows)
+
+    def file(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows as one folder per period, and return them as stored."""
         path = self._store.new_folder(table.name)
         dated = self._conform(table, rows).withColumn("period", F.expr(table.period))
         dated.sortWithinPartitions("period", *table.sorted_by).write.partitionBy("period").parquet(path)
         for name in Location(self.spark, path).names():
             if name.startswith("period="):
                 self._add(table, name.removeprefix("period="), f"{path}/{name}")
-
-    def upsert(self, table: Table, rows: DataFrame, periods: Collection[str]) -> None:
-        """Replace stored rows by those with the same key and add the others. `periods` must cover `rows`."""
-        merged = self._conform(table, rows)
-        if self.folders(table, periods):
-            versions = self.read(table, periods).withColumn("_age", F.lit(1))
-            versions = versions.unionByName(merged.withColumn("_age", F.lit(0)))
-            values = F.struct(*(name for name in merged.columns if name not in table.key))
-            newest = versions.groupBy(*table.key).agg(F.min_by(values, "_age").alias("_values"))
-            merged = newest.select(*table.key, "_values.*")
-        self.replace(table, merged, periods)
+        return self.spark.read.schema(table.schema).parquet(path).drop("period")
+
+    def upsert(self, table: Table, rows: DataFrame, condense: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Write just these rows. Every few times, the loose folders are merged into the periods that they touch.
+
+        A table with a key merges by it. For one without, `condense` may reduce the rows to fewer that say the same.
+        """
+        self.append(table, rows)
+        if len(self.folders(table, periods=[])) > MAX_LOOSE_FOLDERS:
+            periods = table.periods_of(self._scan(table, self.folders(table, periods=[])))
+            merged = self.read(table, periods)
+            self.replace(table, (condense(merged) if condense else merged).hint("rebalance"), periods)
 
     def publish(self) -> None:
         """Make all changes visible at once. Fails if another update was published since this one began."""

@@ -1,7 +1,8 @@
 """Drop alerts and buy signals on a stream of log rows.
 
-Each series has one small row of state in a stored table. A batch is joined to it and judged by the batch
-operators, so the rules exist once and a busy series is spread over tasks like anywhere else.
+Each series has one small row of state in a stored table. A batch is reduced to checks, joined to the rows of
+its series and judged by the batch operators, so the rules exist once and a busy series is spread over tasks like
+anywhere else. Only the rows of those series are written back.
 
 Checks must arrive whole. Within a batch they count as having arrived in the order of their first offer. A
 check is *late* if a newer one of its series came before it: it joins the history, but raises nothing.
@@ -24,7 +25,7 @@ from farelens.rules import ALERT_RULES, AlertRules
 from farelens.schemas import CHECK, OFFER_COLUMNS, SERIES
 from farelens.sources.scratch import materialize
 from farelens.sources.store import Store, Update
-from farelens.streaming.runner import start_stream
+from farelens.streaming.runner import start_stream, whole_deliveries
 
 _ENTRY = "struct(timestamp_utc, price)"
 
@@ -35,16 +36,17 @@ def start_drop_alerts(
     """Append drop alerts as checks arrive. A series' state is its low and its newest time."""
 
     def step(update: Update, batch: DataFrame) -> None:
-        periods = DROP_STATE.periods_of(batch)
-        known = update.read(DROP_STATE, periods)
-        falling = materialize(_falling_checks(batch, known, rules), "falling-checks")
+        summary = named(price="min(price)", offers="count(*)", first_row_seq="min(row_seq)")
+        checks = materialize(batch.groupBy(*CHECK).agg(*summary), "checks")
+        known = update.lookup(DROP_STATE, checks)
+        falling = materialize(_falling_checks(checks, known, rules), "falling-checks")
         update.append(DROP_ALERTS, describe_drops(walk_checks(batch, falling), F.lit(False)))
 
-        seen = batch.select(*SERIES, *named(known_low="price", known_until="timestamp_utc"))
+        seen = checks.select(*SERIES, *named(known_low="price", known_until="timestamp_utc"))
         extremes = named(known_low="min(known_low)", known_until="max(known_until)")
-        update.replace(DROP_STATE, seen.unionByName(known).groupBy(*SERIES).agg(*extremes), periods)
+        update.upsert(DROP_STATE, seen.unionByName(known).groupBy(*SERIES).agg(*extremes))
 
-    return start_stream("drop_alerts", offers(log).select(*OFFER_COLUMNS), store, step, every)
+    return start_stream("drop_alerts", offers(whole_deliveries(log)).select(*OFFER_COLUMNS), store, step, every)
 
 
 def start_buy_signals(
@@ -56,10 +58,10 @@ def start_buy_signals(
     """
 
     def step(update: Update, batch: DataFrame) -> None:
-        periods = BUY_STATE.periods_of(batch)
-        known = update.read(BUY_STATE, periods)
-        arrival = _arrival_order(batch)
-        judged = arrival.apply(priced_checks(batch), partial(_judge_on_arrival, known=known, rules=rules))
+        checks = materialize(priced_checks(batch).drop("quote", "offers", "cheapest_airline"), "checks")
+        known = update.lookup(BUY_STATE, checks)
+        arrival = _arrival_order(checks)
+        judged = arrival.apply(checks, partial(_judge_on_arrival, known=known, rules=rules))
         judged = materialize(judged, "judged-checks")
         fired = without_repeats(judged.drop("last_sent_price"), arrival, known)
         update.append(BUY_SIGNALS, describe_signals(fired, rules=rules))
@@ -71,19 +73,18 @@ def start_buy_signals(
             known_low="min(low)",
             known_recent=_newest(f"max_by(array_append(recent, {_ENTRY}), check_no)", rules),
         )
-        update.upsert(BUY_STATE, judged.groupBy(*SERIES).agg(*state), periods)
+        update.upsert(BUY_STATE, judged.groupBy(*SERIES).agg(*state))
 
-    return start_stream("buy_signals", offers(log).select(*OFFER_COLUMNS), store, step, every)
+    return start_stream("buy_signals", offers(whole_deliveries(log)).select(*OFFER_COLUMNS), store, step, every)
 
 
-def _arrival_order(batch: DataFrame) -> Ordering:
-    return Ordering.by_run(batch).ordered_by("first_row_seq")
+def _arrival_order(checks: DataFrame) -> Ordering:
+    return Ordering.by_run(checks).ordered_by("first_row_seq")
 
 
-def _falling_checks(batch: DataFrame, known: DataFrame, rules: AlertRules) -> DataFrame:
+def _falling_checks(checks: DataFrame, known: DataFrame, rules: AlertRules) -> DataFrame:
     """The batch's checks that are on time and have some offer low enough to alert."""
-    checks = priced_checks(batch).select(*CHECK, "price", "offers", "first_row_seq")
-    arrival = _arrival_order(batch)
+    arrival = _arrival_order(checks)
     checks = arrival.scan(checks, low=Earlier("min", "price"), until=Earlier("max", "timestamp_utc"))
     on_time = arrival.join(checks, known, "left").where("timestamp_utc > greatest(until, known_until)")
     opening = named(baseline="least(low, known_low)", factor=F.lit(rules.drop_factor))

@@ -7,7 +7,7 @@ from farelens.jobs.collector import stage_delivery
 from farelens.jobs.ingest import stage_ingest
 from farelens.rules import ALERT_RULES, AlertRules
 from farelens.sources.store import Store, Update
-from farelens.streaming.runner import start_stream
+from farelens.streaming.runner import start_stream, whole_deliveries
 
 
 def start_ingest(pages: DataFrame, store: Store, site_rules: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -27,4 +27,4 @@ def start_collector(
     def step(update: Update, batch: DataFrame) -> None:
         stage_delivery(update, batch, site_rules, rules)
 
-    return start_stream("collector", pages, store, step, every)
+    return start_stream("collector", whole_deliveries(pages), store, step, every)

@@ -1,7 +1,9 @@
 """The digest kept fresh from the arriving log, and served on demand to the chat."""
 
+import logging
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from farelens.sources.tables import no_rows
 from farelens.streaming.runner import start_stream
 
 EVER_PRICED = "ever_priced"
+LAST_UPDATE_ID = "last_update_id"
 TIDIED_ON = "history_tidied_on"
 
 
@@ -38,8 +41,8 @@ def start_digest(
         if not update.marks.get(EVER_PRICED):
             update.marks[EVER_PRICED] = int(not batch.isEmpty())
         _merge_summaries(update, batch, day)
-        tables = (HORIZON_CURRENT, HORIZON_FARES, HORIZON_HISTORY)
-        lines = digest_lines(Horizon(day, rules, *(departing(update.read(t), day, rules.horizon_days) for t in tables)))
+        current, fares, history = (departing(update.read(table), day, rules.horizon_days) for table in _SUMMARIES)
+        lines = digest_lines(Horizon(day, rules, current_offers(current), fares, history))
         if lines is None:
             lines = empty_digest(store.spark, bool(update.marks[EVER_PRICED]), rules)
         stage_digest(update, lines, day)
@@ -53,31 +56,64 @@ def start_chat_replies(
     """Answer each command once. Replies are written to an outbox table, not sent.
 
     `digest` gives the lines to answer `/check` with, freshly built or stored. It is asked at most once per
-    batch, and its lines are kept whole under the replies' `digest_id`.
+    batch, and its lines are kept whole under the replies' `digest_id`. If it fails, that batch's requests are
+    answered with the error, for good, and the stream goes on.
     """
 
     def step(update: Update, batch: DataFrame) -> None:
-        asked = materialize(batch, "commands")
-        if asked.isEmpty():
+        asked = materialize(_unanswered(update, batch.dropDuplicates(["update_id"])), "commands")
+        total, requests = asked.selectExpr("count(*)", "count_if(command = '/check')").first()
+        if not total:
             return
         digest_id = F.lit(update.version + 1)
-        lines = no_rows(store.spark, DIGEST_SCHEMA)
-        if not asked.where("command = '/check'").isEmpty():
-            lines = update.append(CHAT_DIGESTS, digest().withColumn("digest_id", digest_id))
-        answers = replies(asked, lines).withColumn("digest_id", F.when(F.col("kind") == "digest", digest_id))
+        lines, failure = no_rows(store.spark, DIGEST_SCHEMA), None
+        if requests:
+            stamp = {"digest_id": digest_id, "received_at": asked.agg(F.max("received_at")).scalar()}
+            try:
+                lines = update.append(CHAT_DIGESTS, digest().withColumns(stamp))
+            except Exception as error:
+                logging.getLogger(__name__).exception("The digest failed")
+                failure = _describe(error)
+        answers = replies(asked, lines, failure).withColumn("digest_id", F.when(F.col("kind") == "digest", digest_id))
         update.append(CHAT_REPLIES, answers)
 
-    return start_stream("chat_replies", commands(updates, chat_id).dropDuplicates(["update_id"]), store, step, every)
+    return start_stream("chat_replies", commands(updates, chat_id), store, step, every)
+
+
+def _unanswered(update: Update, asked: DataFrame) -> DataFrame:
+    """Updates usually come in rising order, and then the earlier replies are not even read."""
+    first, last = asked.agg(F.min("update_id"), F.max("update_id")).first()
+    if first is None:
+        return asked
+    highest_seen = update.marks.get(LAST_UPDATE_ID, first - 1)
+    update.marks[LAST_UPDATE_ID] = max(last, highest_seen)
+    if first > highest_seen:
+        return asked
+    return asked.join(update.read(CHAT_REPLIES).where(F.col("update_id") >= first), "update_id", "left_anti")
+
+
+def _describe(error: Exception) -> str:
+    """The first line of an error, or of the Java exception behind it."""
+    return (str(getattr(error, "java_exception", error)).strip() or type(error).__name__).splitlines()[0]
+
+
+def _count_fares(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*FLIGHT, "price").agg(*named(offers="sum(offers)"))
+
+
+_SUMMARIES = {
+    HORIZON_CURRENT: current_offers,
+    HORIZON_FARES: _count_fares,
+    HORIZON_HISTORY: partial(check_prices, keys=FLIGHT),
+}
 
 
 def _merge_summaries(update: Update, priced: DataFrame, today: date) -> None:
+    """Add the batch's own summaries. Once a day, the flights that have left are dropped from the stored ones."""
     upcoming = F.col("flight_date") >= today
-    candidates = priced.unionByName(update.read(HORIZON_CURRENT))
-    update.replace(HORIZON_CURRENT, current_offers(candidates.where(upcoming)))
-    fares = priced.select(*FLIGHT, "price", *named(offers="1L")).unionByName(update.read(HORIZON_FARES))
-    update.replace(HORIZON_FARES, fares.where(upcoming).groupBy(*FLIGHT, "price").agg(*named(offers="sum(offers)")))
-    if update.marks.setdefault(TIDIED_ON, today.toordinal()) != today.toordinal():
-        # Once a day, the appends are merged and departed flights left behind.
-        update.replace(HORIZON_HISTORY, check_prices(update.read(HORIZON_HISTORY).where(upcoming), FLIGHT))
-        update.marks[TIDIED_ON] = today.toordinal()
-    update.append(HORIZON_HISTORY, check_prices(priced.where(upcoming), FLIGHT))
+    new_day = update.marks.get(TIDIED_ON, today.toordinal()) != today.toordinal()
+    update.marks[TIDIED_ON] = today.toordinal()
+    for table, condense in _SUMMARIES.items():
+        if new_day:
+            update.replace(table, condense(update.read(table).where(upcoming)))
+        update.upsert(table, condense(priced.where(upcoming).withColumn("offers", F.lit(1))), condense)

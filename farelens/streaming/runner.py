@@ -9,15 +9,31 @@ from farelens.sources.files import Location
 from farelens.sources.scratch import scratch_scope
 from farelens.sources.store import Store, Update
 
+_CUT_BY_SIZE = "cut_by_size"
+
 
 def read_arrivals(spark: SparkSession, inbox: str, schema: str, max_bytes: int | None = None) -> DataFrame:
-    """A stream of the Parquet files that appear in `inbox`, at most about `max_bytes` per batch.
+    """A stream of the Parquet files in the folder `inbox`, as they appear, or of the one file `inbox`.
 
-    Without a limit a batch takes all waiting files, which keeps runs and checks that span files together.
+    A batch takes all waiting files, which keeps runs and checks that span files together. `max_bytes` works off a
+    backlog in smaller batches, and is refused by the streams whose result it could change.
     """
-    Location(spark, inbox).make_folder()
-    limits = {"maxBytesPerTrigger": max_bytes} if max_bytes else {}
-    return spark.readStream.schema(schema).options(**limits).parquet(inbox)
+    if Location(spark, inbox).is_file():
+        # A stream takes a single file only as a pattern.
+        inbox = f"{inbox[:-1]}[{inbox[-1]}]"
+    elif not Location(spark, inbox).exists():
+        Location(spark, inbox).make_folder()
+    if not max_bytes:
+        return spark.readStream.schema(schema).parquet(inbox)
+    rows = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes).parquet(inbox)
+    return rows.select(*(rows[name].alias(name, metadata={_CUT_BY_SIZE: True}) for name in rows.columns))
+
+
+def whole_deliveries(rows: DataFrame) -> DataFrame:
+    """Pass a stream on, unless its batches may end in the middle of a check."""
+    if any(_CUT_BY_SIZE in field.metadata for field in rows.schema):
+        raise ValueError("Alerts judge each check whole, so their batches cannot be limited by max_bytes.")
+    return rows
 
 
 def start_stream(

@@ -1,10 +1,9 @@
-"""Live tables over the arriving log. Rows may come in any order and a check may span batches.
+"""Live tables over the arriving log. Rows may come in any order, however late, and a check may span batches.
 
-There is no watermark unless one is asked for: a late run still belongs to the history.
+Each batch is reduced once and merged with the stored rows of its own keys. Spark's state store holds nothing, so
+there is no watermark and no memory that grows with the history.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from farelens.functions.columns import named
 from farelens.functions.prices import IS_OFFER
 from farelens.jobs.tables import CURRENT_FARES, ROUTE_LOWS, RUN_HEALTH, SALE_EVIDENCE, SELLOUTS
-from farelens.operators.checks import no_results, positive_offers
-from farelens.operators.health import run_health
+from farelens.operators.checks import check_outcomes, no_results, positive_offers
+from farelens.operators.health import IS_UNHEALTHY, run_health
 from farelens.operators.joins import skew_join
 from farelens.operators.sellouts import sale_periods, sold_out_series
 from farelens.schemas import CHECK, ROUTE, SERIES
@@ -24,41 +23,48 @@ from farelens.streaming.runner import start_stream
 
 def start_run_health(log: DataFrame, errors: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep each run's health. Either stream may be ahead; prices that come late clear a warning."""
-    return _keep_aggregate(run_health(log, errors), store, RUN_HEALTH, every)
+
+    def step(update: Update, batch: DataFrame) -> None:
+        runs = _with_stored(update, RUN_HEALTH, run_health(batch.where("failed IS NULL"), batch.where("failed")))
+        totals = named(**{name: f"sum({name})" for name in ("logged_rows", "offers", "no_results", "failures")})
+        update.upsert(RUN_HEALTH, runs.groupBy("timestamp_utc").agg(*totals).withColumn("warn", F.expr(IS_UNHEALTHY)))
+
+    failures = errors.select("timestamp_utc", *named(failed="true"))
+    events = log.select("timestamp_utc", "price", "notes").unionByName(failures, allowMissingColumns=True)
+    return start_stream("run_health", events, store, step, every)
 
 
 def start_route_lows(
-    log: DataFrame,
-    store: Store,
-    length: str = "24 hours",
-    slide: str = "6 hours",
-    max_lateness: timedelta | None = None,
-    every: str | None = None,
+    log: DataFrame, store: Store, length: str = "24 hours", slide: str = "6 hours", every: str | None = None
 ) -> StreamingQuery:
-    """Keep each route's lowest and mean fare over sliding windows.
+    """Keep each route's lowest and mean fare over sliding windows. A late row counts in its own windows."""
 
-    With `max_lateness`, Spark forgets older windows and ignores rows for them. `late_runs` helps to size it.
-    """
-    priced = positive_offers(log)
-    if max_lateness is not None:
-        priced = priced.withWatermark("timestamp_utc", f"{max_lateness.total_seconds()} seconds")
-    fares = named(offers="count(*)", min_price="min(price)", mean_price="avg(price)")
-    windows = priced.groupBy(*ROUTE, F.window("timestamp_utc", length, slide)).agg(*fares)
-    return _keep_aggregate(windows.withColumn("window_start", F.col("window.start")), store, ROUTE_LOWS, every)
+    def step(update: Update, batch: DataFrame) -> None:
+        fares = named(offers="count(*)", min_price="min(price)", mean_price="avg(price)")
+        windows = batch.groupBy(*ROUTE, F.window("timestamp_utc", length, slide)["start"].alias("window_start"))
+        merged = named(
+            offers="sum(offers)", min_price="min(min_price)", mean_price="sum(mean_price * offers) / sum(offers)"
+        )
+        parts = _with_stored(update, ROUTE_LOWS, windows.agg(*fares))
+        update.upsert(ROUTE_LOWS, parts.groupBy(*ROUTE_LOWS.key).agg(*merged))
+
+    return start_stream("route_lows", positive_offers(log).select(*ROUTE, "timestamp_utc", "price"), store, step, every)
 
 
 def start_current_fares(log: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep each series' newest check and its all-time low. A stored row merges just like a log row."""
+    """Keep each series' newest check and its all-time low. A stored row merges just like a check."""
+
+    def by_check(rows: DataFrame) -> DataFrame:
+        cheapest = "min(struct(price, row_seq, airline)) FILTER (WHERE offers > 0)"
+        check = named(offers="sum(offers)", best_price="min(best_price)", offer=cheapest)
+        return rows.groupBy(*SERIES, "checked_at").agg(*check).select("*", "offer.*").drop("offer")
 
     def step(update: Update, batch: DataFrame) -> None:
-        periods = CURRENT_FARES.periods_of(batch)
-        price = f"if({IS_OFFER}, price, NULL)"
-        as_state = named(checked_at="timestamp_utc", offers=f"if({IS_OFFER}, 1L, 0L)", price=price, best_price=price)
-        rows = batch.select(*SERIES, "row_seq", "airline", *as_state).unionByName(update.read(CURRENT_FARES, periods))
-        newest = rows.groupBy(*SERIES).agg(*named(checked_at="max(checked_at)", best_price="min(best_price)"))
-        check = named(offers="sum(offers)", offer="min(struct(price, row_seq, airline)) FILTER (WHERE offers > 0)")
-        current = skew_join(rows.drop("best_price"), newest, [*SERIES, "checked_at"])
-        update.replace(CURRENT_FARES, current.groupBy(*newest.columns).agg(*check).select("*", "offer.*"), periods)
+        as_check = named(checked_at="timestamp_utc", offers=f"if({IS_OFFER}, 1L, 0L)")
+        rows = batch.select("*", *as_check, *named(best_price=f"if({IS_OFFER}, price, NULL)"))
+        checks = _with_stored(update, CURRENT_FARES, by_check(rows))
+        newest = checks.groupBy(*SERIES).agg(*named(checked_at="max(checked_at)", best_price="min(best_price)"))
+        update.upsert(CURRENT_FARES, by_check(skew_join(checks.drop("best_price"), newest, [*SERIES, "checked_at"])))
 
     return start_stream("current_fares", log.select(*CHECK, "row_seq", "airline", "price"), store, step, every)
 
@@ -71,23 +77,25 @@ def start_sellouts(log: DataFrame, store: Store, every: str | None = None) -> St
     """
 
     def step(update: Update, batch: DataFrame) -> None:
-        periods = SELLOUTS.periods_of(batch)
-        rows = batch.unionByName(update.read(SALE_EVIDENCE, periods))
-        last_priced = materialize(sale_periods(rows), "last-prices")
-        empty = no_results(rows).select(*CHECK, "notes").distinct().join(last_priced, SERIES, "left")
-        since = empty.where("last_priced_at IS NULL OR timestamp_utc > last_priced_at").select(*CHECK, "notes")
-        prices = last_priced.select(*SERIES, *named(timestamp_utc="last_priced_at", price="last_price"))
-        update.replace(SALE_EVIDENCE, prices.unionByName(since, allowMissingColumns=True), periods)
-        update.replace(SELLOUTS, sold_out_series(update.read(SALE_EVIDENCE, periods)), periods)
+        checks = check_outcomes(batch).select(*CHECK, "price", *named(notes="if(no_results, 'no_results', NULL)"))
+        checks = materialize(checks, "checks")
+        update.upsert(SALE_EVIDENCE, _evidence(checks), condense=_evidence)
+        sold_out = sold_out_series(update.lookup(SALE_EVIDENCE, checks, SERIES))
+        # The series that are on sale get a blank row, which takes them off the list.
+        update.upsert(SELLOUTS, checks.select(*SERIES).distinct().join(sold_out, SERIES, "left"))
 
     return start_stream("sellouts", log.select(*CHECK, "price", "notes"), store, step, every)
 
 
-def _keep_aggregate(aggregate: DataFrame, store: Store, table: Table, every: str | None) -> StreamingQuery:
-    """Upsert the rows of a streaming aggregate that each batch changed."""
+def _evidence(checks: DataFrame) -> DataFrame:
+    last_priced = sale_periods(checks)
+    empty = skew_join(no_results(checks).select(*CHECK, "notes").distinct(), last_priced, SERIES, "left")
+    since = empty.where("last_priced_at IS NULL OR timestamp_utc > last_priced_at").select(*CHECK, "notes")
+    prices = last_priced.select(*SERIES, *named(timestamp_utc="last_priced_at", price="last_price"))
+    return prices.unionByName(since, allowMissingColumns=True)
 
-    def step(update: Update, batch: DataFrame) -> None:
-        changed = materialize(batch, "changed")
-        update.upsert(table, changed, table.periods_of(changed))
 
-    return start_stream(table.name, aggregate, store, step, every, output_mode="update")
+def _with_stored(update: Update, table: Table, reduced: DataFrame) -> DataFrame:
+    """A reduced batch, followed by the stored rows of the same keys."""
+    reduced = materialize(reduced, table.name)
+    return reduced.unionByName(update.lookup(table, reduced))

@@ -31,6 +31,7 @@ def write_awkward_tables(source, target):
     added = {
         "price_log": log,
         "search_pages": _pages(chance, series),
+        "later_pages": [],
         "search_errors": _errors(chance, series),
         "watched_routes": [{"priority": n - 9, "origin": a, "destination": b} for n, (a, b) in enumerate(WATCHED)],
         "site_rules": [{**RULE, "site": site, "site_order": -n - 1} for n, site in enumerate(SITES[:2])],

@@ -2,14 +2,16 @@ import pytest
 
 from farelens.cli import build_parser, main
 from farelens.jobs.reports import stored_digest
-from farelens.jobs.tables import CURRENT_FARES
+from farelens.jobs.tables import CURRENT_FARES, LOG
 from farelens.sources.csv_log import read_exported_log
+from farelens.sources.store import Store
 from tests.helpers import TODAY, log_of, offer, values
 
 
 def test_from_a_csv_log_to_a_digest(spark, store, tmp_path, capsys):
     (tmp_path / "prices.csv").write_text("2025-03-01T08:00:00+00:00,a.example,AAA,BBB,2025-03-15,Air A,70.0,IRT,\n")
     main(["import-csv", "--store", store.root, "--files", str(tmp_path / "prices.csv")])
+    assert "merged: 1\n" in capsys.readouterr().out
     main(["digest", "--store", store.root, "--today", TODAY.isoformat(), "--show"])
     assert capsys.readouterr().out.startswith("<b>Fare digest</b> from 1 offer(s)")
     main(["export-csv", "--log", store.root, "--out", str(tmp_path / "exported")])
@@ -17,6 +19,25 @@ def test_from_a_csv_log_to_a_digest(spark, store, tmp_path, capsys):
     assert values(read_exported_log(spark, str(tmp_path / "exported")), "row_seq", "price") == [(1, 70)]
 
 
+def test_an_export_is_imported_once_and_bad_records_are_reported(spark, store, tmp_path, capsys):
+    log = log_of(spark, [offer(0, 5, row_seq=10), offer(0, 5, row_seq=30), offer(1, 4, row_seq=31)])
+    log.repartition(3).write.parquet(str(tmp_path / "log"))
+    main(["export-csv", "--log", str(tmp_path / "log"), "--out", str(tmp_path / "files")])
+    # The damaged record is made up for the test.
+    (tmp_path / "files" / "other.csv").write_text("cut,short\n2025-03-02T00:00Z,a,AAA,BBB,2025-03-15,Air A,3,IRT,\n")
+    for report in ("restored: 3\nmerged: 1\nduplicate: 0\n", "restored: 0\nmerged: 0\nduplicate: 4\n"):
+        main(["import-csv", "--store", store.root, "--files", str(tmp_path / "files")])
+        assert capsys.readouterr().out == f"{report}bad_shape: 1\nbad_time: 0\nbad_key: 0\n"
+    assert values(store.read(LOG), "row_seq", "price") == [(10, 5), (30, 5), (31, 4), (32, 3)]
+
+
+def test_a_query_keeps_what_it_stores_beside_its_result(spark, tmp_path):
+    out = tmp_path / "out"
+    main(["query", "--name", "digests.daily_digest", "--tables", str(tmp_path), "--out", str(out)])
+    assert values(spark.read.parquet(str(out)), "section") == ["no_prices"]
+    assert values(stored_digest(Store(spark, str(out / "_stored")), TODAY), "section") == ["no_prices"]
+
+
 def test_a_same_day_plan_outlasts_the_end_date(spark, tables, tmp_path):
     options = ["plan", "--tables", tables, "--today", "2025-03-21", "--end-date", "2025-03-20", "--out"]
     main([*options, str(tmp_path / "full")])

@@ -7,10 +7,10 @@ from farelens.jobs.best_prices import merge_best_prices
 from farelens.jobs.collector import collect
 from farelens.jobs.ingest import ingest
 from farelens.jobs.log import adopt_log, compact_run_tables
-from farelens.jobs.tables import ERRORS, FAILURE_REPORT, LOG, OUTBOX, SEARCHES, SIGNAL_STATE
+from farelens.jobs.tables import ERRORS, FAILURE_REPORT, LOG, OUTBOX, RECENT_CHECKS, SEARCHES, SIGNAL_STATE
 from farelens.schemas import SEARCH_PAGES, SITE_RULES
 from farelens.sources.store import Store, Update
-from tests.helpers import RULE, Tampered, frame, hour, log_of, offer, page, values
+from tests.helpers import RULE, Tampered, day, frame, hour, log_of, offer, page, values
 
 
 @pytest.fixture
@@ -87,14 +87,33 @@ def test_a_stopped_and_repeated_delivery_equals_an_undisturbed_one(spark, store,
     assert values(store.read(FAILURE_REPORT), "search_seq", "failures") == [(n, 7) for n in range(10, 15)]
 
 
-def test_the_log_is_only_read_when_the_recent_checks_fall_short(spark, store, rules):
-    def read_all_but_the_log(update, table, periods=None):
-        assert table is not LOG
-        return Update.read(update, table, periods)
+def reading_only(store, *flight_dates):
+    """A store in which no other flight date of the log may be read."""
+
+    def read(update, table, periods=None, only=None):
+        assert table is not LOG or set(periods) <= {day.isoformat() for day in flight_dates}
+        return Update.read(update, table, periods, only)
+
+    return Tampered(store, read=read)
+
 
+def test_a_delivery_reads_and_writes_only_for_its_own_series(spark, store, rules):
+    keys = [{"origin": origin, "flight_date": day(ahead)} for origin in ("AAA", "CCC") for ahead in (0, 1, 2)]
+    opening = [page(10 * at + n, at, [100 - at], **key) for at in (0, 4) for n, key in enumerate(keys)]
+    collect(store, frame(spark, SEARCH_PAGES, opening), rules)
+
+    same_day, late = page(60, 5, ["94"], same_day=True, **keys[0]), page(61, 2, ["95"], **keys[4])
+    collect(reading_only(store, day(1)), frame(spark, SEARCH_PAGES, [same_day, late]), rules)
+    assert values(store.read(OUTBOX), "price", "low") == [(94, 96), (95, 100)]
+    written = spark.read.parquet(store.snapshot().folders(RECENT_CHECKS)[-1])
+    assert values(written, "origin", "flight_date") == [("AAA", day(0)), ("CCC", day(1))]
+    assert store.snapshot().unused_folders() == []
+
+
+def test_the_log_is_only_read_when_the_recent_checks_fall_short(spark, store, rules):
     history = [80, 130, 140, 150, 160, 170, 180, 190]
     collect(store, frame(spark, SEARCH_PAGES, [page(at, at, [price]) for at, price in enumerate(history)]), rules)
-    collect(Tampered(store, read=read_all_but_the_log), frame(spark, SEARCH_PAGES, [page(10, 10, ["77", "70"])]), rules)
+    collect(reading_only(store), frame(spark, SEARCH_PAGES, [page(10, 10, ["77", "70"])]), rules)
 
     ingest(store, frame(spark, SEARCH_PAGES, [page(11, 11, ["50"])]), rules)
     collect(store, frame(spark, SEARCH_PAGES, [page(12, 12, ["60", "40"])]), rules)

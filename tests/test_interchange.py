@@ -101,6 +101,7 @@ def test_export_reads_back_without_loss(spark, tmp_path):
     write_csv_log(log_of(spark, [*rows, offer(0, float("nan"), airline="")]), str(folder))
     expected = log_of(spark, [*rows, offer(0, None, airline=None)])
     assert values(read_exported_log(spark, str(folder))) == values(expected)
+    assert values(read_csv_records(spark, str(folder), exports=True), *expected.columns) == values(expected)
 
     contents = [io.StringIO(file.read_bytes().decode(), newline="") for file in folder.glob("*.csv")]
     plain = [row for content in contents for row in csv.DictReader(content)]
@@ -126,7 +127,8 @@ def test_the_newest_valid_state_entry_wins(spark, store, tmp_path):
 
 
 def test_exported_state_is_json_objects(spark, tmp_path):
-    rows = [('s"\\ی', "AAA", "BBB", day(n), 27405000.5 + n) for n in range(30)]
+    rows = [('s"\\ی', "AAA", "BBB", day(n), 27405000.5 + n) for n in range(28)]
+    rows += [("t", "AAA", "BBB", day(n), sign * float("inf")) for n, sign in enumerate((1, -1))]
     write_state_files(frame(spark, SENT_SIGNALS, rows), str(tmp_path / "out"), entries_per_file=10)
     objects = [json.loads(file.read_text()) for file in (tmp_path / "out").glob("part-*")]
     assert len(objects) == 3

@@ -4,13 +4,16 @@ from urllib.parse import urlparse
 
 import pytest
 
-from farelens.jobs.log import adopt_log, compact_log, open_log
+from farelens.jobs.ingest import ingest
+from farelens.jobs.log import adopt_log, compact_log, open_horizon, open_log
 from farelens.jobs.tables import ARCHIVE, LOG
+from farelens.schemas import SEARCH_PAGES, SITE_RULES
+from farelens.sources.files import Location
 from farelens.sources.scratch import materialize, scratch_scope, shared_folder
 from farelens.sources.store import Store, Table, Update
-from tests.helpers import TODAY, Tampered, day, frame, log_of, offer, values
+from tests.helpers import RULE, TODAY, Tampered, day, frame, log_of, offer, page, values
 
-NOTES = Table("notes", "day date, name string, n int", key=("day", "name"), period="day")
+NOTES = Table("notes", "day date, name string, n int", key=("day", "name"), period="day", present="NOT n <=> -1")
 
 
 def test_scratch_data_goes_to_the_checkpoint_folder_and_leaves_with_its_scope(spark):
@@ -52,20 +55,49 @@ def test_the_newest_version_is_found(store):
         assert Store(store.spark, store.root).version() == number
 
 
-def test_an_upsert_rewrites_only_its_periods(spark, store):
-    def upsert(rows):
-        changes = frame(spark, NOTES.schema, rows)
-        with store.update() as update:
-            update.upsert(NOTES, changes, NOTES.periods_of(changes))
-        return update.folders(NOTES, [day(0).isoformat()])
+def test_of_writers_that_race_for_a_version_one_wins(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Location, "exists", lambda _: False)
+    version = Location(spark, str(tmp_path / "version"))
+    version.create_text("first")
+    with pytest.raises(FileExistsError):
+        version.create_text("second")
+    assert version.read_text() == "first"
+    assert [file.name for file in tmp_path.iterdir()] == ["version"]
 
-    untouched = upsert([(day(0), "a", 1), (day(1), "a", 2), (day(1), "b", 3)])
-    assert upsert([(day(1), "a", None), (day(2), "c", 4)]) == untouched
-    assert values(store.read(NOTES)) == [(day(0), "a", 1), (day(1), "a", None), (day(1), "b", 3), (day(2), "c", 4)]
 
+def test_upserts_pile_up_and_are_merged_into_only_their_periods(spark, store, monkeypatch):
+    def upsert(*rows):
+        with store.update() as update:
+            update.upsert(NOTES, frame(spark, NOTES.schema, rows))
+
+    monkeypatch.setattr("farelens.sources.store.MAX_LOOSE_FOLDERS", 2)
+    with store.update() as first:
+        first.replace(NOTES, frame(spark, NOTES.schema, [(day(0), "a", 1), (day(1), "a", 2), (day(3), "gone", 3)]))
+    upsert((day(1), "a", 7), (day(3), "gone", -1))
+    upsert((day(1), "a", None), (day(2), "c", 4))
+    expected = [(day(0), "a", 1), (day(1), "a", None), (day(2), "c", 4)]
+    assert values(store.read(NOTES)) == expected
+    assert values(store.snapshot().lookup(NOTES, frame(spark, NOTES.schema, [(day(1), "a", 0)]))) == expected[1:2]
     assert store.snapshot().unused_folders() == []
-    upsert([(day(0), "a", 5)])
-    assert store.snapshot().unused_folders() == [untouched[0].rpartition("/")[0]]
+
+    upsert((day(2), "d", 5))
+    assert values(store.read(NOTES)) == [*expected, (day(2), "d", 5)]
+    assert store.snapshot().folders(NOTES, [day(0).isoformat()]) == first.folders(NOTES, [day(0).isoformat()])
+    assert len(store.snapshot().unused_folders()) == 3
+
+
+def test_a_horizon_read_lists_no_file_of_another_date(spark, store):
+    for at in (0, 1):
+        pages = [page(100 * at + n, at, ["5"], flight_date=day(ahead)) for n, ahead in enumerate((-1, 0, 20, 21))]
+        ingest(store, frame(spark, SEARCH_PAGES, pages), frame(spark, SITE_RULES, [RULE]))
+
+    def listed():
+        return sorted(file.split("period=")[1][:10] for file in open_horizon(spark, store.root, TODAY).inputFiles())
+
+    assert listed() == [day(ahead).isoformat() for ahead in (0, 0, 20, 20)]
+    compact_log(store, TODAY)
+    assert listed() == [day(0).isoformat(), day(20).isoformat()]
+    assert open_log(spark, store.root).count() == 8
 
 
 def test_compaction_survives_a_stop_and_loses_no_row(spark, store, tmp_path):

@@ -1,13 +1,13 @@
 """Late rows, redeliveries and stops. The streams' results on the sample tables are in `test_against_sql`."""
 
 import json
-from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from farelens import schemas
 from farelens.jobs import tables
+from farelens.jobs.log import compact_run_tables
 from farelens.jobs.reports import stored_digest
 from farelens.operators.digest import daily_digest
 from farelens.sources.store import Update
@@ -79,10 +79,42 @@ def test_late_prices_clear_a_warning(spark, store):
     assert values(store.read(tables.RUN_HEALTH), "timestamp_utc", "warn") == [(hour(0), False), (hour(1), True)]
 
 
-def test_rows_beyond_the_allowed_lateness_are_ignored(spark, store):
-    parts = batches(spark, [offer(200, 9)], [offer(0, 1), offer(199, 5)])
-    replay(views.start_route_lows, store, parts, max_lateness=timedelta(hours=30))
-    assert values(store.read(tables.ROUTE_LOWS), "min_price") == [5] * 4
+def test_rows_count_in_their_own_windows_however_late(spark, store):
+    replay(views.start_route_lows, store, batches(spark, [offer(2000, 9)], [offer(0, 1), offer(1999, 5)]))
+    assert values(store.read(tables.ROUTE_LOWS), "min_price", "mean_price") == [(1, 1)] * 4 + [(5, 7)] * 4
+
+
+@pytest.mark.parametrize(
+    ("start", "table", "files", "alerted"),
+    [
+        (alerts.start_drop_alerts, tables.DROP_ALERTS, [[offer(0, 100), offer(1, 99)], [offer(1, 80)]], [80]),
+        (alerts.start_buy_signals, tables.BUY_SIGNALS, [[offer(at, 100) for at in range(5)], [offer(3, 100)]], []),
+    ],
+)
+def test_a_check_that_spans_files_is_judged_whole_or_refused(spark, store, tmp_path, start, table, files, alerted):
+    inbox = str(tmp_path / "inbox")
+    for rows in batches(spark, *files):
+        rows.coalesce(1).write.mode("append").parquet(inbox)
+    with pytest.raises(ValueError, match="max_bytes"):
+        start(read_arrivals(spark, inbox, schemas.PRICE_LOG, max_bytes=1), store)
+    start(read_arrivals(spark, inbox, schemas.PRICE_LOG), store).awaitTermination()
+    assert values(store.read(table), "price") == alerted
+
+
+@pytest.mark.parametrize(
+    ("start", "state"),
+    [
+        (alerts.start_drop_alerts, tables.DROP_STATE),
+        (alerts.start_buy_signals, tables.BUY_STATE),
+        (views.start_current_fares, tables.CURRENT_FARES),
+        (views.start_sellouts, tables.SALE_EVIDENCE),
+    ],
+)
+def test_a_batch_writes_only_the_state_of_its_own_series(spark, store, start, state):
+    replay(start, store, batches(spark, [offer(0, 5, site=site) for site in "abcdef"], [offer(1, 4, site="c")]))
+    assert values(spark.read.parquet(store.snapshot().folders(state)[-1]), "site") == ["c"]
+    assert set(values(store.read(state), "site")) == set("abcdef")
+    assert store.snapshot().unused_folders() == []
 
 
 def test_lines_that_no_longer_apply_leave_the_digest(spark, store):
@@ -93,14 +125,29 @@ def test_lines_that_no_longer_apply_leave_the_digest(spark, store):
     assert ("by_route", 7) in values(stored_digest(store, day(1)), "section", "price")
 
 
-def test_a_redelivered_command_is_answered_once(spark, store):
-    # The chat turns are made up for the test.
-    def update(number, text, chat=7):
-        return number, hour(0), json.dumps({"message": {"chat": {"id": chat}, "text": text}})
+def update(number, text, chat=7):
+    """A chat turn, made up for the tests."""
+    return number, hour(0), json.dumps({"message": {"chat": {"id": chat}, "text": text}})
+
 
+def test_a_failed_digest_is_reported_and_the_bot_goes_on(spark, store):
+    def failing():
+        return daily_digest(log_of(spark, []), TODAY).where("raise_error('log <gone>') IS NULL")
+
+    deliveries = [[update(1, "/check")], [update(1, "/check"), update(2, "/help")]]
+    parts = [frame(spark, schemas.CHAT_UPDATES, rows) for rows in deliveries]
+    replay(digest.start_chat_replies, store, parts, chat_id=7, digest=failing)
+    replies = dict(values(store.read(tables.CHAT_REPLIES), "kind", "reply"))
+    assert values(store.read(tables.CHAT_REPLIES), "update_id", "kind") == [(1, "error"), (1, "wait"), (2, "help")]
+    assert "log &lt;gone&gt;" in replies["error"]
+
+
+def test_a_redelivered_command_is_answered_once(spark, store):
     first = [update(1, "/help"), update(2, "/check", chat=8), update(3, "/CHECK")]
     parts = [frame(spark, schemas.CHAT_UPDATES, rows) for rows in (first, [*first, update(4, " /check")])]
     replay(digest.start_chat_replies, store, parts, chat_id=7, digest=lambda: daily_digest(log_of(spark, []), TODAY))
+    compact_run_tables(store)
+    assert len(store.snapshot().folders(tables.CHAT_REPLIES)) == 1
     replies = store.read(tables.CHAT_REPLIES)
     assert values(replies, "update_id", "position", "kind", "offers", "cheapest_price") == [
         (1, 1, "help", None, None),
