@@ -5,10 +5,11 @@ joint likelihood rules the threshold out, and candidates are verified on their f
 
 A bucket is never expanded into all its pairs. Exact copies are one set from the start. Each member is first tried
 against its bucket's leader, which settles a crowd of near copies in linear work. Members that this leaves outside
-the leader's group are then compared with all the others, in tiles of bounded size.
+the leader's group are then compared with all the others, in tiles of bounded size. Pairs exist only inside a tile's
+task, which gives out no more links than it takes to connect its members.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +28,10 @@ from farelens.sources.scratch import materialize
 
 # A true link is doubted this much about once in a hundred million.
 _MAX_DOUBT = 16.0
+# A text of this many shingles takes up a second place in its block.
+_SHINGLES_PER_PLACE = 1000
+_PAIRS_AT_ONCE = 4096
+_SEAT = ["tile", "band", "side", "root", "node"]
 
 
 @dataclass(frozen=True)
@@ -34,14 +39,15 @@ class Similarity:
     """When two documents are near duplicates, and how they are searched for.
 
     A pair of Jaccard similarity J shares no band with a chance of `(1 - J ** band_size) ** bands`: by default
-    6e-5 at 0.8 and 3e-7 at 0.85. A tile holds about twice `block_size` members of a bucket at most.
+    6e-5 at 0.8 and 3e-7 at 0.85. A tile holds two blocks of a bucket, each of about `block_size` members, or fewer
+    if their texts are long.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     bands: int = 32
     band_size: int = 6
-    block_size: int = 128
+    block_size: int = 1024
 
     @property
     def sketch(self) -> SetSketch:
@@ -110,101 +116,141 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sets = sets.agg(*named(head="min(struct(doc, doc_id))")).withColumn("node", F.monotonically_increasing_id())
     sets = materialize(sets, "shingle-sets")
 
-    rooted = _with_roots(sets.select("node", "digest", "head"), _components(sets, docs, similarity))
-    heads = skew_join(rooted.drop("head"), rooted.groupBy("root").agg(*named(head="min(head)")), ["root"])
-    headed = skew_join(rows, heads.select("digest", "head"), ["digest"], "left")
-    return headed.select("doc_id", "doc", "n_shingles", *named(head="coalesce(head, struct(doc, doc_id))"))
-
-
-def _with_roots(nodes: DataFrame, components: DataFrame) -> DataFrame:
-    return nodes.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
-
-
-def _components(sets: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
-    sketches = sets.select("node", "n_shingles", "registers")
     followers = materialize(_followers(sets, similarity), "bucket-followers")
-    links = _verified(_leader_tiles(followers, sketches), sets, docs, similarity)
-    components = connected_components(links)
-    missed = _verified(_remaining_tiles(followers, sketches, components, similarity), sets, docs, similarity)
-    return components if missed.isEmpty() else connected_components(missed.union(components.select("node", "root")))
+    to_leaders = _links(_leader_seats(followers), sets, docs, similarity)
+    others = _links(_remaining_seats(followers, to_leaders, similarity), sets, docs, similarity)
+    components = connected_components(to_leaders.union(others)).toDF("head", "root")
+
+    rooted = sets.join(components, "head", "left").select("digest", *named(head="coalesce(root, head)"))
+    headed = skew_join(rows, rooted, ["digest"], "left")
+    return headed.select("doc_id", "doc", "n_shingles", *named(head="coalesce(head, struct(doc, doc_id))"))
 
 
 def _followers(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of every `bucket` other than its `leader`, which is its least node."""
     width = 2 * similarity.band_size
-    banded = sets.selectExpr("node", "registers", f"explode(sequence(0, {similarity.bands - 1})) AS band")
-    members = banded.select("node", "band", *named(bucket=f"xxhash64(band, substr(registers, band * {width} + 1, {width}))"))
+    bucket = f"xxhash64(band, substr(registers, band * {width} + 1, {width}))"
+    banded = sets.selectExpr("*", f"explode(sequence(0, {similarity.bands - 1})) AS band")
+    members = banded.select("node", "n_shingles", "band", *named(bucket=bucket))
     leaders = members.groupBy("bucket").agg(*named(leader="min(node)", size="count(*)")).where("size > 1").drop("size")
-    leaders = lookup_side(leaders, "bucket-leaders", "32")
-    return members.join(leaders, "bucket").where("node != leader")
+    return members.join(lookup_side(leaders, "bucket-leaders", "32"), "bucket").where("node != leader")
 
 
-def _leader_tiles(followers: DataFrame, sketches: DataFrame) -> DataFrame:
-    pairs = followers.select("node", "leader").distinct().join(sketches, "node")
-    pairs = skew_join(pairs, sketches.toDF("leader", "leader_size", "leader_registers"), ["leader"])
-    member = "struct(node, node AS root, 0 AS side, n_shingles, registers)"
-    leader = "struct(leader AS node, leader AS root, 0 AS side, leader_size AS n_shingles, leader_registers AS registers)"
-    return pairs.select(*named(band="0", members=f"array({member}, {leader})"))
+def _leader_seats(followers: DataFrame) -> DataFrame:
+    """A tile for each follower and each of its leaders."""
+    tile = "format_string('%x %x', node, leader) AS tile"
+    pairs = followers.select("node", "leader").distinct().selectExpr(tile, "explode(array(node, leader)) AS node")
+    return pairs.select("*", *named(band="0", side="0", root="node"))
 
 
-def _remaining_tiles(followers: DataFrame, sketches: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles in which every `loose` follower, one outside its leader's group, meets every other follower once."""
-    members = skew_join(_with_roots(followers, components), components.toDF("leader", "leader_root"), ["leader"], "left")
-    members = members.select("band", "bucket", "node", "root", *named(loose="root != coalesce(leader_root, leader)"))
-    members = materialize(members, "bucket-members")
-    blocks = "int(ceil(count_if({}) / %d))" % similarity.block_size
-    counts = named(loose_blocks=blocks.format("loose"), tied_blocks=blocks.format("NOT loose"), mixed="min(root) < max(root)")
-    buckets = members.groupBy("bucket").agg(*counts).where("mixed")
+def _remaining_seats(followers: DataFrame, to_leaders: DataFrame, similarity: Similarity) -> DataFrame:
+    """Tiles in which every `loose` follower meets every other follower of its bucket once.
+
+    A node's `root` is the least leader that it links to, and a follower is loose unless it shares its leader's.
+    """
+    roots = to_leaders.groupBy(*named(node="node_b")).agg(*named(root="min(node_a)"))
+    roots = lookup_side(roots, "roots", "32")
+    members = followers.join(roots, "node", "left").join(roots.toDF("leader", "leader_root"), "leader", "left")
+    members = members.withColumn("root", F.coalesce("root", "node"))
+    members = members.withColumn("loose", F.expr("root != coalesce(leader_root, leader)"))
+
+    def blocks(condition: str) -> str:
+        return f"int(ceil(sum(if({condition}, 1 + n_shingles div {_SHINGLES_PER_PLACE}, 0)) / {similarity.block_size}))"
 
-    block = "if(loose, pmod(hash(node), loose_blocks), loose_blocks + pmod(hash(node), tied_blocks))"
+    counts = named(loose_blocks=blocks("loose"), tied_blocks=blocks("NOT loose"), mixed="min(root) < max(root)")
+    buckets = members.groupBy("bucket").agg(*counts).where("mixed")
+    block = "if(loose, pmod(hash(node), loose_blocks), loose_blocks + pmod(hash(node), tied_blocks)) AS block"
     partners = "explode(sequence(0, loose_blocks + if(loose, tied_blocks, 0) - 1)) AS partner"
-    seats = skew_join(members, buckets, ["bucket"]).join(sketches, "node").selectExpr("*", f"{block} AS block", partners)
-    tiles = seats.groupBy("band", "bucket", F.least("block", "partner"), F.greatest("block", "partner"))
-    member = "struct(node, root, int(sign(block - partner)) AS side, n_shingles, registers)"
-    return tiles.agg(*named(members=f"collect_list({member})")).select("band", "members")
-
-
-def _candidates(tiles: pa.RecordBatch, similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    """The pairs within tiles that may be links between groups, each only in the first band that it shares."""
-    members = tiles["members"].flatten()
-    node, root, side, size = (members.field(name).to_numpy() for name in ("node", "root", "side", "n_shingles"))
-    registers = arrays.bytes_of(members.field("registers"))[0].view("<u2").reshape(len(members), -1)
-    offsets = arrays.offsets_of(tiles["members"].value_lengths().to_numpy())
-    tile = arrays.owners(offsets)
-    band, end = tiles["band"].to_numpy()[tile], offsets[1:][tile]
-
-    waiting = np.arange(len(members))
-    for gap in range(1, np.diff(offsets).max()):
-        a = waiting = waiting[waiting + gap < end[waiting]]
-        a = a[(root[a] != root[a + gap]) & (side[a] == -side[a + gap])]
-        a = a[np.minimum(size[a], size[a + gap]) >= (similarity.threshold - 1e-4) * np.maximum(size[a], size[a + gap])]
-        equal = (registers[a] == registers[a + gap]).reshape(len(a), similarity.bands, similarity.band_size)
-        a = a[equal.all(2).argmax(1) >= band[a]]
-        _, doubt = similarity.sketch.estimate(registers[a], registers[a + gap], size[a], size[a + gap], similarity.threshold)
-        if len(a := a[doubt <= _MAX_DOUBT]):
-            yield pa.record_batch({"a": node[a], "b": node[a + gap]})
-
-
-def _verified(tiles: DataFrame, sets: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """The true links `(a, b)` within tiles. Only the texts of candidates are shingled again."""
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _candidates(batch, similarity)
+    tile = "format_string('%x %x %x', bucket, least(block, partner), greatest(block, partner))"
+    seats = skew_join(members, buckets, ["bucket"]).selectExpr("*", block, partners)
+    return seats.select("*", *named(tile=tile, side="int(sign(block - partner))"))
 
-    def shingle(texts: pa.Array) -> pa.Array:
-        shingles, offsets = shingle_sets(texts, similarity.shingle_words)
-        return arrays.lists(offsets, shingles.view(np.int64))
 
-    pairs = materialize(tiles.mapInArrow(find, "a bigint, b bigint"), "candidates")
-    if pairs.isEmpty():
-        return pairs
-    wanted = sets.join(pairs.selectExpr("explode(array(a, b)) AS node").distinct(), "node").select("node", "head.doc")
-    texts = docs.select(*named(doc=DOCUMENT_KEY, text="text")).join(lookup_side(wanted, "wanted-texts", "48"), "doc")
-    full = texts.dropDuplicates(["node"]).select("node", arrays.over_texts(shingle, "array<bigint>").alias("set"))
-    full = materialize(full, "full-sets")
+def _links(seats: DataFrame, sets: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The links within tiles, as heads `a` and `b` and as nodes `node_a` < `node_b`.
+
+    The tiles meet twice: with their sketches, to see who has a candidate, and then with the texts of just those.
+    """
+    sketched = skew_join(seats.select(*_SEAT), sets.select("node", "head", "n_shingles", "registers"), ["node"])
+    kept, head = sketched.select(*_SEAT, "head").schema, sets.schema["head"].dataType.simpleString()
+
+    def with_candidates(tiles: pa.RecordBatch) -> pa.RecordBatch:
+        registers = arrays.bytes_of(tiles["registers"])[0].view("<u2").reshape(len(tiles), -1)
+        wanted = np.zeros(len(tiles), bool)
+        for a, b in _candidates(tiles, registers, tiles["n_shingles"].to_numpy(), similarity):
+            wanted[a] = wanted[b] = True
+        return tiles.select([*_SEAT, "head"]).filter(wanted)
+
+    wanted = lookup_side(_map_tiles(sketched, with_candidates, kept.simpleString()), "candidate-seats", "160")
+    texts = docs.select(arrays.clean_text().alias("text"), *named(doc=DOCUMENT_KEY))
+    seated = texts.join(wanted, F.expr("doc = head.doc")).dropDuplicates(["tile", "node"])
+    links = f"a {head}, b {head}, node_a bigint, node_b bigint"
+    return materialize(_map_tiles(seated, lambda tiles: _spanning_links(tiles, similarity), links), "links")
+
 
-    pairs = skew_join(skew_join(pairs, full.toDF("a", "set_a"), ["a"]), full.toDF("b", "set_b"), ["b"])
+def _map_tiles(seats: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+    """Apply a function to batches of whole tiles, each ordered by node."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished: list[pa.RecordBatch] = []
+        for batch in batches:
+            rows = pa.concat_batches([*unfinished, batch])
+            last_tile = pc.index(rows["tile"], rows["tile"][-1]).as_py()
+            if last_tile:
+                yield compute(rows[:last_tile])
+            unfinished = [rows[last_tile:]]
+        yield from map(compute, unfinished)
+
+    return seats.repartition("tile").sortWithinPartitions("tile", "node").mapInArrow(apply, schema)
+
+
+def _spanning_links(tiles: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
+    """Verify candidates on their full sets, except those that earlier links connect already."""
+    texts = tiles["text"]
+    parts = [shingle_sets(texts[part], similarity.shingle_words) for part in arrays.text_slices(texts, 1 << 20)]
+    registers = np.vstack([similarity.sketch.of_sets(*part) for part in parts])
+    sets = [own for shingles, offsets in parts for own in np.split(shingles, offsets[1:-1])]
     shared, total = similarity_ratio(similarity.threshold)
-    linked = f"size(array_intersect(set_a, set_b)) * {shared + total}L >= (size(set_a) + size(set_b)) * {shared}L"
-    return materialize(pairs.where(linked).select("a", "b"), "verified-links")
+    roots, merged, links = list(zip(tiles["tile"].to_pylist(), tiles["root"].to_pylist())), {}, []
+
+    def group(seat: int) -> tuple[str, int]:
+        while roots[seat] in merged:
+            roots[seat] = merged[roots[seat]]
+        return roots[seat]
+
+    for firsts, seconds in _candidates(tiles, registers, np.array([len(own) for own in sets]), similarity):
+        for a, b in zip(firsts.tolist(), seconds.tolist()):
+            if group(a) != group(b):
+                overlap = np.count_nonzero(sets[a].take(sets[a].searchsorted(sets[b]), mode="clip") == sets[b])
+                if overlap * (shared + total) >= (len(sets[a]) + len(sets[b])) * shared:
+                    merged[max(roots[a], roots[b])] = min(roots[a], roots[b])
+                    links.append((a, b))
+    a, b = (tiles.select(["head", "node"]).take(ends.copy()) for ends in np.array(links, np.int64).reshape(-1, 2).T)
+    return pa.record_batch({"a": a["head"], "b": b["head"], "node_a": a["node"], "node_b": b["node"]})
+
+
+def _candidates(
+    tiles: pa.RecordBatch, registers: np.ndarray, sizes: np.ndarray, similarity: Similarity
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of seats that meet and whose joint likelihood does not rule the threshold out."""
+    bands = registers.reshape(len(tiles), similarity.bands, similarity.band_size)
+    weights = arrays.scramble(np.arange(1, similarity.band_size + 1, dtype=np.uint64))
+    for a, b in _meetings(tiles, bands @ weights):
+        _, doubt = similarity.sketch.estimate(registers[a], registers[b], sizes[a], sizes[b], similarity.threshold)
+        yield a[doubt <= _MAX_DOUBT], b[doubt <= _MAX_DOUBT]
+
+
+def _meetings(tiles: pa.RecordBatch, band_keys: np.ndarray) -> Iterator[np.ndarray]:
+    """Pairs from the two sides of a tile, unless they have one root or have met in an earlier band."""
+    band, side, root = (tiles[name].to_numpy() for name in ("band", "side", "root"))
+    ends = pc.run_end_encode(tiles["tile"]).run_ends.to_numpy()
+    ends = np.repeat(ends, np.diff(ends, prepend=0))
+    pairs, waiting, gap = np.zeros((2, 0), np.int64), np.arange(len(tiles)), 1
+    while len(waiting := waiting[waiting + gap < ends[waiting]]):
+        a = waiting[(root[waiting] != root[waiting + gap]) & (side[waiting] == -side[waiting + gap])]
+        a = a[(band_keys[a] == band_keys[a + gap]).argmax(axis=1) >= band[a]]
+        pairs, gap = np.hstack([pairs, [a, a + gap]]), gap + 1
+        while pairs.shape[1] >= _PAIRS_AT_ONCE:
+            yield pairs[:, :_PAIRS_AT_ONCE]
+            pairs = pairs[:, _PAIRS_AT_ONCE:]
+    yield pairs
