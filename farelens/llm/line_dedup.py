@@ -37,7 +37,7 @@ class _Jaccard:
 
     def may_match(self) -> Column:
         """Whether the prefix entries `a` and `b` pass the prefix, length, positional and bitmap filters."""
-        length = f"a.size * {self.total}L >= b.size * {self.shared}L AND b.size * {self.total}L >= a.size * {self.shared}L"
+        length = f"least(a.size, b.size) * {self.total}L >= greatest(a.size, b.size) * {self.shared}L"
         positional = self.is_enough("least(a.rest, b.rest)", "a.size + b.size")
         unshared = "bit_count(a.low_bits ^ b.low_bits) + bit_count(a.high_bits ^ b.high_bits)"
         bitmap = self.is_enough(f"shiftright(a.size + b.size - ({unshared}), 1)", "a.size + b.size")
@@ -100,15 +100,17 @@ def _distinct_sets(lines: DataFrame, jaccard: _Jaccard, slots: int) -> DataFrame
     token = f"coalesce(commonness[word & {slots - 1}L], 0L) | shiftrightunsigned(word, 8)"
     parity = "aggregate(hashes, 0L, (bits, word) -> bits ^ array({})[word & 127L])"
     worded = lines.select(*named(place="struct(doc, line_no)", words=_WORDS)).select("place", *named(hashes=hashes))
-    ordered = worded.withColumn("commonness", _commonness(lines, slots)).select(
-        "place",
+    measured = worded.select(
+        "*",
         *named(
             size="size(hashes)",
             low_bits=parity.format(", ".join(_BITS + ["0L"] * 64)),
             high_bits=parity.format(", ".join(["0L"] * 64 + _BITS)),
-            tokens=f"sort_array(transform(hashes, word -> {token}))",
+            commonness=_commonness(lines, slots),
         ),
     )
+    # A lambda cannot name a subquery. Spark merges this step with the last, so the table is never copied into a row.
+    ordered = measured.select("*", *named(tokens=f"sort_array(transform(hashes, word -> {token}))")).drop("commonness")
     prefix = f"transform(slice(tokens, 1, {jaccard.prefix_length('size')}), token -> hash(token))"
     summaries = ordered.select("*", *named(digest="xxhash64(tokens)", prefix=prefix))
     sets = summaries.groupBy("digest", "size", "low_bits", "high_bits")
@@ -125,7 +127,8 @@ def _later_matches(sets: DataFrame, texts: DataFrame, jaccard: _Jaccard) -> Data
     """
     entries = sets.select("*", F.posexplode("prefix").alias("position", "token"))
     entries = entries.select("token", "set_id", "size", "low_bits", "high_bits", *named(rest="size - position"))
-    partnered = entries.alias("a").join(entries.alias("b"), jaccard.may_match() & F.expr("a.set_id != b.set_id"), "semi")
+    is_partner = jaccard.may_match() & F.expr("a.set_id != b.set_id")
+    partnered = entries.alias("a").join(entries.alias("b"), is_partner, "left_semi")
     live = materialize(partnered.join(sets.select("set_id", "place"), "set_id"), "line-entries")
     words = materialize(_words_of(live.select("set_id", "place").distinct(), texts), "line-words")
 
@@ -138,7 +141,8 @@ def _words_of(sets: DataFrame, texts: DataFrame) -> DataFrame:
     """The distinct words of the given sets, read again from their documents."""
     wanted = texts.join(_line_numbers(sets, "wanted-lines"), "doc").select("doc", "line_nos", *named(lines=_LINES))
     lines = wanted.selectExpr("doc", "inline(transform(line_nos, n -> struct(n AS line_no, lines[n] AS line)))")
-    worded = lines.select(*named(place="struct(doc, line_no)", words=f"trim(array_join(array_distinct({_WORDS}), ' '))"))
+    distinct_words = f"trim(array_join(array_distinct({_WORDS}), ' '))"
+    worded = lines.select(*named(place="struct(doc, line_no)", words=distinct_words))
     return worded.join(sets, "place").select("set_id", "words")
 
 
