@@ -5,13 +5,15 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_BYTES = 8 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def bound_batches(spark: SparkSession) -> None:
     """Have Spark send Python batches of `BATCH_BYTES`, unless the session has chosen a size itself."""
@@ -27,13 +29,32 @@ def clean_text() -> Column:
 def over_texts(compute: Callable[[pa.Array], pa.Array], result_type: str, max_bytes: int = 2 << 20) -> Column:
     """A column computed from `clean_text` by a function that maps up to `max_bytes` of texts to one value each."""
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in text_slices(texts, max_bytes)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.concat_arrays([compute(texts[part]) for part in text_slices(texts, max_bytes)])
+        _release_memory()
 
     bound_batches(SparkSession.active())
     return F.arrow_udf(apply, result_type)(clean_text())
 
 
+def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """`mapInArrow` on batches of bounded size."""
+
+    def apply(batches: Batches) -> Batches:
+        yield from compute(batches)
+        _release_memory()
+
+    bound_batches(rows.sparkSession)
+    return rows.mapInArrow(apply, schema)
+
+
+def _release_memory() -> None:
+    """Spark keeps idle Python workers, and each would otherwise hold on to the most memory that it ever used."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive runs of items whose sizes add up to at most `limit`. A larger item is a run of its own."""
     offsets, start = offsets_of(sizes), 0

@@ -59,7 +59,6 @@ def fit_toxicity_model(
     have no document are ignored, and those that disagree about a text are averaged. Other columns are ignored.
     Without any rows, the model is the voters' first guesses.
     """
-    arrays.bound_batches(docs.sparkSession)
     labels = no_rows(docs.sparkSession, "doc_id bigint, toxic int") if labels is None else labels
     examples = materialize(_examples(docs, labels, max_examples), "toxicity-examples")
     labelled = examples.where("label IS NOT NULL")
@@ -114,7 +113,7 @@ def _telling_terms(examples: DataFrame, targets: Targets, toxic_share: float, li
             sums = {"texts": np.diff(firsts, append=len(term)), "toxic": np.add.reduceat(target[text], firsts)}
             yield pa.record_batch({"term": term[firsts], **sums})
 
-    counts = examples.mapInArrow(count, "term bigint, texts bigint, toxic double").groupBy("term")
+    counts = arrays.map_batches(examples, count, "term bigint, texts bigint, toxic double").groupBy("term")
     counts = counts.agg(*named(texts="sum(texts)", toxic="sum(toxic)"))
     wilson = "(toxic + 2 - 2 * sqrt(toxic * (1 - toxic / texts) + 1)) / (texts + 4)"
     bounds = counts.select("term", *named(bound=wilson))
@@ -168,7 +167,7 @@ def _fit_classifier(examples: DataFrame, targets: Targets, panel: Panel, vocabul
             present = arrays.lists(arrays.offsets_of(np.bincount(rows)), features)
             yield pa.record_batch({"features": present, "y": target})
 
-    described = examples.mapInArrow(describe, "features array<bigint>, y double")
+    described = arrays.map_batches(examples, describe, "features array<bigint>, y double")
     kinds = sorted(described.groupBy("features").agg(F.count("*"), F.sum("y")).collect())
     counts, positives = np.array([kind[1:] for kind in kinds], float).reshape(-1, 2).T
     centre = np.concatenate([[_PRIOR_LOG_ODDS], [voter.lean for voter in panel.voters], np.zeros(len(vocabulary))])
