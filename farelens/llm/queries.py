@@ -8,7 +8,7 @@ from farelens.llm.line_dedup import remove_repeated_lines
 from farelens.llm.mixing import mix_sources
 from farelens.llm.near_duplicates import Similarity, near_duplicate_groups
 from farelens.llm.neighbours import nearest_neighbours
-from farelens.llm.sentence_pieces import decode_pieces, encode_pieces
+from farelens.llm.sentence_pieces import encode_pieces
 from farelens.llm.tables import in_fold, read_documents, read_embeddings, read_labels, tokenizer_file
 from farelens.llm.token_counts import add_token_counts, read_word_pieces
 from farelens.llm.token_files import read_token_files, write_token_files
@@ -87,6 +87,5 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
 
 def segment_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode documents as pieces, and decode them again to tell in `round_trip` whether the text came back."""
-    model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    round_trip = decode_pieces("ids", model) == F.coalesce("text", F.lit(""))
-    return encode_pieces(docs, model, n_best=4).withColumns({"n_tokens": F.size("ids"), "round_trip": round_trip})
+    encoded = encode_pieces(docs, tokenizer_file(PIECE_MODEL, tokenizer_dir), n_best=4)
+    return encoded.withColumn("n_tokens", F.size("ids"))

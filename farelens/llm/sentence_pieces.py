@@ -1,8 +1,9 @@
 """The N best SentencePiece segmentations of whole texts, and their decoding.
 
-No piece crosses the start of a word, so a text's lattice is its words' lattices in a row, and each distinct word of
-a batch is scored once. The N best paths can leave the best one only in the N - 1 words where leaving it costs
-least, so the A* search visits just those, and the runners-up are stored as edits of the best path.
+Texts are cut into *words* wherever two bytes meet that no piece has side by side. A text's lattice is then its words'
+lattices in a row, and each distinct word of a batch is scored once. The N best paths can leave the best one only in
+the N - 1 words where leaving it costs least, so the A* search visits just those, and the runners-up are stored as
+edits of the best path.
 
 A unigram model's scores are log-probabilities and are used as they are. A BPE model's are merge ranks; they are
 turned into log-probabilities by Zipf's law. Its best path is then the likeliest spelling in the model's pieces,
@@ -10,6 +11,8 @@ which decodes to the same text but need not be the one that greedy merging finds
 """
 
 import math
+from functools import cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -26,15 +29,19 @@ from farelens.llm.piece_lattice import CHARACTER_BYTES, Edge, EdgeKinds, Lattice
 
 _BLANK = "▁"
 _UNKNOWN_PENALTY = 10.0
+# The lattice of this many bytes of words stays in the processor's cache.
+_LATTICE_BYTES = 1 << 14
 _EDIT = pa.struct([("at", pa.int32()), ("length", pa.int32()), ("ids", pa.list_(pa.int32()))])
 _ALTERNATIVES = pa.list_(pa.struct([("score", pa.float64()), ("edits", pa.list_(_EDIT))]))
-_ENCODED = """ids array<int>, score double,
+_RESULTS = ["ids", "score", "round_trip", "alternatives"]
+_ENCODED = """ids array<int>, score double, round_trip boolean,
     alternatives array<struct<score: double, edits: array<struct<at: int, length: int, ids: array<int>>>>>"""
 
 
 def encode_pieces(docs: DataFrame, model_path: str, n_best: int = 4) -> DataFrame:
     """Add the `ids` and `score` of each text's best segmentation, and up to `n_best - 1` `alternatives`.
 
+    The ids are decoded again at once, and `round_trip` says whether that gave back exactly the text.
     Alternatives come best first, each with its `score` and its `edits`; `segmentation` spells one out. Equal
     scores are ordered by a fixed rule, so repeated rows get equal results. Null and empty texts have no ids, score 0
     and no alternatives. Texts and words may be of any length. Every row and column is kept, except that input
@@ -44,7 +51,7 @@ def encode_pieces(docs: DataFrame, model_path: str, n_best: int = 4) -> DataFram
         raise ValueError("n_best must be at least 1")
     segmenter = Segmenter(Path(model_path).read_bytes())
     encoded = arrays.over_texts(lambda texts: segmenter.encode(texts, n_best), _ENCODED, 3 << 20)
-    return unpack(pack(docs, encoded=encoded), **{name: f"encoded.{name}" for name in ("ids", "score", "alternatives")})
+    return unpack(pack(docs, encoded=encoded), **{name: f"encoded.{name}" for name in _RESULTS})
 
 
 def segmentation(rank: int) -> Column:
@@ -61,26 +68,37 @@ def decode_pieces(ids: Column | str, model_path: str) -> Column:
     Every segmentation decodes to its text as the model normalises it, which always makes U+2581 a blank. Control
     ids spell nothing, unknown, null and out-of-range ids the model's mark for the unknown, and stray bytes U+FFFD.
     """
-    model = SentencePieceProcessor(model_file=model_path)
-    spellings = pa.array([_spelling(model, piece) for piece in range(len(model))], pa.large_binary())
-    unknown, has_dummy_blank = model.unk_id(), model.normalize("a").startswith(_BLANK)
+    decoder = Decoder(SentencePieceProcessor(model_file=model_path))
 
     def decode(lists: pa.Array) -> pa.Array:
-        pieces = lists.flatten().fill_null(unknown).to_numpy()
-        data, piece_at = arrays.bytes_of(spellings.take(np.where((pieces < 0) | (pieces >= len(spellings)), unknown, pieces)))
+        return decoder.decode(lists)
+
+    return F.make_valid_utf8(F.arrow_udf(decode, "binary")(column(ids)).cast("string"))
+
+
+class Decoder:
+    """The bytes that each id of a model spells."""
+
+    def __init__(self, model: SentencePieceProcessor):
+        self._spellings = pa.array([_spelling(model, piece) for piece in range(len(model))], pa.large_binary())
+        self._unknown, self._has_dummy_blank = model.unk_id(), model.normalize("a").startswith(_BLANK)
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        pieces = lists.flatten().fill_null(self._unknown).to_numpy()
+        in_range = (pieces >= 0) & (pieces < len(self._spellings))
+        data, piece_at = arrays.bytes_of(self._spellings.take(np.where(in_range, pieces, self._unknown)))
         texts = arrays.cut_bytes(data, piece_at[arrays.offsets_of(lists.value_lengths().fill_null(0).to_numpy())])
-        if has_dummy_blank:
+        if self._has_dummy_blank:
             texts = pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
         return pc.if_else(lists.is_valid(), texts.cast(pa.binary()), None)
 
-    return F.make_valid_utf8(F.arrow_udf(decode, "binary")(column(ids)).cast("string"))
-
 
 class Segmenter:
     """The lattice edges of one model, and the search over a batch of texts."""
 
     def __init__(self, model_proto: bytes):
         model = self._model = SentencePieceProcessor(model_proto=model_proto)
+        self._decoder = Decoder(model)
         special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
         ordinary = [piece for piece in range(len(model)) if not any(test(piece) for test in special)]
         scores = [model.get_score(piece) for piece in ordinary]
@@ -89,8 +107,8 @@ class Segmenter:
             scores = [-math.log(rank * harmonic) for rank in range(1, len(scores) + 1)]
 
         spellings = [_spelling(model, piece) for piece in ordinary]
-        if any(b" " in spelling.lstrip(b" ") for spelling in spellings):
-            raise ValueError("Models whose pieces span several words are not supported.")
+        self._parts_words = np.tile(CHARACTER_BYTES > 0, 256)
+        self._parts_words[[a << 8 | b for spelling in spellings for a, b in pairwise(spelling)]] = False
         pieces = {spelling: Edge(len(spelling), *entry) for spelling, *entry in zip(spellings, ordinary, scores)}
         rare = min(scores) - _UNKNOWN_PENALTY
         if model.is_byte(model.piece_to_id("<0x00>")):
@@ -102,30 +120,55 @@ class Segmenter:
     def encode(self, texts: pa.Array, n_best: int) -> pa.StructArray:
         normalised = [self._model.normalize(text).replace(_BLANK, " ") for text in texts.to_pylist()]
         data, offsets = arrays.bytes_of(pa.array(normalised, pa.large_string()))
-        word_starts = np.flatnonzero((data[1:] == 32) & (data[:-1] != 32)) + 1
+        word_starts = np.flatnonzero(self._parts_words[data[:-1].astype(np.uint16) << 8 | data[1:]]) + 1
         words, sequence, text_at = arrays.distinct_chunks(data, offsets, word_starts)
-        lattice = Lattice(words, self._kinds)
-
-        lengths = lattice.ids.value_lengths().to_numpy()
-        scores, alternatives = [], []
-        for text_words in np.split(sequence, text_at[1:-1]):
-            scores.append(float(lattice.scores.take(text_words).sum()))
-            runners_up = _runners_up(lattice, text_words, lengths.take(text_words), n_best)
-            alternatives.append([(scores[-1] - loss, edits) for loss, edits in runners_up])
-        columns = [arrays.join_chunks(lattice.ids, sequence, text_at), scores, pa.array(alternatives, _ALTERNATIVES)]
-        return pa.StructArray.from_arrays(columns, ["ids", "score", "alternatives"])
-
-
-def _runners_up(lattice: Lattice, words: np.ndarray, lengths: np.ndarray, n_best: int) -> list[tuple[float, list]]:
-    """The loss and the edits of a text's second to N-th best paths."""
-    if n_best == 1 or len(words) == 0:
-        return []
-    places = np.sort(np.argsort(lattice.regrets.take(words), kind="stable")[: n_best - 1])
-    starts = (np.cumsum(lengths) - lengths)[places].tolist()
-    (_, best), *others = lattice.search(words[places], n_best)
-    return [
-        (loss, [(at, len(old), new) for at, old, new in zip(starts, best, path) if new != old]) for loss, path in others
-    ]
+        ids, word_scores, regrets = self._best_paths(words)
+        lengths = ids.value_lengths().to_numpy()
+
+        scores, doubtful, starts = [], [], []
+        for own in np.split(sequence, text_at[1:-1]):
+            places = _least(regrets.take(own), n_best - 1)
+            scores.append(float(word_scores.take(own).sum()))
+            doubtful.append(own[places].tolist())
+            starts.append((lengths.take(own).cumsum()[places] - lengths[own[places]]).tolist())
+
+        alternatives = [
+            [(score - loss, [(at[word], *edit) for word, *edit in edits]) for loss, edits in runners_up]
+            for score, at, runners_up in zip(scores, starts, self._runners_up(words, doubtful, n_best))
+        ]
+        best = arrays.join_chunks(ids, sequence, text_at)
+        round_trip = pc.equal(self._decoder.decode(best), texts.cast(pa.binary()))
+        return pa.StructArray.from_arrays([best, scores, round_trip, pa.array(alternatives, _ALTERNATIVES)], _RESULTS)
+
+    def _best_paths(self, words: pa.Array) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
+        parts = list(arrays.text_slices(words, _LATTICE_BYTES, bytes_per_row=0)) or [slice(0)]
+        lattices = (Lattice(words[part], self._kinds) for part in parts)
+        ids, scores, regrets = zip(*((lattice.ids, lattice.scores, lattice.regrets) for lattice in lattices))
+        return pa.concat_arrays(ids), np.concatenate(scores), np.concatenate(regrets)
+
+    def _runners_up(self, words: pa.Array, doubtful: list[list[int]], n_best: int) -> list[list[tuple[float, list]]]:
+        """For each text's doubtful words, the second to N-th best paths: their loss and which words they respell."""
+        number = {word: n for n, word in enumerate({word for own in doubtful for word in own})}
+        lattice = Lattice(words.take(np.array(list(number), np.int64)), self._kinds)
+
+        @cache
+        def search(*row: int) -> list[tuple[float, list]]:
+            (_, best), *others = lattice.search([number[word] for word in row], n_best)
+            return [
+                (loss, [(word, len(old), new) for word, (old, new) in enumerate(zip(best, path)) if new != old])
+                for loss, path in others
+            ]
+
+        return [search(*own) if own else [] for own in doubtful]
+
+
+def _least(values: np.ndarray, count: int) -> list[int]:
+    """The places of the least finite values, in order; of equal values, the first. Overwrites those values."""
+    places = []
+    while len(places) < min(count, len(values)) and values[place := values.argmin()] < np.inf:
+        places.append(place)
+        values[place] = np.inf
+    return sorted(places)
 
 
 def _spelling(model: SentencePieceProcessor, piece: int) -> bytes:

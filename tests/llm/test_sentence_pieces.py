@@ -68,13 +68,18 @@ def test_every_segmentation_of_odd_rows_decodes_to_its_text(spark, library, piec
     assert len(found) == 15
     for row in found:
         assert row["back"] == library.decode(row["ids"]) == (row["text"] or "")
-        has_three = bool((row["text"] or "").strip())
+        has_three = len(row["alternatives"]) == 2
+        assert has_three == any(letter in (row["text"] or "") for letter in "aeiox-")
         assert row["third_back"] == (row["text"] if has_three else None)
         assert row["third"] == (list(paths_of(row))[2][1] if has_three else None)
-        assert row["row"] == "mine"
+        assert (row["round_trip"], row["row"]) == (True, "mine")
     assert encode_pieces(documents(spark, []), piece_model).isEmpty()
 
 
+def test_a_text_that_the_model_normalises_is_no_round_trip(segmenter):
+    assert segmenter.encode(pa.array(["a▁b", "a b", ""]), 1).field("round_trip").to_pylist() == [False, True, True]
+
+
 def test_ids_that_spell_no_text(spark, library, piece_model):
     word, stray_byte = library.piece_to_id(["▁word", "<0xC3>"])
     lists = [None, [], [1, word, 2], [word, None, -1], [stray_byte]]
