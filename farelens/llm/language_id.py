@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,15 +57,15 @@ def fit_language_model(
     at most `sample_size` of its distinct texts, chosen by their hash. About `rejected_share` of the training texts
     end up rejected. Without such rows the model knows no language. More than `MAX_LANGUAGES` are an error.
     """
-    arrays.bound_batches(docs.sparkSession)
     known = docs.where(f"lang IS NOT NULL AND {_HAS_LETTER}").select("lang", arrays.clean_text().alias("text"))
     sizes = materialize(known.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")), "languages")
-    languages = sorted(row.lang for row in sizes.limit(MAX_LANGUAGES + 1).collect())
+    texts_of = dict(sizes.limit(MAX_LANGUAGES + 1).collect())
+    languages = sorted(texts_of)
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"More than {MAX_LANGUAGES} languages.")
 
     counter = NgramCounter()
-    idf = _inverse_frequencies(known, counter)
+    idf = _inverse_frequencies(known, counter, texts_of)
     found = _fit_centroids(_sample(known, sizes, sample_size), counter, idf, centroids)
     model = LanguageModel(
         languages,
@@ -139,17 +140,22 @@ def _nearest(texts: pa.Array, counter: NgramCounter, model: LanguageModel) -> li
     return [np.concatenate(parts) for parts in zip(*map(model.nearest, counter.blocks(texts)))]
 
 
-def _inverse_frequencies(known: DataFrame, counter: NgramCounter) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _inverse_frequencies(known: DataFrame, counter: NgramCounter, texts_of: dict[str, int]) -> np.ndarray:
+    """Every language weighs the same here, or a passage in a rare one would outvote the rest of its document."""
+    sixteenths = {lang: 16 * max(texts_of.values()) // texts for lang, texts in texts_of.items()}
+
+    def count(batches: arrays.Batches) -> arrays.Batches:
         texts = np.zeros(_FEATURES, np.int64)
-        for counts in (counts for batch in batches for counts in counter.blocks(batch["text"])):
-            texts += (counts > 0).sum(axis=0)
+        for batch in batches:
+            for lang in batch["lang"].unique():
+                for counts in counter.blocks(batch["text"].filter(pc.equal(batch["lang"], lang))):
+                    texts += (counts > 0).sum(axis=0) * sixteenths[lang.as_py()]
         yield pa.record_batch({"feature": np.flatnonzero(texts), "texts": texts[texts > 0]})
 
-    counted = known.select("text").mapInArrow(count, "feature bigint, texts bigint").groupBy("feature").sum("texts")
+    counted = arrays.map_batches(known, count, "feature bigint, texts bigint").groupBy("feature").sum("texts")
     frequencies = np.zeros(_FEATURES)
     for feature, texts in counted.collect():
-        frequencies[feature] = texts
+        frequencies[feature] = texts / 16
     # Every text holds the blank, so the greatest frequency is the number of texts.
     return (1 + np.log((1 + frequencies.max()) / (1 + frequencies))).astype(np.float32)
 
