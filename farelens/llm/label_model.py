@@ -10,6 +10,8 @@ from dataclasses import dataclass
 import numpy as np
 
 _PSEUDO_COUNT = 0.5
+# A voter is taken to ignore its parent with the weight of this many texts, so a few stray ones prove no dependency.
+_INDEPENDENCE = 20
 _LEAST_GAIN = 1e-7
 
 
@@ -81,7 +83,7 @@ def _most_likely(fired: np.ndarray, weights: np.ndarray, bar: float) -> LabelMod
 
     own_rates = (alone[:, :, 1:] + _PSEUDO_COUNT) / (totals[:, None, None] + 2 * _PSEUDO_COUNT)
     with_parent = together[:, voters, parents]
-    given_parent = (with_parent[:, :, 1] + own_rates) / (with_parent.sum(axis=2) + 1)
+    given_parent = (with_parent[:, :, 1] + _INDEPENDENCE * own_rates) / (with_parent.sum(axis=2) + _INDEPENDENCE)
     covariance = (together - expected)[..., 1, 1].sum(axis=0)
     spread = np.sqrt(np.maximum(covariance.diagonal(), 1e-9))
     return LabelModel(

@@ -137,8 +137,9 @@ def _mined_voters(labelled: DataFrame, toxic_share: float, limit: int) -> list[V
 
     ranks = labelled.where("label > 0.5").select(arrays.over_texts(best_rank, "bigint", _SLICE_BYTES)).distinct()
     mined = ranked[sorted(rank for rank, in ranks.collect() if rank < len(ranked))]
-    lexicons = [terms for terms in np.array_split(mined, _MINED_LEXICONS) if len(terms)]
-    return [Voter(f"mined {number}", 4, terms=tuple(terms.tolist())) for number, terms in enumerate(lexicons, 1)]
+    lexicons = [tuple(terms.tolist()) for terms in np.array_split(mined, _MINED_LEXICONS) if len(terms)]
+    tiers = [Voter(f"mined tier {number}", 4, terms=terms) for number, terms in enumerate(lexicons, 1)]
+    return [*tiers, Voter("several mined", 2, terms=tuple(mined.tolist()), at_least=2)]
 
 
 def _fit_to_votes(docs: DataFrame, labelled: DataFrame, panel: Panel) -> LabelModel:

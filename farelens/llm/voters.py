@@ -12,13 +12,14 @@ from farelens.llm import arrays
 # A voter is one bit of a text's votes, and every combination that occurs is counted in memory.
 MAX_VOTERS = 22
 _STEM_BYTES = (4, 5, 6, 7)
-_TEXT_BITS = 20
+# A term, a text and a few bits that tell a stem's words apart are sorted as one 63-bit number.
+_TEXT_BITS, _VARIANT_BITS = 18, 3
 _FILTER_MASK = (1 << 20) - 1
 
 
 @dataclass(frozen=True)
 class Voter:
-    """Fires on a lower-cased text that has one of its `words` or hashed `terms`, or matches its RE2 `pattern`.
+    """Fires on a lower-cased text with `at_least` so many of its `words` or hashed `terms`, or its RE2 `pattern`.
 
     `lean` is a first guess at the log-odds of toxicity that a vote adds; a negative one makes it a vote for clean.
     """
@@ -28,6 +29,7 @@ class Voter:
     words: str = ""
     terms: tuple[int, ...] = ()
     pattern: str = ""
+    at_least: int = 1
 
 
 # Everyday abuse and courtesy in four languages. How far each list can be trusted is learned from the corpus.
@@ -48,21 +50,24 @@ BUILT_IN_VOTERS = (
 
 
 class Terms:
-    """The hashed words and word stems of a batch of at most a million texts. Stems catch a word's other endings."""
+    """The hashed words and word stems of a batch of up to 2 ** 18 texts.
+
+    A word counts once in a text, and a stem once for each different word that it begins there, up to eight.
+    """
 
     def __init__(self, texts: pa.Array, stem_bytes: Sequence[int] = _STEM_BYTES):
         self.lowered = pc.utf8_lower(texts)
         data, starts, lengths, offsets = arrays.find_words(self.lowered, _is_punctuation)
         words = [np.flatnonzero(lengths > size) for size in stem_bytes]
         stems = [~arrays.hash_spans(data, starts[at], np.full(len(at), size)) for at, size in zip(words, stem_bytes)]
-        owner = arrays.owners(offsets)
-        hashes = np.concatenate([arrays.hash_spans(data, starts, lengths), *stems])
-        self.hashes = (hashes >> (_TEXT_BITS + 1)).view(np.int64)
-        self.texts = np.concatenate([owner, *(owner[at] for at in words)])
+        whole = arrays.hash_spans(data, starts, lengths)
+        uses = arrays.owners(offsets) << _VARIANT_BITS | whole.view(np.int64) & (1 << _VARIANT_BITS) - 1
+        self.hashes = (np.concatenate([whole, *stems]) >> (_TEXT_BITS + _VARIANT_BITS + 1)).view(np.int64)
+        self._uses = np.concatenate([uses, *(uses[at] for at in words)])
 
     def distinct(self) -> tuple[np.ndarray, np.ndarray]:
         """Each pair of a text's number and one of its terms, ordered by term."""
-        return _distinct_pairs(self.texts, self.hashes)
+        return _distinct_pairs(self._uses, self.hashes)
 
     def among(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each pair of a text's number and the index of one of its terms in the sorted `wanted`."""
@@ -71,7 +76,7 @@ class Terms:
         at = np.flatnonzero(possible.take(self.hashes & _FILTER_MASK))
         index = np.searchsorted(wanted, self.hashes[at])
         found = wanted.take(index, mode="clip") == self.hashes[at]
-        return _distinct_pairs(self.texts[at[found]], index[found])
+        return _distinct_pairs(self._uses[at[found]], index[found])
 
 
 class Panel:
@@ -91,8 +96,8 @@ class Panel:
         """For each text, a bit per voter that fires."""
         votes = np.zeros(len(terms.lowered), np.int64)
         texts, index = terms.among(self._terms)
-        np.bitwise_or.at(votes, texts, self._bits[index])
         for bit, voter in enumerate(self.voters):
+            votes[np.bincount(texts, self._bits[index] >> bit & 1, len(votes)) >= voter.at_least] |= 1 << bit
             if voter.pattern:
                 votes[np.asarray(pc.match_substring_regex(terms.lowered, voter.pattern))] |= 1 << bit
         return votes
@@ -102,8 +107,8 @@ class Panel:
         return votes[:, None] >> np.arange(len(self.voters)) & 1
 
 
-def _distinct_pairs(texts: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = arrays.sorted_distinct(values << _TEXT_BITS | texts)
+def _distinct_pairs(uses: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = arrays.sorted_distinct(values << (_TEXT_BITS + _VARIANT_BITS) | uses) >> _VARIANT_BITS
     return pairs & (1 << _TEXT_BITS) - 1, pairs >> _TEXT_BITS
 
 
