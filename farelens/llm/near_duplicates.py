@@ -201,7 +201,7 @@ def _map_tiles(seats: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBa
             unfinished = [rows[last_tile:]]
         yield from map(compute, unfinished)
 
-    return seats.repartition("tile").sortWithinPartitions("tile", "node").mapInArrow(apply, schema)
+    return arrays.map_batches(seats.repartition("tile").sortWithinPartitions("tile", "node"), apply, schema)
 
 
 def _spanning_links(tiles: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
