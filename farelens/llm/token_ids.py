@@ -5,13 +5,15 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
 from farelens.llm import arrays
 
 _CHUNKS_PER_CALL = 64
-_CALL_BYTES = 256 << 10
+_CALL_BYTES = 32 << 10
+_REMEMBERED_BYTES = 32 << 20
 _IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 # The first UTF-8 bytes of all white space beyond ASCII.
 _MAY_START_SPACE = np.array([byte <= 32 or byte in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
@@ -21,8 +23,8 @@ class TextEncoder:
     """Gives the ids that the tokenizer gives for each whole text, without special tokens, padding or truncation.
 
     A plain byte-level tokenizer always splits before a blank that starts a word, and between a letter and a comma
-    or full stop. With one, texts are cut at those places and each distinct chunk is encoded once, which is several
-    times faster. Any other tokenizer gets the texts as they are.
+    or full stop. With one, texts are cut at those places and only the chunks that have not been seen lately are
+    encoded, which is several times faster. Any other tokenizer gets the texts as they are.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -31,6 +33,8 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         vocabulary = self._tokenizer.get_vocab()
         self.id_limit = max(vocabulary.values()) + 1
+        self._known = pa.array([], pa.large_binary())
+        self._known_ids = pa.array([], pa.list_(pa.uint32()))
         self._token_bytes = None
         if _is_plain_byte_level(self._tokenizer):
             self._token_bytes = np.zeros(self.id_limit, np.int64)
@@ -44,7 +48,21 @@ class TextEncoder:
         stops = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
         cuts = np.concatenate([blanks[~_MAY_START_SPACE[data[blanks + 1]]], stops[_IS_ALPHANUMERIC[data[stops - 1]]]])
         chunks, sequence, starts = arrays.distinct_chunks(data, offsets, cuts)
-        return arrays.join_chunks(self._encode_chunks(chunks), sequence, starts)
+        places = self._remember(chunks)
+        return arrays.join_chunks(self._known_ids.take(places), sequence, starts)
+
+    def _remember(self, chunks: pa.Array) -> np.ndarray:
+        """The chunks' places among the known ones. When those grow too many, the later and so rarer half goes."""
+        if self._known.nbytes + self._known_ids.nbytes > _REMEMBERED_BYTES:
+            kept = len(self._known) // 2
+            self._known, self._known_ids = self._known[:kept], self._known_ids[:kept]
+        places = np.full(len(chunks) + 1, -1)
+        places[pc.index_in(self._known, chunks).fill_null(len(chunks)).to_numpy()] = np.arange(len(self._known))
+        new = np.flatnonzero(places[:-1] < 0)
+        places[new] = len(self._known) + np.arange(len(new))
+        self._known = pa.concat_arrays([self._known, chunks.take(new)])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_chunks(chunks.take(new))])
+        return places[:-1]
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
         """Chunks that start a word can follow any other in one call; the tokens' lengths show where they part."""
