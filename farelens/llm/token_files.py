@@ -13,6 +13,7 @@ Each task attempt writes shards under its own names, and only those of committed
 a lost executor or a speculative task cannot corrupt the output.
 """
 
+import os
 from collections.abc import Iterator
 from itertools import accumulate
 from pathlib import Path
@@ -35,6 +36,7 @@ from farelens.sources.tables import write_parquet
 MAGIC = b"TOKVB001"
 INDEX = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4"), ("data_bytes", "<u4")])
 _SECTIONS = (np.dtype("<u4"), INDEX, np.dtype("u1"), np.dtype("u1"))
+_ENCODED_BYTES = 3 << 20
 _DECODED_TOKENS = 1 << 19
 
 
@@ -59,7 +61,10 @@ def write_token_files(
     with scratch_scope(spark):
         encoded, id_type = _encode(docs, Path(tokenizer_path).read_text(encoding="utf-8"), end_id)
         ranked_ids = _rank_ids(encoded, id_type)
-        coded = _code(encoded, id_type, ranked_ids).repartitionByRange(F.asc_nulls_last("doc_id"))
+        # Spark's own range partitioning would code all documents a second time just to sample their ids.
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        bounds = encoded.approxQuantile("doc_id", [n / tasks for n in range(1, tasks + 1)], 0.1 / tasks)[:-1]
+        coded = _code(encoded, id_type, ranked_ids, bounds).repartitionById(tasks, "task")
         in_order = coded.sortWithinPartitions(F.asc_nulls_last("doc_id"), "data", "control")
         shards = materialize(_write_shards(in_order, str(folder), ranked_ids, shard_bytes), "shards")
 
@@ -127,10 +132,12 @@ def _encode(docs: DataFrame, tokenizer_json: str, end_id: int) -> tuple[DataFram
     id_type = np.dtype("<u2" if max(TextEncoder(tokenizer_json).id_limit - 1, end_id) < 1 << 16 else "<u4")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark has a task on every core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = None
         for batch in batches:
             encoder = encoder or TextEncoder(tokenizer_json)
-            for part in arrays.text_slices(batch["text"], 2 * arrays.BATCH_BYTES):
+            for part in arrays.text_slices(batch["text"], _ENCODED_BYTES):
                 tokens = encoder.encode(batch["text"][part])
                 offsets = tokens.offsets.to_numpy()
                 ids = np.insert(tokens.values.to_numpy().astype(id_type), offsets[1:], end_id)
@@ -155,7 +162,8 @@ def _rank_ids(encoded: DataFrame, id_type: np.dtype) -> np.ndarray:
     return np.array([token for token, _ in sorted(counts, key=lambda entry: (-entry[1], entry[0]))], "<u4")
 
 
-def _code(encoded: DataFrame, id_type: np.dtype, ranked_ids: np.ndarray) -> DataFrame:
+def _code(encoded: DataFrame, id_type: np.dtype, ranked_ids: np.ndarray, bounds: list[float]) -> DataFrame:
+    """Each document's control and data bytes, and the `task` whose range of ids it falls into."""
     rank_of = np.zeros(int(ranked_ids.max(initial=0)) + 1, np.uint32)
     rank_of[ranked_ids] = np.arange(len(ranked_ids))
 
@@ -169,6 +177,7 @@ def _code(encoded: DataFrame, id_type: np.dtype, ranked_ids: np.ndarray) -> Data
             data_at = arrays.offsets_of(stream_vbyte.GROUP_BYTES[control])[group_at]
             yield pa.record_batch(
                 {
+                    "task": np.searchsorted(bounds, np.asarray(batch["doc_id"], float)).astype(np.int32),
                     "doc_id": batch["doc_id"],
                     "n_tokens": lengths,
                     "control": arrays.cut_bytes(control, group_at).cast(pa.binary()),
@@ -176,7 +185,7 @@ def _code(encoded: DataFrame, id_type: np.dtype, ranked_ids: np.ndarray) -> Data
                 }
             )
 
-    return encoded.mapInArrow(code, "doc_id bigint, n_tokens bigint, control binary, data binary")
+    return encoded.mapInArrow(code, "task int, doc_id bigint, n_tokens bigint, control binary, data binary")
 
 
 def _write_shards(coded: DataFrame, folder: str, ranked_ids: np.ndarray, shard_bytes: int) -> DataFrame:
