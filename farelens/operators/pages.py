@@ -36,10 +36,11 @@ def read_searches(pages: DataFrame, site_rules: DataFrame) -> DataFrame:
     return extracted.dropDuplicates(["search_seq"]).select(*kept, *lists)
 
 
-def search_entries(searches: DataFrame) -> DataFrame:
+def search_entries(searches: DataFrame, *also: str) -> DataFrame:
     """The n-th price text with the n-th airline text, from `position` 1. Unequal counts are noted on each pair.
 
-    A search without any pair, because it failed or found nothing, has one entry at position 0.
+    A search without any pair, because it failed or found nothing, has one entry at position 0. Columns named
+    in `also` are carried along.
     """
     page = named(
         currency="if(pairs > 0, currency, NULL)",
@@ -49,7 +50,7 @@ def search_entries(searches: DataFrame) -> DataFrame:
         END""",
         zipped="slice(arrays_zip(prices, airlines), 1, pairs)",
     )
-    carried = [*SEARCH_COLUMNS, "same_day", "error"]
+    carried = [*SEARCH_COLUMNS, "same_day", "error", *also]
     pairs = searches.select(*carried, *page).select("*", F.posexplode_outer("zipped"))
     entry = named(position="coalesce(pos + 1, 0)", airline="col.airlines", price_text="col.prices")
     return pairs.select(*carried, *entry, "currency", "notes")
