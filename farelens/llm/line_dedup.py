@@ -1,9 +1,11 @@
-"""Remove lines that nearly repeat an earlier line, by an exact set-similarity join in built-in functions.
+"""Remove lines that nearly repeat an earlier line, by an exact set-similarity join.
 
 Each line's tokens are ordered from rare to common. Two similar lines must then share a token in their short
 prefixes, have close lengths, and have enough tokens left after the first shared one (Xiao et al., 2008). Parity
 bitmaps bound their difference further (Sandes et al., 2017). No filter can reject a true match, and what passes
 them all is verified on the words themselves.
+
+By default only built-in functions are used. Where executors have NumPy, `line_kernels` does the same for less.
 """
 
 from dataclasses import dataclass
@@ -12,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelens.functions.columns import named
+from farelens.llm import line_kernels
 from farelens.llm.frames import DOCUMENT_KEY, lookup_side, pack, padded_words, similarity_ratio, unpack
 from farelens.operators.joins import skew_join
 from farelens.sources.scratch import materialize
@@ -44,13 +47,15 @@ class _Jaccard:
         return F.expr(f"a.token = b.token AND {length} AND {positional} AND {bitmap}")
 
 
-def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: int = 18) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, threshold: float = 0.8, rarity_bits: int = 18, use_numpy: bool = False
+) -> DataFrame:
     """Remove from `text` every line whose word set has a Jaccard similarity of `threshold` with an earlier line.
 
     Lines end at line feeds, and words are runs without ASCII white space, compared as written. Lines are earlier
     by `doc_id` (null last, ties by a hash of the text) and then by position. An earlier line counts even if it is
     removed itself, or stands in the same document. Words are counted in `2 ** rarity_bits` hash slots; more slots
-    tell rare words apart better, which affects the speed only.
+    tell rare words apart better, which like `use_numpy` affects the speed only.
 
     Every row is returned, with `n_lines` (those that had words) and `n_removed`; these replace input columns of
     the same name. Blank lines stay, null and empty texts are unchanged, and lines may be of any length. Rows equal
@@ -58,8 +63,13 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits:
     """
     jaccard = _Jaccard(*similarity_ratio(threshold))
     texts = docs.select(*named(doc=DOCUMENT_KEY, text="text"))
-    sets = materialize(_distinct_sets(_lines(texts), jaccard, 1 << rarity_bits), "line-sets")
-    originals = sets.join(_later_matches(sets, texts, jaccard), "set_id", "left_anti")
+    if use_numpy:
+        sets = _distinct_sets(line_kernels.summarise_lines(texts, jaccard.shared, jaccard.total, 1 << rarity_bits))
+        partnered = line_kernels.partnered_entries(_entries(sets), jaccard.shared, jaccard.total)
+    else:
+        sets = _distinct_sets(_summarise_lines(texts, jaccard, 1 << rarity_bits))
+        partnered = _partnered_entries(_entries(sets), jaccard)
+    originals = sets.join(_later_matches(partnered, sets, texts, jaccard), "set_id", "left_anti")
 
     rows = pack(docs, doc=DOCUMENT_KEY).join(_line_numbers(originals, "kept-lines"), "doc", "left")
     rows = rows.select("row", *named(text="row.text", kept="coalesce(line_nos, array())"))
@@ -73,10 +83,6 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits:
     )
 
 
-def _lines(texts: DataFrame) -> DataFrame:
-    return texts.selectExpr("doc", f"posexplode({_LINES}) AS (line_no, line)").where(_HAS_WORDS)
-
-
 def _line_numbers(sets: DataFrame, label: str) -> DataFrame:
     """Per document, the numbers of the lines at which these sets first occur."""
     numbers = sets.groupBy(*named(doc="place.doc")).agg(*named(line_nos="collect_list(place.line_no)"))
@@ -91,11 +97,12 @@ def _commonness(lines: DataFrame, slots: int) -> Column:
     return counts.selectExpr(f"transform({in_order}, entry -> shiftleft(entry % 128, 56))").scalar()
 
 
-def _distinct_sets(lines: DataFrame, jaccard: _Jaccard, slots: int) -> DataFrame:
-    """One row per distinct word set, with the `place` of its first line. Exact repeats go no further than this.
+def _summarise_lines(texts: DataFrame, jaccard: _Jaccard, slots: int) -> DataFrame:
+    """For each line with words: its `place`, `digest`, `size`, parity bitmaps and rarest-first `prefix`.
 
     A token is a word's hash under a top byte that says how common it is, so sorting tokens puts rare words first.
     """
+    lines = texts.selectExpr("doc", f"posexplode({_LINES}) AS (line_no, line)").where(_HAS_WORDS)
     hashes = "array_remove(array_distinct(transform(words, word -> xxhash64(word))), xxhash64(''))"
     token = f"coalesce(commonness[word & {slots - 1}L], 0L) | shiftrightunsigned(word, 8)"
     parity = "aggregate(hashes, 0L, (bits, word) -> bits ^ array({})[word & 127L])"
@@ -112,23 +119,33 @@ def _distinct_sets(lines: DataFrame, jaccard: _Jaccard, slots: int) -> DataFrame
     # A lambda cannot name a subquery. Spark merges this step with the last, so the table is never copied into a row.
     ordered = measured.select("*", *named(tokens=f"sort_array(transform(hashes, word -> {token}))")).drop("commonness")
     prefix = f"transform(slice(tokens, 1, {jaccard.prefix_length('size')}), token -> hash(token))"
-    summaries = ordered.select("*", *named(digest="xxhash64(tokens)", prefix=prefix))
+    return ordered.select("*", *named(digest="xxhash64(tokens)", prefix=prefix))
+
+
+def _distinct_sets(summaries: DataFrame) -> DataFrame:
+    """One stored row per distinct word set, with the `place` of its first line. Exact repeats go no further."""
     sets = summaries.groupBy("digest", "size", "low_bits", "high_bits")
     firsts = sets.agg(*named(place="min(place)", prefix="first(prefix)"))
-    return firsts.drop("digest").withColumn("set_id", F.monotonically_increasing_id())
+    return materialize(firsts.drop("digest").withColumn("set_id", F.monotonically_increasing_id()), "line-sets")
+
 
+def _entries(sets: DataFrame) -> DataFrame:
+    entries = sets.select("*", F.posexplode("prefix").alias("position", "token"))
+    return entries.select("token", "set_id", "size", "low_bits", "high_bits", *named(rest="size - position"))
 
-def _later_matches(sets: DataFrame, texts: DataFrame, jaccard: _Jaccard) -> DataFrame:
+
+def _partnered_entries(entries: DataFrame, jaccard: _Jaccard) -> DataFrame:
+    """The prefix entries that pass all filters with some other entry. A semi join stops at the first."""
+    is_partner = jaccard.may_match() & F.expr("a.set_id != b.set_id")
+    return entries.alias("a").join(entries.alias("b"), is_partner, "left_semi")
+
+
+def _later_matches(partnered: DataFrame, sets: DataFrame, texts: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """The `set_id` of every set that matches an earlier one.
 
-    One match is enough, so a crowd of similar lines is never paired up. A semi join first finds the prefix
-    entries that have any possible partner. These are tried against the earliest entry of their token, and only
-    the sets that are still unmatched are then tried against all earlier entries.
+    One match is enough, so a crowd of similar lines is never paired up. The entries are tried against the earliest
+    entry of their token, and only the sets that are still unmatched are then tried against all earlier entries.
     """
-    entries = sets.select("*", F.posexplode("prefix").alias("position", "token"))
-    entries = entries.select("token", "set_id", "size", "low_bits", "high_bits", *named(rest="size - position"))
-    is_partner = jaccard.may_match() & F.expr("a.set_id != b.set_id")
-    partnered = entries.alias("a").join(entries.alias("b"), is_partner, "left_semi")
     live = materialize(partnered.join(sets.select("set_id", "place"), "set_id"), "line-entries")
     words = materialize(_words_of(live.select("set_id", "place").distinct(), texts), "line-words")
 

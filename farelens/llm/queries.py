@@ -23,7 +23,7 @@ END_OF_DOCUMENT = 2
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines that nearly repeat an earlier line of the corpus."""
-    return remove_repeated_lines(read_documents(spark, data_dir).select("doc_id", "text"))
+    return remove_repeated_lines(read_documents(spark, data_dir).select("doc_id", "text"), use_numpy=True)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

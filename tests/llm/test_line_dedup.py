@@ -6,6 +6,8 @@ from farelens.llm.line_dedup import remove_repeated_lines
 from tests.helpers import records, values
 from tests.llm.corpora import documents, jaccard_reaches, odd_documents, words
 
+pytestmark = pytest.mark.parametrize("use_numpy", [False, True])
+
 
 def brute_force(texts, percent):
     earlier, results = [], []
@@ -21,7 +23,7 @@ def brute_force(texts, percent):
 
 
 @pytest.mark.parametrize(("percent", "rarity_bits"), [(80, 10), (50, 2)])
-def test_the_filters_lose_no_match(spark, percent, rarity_bits):
+def test_the_filters_lose_no_match(spark, percent, rarity_bits, use_numpy):
     chance = random.Random(percent)
     vocabulary = words(chance, 400)
     lines = [chance.sample(vocabulary, chance.choice([1, 2, 4, 5, 9, 10, 30, 200])) for _ in range(60)]
@@ -31,13 +33,13 @@ def test_the_filters_lose_no_match(spark, percent, rarity_bits):
     chance.shuffle(lines)
     texts = ["\n".join(" ".join(line) for line in lines[at : at + 4]) for at in range(0, len(lines), 4)]
 
-    found = remove_repeated_lines(documents(spark, texts).repartition(3), percent / 100, rarity_bits)
+    found = remove_repeated_lines(documents(spark, texts).repartition(3), percent / 100, rarity_bits, use_numpy)
     assert [text for _, text in values(found, "doc_id", "text")] == brute_force(texts, percent)
 
 
-def test_a_removed_line_still_removes_later_ones_and_the_threshold_is_included(spark):
+def test_a_removed_line_still_removes_later_ones_and_the_threshold_is_included(spark, use_numpy):
     texts = ["a b c d", "new\n\na b c d e\nnew", "d c b\ta e f ", "a b c x"]
-    found = remove_repeated_lines(documents(spark, texts), rarity_bits=4)
+    found = remove_repeated_lines(documents(spark, texts), rarity_bits=4, use_numpy=use_numpy)
     assert values(found, "doc_id", "text", "n_lines", "n_removed") == [
         (0, "a b c d", 1, 0),
         (1, "new\n", 3, 2),
@@ -46,13 +48,13 @@ def test_a_removed_line_still_removes_later_ones_and_the_threshold_is_included(s
     ]
 
 
-def test_odd_rows_pass_unchanged(spark):
+def test_odd_rows_pass_unchanged(spark, use_numpy):
     docs = odd_documents(spark)
-    found = records(remove_repeated_lines(docs, rarity_bits=4))
+    found = records(remove_repeated_lines(docs, rarity_bits=4, use_numpy=use_numpy))
     assert {row.pop("n_removed") for row in found} == {0}
     assert {row.pop("n_lines") for row in found} == {0, 1, 3}
     assert sorted(found, key=str) == sorted(records(docs), key=str)
 
 
-def test_no_rows(spark):
-    assert remove_repeated_lines(documents(spark, []), rarity_bits=4).isEmpty()
+def test_no_rows(spark, use_numpy):
+    assert remove_repeated_lines(documents(spark, []), rarity_bits=4, use_numpy=use_numpy).isEmpty()

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from farelens.llm import queries, queries_sql
+from farelens.llm import line_dedup, queries, queries_sql
 from farelens.llm.fingerprints import add_fingerprints
 from farelens.llm.tables import read_documents
 from tests.helpers import assert_same
@@ -48,6 +48,12 @@ def test_fingerprints_need_neither_python_nor_a_shuffle(spark, folder, capsys):
     assert "ReadSchema: struct<text:string>" in plan
 
 
+def test_built_in_line_summaries_look_the_word_counts_up_without_copying_them(spark, folder, capsys):
+    texts = read_documents(spark, folder).selectExpr("doc_id AS doc", "text")
+    line_dedup._summarise_lines(texts, line_dedup._Jaccard(4, 5), 16).explain()
+    assert not re.search("AS commonness|Python|Arrow", capsys.readouterr().out)
+
+
 def test_toxicity_on_held_out_labels(spark, data_root):
     found = queries.toxicity_scores(spark, str(data_root / "sf0.1")).toArrow().to_pandas()
     assert (found.held_out == (folds(found.doc_id, 5) == 0)).all()
