@@ -9,6 +9,7 @@ the leader's group are then compared with all the others, in tiles of bounded si
 task, which gives out no more links than it takes to connect its members.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -47,7 +48,7 @@ class Similarity:
     shingle_words: int = 5
     bands: int = 32
     band_size: int = 6
-    block_size: int = 1024
+    block_size: int = 512
 
     @property
     def sketch(self) -> SetSketch:
@@ -117,7 +118,7 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sets = materialize(sets, "shingle-sets")
 
     followers = materialize(_followers(sets, similarity), "bucket-followers")
-    to_leaders = _links(_leader_seats(followers), sets, docs, similarity)
+    to_leaders = _links(_leader_seats(followers, similarity), sets, docs, similarity)
     others = _links(_remaining_seats(followers, to_leaders, similarity), sets, docs, similarity)
     components = connected_components(to_leaders.union(others)).toDF("head", "root")
 
@@ -136,11 +137,11 @@ def _followers(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return members.join(lookup_side(leaders, "bucket-leaders", "32"), "bucket").where("node != leader")
 
 
-def _leader_seats(followers: DataFrame) -> DataFrame:
-    """A tile for each follower and each of its leaders."""
-    tile = "format_string('%x %x', node, leader) AS tile"
-    pairs = followers.select("node", "leader").distinct().selectExpr(tile, "explode(array(node, leader)) AS node")
-    return pairs.select("*", *named(band="0", side="0", root="node"))
+def _leader_seats(followers: DataFrame, similarity: Similarity) -> DataFrame:
+    """Tiles in which a leader meets those of its followers whose numbers fall into one short range."""
+    tile = f"format_string('%x %x', leader, node div {math.ceil(similarity.block_size / 2)}) AS tile"
+    seats = followers.selectExpr(tile, "stack(2, leader, -1, node, 1) AS (node, side)").distinct()
+    return seats.select("*", *named(band="0", root="node"))
 
 
 def _remaining_seats(followers: DataFrame, to_leaders: DataFrame, similarity: Similarity) -> DataFrame:
