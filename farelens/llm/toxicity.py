@@ -25,6 +25,8 @@ from farelens.sources.tables import no_rows
 
 _PRIOR_LOG_ODDS = -3.0
 _PENALTY = 0.3
+# The label model's opinion of a pattern of votes counts as this many labelled texts.
+_POSTERIOR_WEIGHT = 3
 _MINED_LEXICONS = 6
 _SLICE_BYTES = 1 << 20
 
@@ -65,10 +67,10 @@ def fit_toxicity_model(
     toxic_share = labelled.agg(F.avg("label")).first()[0] or 0.0
 
     panel = Panel([*voters, *(_mined_voters(labelled, toxic_share, max_terms) if toxic_share else ())])
-    label_model = _fit_to_votes(docs, labelled, panel)
+    label_model, patterns, chances = _fit_to_votes(docs, labelled, panel)
 
     def posteriors(terms: Terms, label: np.ndarray) -> np.ndarray:
-        return np.where(np.isnan(label), label_model.posterior(panel.fired(panel.votes(terms))), label)
+        return np.where(np.isnan(label), chances[np.searchsorted(patterns, panel.votes(terms))], label)
 
     vocabulary = np.sort(_telling_terms(examples, posteriors, max(toxic_share, label_model.prior), max_terms))
     return ToxicityModel(panel, label_model, vocabulary, _fit_classifier(examples, posteriors, panel, vocabulary))
@@ -142,14 +144,21 @@ def _mined_voters(labelled: DataFrame, toxic_share: float, limit: int) -> list[V
     return [*tiers, Voter("several mined", 2, terms=tuple(mined.tolist()), at_least=2)]
 
 
-def _fit_to_votes(docs: DataFrame, labelled: DataFrame, panel: Panel) -> LabelModel:
+def _fit_to_votes(docs: DataFrame, labelled: DataFrame, panel: Panel) -> tuple[LabelModel, np.ndarray, np.ndarray]:
+    """The label model, the sorted patterns of votes that occur, and each one's chance of being toxic.
+
+    That chance is the model's posterior, updated by the labels of texts with just that pattern. This corrects the
+    model where its forest of dependencies is too simple, as for voters that exclude one another.
+    """
     votes = arrays.over_texts(lambda texts: pa.array(panel.votes(Terms(texts))), "bigint", _SLICE_BYTES)
     texts = docs.select("text").unionByName(labelled, allowMissingColumns=True).select("label", votes.alias("votes"))
     sums = named(texts="count_if(label IS NULL)", clean="nvl(sum(1 - label), 0)", toxic="nvl(sum(label), 0)")
     tally = np.array(sorted(texts.groupBy("votes").agg(*sums).collect()), float).reshape(-1, 4).T
     fired = panel.fired(tally[0].astype(np.int64))
     guesses = logistic(_PRIOR_LOG_ODDS + fired @ np.array([voter.lean for voter in panel.voters]))
-    return fit_label_model(fired, tally[1], tally[2:], guesses)
+    model = fit_label_model(fired, tally[1], tally[2:], guesses)
+    chances = (_POSTERIOR_WEIGHT * model.posterior(fired) + tally[3]) / (_POSTERIOR_WEIGHT + tally[2] + tally[3])
+    return model, tally[0], chances
 
 
 def _features(terms: Terms, panel: Panel, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
