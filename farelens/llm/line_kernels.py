@@ -1,5 +1,6 @@
 """The two steps of `line_dedup` that touch every word and every prefix entry, in NumPy."""
 
+from collections.abc import Iterator
 from itertools import batched
 
 import numpy as np
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from farelens.llm import arrays
 
 _SLICE_BYTES = 1 << 19
+_COUNT_PAGES = 64
 _BATCHES_AT_ONCE = 10
 _FARTHEST_PARTNER = 512
 
@@ -84,13 +86,20 @@ def _commonness(texts: DataFrame, slots: int) -> np.ndarray:
         for batch in _small(batches):
             data, starts, lengths, _ = arrays.find_words(batch["text"])
             np.add.at(counts, (arrays.hash_spans(data, starts, lengths) & slots - 1).view(np.int64), 1)
-        yield pa.record_batch({"slot": np.flatnonzero(counts), "count": counts[counts > 0]})
-
-    partial = arrays.map_batches(texts.select("text"), count, "slot bigint, count bigint")
-    slot, words = (values.to_numpy() for values in partial.groupBy("slot").sum("count").toArrow())
-    commonness = np.zeros(slots, np.uint64)
-    commonness[slot] = np.minimum(3 * np.log2(words), 127)
-    return commonness << 56
+        pages = [page.tobytes() for page in np.array_split(counts, _COUNT_PAGES)]
+        yield pa.record_batch({"page": np.arange(_COUNT_PAGES), "counts": pages})
+
+    def add_up(versions: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in versions:
+            total += sum(np.frombuffer(counts, np.int64) for counts in batch["counts"].to_pylist())
+        yield pa.record_batch({"page": batch["page"][:1], "counts": [total.tobytes()]})
+
+    # Tasks hand on whole pages of counts, which costs far less than a row per slot.
+    schema = "page bigint, counts binary"
+    pages = arrays.map_batches(texts.select("text"), count, schema).groupBy("page").applyInArrow(add_up, schema)
+    counts = np.frombuffer(b"".join(page.counts for page in sorted(pages.collect())), np.int64)
+    return np.minimum(3 * np.log2(counts + 1), 127).astype(np.uint64) << 56
 
 
 def _words_by_line(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
