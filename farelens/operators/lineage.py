@@ -6,6 +6,7 @@ nearest, or else if they hold the same place from the top, within a tolerance ei
 in price order; the others have gone or are new.
 
 A *strand* is a stretch in which a flight keeps its price rank within its airline. A flight is a chain of strands.
+Only series too long for one task are followed that way. All others are shuffled once and go through `flight_links`.
 """
 
 from dataclasses import replace
@@ -17,7 +18,9 @@ from pyspark.sql import functions as F
 from farelens.functions.columns import named
 from farelens.operators.checks import offers
 from farelens.operators.components import connected_components
+from farelens.operators.flight_links import with_flights
 from farelens.operators.ordering import ROW_NUMBER, Earlier, Lag, Ordering, Running
+from farelens.operators.portions import portioned
 from farelens.schemas import CHECK, ROUTE, SERIES
 from farelens.sources.scratch import materialize
 
@@ -45,6 +48,16 @@ def fare_change_causes(lineage: DataFrame) -> DataFrame:
 
 
 def _follow_flights(priced: DataFrame, by_series: Ordering) -> DataFrame:
+    return _explain_changes((_follow_across_tasks if by_series.split else _follow_within_tasks)(priced, by_series))
+
+
+def _follow_within_tasks(priced: DataFrame, by_series: Ordering) -> DataFrame:
+    rows = by_series.arrange(by_series.scan(portioned(priced), time_before=Lag("timestamp_utc"), before=Lag("price")))
+    marks = named(first="before IS NULL", lowest="NOT time_before <=> timestamp_utc")
+    return with_flights(rows.select(*priced.columns, *marks), _NEAR_TOLERANCE, _RANK_TOLERANCE)
+
+
+def _follow_across_tasks(priced: DataFrame, by_series: Ordering) -> DataFrame:
     linked = _with_predecessors(_sightings(priced, by_series), by_series)
     opening = Running("max", "if(predecessor.rank = rank, NULL, struct(timestamp_utc, row_seq))")
     by_rank = replace(by_series, keys=[*_AIRLINE, "rank"], order=["timestamp_utc"])
@@ -54,7 +67,7 @@ def _follow_flights(priced: DataFrame, by_series: Ordering) -> DataFrame:
     joined = connected_components(moved.join(traced.select("row_seq", *named(a="strand")), "row_seq"))
     flights = traced.join(joined.withColumnRenamed("node", "strand"), "strand", "left")
     flights = flights.select(*priced.columns, "lowest", *named(flight_id="coalesce(root, strand).row_seq"))
-    return _explain_changes(flights, by_series)
+    return _with_last_sightings(flights, by_series)
 
 
 def _sightings(priced: DataFrame, by_series: Ordering) -> DataFrame:
@@ -118,13 +131,16 @@ def _move(price: str, other: str) -> str:
     return f"coalesce(try_divide(abs({price} - {other}), least(abs({price}), abs({other}))), double('inf'))"
 
 
-def _explain_changes(flights: DataFrame, by_series: Ordering) -> DataFrame:
-    """Compare each row with its flight's last sighting, and each check's lowest price with the one before."""
+def _with_last_sightings(flights: DataFrame, by_series: Ordering) -> DataFrame:
     rows = by_series.scan(flights, check_no=Running("sum", "int(lowest)"))
     by_flight = replace(by_series, keys=[*SERIES, "flight_id"], order=["timestamp_utc"])
     rows = by_flight.scan(rows, previous_price=Lag("price"), previous_check=Lag("check_no"))
     rows = by_flight.reversed().scan(rows, next_check=Lag("check_no"))
-    rows = by_series.scan(rows, last_low=Earlier("max", "if(lowest, struct(check_no, price, next_check), NULL)"))
+    return by_series.scan(rows, last_low=Earlier("max", "if(lowest, struct(check_no, price, next_check), NULL)"))
+
+
+def _explain_changes(rows: DataFrame) -> DataFrame:
+    """Compare each row with its flight's last sighting, and each check's lowest price with the one before."""
     explained = named(
         event="""CASE
             WHEN previous_price IS NULL THEN 'new'
