@@ -28,6 +28,8 @@ _AIRLINE = [*SERIES, "airline"]
 # How far a fare may move between two checks, as a share of the lower price: to its nearest, and by rank alone.
 _NEAR_TOLERANCE = 0.25
 _RANK_TOLERANCE = 0.6
+# Splitting a series costs a shuffle for each of many steps, so it has to be ten times as long as other long groups.
+_OFFER_WEIGHT = "0.1D"
 
 
 def offer_lineage(log: DataFrame) -> DataFrame:
@@ -38,7 +40,8 @@ def offer_lineage(log: DataFrame) -> DataFrame:
     `previous_low` and the `cause`: 'repriced_up', 'repriced_down', 'sold_out' or 'cheaper_flight'.
     """
     priced = offers(log).select("row_seq", *CHECK, "airline", "price")
-    return Ordering.measured(log, SERIES, ["timestamp_utc", "price", "row_seq"]).apply(priced, _follow_flights)
+    by_series = Ordering.measured(log, SERIES, ["timestamp_utc", "price", "row_seq"], _OFFER_WEIGHT)
+    return by_series.apply(priced, _follow_flights)
 
 
 def fare_change_causes(lineage: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 import math
 import random
 
+from farelens.operators import flight_links
 from farelens.operators.lineage import fare_change_causes, offer_lineage
 from farelens.sources.scratch import materialize
 from tests.helpers import empty, log_of, offer, records, values
@@ -65,3 +66,18 @@ def test_lineage_tells_a_sellout_from_a_price_rise(spark):
     assert causes == ["repriced_up", "sold_out", "repriced_down", "cheaper_flight"]
     assert [row["event"] for row in found if row["airline"] is None] == ["new", "same", "returned"]
     assert math.isclose(dict(values(fare_change_causes(lineage), "cause", "mean_change_pct"))["sold_out"], 50)
+
+
+def test_a_series_is_followed_alike_within_a_task_and_across_tasks(spark, splitting_spark, monkeypatch):
+    chance = random.Random(4)
+    prices = [-50, 0, 0, 80, 100, 100, 104, 110, 125, 150, 160, 240, 400]
+    rows = [
+        offer(at, chance.choice(prices), site=site, airline=chance.choice(["Air A", "Air A", "Air B", None]))
+        for site in "abcd"
+        for at in chance.sample(range(25), 25)
+        for _ in range(chance.randint(1, 9))
+    ]
+    monkeypatch.setattr(flight_links, "_BATCH_ROWS", 20)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    assert values(offer_lineage(log_of(session, rows))) == values(offer_lineage(log_of(splitting_spark, rows)))
