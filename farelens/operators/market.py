@@ -11,6 +11,7 @@ from farelens.operators.checks import departing, offers, quotes
 from farelens.operators.joins import skew_join
 from farelens.operators.medians import exact_median
 from farelens.operators.ordering import Ordering, Running
+from farelens.operators.portions import portioned
 from farelens.schemas import FLIGHT, ROUTE, SERIES
 from farelens.sources.scratch import materialize
 
@@ -26,12 +27,17 @@ def site_price_gaps(log: DataFrame, max_age: timedelta = timedelta(hours=6)) ->
     """
 
     def with_other_quotes(quoted: DataFrame, flights: Ordering) -> DataFrame:
-        sellers = quoted.select(*FLIGHT, *named(other_site="site")).distinct()
-        filed = flights.join(quoted, sellers, "inner").withColumn("visiting", F.expr("site != other_site"))
+        if flights.split:
+            filed = flights.join(quoted, quoted.select(*FLIGHT, *named(other_site="site")).distinct(), "inner")
+        else:
+            dealt = portioned(quoted, FLIGHT, size="count(*) * count(DISTINCT site)")
+            sold = dealt.withColumn("sellers", F.collect_set("site").over(Window.partitionBy(*FLIGHT)))
+            filed = sold.select(*quoted.columns, F.explode("sellers").alias("other_site"))
+        filed = filed.withColumn("visiting", F.expr("site != other_site"))
         timelines = Ordering([*FLIGHT, "other_site"], ["timestamp_utc", "visiting"], flights.split)
         return timelines.scan(filed, other=Running("max", "if(visiting, NULL, struct(timestamp_utc, price))"))
 
-    stored = materialize(quotes(log), "quotes")
+    stored = materialize(quotes(log.dropna(subset=FLIGHT)), "quotes")
     matched = Ordering.measured(stored, FLIGHT).apply(stored, with_other_quotes)
     age = "unix_micros(timestamp_utc) - unix_micros(other.timestamp_utc)"
     recent = matched.where(f"visiting AND {age} <= {max_age // timedelta(microseconds=1)}")

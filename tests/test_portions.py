@@ -63,3 +63,7 @@ def test_lineage_shuffles_the_offers_once(portioned_plan):
 def test_causes_of_fare_changes_add_only_a_shuffle_of_their_totals(portioned_plan):
     plan = portioned_plan(lambda log: lineage.fare_change_causes(lineage.offer_lineage(log)))
     assert plan.count("Exchange") == 2
+
+
+def test_sites_are_compared_within_portions(portioned_plan):
+    assert "Join" not in portioned_plan(market.site_price_gaps)
