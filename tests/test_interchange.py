@@ -135,3 +135,11 @@ def test_exported_state_is_json_objects(spark, tmp_path):
     merged = {key: price for entries in objects for key, price in entries.items()}
     assert merged == {"|".join(map(str, row[:4])): row[4] for row in rows}
     assert values(read_state_entries(spark, str(tmp_path / "out")), *SERIES, "last_sent_price") == rows
+
+
+def test_an_export_is_cut_into_files_of_bounded_size(spark, tmp_path):
+    log = log_of(spark, [offer(at, 100) for at in range(25)]).coalesce(1)
+    write_csv_log(log, str(tmp_path / "out"), rows_per_file=10)
+    files = [list(csv.DictReader(io.StringIO(file.read_text()))) for file in (tmp_path / "out").glob("*.csv")]
+    assert sorted(map(len, files)) == [5, 10, 10]
+    assert values(read_exported_log(spark, str(tmp_path / "out"))) == values(log)
