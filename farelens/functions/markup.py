@@ -3,6 +3,8 @@
 Pages must be as a browser serialises them: lower-case tags, double-quoted attributes and closed elements.
 """
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,16 +30,24 @@ _NEARBY_MATCHES = 4
 _OWN_TAG_DEPTH = 8
 
 
-def select_texts(html: Column, selector: Column) -> Column:
+def selector_pattern(selector: Column) -> Column:
+    """The pattern by which `select_texts` cuts a page for this selector."""
+    classes = F.regexp_extract(selector, r"\..*", 0)
+    has_classes = F.regexp_replace(classes, r"\.([^.]+)", r'(?=(?:[^"]*?\\s)?\\Q$1\\E[\\s"])')
+    tag = F.substring_index(selector, ".", 1)
+    return _stretch_pattern(F.format_string(rf"<\Q%s\E{_UP_TO_CLASSES}%s", tag, has_classes))
+
+
+def select_texts(html: Column, selector: Column, prepared: Mapping[str, str] | None = None) -> Column:
     """The trimmed text of every matching element, in page order. Null HTML has no elements.
 
     The page is cut in front of each matching start tag. An element ends at the next end tag of its name,
     unless it holds others of that name; then their tags are counted, however deeply they nest.
+
+    Spark compiles a pattern again whenever it differs from that of the row before. `prepared` maps selectors to
+    their `selector_pattern`, and those are compiled once per task.
     """
     tag = F.substring_index(selector, ".", 1)
-    classes = F.regexp_extract(selector, r"\..*", 0)
-    has_classes = F.regexp_replace(classes, r"\.([^.]+)", r'(?=(?:[^"]*?\\s)?\\Q$1\\E[\\s"])')
-    matching_tag = F.format_string(rf"<\Q%s\E{_UP_TO_CLASSES}%s", tag, has_classes)
     simple_element = rf"(?s)\A(?:<(?:{VOID_TAGS})\s{_TAG_REST}|{_leaf_element()})"
 
     def texts(pieces: Column) -> Column:
@@ -49,7 +59,13 @@ def select_texts(html: Column, selector: Column) -> Column:
 
         return F.transform(pieces, text)
 
-    return bind(_cut_before(html, matching_tag), texts)
+    def stretches(padded: Column) -> Column:
+        whole_match, cases = F.lit(0), F.when(selector.isNull(), None)
+        for known, pattern in (prepared or {}).items():
+            cases = cases.when(selector == known, F.regexp_extract_all(padded, F.lit(pattern), whole_match))
+        return cases.otherwise(F.regexp_extract_all(padded, selector_pattern(selector), whole_match))
+
+    return bind(_cut(html, stretches), texts)
 
 
 def classed_elements(html: Column | str) -> Column:
@@ -86,12 +102,19 @@ def _leaf_element() -> str:
     return rf"<(?<name>[a-z][^\s/>]*+){_TAG_REST}" + _content_before(rf"</?\k<name>{_NAME_ENDS}") + r"</\k<name>>"
 
 
+def _stretch_pattern(boundary: Column) -> Column:
+    return F.format_string(rf"(?s)\G(?:{_ANY_TAG})?+{_content_before('%s')}", boundary)
+
+
+def _cut(markup: Column, into_stretches: Callable[[Column], Column]) -> Column:
+    stretches = into_stretches(F.concat_ws("", F.lit(" "), markup))
+    # The added blank makes sure that the first stretch is what comes before any boundary.
+    return F.filter(stretches, lambda stretch, index: (index > 0) & (stretch != ""))
+
+
 def _cut_before(markup: Column, boundary: Column) -> Column:
     """The stretches of markup that each begin with a tag that the pattern `boundary` matches."""
-    pattern = F.format_string(rf"(?s)\G(?:{_ANY_TAG})?+{_content_before('%s')}", boundary)
-    stretches = F.regexp_extract_all(F.concat_ws("", F.lit(" "), markup), pattern, F.lit(0))
-    # The added blank makes sure that the first stretch is what comes before any such tag.
-    return F.filter(stretches, lambda stretch, index: (index > 0) & (stretch != ""))
+    return _cut(markup, lambda padded: F.regexp_extract_all(padded, _stretch_pattern(boundary), F.lit(0)))
 
 
 def _balanced_element(markup: Column, tag: Column) -> Column:

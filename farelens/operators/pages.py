@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelens.functions.columns import named
-from farelens.functions.markup import select_texts
+from farelens.functions.markup import select_texts, selector_pattern
 from farelens.functions.prices import parse_price
 from farelens.schemas import LOGGED_COLUMNS, SERIES
 
@@ -14,6 +14,9 @@ UNKNOWN_SITE = "no rule for this site"
 SEARCH_COLUMNS = ["search_seq", "timestamp_utc", *SERIES]
 PAGE_ROW_COLUMNS = ["search_seq", "position", *LOGGED_COLUMNS]
 
+# Each prepared selector adds a branch to the plan. Any further ones read the same, with a pattern built per page.
+_MAX_PREPARED = 128
+
 
 def with_site_rules(pages: DataFrame, site_rules: DataFrame) -> DataFrame:
     """Give each page its site's selectors and currency. A site without a rule is a failed search."""
@@ -27,7 +30,10 @@ def read_searches(pages: DataFrame, site_rules: DataFrame) -> DataFrame:
 
     `pairs` is the length of the shorter list. Copies are dropped after extraction, so no HTML is shuffled.
     """
-    texts = F.transform(F.array("price_selector", "airline_selector"), lambda s: select_texts(F.col("html"), s))
+    selectors = F.array("price_selector", "airline_selector")
+    in_use = site_rules.select(F.explode(selectors).alias("selector")).dropna().limit(_MAX_PREPARED)
+    prepared = dict(in_use.select("selector", selector_pattern(F.col("selector"))).collect())
+    texts = F.transform(selectors, lambda selector: select_texts(F.col("html"), selector, prepared))
     kept = [*SEARCH_COLUMNS, "same_day", "error", "currency"]
     extracted = with_site_rules(pages, site_rules).select(*kept, F.when(F.isnull("error"), texts).alias("texts"))
     lists = named(

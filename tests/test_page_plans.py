@@ -12,3 +12,14 @@ def test_rows_of_no_page_are_kept_without_being_joined(spark, capsys):
     kept.explain()
     assert "Range" in capsys.readouterr().out.partition("Join")[0]
     assert values(kept, "row_seq") == [0, 1, 2, 3, 5]
+
+
+def test_selectors_read_alike_with_constant_patterns_and_without(spark, capsys, monkeypatch):
+    stored = frame(spark, SEARCH_PAGES, [page(1, 0, [5, 6], ["A", "B"])])
+    rules = frame(spark, SITE_RULES, [RULE])
+    for prepared in (2, 0):
+        monkeypatch.setattr(pages, "_MAX_PREPARED", prepared)
+        searches = pages.read_searches(stored, rules)
+        searches.explain()
+        assert (r"\Qfare\E" in capsys.readouterr().out) == bool(prepared)
+        assert values(searches, "prices", "airlines") == [(["5", "6"], ["A", "B"])]
