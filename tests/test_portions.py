@@ -67,3 +67,12 @@ def test_causes_of_fare_changes_add_only_a_shuffle_of_their_totals(portioned_pla
 
 def test_sites_are_compared_within_portions(portioned_plan):
     assert "Join" not in portioned_plan(market.site_price_gaps)
+
+
+def test_compaction_writes_a_large_flight_date_in_portions(portioning_spark, tmp_path):
+    log = log_of(portioning_spark, [offer(at / 10, 100) for at in range(600)])
+    log.coalesce(1).write.parquet(str(tmp_path / "price_log.parquet"))
+    inventory = upkeep.log_compaction(portioning_spark, str(tmp_path), out=str(tmp_path / "store"))
+    assert values(inventory, "log_rows") == [600]
+    stored = Store(portioning_spark, str(tmp_path / "store")).read(LOG)
+    assert max(values(stored.selectExpr("input_file_name() AS file").groupBy("file").count(), "count")) <= 150
