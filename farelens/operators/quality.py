@@ -8,17 +8,14 @@ from farelens.functions.dates import days_to_departure
 from farelens.functions.prices import IS_MISMATCH, IS_NO_RESULTS, IS_OFFER, IS_POSITIVE_OFFER
 from farelens.operators.joins import skew_join
 from farelens.operators.ordering import Earlier, Ordering, group_limit
-from farelens.schemas import CHECK, LOGGED_COLUMNS
+from farelens.operators.portions import portioned
+from farelens.schemas import CHECK, LOGGED_COLUMNS, SERIES
 from farelens.sources.scratch import materialize
 
 
 def suspect_rows(log: DataFrame, currency: str = "IRT") -> DataFrame:
     """The rows that break some rule, with the names of those `rules`."""
-    # Rows are tied to their copies by a struct, whose equality lets null match null and NaN match NaN.
-    content = F.struct(*(name for name in LOGGED_COLUMNS if name not in CHECK)).alias("content")
-    copies = log.groupBy(*LOGGED_COLUMNS).agg(*named(original="min(row_seq)", copies="count(*)"))
-    repeated = copies.where("copies > 1").select(*CHECK, content, "original")
-    traced = skew_join(log.select("*", content), repeated, [*CHECK, "content"], "left")
+    traced = Ordering.measured(log, SERIES).apply(log, _with_originals)
     rules = {
         "bad_price": f"NOT {IS_POSITIVE_OFFER}",
         "missing_price": f"price IS NULL AND NOT {IS_NO_RESULTS}",
@@ -33,6 +30,20 @@ def suspect_rows(log: DataFrame, currency: str = "IRT") -> DataFrame:
     return traced.where(broken != "").select(*log.columns, F.split(broken, ",").alias("rules"))
 
 
+def _with_originals(log: DataFrame, by_series: Ordering) -> DataFrame:
+    """Give each row that has copies the lowest `row_seq` among them, `original`."""
+    if not by_series.split:
+        # The hash comes first so that sorting seldom has to compare the columns themselves.
+        same_content = Window.partitionBy(F.xxhash64(*CHECK), *LOGGED_COLUMNS)
+        keyed = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in CHECK))
+        return portioned(log).withColumn("original", F.when(keyed, F.min("row_seq").over(same_content)))
+    # Rows are tied to their copies by a struct, whose equality lets null match null and NaN match NaN.
+    content = F.struct(*(name for name in LOGGED_COLUMNS if name not in CHECK)).alias("content")
+    copies = log.groupBy(*LOGGED_COLUMNS).agg(*named(original="min(row_seq)", copies="count(*)"))
+    repeated = copies.where("copies > 1").select(*CHECK, content, "original")
+    return skew_join(log.select("*", content), repeated, [*CHECK, "content"], "left").drop("content")
+
+
 def audit_summary(suspects: DataFrame, log: DataFrame) -> DataFrame:
     """How many rows of each site break each rule, beside the site's total."""
     broken = suspects.select("site", "row_seq", F.explode("rules").alias("rule_name"))

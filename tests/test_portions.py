@@ -76,3 +76,7 @@ def test_compaction_writes_a_large_flight_date_in_portions(portioning_spark, tmp
     assert values(inventory, "log_rows") == [600]
     stored = Store(portioning_spark, str(tmp_path / "store")).read(LOG)
     assert max(values(stored.selectExpr("input_file_name() AS file").groupBy("file").count(), "count")) <= 150
+
+
+def test_repeats_are_found_in_one_shuffle(portioned_plan):
+    assert portioned_plan(quality.suspect_rows).count("Exchange") == 1
