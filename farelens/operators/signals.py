@@ -11,8 +11,9 @@ from farelens.functions.dates import days_to_departure
 from farelens.functions.messages import buy_message
 from farelens.operators.checks import check_prices, offers
 from farelens.operators.ordering import Earlier, Lag, Ordering, Running
+from farelens.operators.portions import portioned
 from farelens.rules import ALERT_RULES, AlertRules
-from farelens.schemas import CHECK, SERIES
+from farelens.schemas import CHECK, OFFER_COLUMNS, SERIES
 
 REASONS = ["flat", "tick_up", "urgency"]
 ANY_REASON = f"({' OR '.join(REASONS)})"
@@ -34,7 +35,7 @@ def priced_checks(log: DataFrame) -> DataFrame:
         first_offer="min(struct(row_seq, airline, currency)) FILTER (WHERE price != 0)",
         cheapest_airline="min(struct(price, row_seq, airline)).airline",
     )
-    return offers(log).groupBy(*CHECK).agg(*summary)
+    return portioned(offers(log).select(*OFFER_COLUMNS)).groupBy(*CHECK).agg(*summary)
 
 
 def touched_series(rows: DataFrame) -> DataFrame:

@@ -80,3 +80,7 @@ def test_compaction_writes_a_large_flight_date_in_portions(portioning_spark, tmp
 
 def test_repeats_are_found_in_one_shuffle(portioned_plan):
     assert portioned_plan(quality.suspect_rows).count("Exchange") == 1
+
+
+def test_checks_are_summarised_within_portions(portioned_plan):
+    assert portioned_plan(signals.priced_checks).count("Exchange") == 1
