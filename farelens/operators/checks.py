@@ -15,6 +15,7 @@ from farelens.functions.dates import hours_to_departure, utc_date
 from farelens.functions.prices import IS_MISMATCH, IS_NO_RESULTS, IS_OFFER, IS_POSITIVE_OFFER
 from farelens.operators.joins import skew_join
 from farelens.operators.ordering import Ordering
+from farelens.operators.portions import portioned
 from farelens.schemas import CHECK, OFFER_COLUMNS, SERIES
 
 ROUTE_LABEL = "concat(origin, '->', destination)"
@@ -49,7 +50,7 @@ def check_prices(log: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
 
 
 def quotes(log: DataFrame) -> DataFrame:
-    return check_prices(positive_offers(log))
+    return check_prices(portioned(positive_offers(log).select(*CHECK, "price")))
 
 
 def check_outcomes(log: DataFrame) -> DataFrame:

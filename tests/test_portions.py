@@ -84,3 +84,7 @@ def test_repeats_are_found_in_one_shuffle(portioned_plan):
 
 def test_checks_are_summarised_within_portions(portioned_plan):
     assert portioned_plan(signals.priced_checks).count("Exchange") == 1
+
+
+def test_daily_bars_are_built_within_portions(portioned_plan):
+    assert portioned_plan(history.daily_price_bars).count("Exchange") == 1
