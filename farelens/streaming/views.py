@@ -59,12 +59,15 @@ def start_current_fares(log: DataFrame, store: Store, every: str | None = None)
         check = named(offers="sum(offers)", best_price="min(best_price)", offer=cheapest)
         return rows.groupBy(*SERIES, "checked_at").agg(*check).select("*", "offer.*").drop("offer")
 
+    def newest_check(rows: DataFrame) -> DataFrame:
+        """Older rows are dropped by a hash join, so that only those of the newest checks are ever sorted."""
+        newest = rows.groupBy(*SERIES).agg(*named(checked_at="max(checked_at)", best_price="min(best_price)"))
+        return by_check(skew_join(rows.drop("best_price"), newest.hint("shuffle_hash"), [*SERIES, "checked_at"]))
+
     def step(update: Update, batch: DataFrame) -> None:
         as_check = named(checked_at="timestamp_utc", offers=f"if({IS_OFFER}, 1L, 0L)")
         rows = batch.select("*", *as_check, *named(best_price=f"if({IS_OFFER}, price, NULL)"))
-        checks = _with_stored(update, CURRENT_FARES, by_check(rows))
-        newest = checks.groupBy(*SERIES).agg(*named(checked_at="max(checked_at)", best_price="min(best_price)"))
-        update.upsert(CURRENT_FARES, by_check(skew_join(checks.drop("best_price"), newest, [*SERIES, "checked_at"])))
+        update.upsert(CURRENT_FARES, newest_check(_with_stored(update, CURRENT_FARES, newest_check(rows))))
 
     return start_stream("current_fares", log.select(*CHECK, "row_seq", "airline", "price"), store, step, every)
 

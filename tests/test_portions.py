@@ -88,3 +88,17 @@ def test_checks_are_summarised_within_portions(portioned_plan):
 
 def test_daily_bars_are_built_within_portions(portioned_plan):
     assert portioned_plan(history.daily_price_bars).count("Exchange") == 1
+
+
+def test_a_batch_of_current_fares_is_reduced_to_its_newest_checks(spark, store, tmp_path, monkeypatch):
+    sizes, materialize = [], views.materialize
+
+    def counting(rows, label):
+        stored = materialize(rows, label)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(views, "materialize", counting)
+    busy_log(spark).write.parquet(str(tmp_path / "price_log.parquet"))
+    streams.stream_current_fares(spark, str(tmp_path), out=store.root)
+    assert sizes == [store.read(CURRENT_FARES).count()] == [12]
