@@ -3,7 +3,7 @@
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelens.functions.columns import named
@@ -11,18 +11,20 @@ from farelens.operators.checks import positive_offers
 from farelens.operators.components import connected_components
 from farelens.operators.joins import skew_join
 from farelens.operators.ordering import Earlier, Ordering
+from farelens.operators.portions import portioned
 from farelens.schemas import CHECK, ROUTE
 from farelens.sources.scratch import materialize
 
 
 def airline_ranking(log: DataFrame) -> DataFrame:
     """Each route's airlines, ranked by the number of checks in which they had the lowest price."""
-    priced = positive_offers(log)
-    lows = priced.groupBy(*CHECK).agg(*named(check_low="min(price)"))
-    entries = priced.where("airline IS NOT NULL").groupBy(*CHECK, "airline")
+    priced = portioned(positive_offers(log).select(*CHECK, "airline", "price").dropna(subset=CHECK))
+    entries = priced.groupBy(*CHECK, "airline").agg(*named(offers="count(*)", low="min(price)"))
+    # However many offers a check has, it has only one entry per airline.
+    entries = entries.withColumn("check_low", F.min("low").over(Window.partitionBy(*CHECK)))
     record = named(offers="sum(offers)", checks="count(*)", wins="count_if(low = check_low)", min_price="min(low)")
-    airlines = skew_join(entries.agg(*named(offers="count(*)", low="min(price)")), lows, CHECK)
-    airlines = materialize(airlines.groupBy(*ROUTE, "airline").agg(*record), "airline-records")
+    airlines = entries.where("airline IS NOT NULL").groupBy(*ROUTE, "airline").agg(*record)
+    airlines = materialize(airlines, "airline-records")
     # Distinct win counts on a route grow only with the square root of its offers, so no group is long.
     tiers = airlines.groupBy(*ROUTE, "wins").count()
     tiers = Ordering(ROUTE, ["wins"], split=False, descending=True).scan(tiers, better=Earlier("sum", "count"))

@@ -102,3 +102,9 @@ def test_a_batch_of_current_fares_is_reduced_to_its_newest_checks(spark, store,
     busy_log(spark).write.parquet(str(tmp_path / "price_log.parquet"))
     streams.stream_current_fares(spark, str(tmp_path), out=store.root)
     assert sizes == [store.read(CURRENT_FARES).count()] == [12]
+
+
+def test_airline_wins_are_counted_in_one_shuffle_of_the_offers(portioned_plan, monkeypatch):
+    monkeypatch.setattr(airlines, "materialize", lambda rows, label: rows)
+    shuffles = [line for line in portioned_plan(airlines.airline_ranking).splitlines() if "Exchange" in line]
+    assert not any("timestamp_utc" in line for line in shuffles)
