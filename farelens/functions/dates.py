@@ -10,6 +10,7 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIMESTAMP = rf"\A({_DATE})[T ](\d\d:\d\d)(:\d\d(?:[.,]\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?\z"
+_FULL_TIMESTAMP = rf"\A{_DATE}T\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
 _BASIC_TIMESTAMP = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(?!:)"
 
 # The arithmetic Persian calendar has 8 leap years in every cycle of 33.
@@ -56,7 +57,8 @@ def parse_timestamp(text: Column | str) -> Column:
     day, minute, second, offset = (F.regexp_extract(extended, _TIMESTAMP, part) for part in (1, 2, 3, 4))
     second = F.when(second == "", ":00").otherwise(F.translate(second, ",", "."))
     offset = F.when(offset == "", "Z").otherwise(offset)
-    return F.when(day != "", F.concat(day, F.lit("T"), minute, second, offset).try_cast("timestamp"))
+    completed = F.concat(day, F.lit("T"), minute, second, offset)
+    return F.when(text.rlike(_FULL_TIMESTAMP), text).when(day != "", completed).try_cast("timestamp")
 
 
 def jalali_date(day: Column | str) -> Column:
