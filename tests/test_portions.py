@@ -108,3 +108,7 @@ def test_airline_wins_are_counted_in_one_shuffle_of_the_offers(portioned_plan, m
     monkeypatch.setattr(airlines, "materialize", lambda rows, label: rows)
     shuffles = [line for line in portioned_plan(airlines.airline_ranking).splitlines() if "Exchange" in line]
     assert not any("timestamp_utc" in line for line in shuffles)
+
+
+def test_buy_signals_are_judged_within_portions(portioned_plan):
+    assert portioned_plan(signals.buy_signals).count("Exchange") == 1
