@@ -86,15 +86,15 @@ def cheapest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def latest_snapshot(log: DataFrame) -> DataFrame:
     """All offers of each series' newest priced check, even if empty searches followed it.
 
-    Ranking discards older checks before the shuffle but ends in one task per series. So a log with a very
-    long series is joined to its newest times instead, which Spark can split.
+    Ranking takes one shuffle but ends in one task per series. So a log with a very long series is joined to
+    its newest times instead, which Spark can split and which holds only those times in memory.
     """
     priced = offers(log).select(*OFFER_COLUMNS)
     if Ordering.measured(priced, SERIES).split:
         newest = priced.groupBy(*SERIES).agg(*named(timestamp_utc="max(timestamp_utc)"))
-        return skew_join(priced, newest, CHECK, "left_semi").select(*OFFER_COLUMNS)
+        return skew_join(priced, newest.hint("shuffle_hash"), CHECK, "left_semi").select(*OFFER_COLUMNS)
     age = F.rank().over(Window.partitionBy(*SERIES).orderBy(F.desc("timestamp_utc")))
-    return priced.withColumn("age", age).where("age = 1").drop("age")
+    return portioned(priced).withColumn("age", age).where("age = 1").drop("age")
 
 
 def current_offers(log: DataFrame) -> DataFrame:

@@ -112,3 +112,7 @@ def test_airline_wins_are_counted_in_one_shuffle_of_the_offers(portioned_plan, m
 
 def test_buy_signals_are_judged_within_portions(portioned_plan):
     assert portioned_plan(signals.buy_signals).count("Exchange") == 1
+
+
+def test_the_latest_snapshot_is_ranked_within_portions(portioned_plan):
+    assert "Sort" not in portioned_plan(checks.latest_snapshot).partition("Exchange")[2]
