@@ -2,6 +2,7 @@
 
 import pytest
 
+from farelens.sources.state_files import read_state_entries
 from farelens.sources.uploads import unpack_uploads, upload_id
 from tests.helpers import frame, values
 
@@ -20,3 +21,10 @@ def test_each_upload_becomes_one_file_and_nothing_else(spark, tmp_path):
 def test_an_existing_folder_is_not_written_into(spark, tmp_path):
     with pytest.raises(FileExistsError):
         unpack_uploads(frame(spark, UPLOADS, [(1, "a")]), str(tmp_path))
+
+
+def test_state_uploads_are_read_from_one_file_each(spark, tmp_path):
+    uploads = frame(spark, UPLOADS, [(n, f'{{"a|AAA|BBB|2025-03-15": {n}}}') for n in range(5)])
+    entries = read_state_entries(spark, unpack_uploads(uploads, str(tmp_path / "in")))
+    assert values(entries, "file_id", "last_sent_price") == [(n, n) for n in range(5)]
+    assert sum(path.is_file() for path in (tmp_path / "in").rglob("*")) == 5
