@@ -100,7 +100,7 @@ def latest_snapshot(log: DataFrame) -> DataFrame:
 def current_offers(log: DataFrame) -> DataFrame:
     """The cheapest offer of each series' newest priced check. Results for parts of a log merge the same way."""
     priced = offers(log).select(*OFFER_COLUMNS)
-    return first_by(priced, SERIES, ["-unix_micros(timestamp_utc)", "price", "row_seq"])
+    return first_by(portioned(priced), SERIES, ["-unix_micros(timestamp_utc)", "price", "row_seq"])
 
 
 def best_prices(log: DataFrame) -> DataFrame:

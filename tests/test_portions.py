@@ -116,3 +116,7 @@ def test_buy_signals_are_judged_within_portions(portioned_plan):
 
 def test_the_latest_snapshot_is_ranked_within_portions(portioned_plan):
     assert "Sort" not in portioned_plan(checks.latest_snapshot).partition("Exchange")[2]
+
+
+def test_current_offers_are_chosen_within_portions(portioned_plan):
+    assert "Sort" not in portioned_plan(checks.current_offers).partition("Exchange")[2]
