@@ -21,7 +21,9 @@ from farelens.sources.scratch import materialize
 
 _LINES = r"split(text, '\n')"
 _HAS_WORDS = r"line RLIKE '\\S'"
-_WORDS = padded_words("line")
+_HAS_OTHER_SPACE = " OR ".join(f"contains(line, char({code}))" for code in (9, 11, 12, 13))
+# Splitting at one plain character needs no pattern. It only gives more empty strings, which count as no word.
+_WORDS = f"if({_HAS_OTHER_SPACE}, {padded_words('line')}, split(concat(' ', line), ' '))"
 _BITS = [f"shiftleft(1L, {bit})" for bit in range(64)]
 
 
