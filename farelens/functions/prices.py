@@ -16,6 +16,7 @@ IS_MISMATCH = "coalesce(startswith(notes, 'mismatch:'), false)"
 PERSIAN_DIGITS = "۰۱۲۳۴۵۶۷۸۹"
 ARABIC_INDIC_DIGITS = "٠١٢٣٤٥٦٧٨٩"
 
+_WHOLE_NUMBER = r"\A[0-9]{1,18}\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
@@ -28,4 +29,6 @@ def parse_decimal(text: Column | str) -> Column:
 def parse_price(text: Column | str) -> Column:
     """A price as sites display it: padded, with commas, in Latin, Persian or Arabic-Indic digits."""
     latin = F.translate(column(text), PERSIAN_DIGITS + ARABIC_INDIC_DIGITS + ",", "0123456789" * 2)
-    return parse_decimal(strip(latin))
+    digits = F.replace(column(text), F.lit(","))
+    # Most prices are whole numbers in Latin digits, which need none of the clean-up.
+    return F.when(digits.rlike(_WHOLE_NUMBER), digits.try_cast("double")).otherwise(parse_decimal(strip(latin)))

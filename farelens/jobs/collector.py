@@ -20,7 +20,7 @@ from farelens.jobs.tables import FAILURE_REPORT, OUTBOX, RECENT_CHECKS, SIGNAL_S
 from farelens.operators.health import error_sample
 from farelens.operators.joins import skew_join
 from farelens.operators.ordering import Ordering
-from farelens.operators.outbox import condensed_history, full_history, last_signalled, run_messages
+from farelens.operators.outbox import condensed_history, full_history, history_from, last_signalled, run_messages
 from farelens.rules import ALERT_RULES, AlertRules
 from farelens.schemas import SERIES
 from farelens.sources.scratch import materialize, scratch_scope
@@ -42,7 +42,7 @@ def stage_delivery(update: Update, pages: DataFrame, site_rules: DataFrame, rule
     added = stage_ingest(update, pages, site_rules)
     if added is None:
         return
-    history = materialize(_history(update, added, _take_up_dates(update, added, log_end, rules)), "history")
+    history = materialize(_history(update, added, _take_up_dates(update, added, log_end, rules), rules), "history")
     ordering = Ordering.by_run(history)
     recent = named(recent="collect_list(struct(timestamp_utc, price, checks))")
     update.upsert(RECENT_CHECKS, condensed_history(history, ordering, rules).groupBy(*SERIES).agg(*recent))
@@ -88,9 +88,10 @@ def _take_up_dates(update: Update, added: Ingested, log_end: int, rules: AlertRu
     return new_dates
 
 
-def _history(update: Update, added: Ingested, new_dates: list[date]) -> DataFrame:
+def _history(update: Update, added: Ingested, new_dates: list[date], rules: AlertRules) -> DataFrame:
     """The old and new checks of the delivery's series, and of all others on its `new_dates`."""
-    history = full_history(whole_log(update, new_dates))
+    log = whole_log(update, new_dates)
+    history = history_from(log, added.first_run, rules) if new_dates else full_history(log)
     if len(new_dates) == len(added.flight_dates):
         return history
     arrived = materialize(full_history(added.rows.where(~F.col("flight_date").isin(new_dates))), "new-checks")

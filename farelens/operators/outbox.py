@@ -1,5 +1,7 @@
 """The messages of collector runs, in the order in which they are to be sent."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +43,14 @@ def condensed_history(history: DataFrame, ordering: Ordering, rules: AlertRules
     return aged.groupBy(*SERIES, *named(slot=f"least(age, {rules.min_checks})")).agg(*merged).drop("slot")
 
 
+def history_from(log: DataFrame, first_run: datetime, rules: AlertRules = ALERT_RULES) -> DataFrame:
+    """Every check from `first_run` on, and those before it condensed to a few rows per series."""
+    run = F.col("timestamp_utc")
+    earlier = full_history(log.where((run < first_run) | run.isNull()))
+    later = full_history(log.where(run >= first_run))
+    return condensed_history(earlier, Ordering.by_run(log), rules).unionByName(later)
+
+
 def run_messages(
     history: DataFrame,
     ordering: Ordering,

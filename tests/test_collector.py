@@ -3,6 +3,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from farelens.jobs import collector
 from farelens.jobs.best_prices import merge_best_prices
 from farelens.jobs.collector import collect
 from farelens.jobs.ingest import ingest
@@ -120,6 +121,22 @@ def test_the_log_is_only_read_when_the_recent_checks_fall_short(spark, store, ru
     assert values(store.read(OUTBOX), "price", "low") == [(40, 50), (70, 80)]
 
 
+def test_a_long_log_is_condensed_before_a_delivery_is_judged(spark, store, rules, tmp_path, monkeypatch):
+    sizes, run_messages = [], collector.run_messages
+
+    def counting(history, *rest):
+        sizes.append(history.count())
+        return run_messages(history, *rest)
+
+    monkeypatch.setattr(collector, "run_messages", counting)
+    logged = [offer(0, 80), *(offer(at, 100) for at in range(1, 50)), offer(51, 60)]
+    log_of(spark, logged).write.parquet(str(tmp_path / "log"))
+    adopt_log(store, str(tmp_path / "log"))
+    collect(store, frame(spark, SEARCH_PAGES, [page(1, 50, ["100"]), page(2, 52, ["50"])]), rules)
+    assert values(store.read(OUTBOX), "kind", "price", "low") == [("buy", 100, 80), ("drop", 50, 60)]
+    assert sizes == [9]
+
+
 def test_messages_of_straggling_pages_follow_those_of_their_run(spark, store, rules):
     opening = [page(1, 0, ["100"]), page(2, 0, ["200"], origin="CCC")]
     collect(store, frame(spark, SEARCH_PAGES, [*opening, page(4, 1, ["50"])]), rules)
