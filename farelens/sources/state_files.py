@@ -10,9 +10,10 @@ from farelens.functions.dates import parse_date
 from farelens.functions.strict_json import parse_json
 from farelens.schemas import SERIES
 from farelens.sources.files import Location
-from farelens.sources.tables import no_rows
+from farelens.sources.tables import no_rows, with_small_files_packed
 from farelens.sources.uploads import upload_id
 
+_FILE_COLUMNS = ["file", "file_id", "saved_at", "rejected"]
 _ENTRIES = "map<string, string>"
 # How Spark gives back a JSON number. One too large for a double has become an infinity, in quotes but unmarked.
 _NUMBER = r'\A-?\d[\d.eE+-]*\z|(?<=\A")-?Infinity(?="\z)'
@@ -27,10 +28,11 @@ def read_state_entries(spark: SparkSession, folder: str) -> DataFrame:
     # Values are read as text. A letter put at the start of every JSON string tells "7" from 7.
     marked = F.regexp_replace("content", r'(?s)"((?:[^"\\]++|\\.)*+"?)', '"s$1')
     parsed = _files(spark, folder).withColumn("entries", bind(marked, lambda text: parse_json(text, _ENTRIES)))
-    listed = parsed.select("file", "saved_at", F.isnull("entries").alias("rejected"), F.posexplode_outer("entries"))
+    files = parsed.select("*", *named(file_id=upload_id("file"), rejected="entries IS NULL"))
+    listed = files.select(*_FILE_COLUMNS, F.posexplode_outer("entries"))
     entries = (
         listed.where("rejected OR key IS NOT NULL")
-        .groupBy("file", "saved_at", "rejected", *named(key="substr(key, 2)"))
+        .groupBy(*_FILE_COLUMNS, *named(key="substr(key, 2)"))
         .agg(F.max_by(F.regexp_extract("value", _NUMBER, 0).try_cast("double"), "pos").alias("last_sent_price"))
         .withColumn("pieces", F.split("key", r"\|"))
     )
@@ -41,7 +43,7 @@ def read_state_entries(spark: SparkSession, folder: str) -> DataFrame:
         WHEN size(pieces) != {len(SERIES)} OR array_contains(pieces, '') OR flight_date IS NULL THEN 'bad_key'
         WHEN last_sent_price IS NULL THEN 'not_a_number'
     END"""
-    keyed = entries.select("*", *named(**series, file_id=upload_id("file")))
+    keyed = entries.select("*", *named(**series))
     return keyed.select("file", "file_id", "saved_at", "key", *SERIES, "last_sent_price", *named(problem=problem))
 
 
@@ -60,4 +62,5 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
     if not Location(spark, folder).exists():
         return no_rows(spark, "file string, saved_at timestamp, content string")
     text = spark.read.option("recursiveFileLookup", True).text(folder, wholetext=True)
-    return text.select(*named(file="_metadata.file_path", saved_at="_metadata.file_modification_time", content="value"))
+    columns = named(file="_metadata.file_path", saved_at="_metadata.file_modification_time", content="value")
+    return with_small_files_packed(text, *columns)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from farelens.sources import state_files
 from farelens.sources.state_files import read_state_entries
 from farelens.sources.uploads import unpack_uploads, upload_id
 from tests.helpers import frame, values
@@ -28,3 +29,14 @@ def test_state_uploads_are_read_from_one_file_each(spark, tmp_path):
     entries = read_state_entries(spark, unpack_uploads(uploads, str(tmp_path / "in")))
     assert values(entries, "file_id", "last_sent_price") == [(n, n) for n in range(5)]
     assert sum(path.is_file() for path in (tmp_path / "in").rglob("*")) == 5
+
+
+def test_many_small_state_files_share_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "128m")
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(3 * cores):
+        (tmp_path / f"{number}.json").write_text(f'{{"a|AAA|BBB|2025-03-15": {number}}}')
+    (tmp_path / "large.json").write_text('{"a|AAA|BBB|2025-03-15":' + "\n" * 300_000 + "-1}")
+    assert state_files._files(session, str(tmp_path)).rdd.getNumPartitions() <= cores + 1
+    assert values(read_state_entries(session, str(tmp_path)), "last_sent_price") == list(range(-1, 3 * cores))
