@@ -23,7 +23,7 @@ _LINES = r"split(text, '\n')"
 _HAS_WORDS = r"line RLIKE '\\S'"
 _HAS_OTHER_SPACE = " OR ".join(f"contains(line, char({code}))" for code in (9, 11, 12, 13))
 # Splitting at one plain character needs no pattern. It only gives more empty strings, which count as no word.
-_WORDS = f"if({_HAS_OTHER_SPACE}, {padded_words('line')}, split(concat(' ', line), ' '))"
+_WORDS = f"if({_HAS_OTHER_SPACE}, {padded_words('line')}, split(line, ' '))"
 _BITS = [f"shiftleft(1L, {bit})" for bit in range(64)]
 
 
@@ -92,11 +92,14 @@ def _line_numbers(sets: DataFrame, label: str) -> DataFrame:
 
 
 def _commonness(lines: DataFrame, slots: int) -> Column:
-    """An array with, for each hash slot, the logarithm of its words' count in the whole corpus as a top byte."""
-    seen = lines.selectExpr(f"explode({_WORDS}) AS word").selectExpr(f"xxhash64(word) & {slots - 1}L AS slot")
-    counts = seen.union(lines.sparkSession.range(slots)).groupBy("slot").count()
+    """An array with, for each hash slot, the logarithm of its words' count in the whole corpus as one byte."""
+    words = lines.selectExpr(f"explode({_WORDS}) AS word")
+    # Counting ahead of the union spares making a row of every word.
+    seen = words.groupBy(*named(slot=f"xxhash64(word) & {slots - 1}L")).count()
+    padded = seen.union(lines.sparkSession.range(slots).selectExpr("id", "1L"))
+    counts = padded.groupBy("slot").agg(*named(count="sum(count)"))
     in_order = "sort_array(collect_list(slot * 128 + least(int(3 * log2(count)), 127)))"
-    return counts.selectExpr(f"transform({in_order}, entry -> shiftleft(entry % 128, 56))").scalar()
+    return counts.selectExpr(f"transform({in_order}, entry -> tinyint(entry % 128))").scalar()
 
 
 def _summarise_lines(texts: DataFrame, jaccard: _Jaccard, slots: int) -> DataFrame:
@@ -106,7 +109,7 @@ def _summarise_lines(texts: DataFrame, jaccard: _Jaccard, slots: int) -> DataFra
     """
     lines = texts.selectExpr("doc", f"posexplode({_LINES}) AS (line_no, line)").where(_HAS_WORDS)
     hashes = "array_remove(array_distinct(transform(words, word -> xxhash64(word))), xxhash64(''))"
-    token = f"coalesce(commonness[word & {slots - 1}L], 0L) | shiftrightunsigned(word, 8)"
+    token = f"shiftleft(coalesce(commonness[word & {slots - 1}L], 0L), 56) | shiftrightunsigned(word, 8)"
     parity = "aggregate(hashes, 0L, (bits, word) -> bits ^ array({})[word & 127L])"
     worded = lines.select(*named(place="struct(doc, line_no)", words=_WORDS)).select("place", *named(hashes=hashes))
     measured = worded.select(
@@ -128,7 +131,8 @@ def _distinct_sets(summaries: DataFrame) -> DataFrame:
     """One stored row per distinct word set, with the `place` of its first line. Exact repeats go no further."""
     sets = summaries.groupBy("digest", "size", "low_bits", "high_bits")
     firsts = sets.agg(*named(place="min(place)", prefix="first(prefix)"))
-    return materialize(firsts.drop("digest").withColumn("set_id", F.monotonically_increasing_id()), "line-sets")
+    numbered = firsts.drop("digest").withColumn("set_id", F.monotonically_increasing_id())
+    return materialize(numbered, "line-sets", dictionary=False)
 
 
 def _entries(sets: DataFrame) -> DataFrame:
@@ -152,8 +156,11 @@ def _later_matches(partnered: DataFrame, sets: DataFrame, texts: DataFrame, jacc
     words = materialize(_words_of(live.select("set_id", "place").distinct(), texts), "line-words")
 
     earliest = live.groupBy("token").agg(F.min_by(F.struct("*"), "place").alias("entry")).select("entry.*")
-    settled = materialize(_verified(live, earliest, words, jaccard), "matched-lines")
-    return settled.union(_verified(live.join(settled, "set_id", "left_anti"), live, words, jaccard))
+    settled = materialize(_verified(_candidates(live, earliest, jaccard), words, jaccard), "matched-lines")
+
+    pairs = materialize(_candidates(live.join(settled, "set_id", "left_anti"), live, jaccard), "line-pairs")
+    paired = lookup_side(pairs.selectExpr("explode(array(set_id, other_id)) AS set_id").distinct(), "paired-lines")
+    return settled.union(_verified(pairs, words.join(paired, "set_id", "left_semi"), jaccard))
 
 
 def _words_of(sets: DataFrame, texts: DataFrame) -> DataFrame:
@@ -165,10 +172,14 @@ def _words_of(sets: DataFrame, texts: DataFrame) -> DataFrame:
     return worded.join(sets, "place").select("set_id", "words")
 
 
-def _verified(later: DataFrame, earlier: DataFrame, words: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """The `set_id` of the `later` entries that truly match one of the `earlier` entries before them."""
+def _candidates(later: DataFrame, earlier: DataFrame, jaccard: _Jaccard) -> DataFrame:
+    """The pairs of sets in which a `later` entry passes all filters with one of the `earlier` entries before it."""
     met = later.alias("a").join(earlier.alias("b"), jaccard.may_match() & F.expr("b.place < a.place"))
-    pairs = met.select(*named(set_id="a.set_id", other_id="b.set_id", sizes="a.size + b.size")).distinct()
+    return met.select(*named(set_id="a.set_id", other_id="b.set_id", sizes="a.size + b.size")).distinct()
+
+
+def _verified(pairs: DataFrame, words: DataFrame, jaccard: _Jaccard) -> DataFrame:
+    """The `set_id` of the pairs whose words truly match."""
     pairs = skew_join(pairs, words.toDF("other_id", "other_words"), ["other_id"])
     overlap = "size(array_intersect(split(words, ' '), split(other_words, ' ')))"
     return skew_join(pairs, words, ["set_id"]).where(jaccard.is_enough(overlap, "sizes")).select("set_id").distinct()

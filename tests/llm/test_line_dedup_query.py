@@ -9,3 +9,18 @@ def test_lines_are_deduplicated_without_python_on_executors(spark, tmp_path, mon
     texts = ["a b c d", "  d  c b a e \nnew", "a\tb\x0bc\x0cd\r"]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     assert values(deduplicated_lines(spark, str(tmp_path)), "doc_id", "text") == [(0, "a b c d"), (1, "new"), (2, "")]
+
+
+def test_the_words_of_settled_lines_are_not_joined_again(spark, monkeypatch):
+    sizes, verified = [], line_dedup._verified
+
+    def counting(*arguments):
+        *_, words, _ = arguments
+        sizes.append(words.count())
+        return verified(*arguments)
+
+    monkeypatch.setattr(line_dedup, "_verified", counting)
+    texts = [f"a b c d e f g h i own{number}" for number in range(20)]
+    found = line_dedup.remove_repeated_lines(documents(spark, texts), rarity_bits=10)
+    assert values(found, "n_removed") == [0] + [1] * 19
+    assert sizes == [20, 0]
